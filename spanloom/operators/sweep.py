@@ -1,0 +1,54 @@
+"""Containment by sorting, for operands whose spans pile up on each other.
+
+The joins of ``containment`` compare a span with every candidate in its cell, which is fastest
+for sections and sentences, as few of them cover any one place. Where thousands do, as with
+sliding windows or parse trees, the functions here give the same rows at the cost of a sort. They
+also work on distinct spans throughout, which suits a store with masses of copies.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from spanloom.model import SPAN
+from spanloom.operators import grid
+from spanloom.operators.operands import comparable_columns
+
+
+def contained_in(rows: DataFrame, containers: DataFrame) -> DataFrame:
+    """The ``rows`` that lie inside at least one of ``containers``."""
+    return _sweep(rows, containers, rows_inside=True)
+
+
+def containing(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """The ``rows`` that have at least one of ``parts`` inside them."""
+    return _sweep(rows, parts, rows_inside=False)
+
+
+def _sweep(rows: DataFrame, others: DataFrame, rows_inside: bool) -> DataFrame:
+    """Sort each cell so that a row follows all others whose start suits it, then look back.
+
+    The best of those is the one that ends last, or first. It may be the row itself, so the best
+    is taken twice, with ties going to the least and to the greatest identity.
+    """
+    columns = list(comparable_columns(rows, others))
+    start, end, is_other = F.col("start_offset"), F.col("end_offset"), F.col("is_other")
+    both = (
+        rows.select(*columns, F.lit(False).alias("is_other"))
+        .unionByName(others.select(*columns, F.lit(True).alias("is_other")))
+        .distinct()
+    )
+    cells = F.when(is_other == rows_inside, grid.range_cells(start, end))
+    keyed = both.withColumn("cell", F.explode(cells.otherwise(grid.point_cells(start))))
+
+    # Mirroring the offsets turns "containing" into "contained in".
+    first, last = (start, end) if rows_inside else (-start, -end)
+    so_far = Window.partitionBy("doc_id", "cell").orderBy(first)
+    own = F.struct(*columns)
+    least = F.min(F.when(is_other, F.struct(-last, first, own.alias("span")))).over(so_far)
+    best = F.max(F.when(is_other, F.struct(last.alias("last"), -first, own.alias("span"))))
+    best = best.over(so_far)
+    matches = best["last"] >= last
+    if tuple(columns) != SPAN:
+        matches &= (least["span"] != own) | (best["span"] != own)
+    found = keyed.withColumn("matches", matches).where(F.col("matches") & ~is_other)
+    return rows.join(found, columns, "left_semi").select(*rows.columns)
