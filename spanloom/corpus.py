@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,10 @@ class Corpus:
         """The corpus in a data root."""
         return cls(DataRoot(spark, data_dir).annotations())
 
+    def persisted(self) -> "Corpus":
+        """The same corpus kept on the executors' disks, for many questions to a remote store."""
+        return Corpus(self.annotations.persist(StorageLevel.DISK_ONLY))
+
     def sections(self, *annot_types: str) -> DataFrame:
         """Document, title and abstract rows; only the given types, if there are any."""
         return self._of_set(SECTION_SET, annot_types)
@@ -79,5 +84,5 @@ class Corpus:
 
 
 def least_year(year: Column) -> Column:
-    """The least of four-digit years. As numbers they aggregate by hashing, as strings by sorting."""
+    """The least of four-digit years. Spark would have to sort to take the least of strings."""
     return F.lpad(F.min(year.cast("int")).cast("string"), 4, "0")

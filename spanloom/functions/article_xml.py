@@ -29,7 +29,7 @@ _QUOTED = r""""[^"]*+"|'[^']*+'"""
 _COMMENT = r"<!--.*?-->"
 _INTERNAL_SUBSET = rf"\[(?:{_COMMENT}|{_QUOTED}|[^\]])*+\]"
 _DOCTYPE = rf"<!DOCTYPE(?:{_QUOTED}|{_INTERNAL_SUBSET}|[^>])*+>"
-_PROLOG = rf"(?s)\A(﻿?(?:\s|<\?.*?\?>|{_COMMENT}|{_DOCTYPE})*+)"
+_PROLOG = rf"(?s)\A(\uFEFF?(?:\s|<\?.*?\?>|{_COMMENT}|{_DOCTYPE})*+)"
 _BLANK_INFON = r"(<infon [^<>]*+>)(\s++)(?=</infon>)"
 
 
@@ -37,12 +37,14 @@ def parse_body(raw_xml: Column) -> Column:
     """Parse a response body into the tree that the other functions here take.
 
     ``from_xml`` ignores the name of the root element and whatever follows its end tag. Putting
-    the body inside one more element makes both visible. It also drops an infon value that is all
-    white space, so such a value is moved into an element. A DOCTYPE is never resolved.
+    the body inside one more element makes both visible; that element is named after the body's
+    hash, so the body cannot close it. ``from_xml`` also drops an infon value that is all white
+    space, so such a value is moved into an element. A DOCTYPE is never resolved.
     """
-    opened = F.regexp_replace(raw_xml, _PROLOG, "$1<envelope>")
+    envelope = F.concat(F.lit("envelope"), F.xxhash64(raw_xml), F.lit(">"))
+    opened = F.regexp_replace(raw_xml, F.lit(_PROLOG), F.concat(F.lit("$1<"), envelope))
     guarded = F.regexp_replace(opened, _BLANK_INFON, "$1<blank>$2</blank>")
-    return F.from_xml(F.concat(guarded, F.lit("</envelope>")), _ENVELOPE, _OPTIONS)
+    return F.from_xml(F.concat(guarded, F.lit("</"), envelope), _ENVELOPE, _OPTIONS)
 
 
 def body_problem(tree: Column) -> Column:

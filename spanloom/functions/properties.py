@@ -27,19 +27,22 @@ def percent_encode(value: Column) -> Column:
 
 def percent_decode(value: Column) -> Column:
     """Read ``+`` as a space and ``%XX`` as UTF-8 bytes; null if a ``%`` lacks two hex digits."""
-    # The JVM accepts some bad escapes, such as "%+1", so they are turned into one it rejects.
-    checked = F.regexp_replace(value, "%(?![0-9A-Fa-f]{2})", "%%")
-    return F.when(value.contains("%"), F.try_url_decode(checked)).otherwise(
-        F.replace(value, F.lit("+"), F.lit(" "))
-    )
-
-
-def stored_property(name: str) -> Column:
-    """One property of the ``other`` column as it is stored, without splitting up the rest."""
-    pieces = F.concat(F.lit("&"), "other", F.lit("&"))
-    from_value = F.substring_index(pieces, f"&{name}=", -1)
-    has_value = pieces.contains(f"&{name}=") & ~from_value.contains(f"&{name}&")
-    return F.when(has_value, F.substring_index(from_value, "&", 1))
+    # The JVM alone would accept some bad escapes, such as "%+1".
+    unescaped = F.when(~value.rlike("%(?![0-9A-Fa-f]{2})"), F.try_url_decode(value))
+    spaced = F.replace(value, F.lit("+"), F.lit(" "))
+    return F.when(value.contains("%"), unescaped).otherwise(spaced)
+
+
+def after_last(name: str) -> Column:
+    """What follows the last ``name=`` in the ``other`` column; more than all of it without one."""
+    return F.substring_index(F.concat(F.lit("&"), "other", F.lit("&")), f"&{name}=", -1)
+
+
+def stored_property(name: str, rest: Column | None = None) -> Column:
+    """One property of ``other`` as it is stored. ``rest`` is ``after_last(name)``, if at hand."""
+    rest = after_last(name) if rest is None else rest
+    has_value = (F.octet_length(rest) <= F.octet_length("other")) & ~rest.contains(f"&{name}&")
+    return F.when(has_value, F.substring_index(rest, "&", 1))
 
 
 def decoded_property(name: str) -> Column:

@@ -75,7 +75,7 @@ def resume_xml_extraction(
 def extract_new_responses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Extract the documents that are new or were fetched again since the last run, and list them."""
+    """Extract and list the documents that are new or were fetched again since the last run."""
     root = DataRoot.for_job(spark, data_dir, out_dir)
     run = (_ledger(root).read().agg(F.max("last_run")).first()[0] or 0) + 1
     extract_pending(root, root.responses(), run)

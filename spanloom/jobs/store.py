@@ -1,6 +1,6 @@
 """Stage three: building the Parquet store from caret text, and the tables made from the store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanloom.corpus import Corpus
@@ -18,7 +18,7 @@ from spanloom.operators.layout import salted_join
 from spanloom.operators.operands import stacked
 from spanloom.operators.ranking import number_rows
 from spanloom.operators.selection import with_properties
-from spanloom.scratch import materialize
+from spanloom.scratch import materialize, materialize_counted
 from spanloom.sources import folders
 from spanloom.sources.caret_text import caret_lines, from_records, to_records
 from spanloom.sources.data_root import DataRoot
@@ -57,11 +57,23 @@ def caret_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_caret_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the distinct rows of the store as caret text, numbered within set and document."""
+    """Write the distinct rows of the store as caret text, numbered within set and document.
+
+    The lines of an ordinary document are numbered in one task, those of a large one across many.
+    """
     root = DataRoot.for_job(spark, data_dir, out_dir)
-    order = ["annot_id", "start_offset", "end_offset", "caret_line"]
-    lines = caret_lines(root.annotations().distinct()).select("folder", "doc_id", *order)
-    numbered = number_rows(lines, "line_no", order, within=["folder", "doc_id"])
+    corpus = Corpus(root.annotations())
+    large, n_large = materialize_counted(corpus.large_documents())
+    file, order = ["doc_id", "folder"], ["annot_id", "start_offset", "end_offset", "caret_line"]
+
+    def lines(how: str) -> DataFrame:
+        rows = corpus.annotations.join(F.broadcast(large), "doc_id", how).distinct()
+        return caret_lines(rows).select(*file, *order)
+
+    line_no = F.row_number().over(Window.partitionBy(*file).orderBy(*order))
+    numbered = lines("left_anti").withColumn("line_no", line_no)
+    if n_large:
+        numbered = numbered.unionByName(number_rows(lines("left_semi"), "line_no", order, file))
     written = root.caret_table("export").replace(to_records(numbered, F.col("line_no")))
     return from_records(written.read())
 

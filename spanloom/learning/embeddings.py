@@ -1,32 +1,26 @@
-"""A vector for each concept, learned from the sentences that it occurs in.
+"""A vector for each concept, and similar concepts for widening a search by identifier.
 
-A sentence starts as the hashed bag of its words. A concept is the mean of its sentences, less the
-mean of all concepts, at unit length. Then each sentence becomes the mean of its concepts, and so
-on a few times, which draws together concepts that keep the same company (compare Rychalska et
-al., "Cleora", 2021). A step is linear in the mentions: it forms no pairs, and no vocabulary is
-held in any one place.
+Sentences start as the hashed bags of their words, and concepts are learned from their sentences.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.corpus import Corpus
+from spanloom.learning.vectors import DIMENSIONS, dot, propagate
 from spanloom.model import CONCEPT, SPAN
 from spanloom.operators.cooccurrence import SENTENCE, pair_members, sentence_members
 from spanloom.operators.graph import both_directions
-from spanloom.operators.layout import computed_once, hot_keys, salted_join
+from spanloom.operators.layout import salted_join
 from spanloom.operators.ranking import top_rows
 from spanloom.operators.text import with_text
 from spanloom.scratch import materialize
 from spanloom.sources.data_root import DataRoot
 
-DIMENSIONS = 32
 TREES = 4
 TREE_DEPTHS = (0, 2, 4, 6, 8, 10, 12, 15, 18, 22, 26, 32, 40, 48)
 LEAF_SIZE = 48
@@ -49,17 +43,8 @@ def learn_concept_embeddings(
 def concept_vectors(corpus: Corpus, strings: DataFrame, smoothing_steps: int) -> DataFrame:
     """The ``vector`` of every concept that lies in a sentence."""
     members = materialize(sentence_members(corpus.linked_mentions(), corpus.sentences(), CONCEPT))
-    common, crowded = (materialize(hot_keys(members, keys)) for keys in (CONCEPT, SENTENCE))
-
-    def concepts_from(sentences: DataFrame) -> DataFrame:
-        placed = salted_join(members, sentences, SENTENCE, hot=crowded)
-        return _standardized(materialize(_mean(placed, CONCEPT)))
-
-    concepts = concepts_from(_word_bags(members.select(*SENTENCE).distinct(), strings))
-    for _ in range(smoothing_steps):
-        sentences = _mean(salted_join(members, concepts, CONCEPT, hot=common), SENTENCE)
-        concepts = concepts_from(sentences)
-    return concepts
+    bags = _word_bags(members.select(*SENTENCE).distinct(), strings)
+    return propagate(members, SENTENCE, bags, smoothing_steps)
 
 
 def similar_concepts(vectors: DataFrame, top: int) -> DataFrame:
@@ -78,7 +63,7 @@ def similar_concepts(vectors: DataFrame, top: int) -> DataFrame:
         .distinct()
         .join(vectors, list(CONCEPT))
         .join(vectors.toDF("annot_type", "similar_id", "other"), ["annot_type", "similar_id"])
-        .select(*CONCEPT, "similar_id", _dot("vector", "other").alias("similarity"))
+        .select(*CONCEPT, "similar_id", dot("vector", "other").alias("similarity"))
     )
     mutual = both_directions(pairs, "identifier", "similar_id")
     leading = top_rows(mutual, top, [F.desc("similarity"), "similar_id"], CONCEPT)
@@ -122,20 +107,3 @@ def _word_bags(sentences: DataFrame, strings: DataFrame) -> DataFrame:
     )
     bags = HashingTF(inputCol="words", outputCol="bag", numFeatures=DIMENSIONS).transform(worded)
     return bags.select(*SPAN, vector_to_array("bag")).toDF(*SENTENCE, "vector")
-
-
-def _mean(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    means = ", ".join(f"avg(vector[{axis}])" for axis in range(DIMENSIONS))
-    return rows.groupBy(*keys).agg(F.expr(f"array({means})").alias("vector"))
-
-
-def _standardized(concepts: DataFrame) -> DataFrame:
-    centre = [value or 0.0 for value in _mean(concepts, []).first().vector]
-    centred = computed_once(concepts, centred=F.zip_with("vector", F.lit(centre), lambda a, b: a - b))
-    measured = computed_once(centred, norm=F.sqrt(_dot("centred", "centred")) + 1e-12)
-    unit = F.transform("centred", lambda value: value / F.col("norm"))
-    return measured.select(*CONCEPT, unit.alias("vector"))
-
-
-def _dot(first: str, second: str) -> Column:
-    return F.expr(" + ".join(f"{first}[{axis}] * {second}[{axis}]" for axis in range(DIMENSIONS)))

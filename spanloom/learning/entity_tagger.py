@@ -17,7 +17,7 @@ from spanloom.corpus import Corpus
 from spanloom.learning.holdout import FIRST_TEST_YEAR, Holdout, annotated_strings, score
 from spanloom.model import ENTITY_TYPES, SPAN, TYPED_SPAN
 from spanloom.operators.dictionary import find_terms, longest_hits
-from spanloom.operators.layout import spread
+from spanloom.operators.layout import salted_join, spread
 from spanloom.operators.operands import stacked
 from spanloom.operators.selection import with_properties
 from spanloom.operators.text import with_text
@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 
 MIN_PRECISION = 0.5
 
+View = Callable[[Column], Column]
+
 
 def outline(text: Column) -> Column:
     """Blur capitals, digits and small letters, except for the last four letters of a word."""
@@ -42,7 +44,7 @@ def outline(text: Column) -> Column:
 
 
 # The ways of reading a text, the more trusted one first.
-VIEWS: tuple[Callable[[Column], Column], ...] = (lambda text: text, outline)
+VIEWS: tuple[View, ...] = (lambda text: text, outline)
 
 
 def learn_entity_tagger(
@@ -68,7 +70,7 @@ def train_tagger(strings: DataFrame, mentions: DataFrame) -> list[DataFrame]:
         terms = mentions.select("orig").distinct().select(view(F.col("orig")).alias("term"))
         typed = F.when(F.col("annot_type").isNotNull(), F.struct("count", "annot_type"))
         entries = (
-            find_terms(strings.withColumn("text", view(F.col("text"))), terms)
+            _find(strings, view, terms)
             .join(mentions, list(SPAN), "left")
             .groupBy("term", "annot_type")
             .count()
@@ -83,10 +85,14 @@ def train_tagger(strings: DataFrame, mentions: DataFrame) -> list[DataFrame]:
 def tag(strings: DataFrame, dictionaries: list[DataFrame]) -> DataFrame:
     """Typed spans with their text as ``orig``. A longer hit wins, and then the earlier view."""
     hits = stacked(
-        find_terms(strings.withColumn("text", view(F.col("text"))), entries)
-        .join(entries, "term")
-        .withColumn("view_no", F.lit(view_no))
+        salted_join(_find(strings, view, entries), entries, ["term"]).withColumn(
+            "view_no", F.lit(view_no)
+        )
         for view_no, (view, entries) in enumerate(zip(VIEWS, dictionaries))
     )
     spans = materialize(longest_hits(hits, "view_no").select(*TYPED_SPAN))
     return with_text(spans, strings).select(*TYPED_SPAN, F.col("text").alias("orig"))
+
+
+def _find(strings: DataFrame, view: View, terms: DataFrame) -> DataFrame:
+    return find_terms(strings.withColumn("text", view(F.col("text"))), terms)

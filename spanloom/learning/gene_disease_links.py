@@ -1,6 +1,6 @@
 """Suggesting diseases that a gene has not been discussed with yet.
 
-Genes and diseases fall into communities of their shared sentences. A disease is a good suggestion
+Genes fall into communities by the sentences that they share. A disease is a good suggestion
 for a gene if many genes of that gene's community have it, and, with less weight, if many genes
 have it at all. That is one ranking per community, from which a gene only strikes the diseases it
 knows. So its best suggestions are among the first few of two lists, and no gene has to be scored
@@ -19,9 +19,9 @@ from spanloom.operators.communities import communities
 from spanloom.operators.cooccurrence import pair_members, sentence_members
 from spanloom.operators.layout import salted_join
 from spanloom.operators.ranking import number_rows, top_rows
-from spanloom.plans.network import gene_network
+from spanloom.plans.network import network_of
 from spanloom.plans.relations import genes_and_diseases
-from spanloom.scratch import materialize, materialize_counted
+from spanloom.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -41,13 +41,14 @@ def predict_gene_disease_links(
     members = materialize(
         sentence_members(corpus.linked_mentions("gene", "disease"), corpus.sentences(), CONCEPT)
     )
-    known = materialize(_pairs(holdout.training(members)))
-    network = gene_network(Corpus(holdout.training(corpus.annotations)))
-    modules = communities(network, COMMUNITY_MIN_GAIN).select("node", "group")
+    training = materialize(holdout.training(members))
+    known = materialize(_pairs(training))
+    genes, _ = genes_and_diseases(training)
+    modules = communities(network_of(genes), COMMUNITY_MIN_GAIN).select("node", "group")
     suggestions = materialize(suggest_diseases(known, modules.toDF("gene_id", "community"), top))
     new_pairs = _pairs(holdout.test(members)).join(known, PAIR, "left_anti")
     found = score(suggestions, new_pairs, PAIR)
-    log.info("gene-disease links: %d new test pairs found, a share of %.3f", found.n_right, found.recall)
+    log.info("new test pairs: %d found, a share of %.3f", found.n_right, found.recall)
     return suggestions
 
 

@@ -51,7 +51,8 @@ def split_sentences(strings: DataFrame, splitter: Classifier) -> DataFrame:
 
 
 def _around_mark() -> Column:
-    last_shape, next_shape = word_shape(F.col("last_word")), word_shape(F.left("next_word", F.lit(1)))
+    last_shape = word_shape(F.col("last_word"))
+    next_shape = word_shape(F.left("next_word", F.lit(1)))
     return features(
         last_word=F.lower("last_word"),
         next_word=F.col("next_word"),

@@ -12,14 +12,15 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.operators.graph import Graph
+from spanloom.operators.graph import Graph, final_groups
+from spanloom.operators.layout import salted_join
 from spanloom.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
 def communities(graph: Graph, min_gain: float = 0.02) -> DataFrame:
-    """The communities as by ``Graph.final_groups``. None spans two components.
+    """The communities as by ``final_groups``. None spans two components.
 
     A level ends when a sweep adds less than ``min_gain`` to modularity, and the search when a
     whole level does.
@@ -30,8 +31,8 @@ def communities(graph: Graph, min_gain: float = 0.02) -> DataFrame:
         groupings.append(groups)
         log.info("communities: modularity %.3f after level %d", after, len(groupings))
         if after - before < min_gain:
-            return graph.final_groups(groupings)
-        level = level.contract(groups, keep_loops=True)
+            return final_groups(groupings)
+        level = level.collapse(groups, keep_loops=True)
 
 
 def _move_nodes(graph: Graph, min_gain: float) -> tuple[DataFrame, float, float]:
@@ -51,7 +52,7 @@ def _move_nodes(graph: Graph, min_gain: float) -> tuple[DataFrame, float, float]
 def _sweep(graph: Graph, groups: DataFrame, total: float, seed: int) -> DataFrame:
     """Each node's next ``group``, and its part of the ``modularity`` of the present grouping."""
     masses = groups.groupBy("group").agg(F.sum("strength").alias("mass"))
-    members = graph.join_groups(groups, masses)
+    members = salted_join(groups, masses, ["group"])
     is_loop = F.col("node") == F.col("neighbour")
     links = (
         graph.send(members)

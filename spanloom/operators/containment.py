@@ -30,7 +30,8 @@ def contained_in(rows: DataFrame, containers: DataFrame, by: Sequence[str] = ())
 
     def any_around(candidates: DataFrame, key: Column) -> Column:
         matches = _inside(own, _outer, by, columns) & (F.col("outer_cell") == key)
-        return _copy_to_cells(candidates).where(matches).exists()
+        # The alias keeps the row's column names from resolving to the containers' own source.
+        return _copy_to_cells(candidates).alias("containers").where(matches).exists()
 
     # Two lookups with one key each, so that a row found by both still comes out once. There are
     # rarely any vast containers, and the second lookup then costs no shuffle.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.functions.properties import format_properties, mention_properties, percent_encode
-from spanloom.model import CONCEPT, MENTION_SET, SPAN, STORED
+from spanloom.model import CONCEPT, MENTION_SET, SPAN, STORED, TYPED_SPAN
 from spanloom.operators.layout import salted_join
 from spanloom.operators.segments import NOT_WORD_CHARACTER, WORD_CHARACTER, unnest_pieces
 from spanloom.operators.text import with_context
@@ -54,11 +54,8 @@ def find_terms(
 def dictionary_mentions(strings: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per hit and distinct concept of its term, with the term as ``orig``."""
     meanings = lexicon.select("term", *CONCEPT).distinct()
-    return (
-        find_terms(strings, lexicon)
-        .join(meanings, "term")
-        .select("doc_id", "annot_type", *SPAN[1:], F.col("term").alias("orig"), "identifier")
-    )
+    hits = salted_join(find_terms(strings, lexicon), meanings, ["term"])
+    return hits.select(*TYPED_SPAN, F.col("term").alias("orig"), "identifier")
 
 
 def as_mention_annotations(mentions: DataFrame) -> DataFrame:
@@ -119,7 +116,7 @@ def _scan_text(automaton: "ahocorasick.Automaton", text: str) -> list[tuple[int,
 
 
 def _find_by_join(strings: DataFrame, terms: DataFrame) -> DataFrame:
-    """Cut a candidate wherever a term's first word or sign stands, once per length of such terms."""
+    """Cut a candidate wherever the first word or sign of a term stands, once per term length."""
     unit = f"{WORD_CHARACTER}++|{NOT_WORD_CHARACTER}"
     shapes = terms.select(
         F.regexp_extract("term", unit, 0).alias("piece"), F.length("term").alias("length")

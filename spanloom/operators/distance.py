@@ -69,9 +69,10 @@ def anchor_zones(anchors: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     is_before, gap = F.col("side") == "before", F.col("max_gap")
     edge = _edge(of_anchor=True)
     owner = F.when(F.col("start_offset") == F.col("end_offset"), _identity(anchors))
+    stretch = _shift(edge, _log2(gap))
     merged = (
         anchors.where(gap >= 0)
-        .groupBy(*carry, "doc_id", "side", "max_gap", _shift(edge, _log2(gap)), owner.alias("owner"))
+        .groupBy(*carry, "doc_id", "side", "max_gap", stretch, owner.alias("owner"))
         .agg(F.min(edge).alias("first"), F.max(edge).alias("last"))
     )
     first, last = F.col("first"), F.col("last")

@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.operators.layout import ROWS_PER_SALT, hot_keys, salted_join
+from spanloom.operators.layout import fits_broadcast, hot_keys, salted_join
 from spanloom.operators.operands import stacked
 from spanloom.scratch import materialize, materialize_counted
 
@@ -30,13 +30,12 @@ class Graph:
     """``arcs`` has ``node``, ``neighbour`` and ``weight``, with each edge in both directions."""
 
     arcs: DataFrame
-    n_arcs: int
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> "Graph":
         """The graph of rows that name each edge once: two nodes, then a weight."""
         arcs = both_directions(edges.toDF("node", "neighbour", "weight"), "node", "neighbour")
-        return cls(*materialize_counted(arcs))
+        return cls(materialize(arcs))
 
     def nodes(self) -> DataFrame:
         """Each ``node`` with its ``degree``, and the weight of its edges as ``strength``."""
@@ -51,7 +50,7 @@ class Graph:
             return arcs.join(state, "node")
         return salted_join(arcs, state, ["node"], hot=self._hubs)
 
-    def contract(self, groups: DataFrame, keep_loops: bool) -> "Graph":
+    def collapse(self, groups: DataFrame, keep_loops: bool) -> "Graph":
         """The graph between the ``group`` values of the nodes, with the weights added up."""
         groups = groups.select("node", "group")
         arcs = self.arcs
@@ -61,38 +60,32 @@ class Graph:
         if not keep_loops:
             arcs = arcs.where(F.col("node") != F.col("neighbour"))
         merged = arcs.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-        return Graph(*materialize_counted(merged))
-
-    def join_groups(self, members: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
-        """Join a row per node to a row per ``group``. One group may hold most of a large graph."""
-        if self.n_arcs <= ROWS_PER_SALT:
-            return members.join(per_group, "group", how)
-        return salted_join(members, per_group, ["group"], how)
-
-    def final_groups(self, groupings: Sequence[DataFrame]) -> DataFrame:
-        """Follow each ``node`` through successive contractions to its last group.
-
-        The ``group`` is then named after its least node, and comes with its ``size``.
-        """
-        final = groupings[-1].select("node", "group")
-        for grouping in reversed(groupings[:-1]):
-            onward = self.join_groups(grouping, final.toDF("group", "onward"), "left")
-            final = onward.select("node", F.coalesce("onward", "group").alias("group"))
-        final = materialize(final)
-        summaries = final.groupBy("group").agg(F.min("node").alias("least"), F.count("*").alias("n"))
-        described = self.join_groups(final, summaries)
-        return described.select("node", "least", "n").toDF("node", "group", "size")
+        return Graph(materialize(merged))
 
     @cached_property
     def _hubs(self) -> DataFrame | None:
-        if self.n_arcs <= ROWS_PER_SALT:
+        """The hot keys of the arcs, counted once for all steps; None if there are none."""
+        if fits_broadcast(self.arcs):
             return None
-        hubs, n_hubs = materialize_counted(hot_keys(self.arcs, ["node"], ROWS_PER_SALT))
+        hubs, n_hubs = materialize_counted(hot_keys(self.arcs, ["node"]))
         return hubs if n_hubs else None
 
 
+def final_groups(groupings: Sequence[DataFrame]) -> DataFrame:
+    """Follow each ``node`` through successive groupings to its last group.
+
+    The ``group`` is then named after its least node, and comes with its ``size``.
+    """
+    final = groupings[-1].select("node", "group")
+    for grouping in reversed(groupings[:-1]):
+        onward = salted_join(grouping, final.toDF("group", "onward"), ["group"], "left")
+        final = materialize(onward.select("node", F.coalesce("onward", "group").alias("group")))
+    summaries = final.groupBy("group").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    return salted_join(final, summaries, ["group"]).drop("group").toDF("node", "group", "size")
+
+
 def connected_components(graph: Graph) -> DataFrame:
-    """The components as by ``Graph.final_groups``.
+    """The components as by ``final_groups``.
 
     Every node joins whichever of itself and its neighbours has the least hash, and the groups
     become the nodes of a smaller graph. That takes logarithmically many steps, however long the
@@ -103,14 +96,14 @@ def connected_components(graph: Graph) -> DataFrame:
         candidate = F.col("candidate")
         choice = F.min(F.struct(F.xxhash64(F.lit(step), candidate), candidate))["candidate"]
         groups = materialize(
-            remaining.arcs.select("node", F.explode(F.array("node", "neighbour")).alias("candidate"))
+            remaining.arcs.withColumn("candidate", F.explode(F.array("node", "neighbour")))
             .groupBy("node")
             .agg(choice.alias("group"))
         )
         groupings.append(groups)
-        remaining = remaining.contract(groups, keep_loops=False)
-        if not remaining.n_arcs:
-            return graph.final_groups(groupings)
+        remaining = remaining.collapse(groups, keep_loops=False)
+        if remaining.arcs.isEmpty():
+            return final_groups(groupings)
 
 
 def hops_from(graph: Graph, sources: Sequence[str]) -> DataFrame:
@@ -120,14 +113,14 @@ def hops_from(graph: Graph, sources: Sequence[str]) -> DataFrame:
     one before, so a step never looks at all that was reached.
     """
     nodes = graph.nodes().select("node")
-    level, size = materialize_counted(
+    level = materialize(
         nodes.where(F.col("node").isin(list(sources))).select(
             "node", F.lit(None).cast("string").alias("via"), F.lit(0).cast("bigint").alias("hops")
         )
     )
     levels = [level]
-    while size:
-        level, size = materialize_counted(
+    while not level.isEmpty():
+        level = materialize(
             graph.send(level.select("node"))
             .groupBy(F.col("neighbour").alias("node"))
             .agg(F.min("node").alias("via"))

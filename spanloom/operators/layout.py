@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 5_000
+MAX_SALTS = 10_000
 MAX_HOT_KEYS = 10_000
 
 
@@ -35,18 +36,26 @@ def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark puts the size of ``rows`` within the session's limit for broadcast joins."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """The keys with too many rows for one task, and the ``n_salts`` that each needs.
 
     There are at most ``MAX_HOT_KEYS``, so the result can be broadcast. A key that misses the list
     has under a ten-thousandth of the rows.
     """
+    n_salts = F.least(F.ceil(F.col("n_rows") / rows_per_salt), F.lit(MAX_SALTS))
     return (
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("n_salts"))
-        .where(F.col("n_salts") > 1)
-        .orderBy(F.desc("n_salts"), *keys)
+        .agg(F.count("*").alias("n_rows"))
+        .where(F.col("n_rows") > rows_per_salt)
+        .orderBy(F.desc("n_rows"), *keys)
         .limit(MAX_HOT_KEYS)
+        .select(*keys, n_salts.alias("n_salts"))
     )
 
 
@@ -59,18 +68,23 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very common, to a ``lookup`` with few rows per key.
 
-    The rows of each ``hot`` key are dealt out over as many salts as they need, and only that
-    key's lookup rows are copied; all other keys join as usual. Hot keys are counted here unless
-    they are given. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    A lookup that is small enough is broadcast, and the rows stay where they are. Beyond that, the
+    rows of each ``hot`` key are dealt out over as many salts as they need, and only that key's
+    lookup rows are copied. Hot keys are counted here unless they are given. ``how`` is ``inner``,
+    ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*keys)
+    columns = [*rows.columns, *(name for name in lookup.columns if name not in keys)]
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how).select(*columns)
+
     hot = F.broadcast(hot_keys(rows, keys) if hot is None else hot)
-    n_salts = F.coalesce("n_salts", F.lit(1))
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    dealt = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.hash(*hashable), n_salts))
-    copied = lookup.join(hot, keys, "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
-    )
-    joined = dealt.drop("n_salts").join(copied.drop("n_salts"), [*keys, "salt"], how)
-    added = [name for name in joined.columns if name not in (*rows.columns, "salt")]
-    return joined.select(*rows.columns, *added)
+    # The partition tells copies of a row apart. Unlike a random number, it is the same on a retry.
+    content = [name for name, kind in rows.dtypes if "map<" not in kind]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *content), F.col("n_salts"))
+    dealt = rows.join(hot, keys, "left").withColumn("salt", F.nvl2("n_salts", salt, F.lit(0)))
+    all_salts = F.sequence(F.lit(0), F.coalesce("n_salts", F.lit(1)) - 1)
+    copied = lookup.join(hot, keys, "left").withColumn("salt", F.explode(all_salts))
+    return dealt.join(copied, [*keys, "salt"], how).select(*columns)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.model import IDENTITY, SPAN
+from spanloom.operators.selection import is_loaded
 
 # One operand of a join, as the function that gives its column of a name.
 Side = Callable[[str], Column]
@@ -16,9 +17,7 @@ Side = Callable[[str], Column]
 def either(first: DataFrame, *others: DataFrame) -> DataFrame:
     """The annotations that are in any operand, each once."""
     rows = stacked([first, *others])
-    if "properties" in rows.columns:
-        return rows.dropDuplicates(list(IDENTITY))
-    return rows.distinct()
+    return rows.dropDuplicates(list(IDENTITY)) if is_loaded(rows) else rows.distinct()
 
 
 def membership(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.operators.selection import with_properties
+from spanloom.operators.selection import is_loaded, with_properties
 from spanloom.scratch import checkpoint
 
 # ``monotonically_increasing_id`` keeps a row's position in its partition in this many low bits.
@@ -28,7 +27,7 @@ def number_rows(
     ).withColumn("part", F.shiftright(serial, _POSITION_BITS).cast("int"))
     sizes = dict(ordered.groupBy("part").count().collect())
     firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
-    first = F.get(F.lit(np.fromiter(firsts, dtype=np.int64)), F.col("part"))
+    first = F.get(F.from_json(F.lit(str(list(firsts))), "ARRAY<BIGINT>"), F.col("part"))
     numbered = ordered.withColumn(name, first + serial.bitwiseAND(2**_POSITION_BITS - 1))
     if within:
         keys = [*within, "part"]
@@ -53,35 +52,39 @@ def top_rows(
     return ranked.withColumn("place", F.col("place").cast("bigint"))
 
 
-def identifier_counts(mentions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per decoded ``identifier``: its surface forms as ``labels``, and how often it occurs.
+def spelling_counts(mentions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count the mentions with equal properties, so that these are decoded only once."""
+    return mentions.groupBy(*by, "properties" if is_loaded(mentions) else "other").count()
+
+
+def identifier_counts(spellings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add up ``spelling_counts`` per decoded ``identifier``, with its surface forms as ``labels``.
 
     ``n_rows`` counts every mention. ``n_mentions`` is the same, but 0 for the null identifier.
     """
-    spellings = (
-        with_properties(mentions, "identifier", "orig")
-        .groupBy(*by, "identifier", "orig")
-        .agg(F.count("identifier").alias("n_mentions"), F.count("*").alias("n_rows"))
-    )
-    return spellings.groupBy(*by, "identifier").agg(
-        joined_set(F.col("orig")).alias("labels"),
-        F.sum("n_mentions").alias("n_mentions"),
-        F.sum("n_rows").alias("n_rows"),
+    return (
+        with_properties(spellings, "identifier", "orig")
+        .groupBy(*by, "identifier")
+        .agg(joined_set(F.col("orig")).alias("labels"), F.sum("count").alias("n_rows"))
+        .withColumn("n_mentions", F.nvl2("identifier", "n_rows", F.lit(0)))
     )
 
 
 def rank_identifiers(mentions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``identifier_counts`` with each identifier's ``place``, and all mentions as ``n_total``."""
-    ranked = number_rows(identifier_counts(mentions, by), "place", most_mentioned_first(), by)
+    counts = identifier_counts(spelling_counts(mentions, by), by)
+    ranked = number_rows(counts, "place", most_mentioned_first(), by)
     return with_total(ranked, by).select(
         *by, "place", "identifier", "labels", "n_mentions", "n_total"
     )
 
 
 def with_total(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``n_total``, the sum of ``n_rows`` over each value of ``by``."""
+    """Add ``n_total``, the sum of ``n_rows`` over each of the few values of ``by``."""
     totals = counts.groupBy(*by).agg(F.sum("n_rows").alias("n_total"))
-    return counts.join(totals, list(by)) if by else counts.withColumn("n_total", totals.scalar())
+    if by:
+        return counts.join(F.broadcast(totals), list(by))
+    return counts.withColumn("n_total", totals.scalar())
 
 
 def most_mentioned_first() -> list[Column]:

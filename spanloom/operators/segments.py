@@ -47,14 +47,12 @@ def as_sentences(spans: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def tokens(strings: DataFrame) -> DataFrame:
     """Every run of characters other than white space, as ``token``, numbered in ``annot_id``."""
-    runs = _runs(strings, NOT_SPACE, SPACE, F.ltrim("piece", F.lit(WHITE_SPACE)))
-    return runs.withColumnRenamed("run", "token")
+    return _runs(strings, r"[\t\r\n]", "token")
 
 
 def words(strings: DataFrame) -> DataFrame:
     """Every run of ASCII letters and digits, as ``word``, numbered in ``annot_id``."""
-    word = F.regexp_extract("piece", f"{WORD_CHARACTER}++", 0)
-    return _runs(strings, WORD_CHARACTER, NOT_WORD_CHARACTER, word).withColumnRenamed("run", "word")
+    return _runs(strings, "[^A-Za-z0-9 ]", "word")
 
 
 def cut_at(strings: DataFrame, border: str, carry: Sequence[str] = ()) -> DataFrame:
@@ -96,24 +94,33 @@ def piece_order(carry: Sequence[str] = ()) -> WindowSpec:
     return Window.partitionBy(*carry, "doc_id").orderBy("piece_no")
 
 
-def unnest_pieces(strings: DataFrame, pieces: Column, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per element of ``pieces``, which must follow each other from the text's start."""
+def unnest_pieces(
+    strings: DataFrame, pieces: Column, carry: Sequence[str] = (), **running: Column
+) -> DataFrame:
+    """One row per ``piece``, with the length so far as ``piece_end`` and other running totals."""
     so_far = piece_order(carry).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {"piece_end": F.sum(F.length("piece")), **running}
     return (
         spread(strings.select(*carry, "doc_id", "text"), *carry, "doc_id")
         .select(*carry, "doc_id", F.posexplode(pieces).alias("piece_no", "piece"))
         .withColumn("piece_no", F.col("piece_no").cast("bigint"))
-        .withColumn("piece_end", F.sum(F.length("piece")).over(so_far))
+        .withColumns({name: total.over(so_far) for name, total in totals.items()})
     )
 
 
-def _runs(strings: DataFrame, inside: str, between: str, run: Column) -> DataFrame:
-    """Each piece is one run with all that stands before it; ``run`` takes the run out of it."""
-    pieces = F.regexp_extract_all("text", F.lit(rf"\G{between}*+{inside}++"), 0)
-    return unnest_pieces(strings, pieces).select(
-        "doc_id",
-        F.col("piece_no").alias("annot_id"),
-        (F.col("piece_end") - F.length(run)).alias("start_offset"),
-        F.col("piece_end").alias("end_offset"),
-        run.alias("run"),
+def _runs(strings: DataFrame, other_separator: str, name: str) -> DataFrame:
+    """The runs between spaces and other separators. Splitting at a space needs no pattern."""
+    pieces = F.split(F.regexp_replace("text", other_separator, " "), " ")
+    is_run = F.col("piece") != ""
+    end = F.col("piece_end") + F.col("piece_no")
+    return (
+        unnest_pieces(strings, pieces, n_runs=F.count_if(is_run))
+        .where(is_run)
+        .select(
+            "doc_id",
+            (F.col("n_runs") - 1).alias("annot_id"),
+            (end - F.length("piece")).alias("start_offset"),
+            end.alias("end_offset"),
+            F.col("piece").alias(name),
+        )
     )

@@ -7,10 +7,11 @@ one, because only the properties that a query names are ever decoded.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.properties import (
+    after_last,
     decoded_property,
     may_hold,
     percent_decode,
@@ -18,6 +19,7 @@ from spanloom.functions.properties import (
     piece_value,
     property_map,
     property_pieces,
+    stored_property,
 )
 from spanloom.operators.layout import computed_once
 
@@ -29,15 +31,30 @@ def of_type(rows: DataFrame, *annot_types: str) -> DataFrame:
 
 def with_property_value(rows: DataFrame, name: str, *values: str) -> DataFrame:
     """The rows whose decoded property ``name`` is exactly one of ``values``."""
-    matches = _property(rows, name).isin(list(values))
-    if "properties" in rows.columns:
-        return rows.where(matches)
-    return rows.where(F.when(may_hold(name, values), matches))
+    if is_loaded(rows):
+        return rows.where(F.col("properties")[name].isin(list(values)))
+    return rows.where(F.when(may_hold(name, values), decoded_property(name).isin(list(values))))
 
 
 def with_properties(rows: DataFrame, *names: str) -> DataFrame:
-    """Add decoded properties as columns of the same names."""
-    return computed_once(rows, **{name: _property(rows, name) for name in names})
+    """Add decoded properties as columns of the same names.
+
+    Each step reads the result of the one before several times, so each is a projection of its
+    own. That is more than twice as fast as one nested expression.
+    """
+    if is_loaded(rows):
+        return rows.withColumns({name: F.col("properties")[name] for name in names})
+    steps = {name: f"undecoded_{place}" for place, name in enumerate(names)}
+    stored = rows.withColumns({step: after_last(name) for name, step in steps.items()}).withColumns(
+        {step: stored_property(name, F.col(step)) for name, step in steps.items()}
+    )
+    decoded = {name: percent_decode(F.col(step)) for name, step in steps.items()}
+    return computed_once(stored, **decoded).drop(*steps.values())
+
+
+def is_loaded(rows: DataFrame) -> bool:
+    """Whether annotations are in the loaded form."""
+    return "properties" in rows.columns
 
 
 def load_properties(
@@ -52,13 +69,7 @@ def unnest_properties(rows: DataFrame) -> DataFrame:
     piece = F.col("piece")
     return (
         rows.withColumn("piece", F.explode_outer(property_pieces()))
-        .withColumn("prop_name", piece_name(piece))
-        .withColumn("prop_value", percent_decode(piece_value(piece)))
+        .withColumns({"prop_name": piece_name(piece), "prop_value": piece_value(piece)})
+        .withColumn("prop_value", percent_decode(F.col("prop_value")))
         .drop("other", "piece")
     )
-
-
-def _property(rows: DataFrame, name: str) -> Column:
-    if "properties" in rows.columns:
-        return F.try_element_at("properties", F.lit(name))
-    return decoded_property(name)

@@ -65,10 +65,9 @@ def _with_slices(
         found = F.substr("tile", _clip(first - F.col("tile_start") + 1), last - first)
         return F.when(F.col("n_chars").isNotNull(), F.coalesce(found, F.lit("")))
 
-    return keyed.join(_tiles(strings), list(TILE_KEY), "left").select(
-        *measured.columns,
-        *(cut(borders[first], borders[last]).alias(name) for name, (first, last) in slices.items()),
-    )
+    cuts = {name: cut(borders[first], borders[last]) for name, (first, last) in slices.items()}
+    tiled = keyed.join(_tiles(strings), list(TILE_KEY), "left")
+    return computed_once(tiled, **cuts).select(*measured.columns, *cuts)
 
 
 def _tiles(strings: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanloom.corpus import Corpus
+from spanloom.functions.properties import is_linked
 from spanloom.model import CONCEPT, MENTION
 from spanloom.operators.containment import join_containers
 from spanloom.operators.layout import salted_join
@@ -68,13 +69,12 @@ def concept_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguous_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surface forms that are linked to several concepts, with each concept's share."""
-    mentions = with_properties(Corpus.read(spark, data_dir).linked_mentions(), "orig")
+    spellings = Corpus.read(spark, data_dir).mentions().distinct().groupBy("annot_type", "other")
     meanings = materialize(
-        mentions.where(F.col("orig") != "")
-        .select(*MENTION, "identifier", "orig")
-        .distinct()
+        with_properties(spellings.count(), "orig", "identifier")
+        .where((F.col("orig") != "") & is_linked(F.col("identifier")))
         .groupBy("orig", *CONCEPT)
-        .agg(F.count("*").alias("n_mentions"))
+        .agg(F.sum("count").alias("n_mentions"))
     )
     ambiguous = (
         meanings.groupBy("orig")

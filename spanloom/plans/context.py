@@ -95,7 +95,8 @@ def sample_mentions_for_review(
     """
     root = DataRoot(spark, data_dir)
     mentions = Corpus(root.annotations()).mentions().distinct()
-    drawn = top_rows(mentions, per_type, [F.xxhash64(F.lit(seed), *MENTION), *MENTION], ["annot_type"])
+    lot = F.xxhash64(F.lit(seed), *MENTION)
+    drawn = top_rows(mentions, per_type, [lot, *MENTION], ["annot_type"])
     populations = mentions.groupBy("annot_type").agg(F.count("*").alias("n_population"))
     sample = materialize(with_properties(drawn.join(populations, "annot_type"), "orig"))
     shown = concordance(sample, root.strings().join(sample, "doc_id", "left_semi"))

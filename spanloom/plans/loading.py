@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spanloom.corpus import Corpus
 from spanloom.functions.properties import decoded_property, has_property, stored_property
@@ -17,7 +16,7 @@ def load_all_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_chosen_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every annotation with ``orig`` decoded, and ``identifier`` and ``year`` as they are stored."""
+    """Every annotation with ``orig`` decoded, and ``identifier`` and ``year`` as stored."""
     present = [has_property(name).cast("bigint") for name in ("orig", "identifier", "year")]
     return Corpus.read(spark, data_dir).annotations.select(
         *IDENTITY,

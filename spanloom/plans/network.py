@@ -8,12 +8,17 @@ from spanloom.corpus import Corpus
 from spanloom.model import TARGET_GENES
 from spanloom.operators.communities import communities
 from spanloom.operators.graph import Graph, connected_components, hops_from, page_rank
-from spanloom.plans.relations import gene_pairs
+from spanloom.plans.relations import gene_pairs, genes_by_sentence
 
 
 def gene_network(corpus: Corpus) -> Graph:
     """The network of the genes that have at least one edge."""
-    return Graph.from_edges(gene_pairs(corpus).groupBy("gene_id", "partner_id").count())
+    return network_of(genes_by_sentence(corpus))
+
+
+def network_of(genes: DataFrame) -> Graph:
+    """The network of a table of sentences and their genes."""
+    return Graph.from_edges(gene_pairs(genes).groupBy("gene_id", "partner_id").count())
 
 
 def gene_network_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Checks of the inputs and of the store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.corpus import Corpus
@@ -64,7 +64,7 @@ def mention_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its string, its sets, its repeats, and the mentions that searches would miss."""
+    """Per document: its string, sets and repeats, and the mentions that searches would miss."""
     root = DataRoot(spark, data_dir)
     corpus = Corpus(root.annotations())
     annot_set = F.col("annot_set")
@@ -148,13 +148,20 @@ def approx_span_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     """Span lengths per set and type, with quantiles whose rank is off by 0.05% at most."""
     length = F.col("end_offset") - F.col("start_offset")
     quantiles = F.percentile_approx(length, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    # The sketch holds doubles, which cannot tell the length of a span with a corrupt end offset.
+    unrounded = F.collect_set(F.when(length > 2**53, length))
+
+    def as_it_occurs(quantile: Column) -> Column:
+        alike = F.filter(unrounded, lambda exact: exact.cast("double") == quantile.cast("double"))
+        return F.coalesce(F.array_min(alike), quantile)
+
     return (
         Corpus.read(spark, data_dir)
         .annotations.groupBy("annot_set", "annot_type")
         .agg(
             F.count("*").alias("n_rows"),
             F.min(length).alias("min_length"),
-            *(quantiles[place].alias(name) for place, name in enumerate(QUANTILES)),
+            *(as_it_occurs(quantiles[at]).alias(name) for at, name in enumerate(QUANTILES)),
             F.max(length).alias("max_length"),
         )
     )

@@ -32,7 +32,7 @@ def gene_cell_line_sentence_pairs(spark: SparkSession, data_dir: str) -> DataFra
 def top_gene_partners(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
     """For every gene, the genes that share the most sentences with it."""
     counts = (
-        gene_pairs(Corpus.read(spark, data_dir))
+        gene_pairs(genes_by_sentence(Corpus.read(spark, data_dir)))
         .groupBy("gene_id", "partner_id")
         .agg(F.count("*").alias("n_sentences"), F.count_distinct("doc_id").alias("n_documents"))
     )
@@ -112,10 +112,14 @@ def nearest_gene_for_mutation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gene_pairs(corpus: Corpus) -> DataFrame:
-    """Each sentence with each two genes in it, the lesser as ``gene_id`` before ``partner_id``."""
-    found = sentence_members(corpus.linked_mentions("gene"), corpus.sentences(), ["identifier"])
-    genes = materialize(found)
+def genes_by_sentence(corpus: Corpus) -> DataFrame:
+    """Each sentence with the identifier of each linked gene in it, computed once."""
+    genes = corpus.linked_mentions("gene")
+    return materialize(sentence_members(genes, corpus.sentences(), ["identifier"]))
+
+
+def gene_pairs(genes: DataFrame) -> DataFrame:
+    """Each sentence with each two of its genes, the lesser as ``gene_id`` before ``partner_id``."""
     pairs = pair_members(genes.toDF(*SENTENCE, "gene_id"), genes.toDF(*SENTENCE, "partner_id"))
     return pairs.where(F.col("gene_id") < F.col("partner_id"))
 

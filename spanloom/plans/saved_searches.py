@@ -7,6 +7,7 @@ from spanloom.corpus import Corpus
 from spanloom.model import IDENTITY, SPAN
 from spanloom.operators.containment import join_containers
 from spanloom.operators.distance import FACING_EDGES, anchor_zones, cell_bits, in_zone
+from spanloom.operators.layout import salted_join
 from spanloom.operators.selection import with_properties
 from spanloom.scratch import materialize
 from spanloom.sources.data_root import DataRoot
@@ -32,19 +33,18 @@ def search_matches(corpus: Corpus, searches: DataFrame) -> DataFrame:
     search. A search with an unknown operator or a missing argument matches nothing.
     """
     wanted = searches.withColumn("identifier", F.explode(F.array_distinct("anchor_ids")))
-    anchors = materialize(
-        with_properties(corpus.mentions(), "identifier")
-        .join(wanted, "identifier")
-        .select(*IDENTITY, "search_id", "target_type", "span_op", "scope_type", "max_gap")
-    )
+    mentions = with_properties(corpus.mentions(), "identifier").select(*IDENTITY, "identifier")
+    anchors = materialize(salted_join(mentions, wanted.drop("anchor_ids"), ["identifier"]))
     matches = _in_same_scope(corpus, searches, anchors).union(_beside(corpus, searches, anchors))
     return matches.distinct()
 
 
 def _in_same_scope(corpus: Corpus, searches: DataFrame, anchors: DataFrame) -> DataFrame:
     within = F.col("span_op") == "within"
-    scopes = corpus.annotations.select(*SPAN, F.col("annot_type").alias("scope_type")).join(
-        searches.where(within), "scope_type", "left_semi"
+    scopes = salted_join(
+        corpus.annotations.select(*SPAN, F.col("annot_type").alias("scope_type")),
+        searches.where(within).select("scope_type").distinct(),
+        ["scope_type"],
     )
     anchored = (
         join_containers(anchors.where(within), scopes, by=["scope_type"])
@@ -64,6 +64,6 @@ def _beside(corpus: Corpus, searches: DataFrame, anchors: DataFrame) -> DataFram
         cell_bits(F.col("max_gap")).alias("cell_bits"),
         sides.alias("side"),
     ).distinct()
-    candidates = corpus.mentions().join(lookups, "annot_type")
+    candidates = salted_join(corpus.mentions().select(*IDENTITY), lookups, ["annot_type"])
     is_match = in_zone(candidates) & (F.col("annot_type") == F.col("target_type"))
     return candidates.join(zones, is_match).select(*MATCH)

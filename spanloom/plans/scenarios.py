@@ -16,10 +16,11 @@ from spanloom.operators.ranking import (
     most_mentioned_first,
     number_rows,
     rank_identifiers,
+    spelling_counts,
     top_rows,
     with_total,
 )
-from spanloom.operators.selection import with_properties
+from spanloom.operators.selection import load_properties, with_properties
 from spanloom.plans.searches import (
     MAX_GAP,
     in_sections,
@@ -107,11 +108,14 @@ def run_query_scenarios(
         "abstract_genes": in_sections(corpus, "gene", "abstract"),
         "sentence_cell_lines": contained_in(corpus.mentions("cellline"), spans_of(sentences)),
     }
-    named = [rows.select(F.lit(name).alias("scenario"), "other") for name, rows in selections.items()]
+    named = [
+        rows.select(F.lit(name).alias("scenario"), "other") for name, rows in selections.items()
+    ]
     partners = _genes_by_anchor(corpus, sentences, targets).select(
         F.concat(F.lit("genes_with_"), "anchor_id").alias("scenario"), "other"
     )
-    counts = materialize(identifier_counts(stacked([*named, partners]), by=["scenario"]))
+    spellings = load_properties(spelling_counts(stacked([*named, partners]), ["scenario"]))
+    counts = materialize(identifier_counts(spellings, ["scenario"]))
     leading = top_rows(with_total(counts, ["scenario"]), top, most_mentioned_first(), ["scenario"])
     return leading.select("scenario", "place", "identifier", "labels", "n_mentions", "n_total")
 

@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanloom.sources import folders
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -40,11 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and read that.
 
     Unlike a checkpoint, the table is compressed, can be read a column at a time and has a
-    measured size, from which Spark chooses the strategy of later joins.
+    measured size, from which Spark chooses the strategy of later joins. It lasts as long as the
+    application.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)
+    folders.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

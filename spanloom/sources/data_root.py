@@ -19,7 +19,7 @@ from spanloom.operators.layout import use_all_cores
 from spanloom.operators.operands import stacked
 from spanloom.scratch import new_folder
 from spanloom.sources import caret_text, folders
-from spanloom.sources.loose_files import read_document_files, read_key_list
+from spanloom.sources.loose_files import read_document_files, read_key_list, read_set_folders
 from spanloom.sources.output_table import OutputTable
 
 INPUT_SCHEMAS = {
@@ -110,7 +110,7 @@ class DataRoot:
         if self._written("store"):
             return self.store().read().select(*model.STORED)
         if self._only_loose("annotations", "parquet"):
-            return self.spark.read.schema(model.ANNOTATION_SCHEMA).parquet(f"{self.path}/parquet/*")
+            return read_set_folders(self.spark, f"{self.path}/parquet")
         return self.table("annotations")
 
     def output(self, name: str, schema: str | StructType, **layout) -> OutputTable:
@@ -144,7 +144,10 @@ class DataRoot:
     def store(self, *extra_columns: str) -> OutputTable:
         """The written annotations, one folder per set. A document's set is replaced as a whole."""
         schema = ", ".join(["folder STRING", model.ANNOTATION_SCHEMA, *extra_columns])
-        return self.output("store", schema, key=("doc_id", "annot_set"), partition_by=("folder",))
+        key = ("doc_id", "annot_set")
+        return self.output(
+            "store", schema, key=key, many_rows_per_key=True, partition_by=("folder",)
+        )
 
     def _table_path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"

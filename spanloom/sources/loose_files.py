@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanloom.model import STORED
+
 
 def read_key_list(spark: SparkSession, folder: str) -> DataFrame:
     """One ``doc_id`` per line of the files in a folder, exactly as written."""
@@ -21,3 +23,10 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),
     )
+
+
+def read_set_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """The annotations in one Parquet folder per set, with columns like ``doc_id`` or ``docId``."""
+    rows = spark.read.parquet(f"{folder}/*")
+    written_as = {name.replace("_", "").lower(): name for name in rows.columns}
+    return rows.select(*(written_as[name.replace("_", "")] for name in STORED)).toDF(*STORED)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spanloom.operators.layout import salted_join
 from spanloom.sources import folders
 
 UPSERTS_BETWEEN_COMPACTIONS = 32
@@ -40,6 +41,7 @@ class OutputTable:
     path: str
     schema: StructType
     key: tuple[str, ...] = ()
+    many_rows_per_key: bool = False
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
 
@@ -54,15 +56,10 @@ class OutputTable:
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
         live = self._live()
-        if not live:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls)
         rows = self._scan("rows", [commit.layer for commit in live], self.schema.names)
         upserts = [commit.layer for commit in live[1:] if commit.kind == "upsert"]
         if upserts:
-            hidden = self._scan("keys", upserts, self.key)
-            same_key = [rows[name] == hidden[name] for name in self.key]
-            rows = rows.join(hidden, [*same_key, rows["layer"] < hidden["layer"]], "left_anti")
+            rows = self._without_replaced(rows, self._scan("keys", upserts, self.key))
         return rows.select(*self.schema.names)
 
     def replace(self, rows: DataFrame, tag: str = "") -> "OutputTable":
@@ -106,6 +103,14 @@ class OutputTable:
             if name not in live
         ]
 
+    def _without_replaced(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        newest = keys.groupBy(*self.key).agg(F.max("layer").alias("replaced_in"))
+        if self.many_rows_per_key:
+            rows = salted_join(rows, newest, self.key, "left")
+        else:
+            rows = rows.join(newest, list(self.key), "left")
+        return rows.where(F.col("layer") >= F.coalesce("replaced_in", "layer"))
+
     def _commits(self) -> list[Commit]:
         names = folders.names_in(self.spark, f"{self.path}/commits")
         return [Commit(*map(unquote, name.split(".", 2))) for name in names if name[0].isdigit()]
@@ -127,15 +132,17 @@ class OutputTable:
 
     def _scan(self, part: str, layers: list[str], names: Sequence[str]) -> DataFrame:
         schema = StructType([self.schema[name] for name in names]).add("layer", "string")
-        rows = self.spark.read.load(
-            [self._folder(part, layer) for layer in layers],
-            self.file_format,
-            schema,
-            basePath=f"{self.path}/{part}",
-            lineSep="\n",
-        )
+        paths = [self._folder(part, layer) for layer in layers]
+        partition_by = list(self.partition_by) if part == "rows" else []
+        if partition_by:
+            paths = [path for path in paths if "=" in "".join(folders.names_in(self.spark, path))]
+        if not paths:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        base = f"{self.path}/{part}"
+        rows = self.spark.read.load(paths, self.file_format, schema, basePath=base, lineSep="\n")
         # An empty string in a folder name is read back as null.
-        return rows.fillna("", list(self.partition_by)) if part == "rows" else rows
+        return rows.fillna("", partition_by)
 
     def _folder(self, part: str, layer: str) -> str:
         return f"{self.path}/{part}/layer={layer}"

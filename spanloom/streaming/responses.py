@@ -71,8 +71,9 @@ def stream_current_strings(
 
     def write_batch(batch: DataFrame, tag: str) -> None:
         articles = sound(parse_articles(use_all_cores(batch, "response_id")))
-        arrived = materialize(articles.withColumn("n_versions", F.lit(1)).select(table.schema.names))
-        known = table.read().join(arrived, "doc_id", "left_semi")
+        versions = articles.withColumn("n_versions", F.lit(1))
+        arrived = materialize(versions.select(table.schema.names))
+        known = table.read().join(arrived.select("doc_id").distinct(), "doc_id", "left_semi")
         merged = (
             known.unionByName(arrived)
             .groupBy("doc_id")

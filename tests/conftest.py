@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from spanloom.session import local_session
+from tests.odd_corpus import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +49,9 @@ def as_on_a_cluster(settings):
             "spark.sql.shuffle.partitions": "3",
         }
     )
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """A data root of awkward rows."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())

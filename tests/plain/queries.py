@@ -134,9 +134,9 @@ def xml_entity_annotations(data_dir):
 def xml_section_annotations(data_dir):
     for response_id, doc_id, article in articles(data_dir):
         if not article.reason:
-            title, abstract = article.title, article.abstract
+            title, abstract, year = article.title, article.abstract, article.title.year or ""
             for row in (
-                ("document", title.start, abstract.end, 1, f"year={title.year or ''}&origAnnotID=1"),
+                ("document", title.start, abstract.end, 1, f"year={year}&origAnnotID=1"),
                 ("title", title.start, title.end, 2, "parentId=1&origAnnotID=2"),
                 ("abstract", abstract.start, abstract.end, 3, "parentId=1&origAnnotID=3"),
             ):

@@ -1,15 +1,21 @@
-"""Comparing results, and reading tables without Spark."""
+"""Building inputs, comparing results, and reading tables without Spark."""
 
+import io
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from spanloom.sources import folders
 from spanloom.sources.data_root import INPUT_SCHEMAS
 
 
@@ -31,6 +37,34 @@ def assert_same_rows(actual, expected) -> None:
     )
 
 
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of literal rows that runs without Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def stop_before_commit(table: str, job: Callable[[], object]) -> None:
+    """Run a job and make it fail after it has written to a table but not yet committed."""
+    create = folders.create_empty_file
+
+    def create_or_stop(spark: SparkSession, path: str) -> None:
+        if f"/{table}/commits/" in path:
+            raise InterruptedError("stopped on purpose")
+        create(spark, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(folders, "create_empty_file", create_or_stop)
+        with pytest.raises(Exception, match="stopped on purpose"):
+            job()
+
+
 def read_table(data_dir: str, name: str) -> list[tuple]:
     table = pq.read_table(Path(data_dir) / f"{name}.parquet")
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -40,7 +74,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _comparable(value):
