@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spanloom.corpus import Corpus
 from spanloom.jobs.annotators import sentence_outcomes
-from spanloom.jobs.extraction import article_annotations, parse_listed, sound
+from spanloom.jobs.extraction import article_annotations, key_outcomes, parse_newest, sound
 from spanloom.jobs.outcomes import record_outcomes, recorded_outcomes, status
 from spanloom.jobs.store import store_layout
 from spanloom.model import TARGET_GENES
@@ -15,6 +15,7 @@ from spanloom.operators.ranking import joined_set
 from spanloom.operators.segments import sentence_annotations
 from spanloom.operators.selection import with_properties
 from spanloom.plans.searches import in_target_sentences
+from spanloom.scratch import materialize
 from spanloom.sources.data_root import DataRoot
 
 
@@ -53,10 +54,11 @@ def xml_to_cell_line_report(
 
 
 def _extract(root: DataRoot) -> DataFrame:
-    parsed = parse_listed(root)
+    keys = root.keys("extract")
+    parsed = materialize(parse_newest(root.responses(), keys))
     root.string_table().replace(sound(parsed))
     root.store().replace(store_layout(article_annotations(sound(parsed))))
-    return parsed.select("doc_id", "n_lines", "status", "reason")
+    return key_outcomes(keys, parsed).select("doc_id", "n_lines", "status", "reason")
 
 
 def _add_sentences(root: DataRoot, tag: str) -> DataFrame:

@@ -16,6 +16,7 @@ from spanloom.operators.articles import (
     parse_articles,
     section_annotations,
 )
+from spanloom.operators.layout import use_all_cores
 from spanloom.scratch import materialize
 from spanloom.sources.caret_text import caret_lines, empty_records, to_records
 from spanloom.sources.data_root import DataRoot
@@ -36,7 +37,8 @@ def extract_xml_corpus(spark: SparkSession, data_dir: str, out_dir: str | None =
     A key without XML, or with XML that is not sound, is recorded as failed and the run goes on.
     """
     root = DataRoot.for_job(spark, data_dir, out_dir)
-    parsed = parse_listed(root)
+    keys = root.keys("extract")
+    parsed = materialize(parse_newest(root.responses(), keys))
     articles = sound(parsed)
     strings = root.string_table().replace(articles).read()
     root.caret_table("extract").replace(
@@ -44,7 +46,7 @@ def extract_xml_corpus(spark: SparkSession, data_dir: str, out_dir: str | None =
         .union(to_records(caret_lines(entity_annotations(articles)), F.col("seq_no") + 1))
         .union(empty_records(articles.where(entity_count() == 0), MENTION_FOLDER))
     )
-    outcomes = parsed.select(
+    outcomes = key_outcomes(keys, parsed).select(
         "doc_id", "n_lines", "status", "reason", "pub_year", "abstract.end_offset", entity_count()
     )
     return (
@@ -87,7 +89,7 @@ def extract_pending(root: DataRoot, responses: DataFrame, run: int) -> int:
 
     All earlier output of such a document goes, even if the new XML is bad. So do its sentences,
     whose offsets point into the old string. The ledger is written last, so a run that stops
-    before that is simply done again. Bodies are only parsed, or moved, if they are pending.
+    before that is simply done again. Only pending bodies are parsed.
     """
     ledger = _ledger(root)
     version = F.struct("fetched_at", "response_id")
@@ -104,7 +106,8 @@ def extract_pending(root: DataRoot, responses: DataFrame, run: int) -> int:
     n_pending = pending.count()
     log.info("extraction run %d: %d documents to do", run, n_pending)
     if n_pending:
-        parsed = materialize(parse_articles(responses.join(pending, "response_id")))
+        bodies = use_all_cores(responses, "response_id").join(pending, "response_id")
+        parsed = materialize(parse_articles(bodies))
         articles = sound(parsed)
         all_sets = F.explode(F.lit([SECTION_SET, MENTION_SET, SENTENCE_SET]))
         root.string_table().upsert(articles, keys=parsed)
@@ -117,10 +120,18 @@ def extract_pending(root: DataRoot, responses: DataFrame, run: int) -> int:
     return n_pending
 
 
-def parse_listed(root: DataRoot) -> DataFrame:
-    """The parsed newest response of each key that is listed for extraction, computed once."""
-    newest = latest_responses(root.responses()).select("doc_id", "raw_xml")
-    return materialize(parse_articles(root.keys("extract").join(newest, "doc_id", "left")))
+def parse_newest(responses: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Parse the newest response of each document, or of each one among ``keys``."""
+    newest = latest_responses(responses).select("doc_id", "raw_xml")
+    if keys is not None:
+        newest = newest.join(keys, "doc_id", "left_semi")
+    return parse_articles(use_all_cores(newest, "doc_id", scan=responses))
+
+
+def key_outcomes(keys: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Each key with its parsed response, or as failed if it has none."""
+    reason = F.when(F.col("status").isNull(), "no_body").otherwise(F.col("reason"))
+    return keys.join(parsed, "doc_id", "left").withColumn("reason", reason).fillna("F", "status")
 
 
 def article_annotations(articles: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

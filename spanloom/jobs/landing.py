@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spanloom.jobs.outcomes import record_outcomes, status
 from spanloom.operators.articles import latest_responses, parse_articles
+from spanloom.operators.layout import use_all_cores
 from spanloom.scratch import materialize
 from spanloom.sources.data_root import DataRoot
 from spanloom.sources.remote import fetch_responses
@@ -60,10 +61,16 @@ def xml_rejected_responses(
 ) -> DataFrame:
     """Quarantine every response that cannot be extracted, with its body and the reason."""
     root = DataRoot.for_job(spark, data_dir, out_dir)
-    parsed = parse_articles(root.responses().withColumn("body", F.col("raw_xml")))
-    return root.save("quarantine/responses", rejected_responses(parsed)).drop("body")
+    rejected = rejected_responses(parse_keeping_failed_bodies(root.responses()))
+    return root.save("quarantine/responses", rejected).drop("body")
+
+
+def parse_keeping_failed_bodies(responses: DataFrame) -> DataFrame:
+    """Parse a scan of responses; one that fails keeps its XML as ``body``."""
+    copied = use_all_cores(responses, "response_id").withColumn("body", F.col("raw_xml"))
+    return parse_articles(copied).withColumn("body", F.when(F.col("status") == "F", F.col("body")))
 
 
 def rejected_responses(parsed: DataFrame) -> DataFrame:
-    """The quarantine rows of parsed responses that have kept their XML as ``body``."""
+    """The quarantine rows among responses that were parsed so."""
     return parsed.where(F.col("status") == "F").select("response_id", "doc_id", "reason", "body")

@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.functions.caret import set_of
-from spanloom.jobs.extraction import sound
+from spanloom.jobs.extraction import parse_newest, sound
 from spanloom.jobs.store import store_layout
 from spanloom.model import STORED
-from spanloom.operators.articles import latest_responses, parse_articles
-from spanloom.operators.caret_files import parse_caret_files
+from spanloom.operators.caret_files import FILE, parse_caret_files
+from spanloom.operators.layout import use_all_cores
 from spanloom.scratch import materialize
 from spanloom.sources.data_root import DataRoot
 
-FILE = ["doc_id", "folder"]
-
 
 def upsert_annotation_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -27,7 +25,7 @@ def upsert_annotation_store(
     if not root.store().exists():
         root.store().replace(store_layout(root.annotations()))
     files = root.caret_files()
-    lines = materialize(parse_caret_files(files).drop("caret_line"))
+    lines = materialize(parse_caret_files(use_all_cores(files, *FILE)).drop("caret_line"))
     spoils_file = F.col("fatal") | (F.col("line_no") == 0)
     first_fault = F.min_by("reason", F.when(spoils_file, F.col("line_no")))
     checked = lines.groupBy(*FILE).agg(first_fault.alias("fault"), F.count("*").alias("n_lines"))
@@ -55,7 +53,7 @@ def upsert_document_strings(
     table = root.string_table()
     if not table.exists():
         table.replace(root.strings())
-    incoming = sound(parse_articles(latest_responses(root.responses()))).select("doc_id", "text")
+    incoming = sound(parse_newest(root.responses())).select("doc_id", "text")
     stored = table.read().select("doc_id", F.struct("text").alias("stored"))
     action = (
         F.when(F.col("stored").isNull(), "inserted")

@@ -31,29 +31,30 @@ class CaretLoadError(ValueError):
 def build_annotation_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Load the caret files of every key line into a new store, one folder per set.
+    """Load the caret files of the listed keys into a new store, one folder per set.
 
-    Whatever is skipped or loses data goes to a quarantine table with its reason. A ``strict``
-    build then fails, before the store is begun, if a line was invalid or a file missing.
+    A key that is listed twice loads twice. Whatever is skipped or loses data goes to a quarantine
+    table with its reason. A ``strict`` build then fails, before the store is begun, if a line was
+    invalid or a file missing.
     """
     root = DataRoot.for_job(spark, data_dir, out_dir)
     store = root.store()
     if folders.exists(spark, store.path):
         raise FileExistsError(f"there is a store at {store.path} already")
-    parsed = _listed_lines(root, root.key_lines("build"))
-    parsed = materialize(without_sound_lines(parsed))
+    parsed = materialize(without_sound_lines(_listed_lines(root)))
     quarantine = root.save("quarantine/caret", findings(parsed))
     if strict and (fatal := quarantine.where("fatal").first()):
         raise CaretLoadError(
             f"{fatal.reason} in {fatal.folder}/{fatal.doc_id}, line {fatal.line_no}"
         )
-    return store.replace(store_layout(valid_lines(parsed))).read()
+    lines, listed_once = valid_lines(parsed), F.col("n_lines") == 1
+    repeated = salted_join(root.key_lines("build"), lines.where(~listed_once), ["doc_id"])
+    return store.replace(store_layout(lines.where(listed_once).unionByName(repeated))).read()
 
 
 def caret_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check before a build: every listed file or line that would be skipped or lose data."""
-    root = DataRoot(spark, data_dir)
-    return findings(_listed_lines(root, root.key_lines("build").distinct()))
+    return findings(_listed_lines(DataRoot(spark, data_dir)))
 
 
 def export_caret_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,8 +106,9 @@ def store_layout(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions("folder", "annot_type", *SPAN)
 
 
-def _listed_lines(root: DataRoot, keys: DataFrame) -> DataFrame:
-    """The parsed lines of the keys, from the earlier stages' caret text if they wrote any."""
+def _listed_lines(root: DataRoot) -> DataFrame:
+    """The parsed lines of each key, from the earlier stages' caret text if they wrote any."""
+    keys = root.keys("build")
     tables = [root.caret_table(stage) for stage in ("extract", "sentences")]
     written = [table.read() for table in tables if table.exists()]
     if written:

@@ -13,8 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanloom.corpus import Corpus
-from spanloom.learning.holdout import FIRST_TEST_YEAR, Holdout, annotated_strings, score
+from spanloom.corpus import Corpus, annotated_strings
+from spanloom.learning.holdout import FIRST_TEST_YEAR, Holdout, score
 from spanloom.model import ENTITY_TYPES, SPAN, TYPED_SPAN
 from spanloom.operators.dictionary import find_terms, longest_hits
 from spanloom.operators.layout import salted_join, spread

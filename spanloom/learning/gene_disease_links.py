@@ -29,7 +29,7 @@ PAIR = ["gene_id", "disease_id"]
 
 # A community's diseases are smoothed with this many pairs' worth of the overall distribution.
 PRIOR_PAIRS = 50
-COMMUNITY_MIN_GAIN = 0.05
+COMMUNITY_MIN_GAIN = 0.2
 
 
 def predict_gene_disease_links(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spanloom.corpus import Corpus
 from spanloom.operators.layout import salted_join
-from spanloom.operators.operands import membership
+from spanloom.operators.operands import agreement_counts, membership
 from spanloom.scratch import materialize
 
 FIRST_TEST_YEAR = 2018
@@ -42,12 +42,6 @@ class Holdout:
         return salted_join(rows, doc_ids, ["doc_id"], "left_semi", self.large_documents)
 
 
-def annotated_strings(strings: DataFrame, annotations: DataFrame) -> DataFrame:
-    """The readable strings of the documents that have any of the annotations."""
-    annotated = annotations.select("doc_id").distinct()
-    return strings.where(F.col("text").isNotNull()).join(annotated, "doc_id", "left_semi")
-
-
 class Score(NamedTuple):
     n_predicted: int
     n_true: int
@@ -71,8 +65,5 @@ class Score(NamedTuple):
 
 def score(predicted: DataFrame, true: DataFrame, columns: Sequence[str]) -> Score:
     """Compare the distinct values of ``columns``, pooled over all documents."""
-    both = F.col("in_first") & F.col("in_second")
-    counts = membership(predicted, true, columns).agg(
-        F.count_if("in_first"), F.count_if("in_second"), F.count_if(both)
-    )
+    counts = membership(predicted, true, columns).agg(*agreement_counts("n_predicted", "n_true"))
     return Score(*counts.first())

@@ -34,8 +34,8 @@ def learn_mention_types(
     classifier = Classifier.train(examples, default=ENTITY_TYPES[0])
     predictions = materialize(classifier.predict(holdout.test(worded).select(*MENTION, _wording())))
     is_right = (F.col("predicted") == F.col("annot_type")).cast("int")
-    accuracy = predictions.groupBy("annot_type").agg(F.round(F.avg(is_right), 3))
-    log.info("mention types: accuracy %s", dict(sorted(accuracy.collect())))
+    for annot_type, accuracy in predictions.groupBy("annot_type").agg(F.avg(is_right)).collect():
+        log.info("mention types: accuracy %.3f for %s", accuracy, annot_type)
     return predictions.withColumnRenamed("predicted", "predicted_type")
 
 

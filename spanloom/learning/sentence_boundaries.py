@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanloom.corpus import Corpus
+from spanloom.corpus import Corpus, annotated_strings
 from spanloom.learning.classifier import Classifier, features, word_shape
-from spanloom.learning.holdout import FIRST_TEST_YEAR, Holdout, annotated_strings, score
+from spanloom.learning.holdout import FIRST_TEST_YEAR, Holdout, score
 from spanloom.model import SPAN
 from spanloom.operators.prose import sentence_candidates
 from spanloom.operators.segments import join_pieces

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from spanloom.functions import caret
 from spanloom.model import FOLDERS
-from spanloom.operators.layout import computed_once, salted_join
+from spanloom.operators.layout import computed_once, use_all_cores
+
+FILE = ["doc_id", "folder"]
 
 # The findings that mean lost annotations. A strict load stops at them.
 FATAL_REASONS = ("missing_file", "too_few_fields", "bad_number")
@@ -19,9 +21,10 @@ FINDING_SCHEMA = (
 
 
 def listed_files(keys: DataFrame, files: DataFrame) -> DataFrame:
-    """The three files of each row of ``keys``, or their lines; nulls where one is missing."""
+    """The three files, or their lines, of each of the distinct ``keys``; nulls for missing ones."""
     wanted = keys.withColumn("folder", F.explode(F.lit(list(FOLDERS))))
-    return salted_join(wanted, files, ["doc_id", "folder"], "left")
+    present = use_all_cores(files, *FILE).join(keys, "doc_id")
+    return present.unionByName(wanted.join(files, FILE, "left_anti"), allowMissingColumns=True)
 
 
 def parse_caret_files(files: DataFrame) -> DataFrame:
@@ -43,7 +46,8 @@ def parse_caret_files(files: DataFrame) -> DataFrame:
 def parse_caret_lines(lines: DataFrame) -> DataFrame:
     """Add the stored columns of each ``caret_line``, and any ``reason`` to look at the line."""
     line_no = F.col("line_no")
-    return _parse(lines, F.when(line_no.isNull(), "missing_file").when(line_no == 0, "empty_file"))
+    problem = F.when(line_no.isNull(), "missing_file").when(line_no == 0, "empty_file")
+    return _parse(lines, problem).fillna(0, "line_no")
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:

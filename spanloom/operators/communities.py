@@ -19,18 +19,18 @@ from spanloom.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def communities(graph: Graph, min_gain: float = 0.02) -> DataFrame:
+def communities(graph: Graph, min_gain: float = 0.05) -> DataFrame:
     """The communities as by ``final_groups``. None spans two components.
 
-    A level ends when a sweep adds less than ``min_gain`` to modularity, and the search when a
-    whole level does.
+    A level ends when a sweep raises modularity by less than the share ``min_gain``, and the
+    search when a whole level does. The first sweep only seeds groups, so it is not judged.
     """
     groupings, level = [], graph
     while True:
         groups, before, after = _move_nodes(level, min_gain)
         groupings.append(groups)
         log.info("communities: modularity %.3f after level %d", after, len(groupings))
-        if after - before < min_gain:
+        if not _has_gained(before, after, min_gain):
             return final_groups(groupings)
         level = level.collapse(groups, keep_loops=True)
 
@@ -40,7 +40,7 @@ def _move_nodes(graph: Graph, min_gain: float) -> tuple[DataFrame, float, float]
     groups = materialize(graph.nodes().select("node", F.col("node").alias("group"), "strength"))
     total = float(groups.agg(F.sum("strength")).first()[0] or 1)
     tried = []
-    while len(tried) < 2 or tried[-1][0] - tried[-2][0] >= min_gain:
+    while len(tried) < 3 or _has_gained(tried[-2][0], tried[-1][0], min_gain):
         moves = materialize(_sweep(graph, groups, total, seed=len(tried)))
         modularity = moves.agg(F.sum("modularity")).first()[0] or 0
         tried.append((float(modularity), groups))
@@ -49,6 +49,10 @@ def _move_nodes(graph: Graph, min_gain: float) -> tuple[DataFrame, float, float]
     return best_groups, tried[0][0], best
 
 
+def _has_gained(before: float, after: float, min_gain: float) -> bool:
+    return after - before > min_gain * abs(before)
+
+
 def _sweep(graph: Graph, groups: DataFrame, total: float, seed: int) -> DataFrame:
     """Each node's next ``group``, and its part of the ``modularity`` of the present grouping."""
     masses = groups.groupBy("group").agg(F.sum("strength").alias("mass"))

@@ -87,25 +87,32 @@ def final_groups(groupings: Sequence[DataFrame]) -> DataFrame:
 def connected_components(graph: Graph) -> DataFrame:
     """The components as by ``final_groups``.
 
-    Every node joins whichever of itself and its neighbours has the least hash, and the groups
-    become the nodes of a smaller graph. That takes logarithmically many steps, however long the
-    paths are (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Every node joins the node with the least hash among those near it, and the groups become the
+    nodes of a smaller graph. That takes logarithmically many steps, however long the paths are
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Nodes look
+    further as the graph gets smaller and looking gets cheaper.
     """
     groupings, remaining = [], graph
     for step in count():
-        candidate = F.col("candidate")
-        choice = F.min(F.struct(F.xxhash64(F.lit(step), candidate), candidate))["candidate"]
-        groups = materialize(
-            remaining.arcs.withColumn("candidate", F.explode(F.array("node", "neighbour")))
-            .groupBy("node")
-            .agg(choice.alias("group"))
-        )
+        groups = materialize(_least_nearby(remaining, min(2 + step, STEPS_PER_WRITE), seed=step))
         groupings.append(groups)
         remaining = remaining.collapse(groups, keep_loops=False)
         if remaining.arcs.isEmpty():
             return final_groups(groupings)
 
 
+def _least_nearby(graph: Graph, hops: int, seed: int) -> DataFrame:
+    def least(offers: DataFrame) -> DataFrame:
+        lot = F.struct(F.xxhash64(F.lit(seed), "group"), "group")
+        to_both_ends = offers.select(F.explode(F.array("node", "neighbour")).alias("node"), "group")
+        return to_both_ends.groupBy("node").agg(F.min(lot)["group"].alias("group"))
+
+    groups = least(graph.arcs.withColumn("group", F.col("node")))
+    for _ in range(hops - 1):
+        groups = least(graph.send(groups))
+    return groups
+
+
 def hops_from(graph: Graph, sources: Sequence[str]) -> DataFrame:
     """Each ``node`` with its ``hops`` from the nearest source, and the least way there as ``via``.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 5_000
@@ -20,20 +20,16 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks the session wants for a stage whose cost is not told by its input size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of heavy per-row work, and keep small partitions apart."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a table scan only if it has fewer splits than the cluster has cores."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+def use_all_cores(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
+    """Shuffle ``rows`` only if they, or the ``scan`` under them, have fewer splits than cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows if splits >= cores else rows.repartition(cores, *keys)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -30,6 +30,15 @@ def membership(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> D
     )
 
 
+def agreement_counts(first_name: str, second_name: str) -> list[Column]:
+    """Aggregates over a ``membership``: the sizes of the two sets, and ``n_both``."""
+    return [
+        F.count_if("in_first").alias(first_name),
+        F.count_if("in_second").alias(second_name),
+        F.count_if(F.col("in_first") & F.col("in_second")).alias("n_both"),
+    ]
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)

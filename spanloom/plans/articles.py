@@ -11,27 +11,28 @@ from spanloom.operators.articles import (
     read_passages,
     section_annotations,
 )
+from spanloom.operators.layout import use_all_cores
 from spanloom.operators.segments import tokens
 from spanloom.sources.data_root import DataRoot
 
 
 def xml_entity_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mentions in every sound response, as stored rows and as caret lines."""
-    articles = parse_articles(DataRoot(spark, data_dir).responses())
+    articles = parse_articles(_responses(spark, data_dir))
     rows = entity_annotations(articles, ["response_id"])
     return rows.withColumn("caret_line", format_caret_line())
 
 
 def xml_section_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document, title and abstract of every sound response, as rows and as caret lines."""
-    articles = parse_articles(DataRoot(spark, data_dir).responses())
+    articles = parse_articles(_responses(spark, data_dir))
     rows = section_annotations(articles, ["response_id"])
     return rows.withColumn("caret_line", format_caret_line())
 
 
 def xml_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of every well-formed response, also of those that cannot be extracted."""
-    unnested = read_passages(DataRoot(spark, data_dir).responses()).select(
+    unnested = read_passages(_responses(spark, data_dir)).select(
         "response_id", "doc_id", F.posexplode("passages").alias("passage_no", "passage")
     )
     return unnested.select(
@@ -50,3 +51,7 @@ def xml_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of characters other than white space in every string, with its offsets."""
     return tokens(DataRoot(spark, data_dir).strings())
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(DataRoot(spark, data_dir).responses(), "response_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanloom.corpus import Corpus
+from spanloom.corpus import Corpus, annotated_strings
 from spanloom.functions.caret import file_problem
 from spanloom.model import (
     FOLDERS,
@@ -13,15 +13,19 @@ from spanloom.model import (
     MENTION_SET,
     SECTION_SET,
     SENTENCE_SET,
+    SPAN,
     TYPED_SPAN,
 )
 from spanloom.operators.caret_files import parse_caret_files, valid_lines
 from spanloom.operators.dictionary import dictionary_mentions
 from spanloom.operators.layout import salted_join, use_all_cores
-from spanloom.operators.operands import membership, stacked
+from spanloom.operators.operands import agreement_counts, membership, spans_of, stacked
 from spanloom.operators.overlaps import overlap_counts
+from spanloom.operators.prose import prose_sentences
+from spanloom.operators.segments import sentence_annotations
 from spanloom.operators.selection import with_properties
 from spanloom.operators.text import with_text
+from spanloom.scratch import materialize
 from spanloom.sources.data_root import DataRoot
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -102,17 +106,12 @@ def dictionary_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     root = DataRoot(spark, data_dir)
     corpus = Corpus(root.annotations())
     strings = root.strings().where(F.col("text").isNotNull())
-    annotated = corpus.annotations.select("doc_id").distinct()
-    compared = use_all_cores(strings, "doc_id").join(annotated, "doc_id", "left_semi")
+    compared = annotated_strings(use_all_cores(strings, "doc_id"), corpus.annotations)
     hits = dictionary_mentions(compared, root.table("lexicon"))
     per_document = (
         membership(hits, corpus.mentions(), TYPED_SPAN)
         .groupBy("doc_id", "annot_type")
-        .agg(
-            F.count_if("in_first").alias("n_dictionary"),
-            F.count_if("in_second").alias("n_stored"),
-            F.count_if(F.col("in_first") & F.col("in_second")).alias("n_both"),
-        )
+        .agg(*agreement_counts("n_dictionary", "n_stored"))
     )
     return (
         per_document.join(strings, "doc_id", "left_semi")
@@ -123,6 +122,24 @@ def dictionary_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentence_splitter_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored sentence spans each of the two splitters finds, to help choose between them.
+
+    Documents without a string or without stored sentences are left out. Stored sentences past the
+    end of a cut-off string count, although no splitter can find them.
+    """
+    root = DataRoot(spark, data_dir)
+    sentences = Corpus(root.annotations()).sentences()
+    strings = materialize(annotated_strings(root.strings(), sentences))
+    stored = salted_join(spans_of(sentences), strings, ["doc_id"], "left_semi")
+    return stacked(
+        membership(split(strings), stored, SPAN).agg(
+            F.lit(name).alias("splitter"), *agreement_counts("n_split", "n_stored")
+        )
+        for name, split in (("plain", sentence_annotations), ("linguistic", prose_sentences))
+    )
+
+
 def annotation_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a merge: the mentions that waiting files would add to, or remove from, the store."""
     root = DataRoot(spark, data_dir)
@@ -130,7 +147,8 @@ def annotation_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     files = root.caret_files().where(
         (F.col("folder") == MENTION_FOLDER) & file_problem(F.col("caret_text")).isNull()
     )
-    revisions = files.join(stored.select("doc_id").distinct(), "doc_id", "left_semi")
+    known = stored.select("doc_id").distinct()
+    revisions = use_all_cores(files, "doc_id").join(known, "doc_id", "left_semi")
     revised = salted_join(stored, files.select("doc_id"), ["doc_id"], "left_semi")
     new, old = (
         with_properties(rows, "identifier").fillna("", "identifier")

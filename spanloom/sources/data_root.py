@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanloom import model
-from spanloom.operators.layout import use_all_cores
 from spanloom.operators.operands import stacked
 from spanloom.scratch import new_folder
 from spanloom.sources import caret_text, folders
@@ -82,7 +81,7 @@ class DataRoot:
             return files.select(F.xxhash64("doc_id", "modified_at"), "*").toDF(
                 "response_id", "doc_id", "fetched_at", "raw_xml"
             )
-        return use_all_cores(self.table("xml_responses"), "response_id")
+        return self.table("xml_responses")
 
     def strings(self) -> DataFrame:
         """The document strings."""
@@ -97,7 +96,7 @@ class DataRoot:
         """The caret files that wait to be loaded."""
         loose = [folder for folder in model.FOLDERS if self._only_loose("caret_files", folder)]
         if not loose:
-            return use_all_cores(self.table("caret_files"), "doc_id", "folder")
+            return self.table("caret_files")
         return stacked(
             read_document_files(self.spark, f"{self.path}/{folder}")
             .select("doc_id", F.lit(folder), "modified_at", "content")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.jobs.extraction import article_annotations, sound
-from spanloom.jobs.landing import rejected_responses
+from spanloom.jobs.landing import parse_keeping_failed_bodies, rejected_responses
 from spanloom.jobs.store import store_layout
 from spanloom.model import ANNOTATION_SCHEMA, MENTION_FOLDER, SENTENCE_FOLDER, STRING_SCHEMA
 from spanloom.operators.articles import parse_articles
@@ -39,9 +39,7 @@ def stream_xml_ingest(
     )
 
     def write_batch(batch: DataFrame, tag: str) -> None:
-        responses = use_all_cores(batch, "response_id").withColumn("body", F.col("raw_xml"))
-        failed_body = F.when(F.col("status") == "F", F.col("body"))
-        parsed = materialize(parse_articles(responses).withColumn("body", failed_body))
+        parsed = materialize(parse_keeping_failed_bodies(batch))
         articles = sound(parsed)
         rows = article_annotations(articles, ["response_id"]).unionByName(
             sentence_annotations(articles, ["response_id"])

@@ -14,8 +14,9 @@ from spanloom.learning.mention_types import learn_mention_types
 from spanloom.learning.sentence_boundaries import learn_sentence_boundaries
 from spanloom.learning.topics import discover_document_topics
 from spanloom.model import ENTITY_TYPES
+from spanloom.plans.quality import sentence_splitter_agreement
 from tests.odd_corpus import write_tables
-from tests.plain.formats import WHITE_SPACE, properties
+from tests.plain.formats import WHITE_SPACE, properties, sentence_spans
 from tests.plain.queries import sentence_contents, stored_mentions
 from tests.support import assert_same_rows, frame, read_table
 
@@ -33,6 +34,14 @@ def readable_strings(folder) -> dict[str, str]:
     return {doc_id: text for doc_id, text in read_table(folder, "doc_strings") if text is not None}
 
 
+def stored_sentences(folder, doc_ids) -> set[tuple]:
+    return {
+        (row[0], *row[3:5])
+        for row in read_table(folder, "annotations")
+        if row[1:3] == ("scnlp", "sentence") and row[0] in doc_ids
+    }
+
+
 def f1(predicted: set, true: set) -> float:
     return 2 * len(predicted & true) / (len(predicted) + len(true))
 
@@ -96,12 +105,7 @@ def test_labels_of_test_documents_are_not_learned(spark, tmp_path):
 
 def test_sentence_boundaries(spark, folder, data_dir):
     rows, texts = learn_sentence_boundaries(spark, folder).collect(), readable_strings(folder)
-    test = held_out(folder) & texts.keys()
-    stored = {
-        (row[0], *row[3:5])
-        for row in read_table(folder, "annotations")
-        if row[1:3] == ("scnlp", "sentence") and row[0] in test
-    }
+    stored = stored_sentences(folder, held_out(folder) & texts.keys())
     assert_sentences_tile(rows, {doc_id: texts[doc_id] for doc_id, *_ in stored})
     if folder == data_dir:
         assert f1({(row.doc_id, *row[2:]) for row in rows}, stored) >= 0.97
@@ -113,6 +117,16 @@ def test_linguistic_sentences_cover_the_listed_strings(spark, folder):
     assert_sentences_tile(linguistic_sentence_spans(spark, folder).collect(), texts)
 
 
+def test_the_linguistic_splitter_agrees_better_with_the_store(spark, data_dir):
+    texts = readable_strings(data_dir)
+    stored = stored_sentences(data_dir, texts.keys())
+    compared = {doc_id for doc_id, *_ in stored}
+    split = {(doc_id, *span) for doc_id in compared for span in sentence_spans(texts[doc_id])}
+    rows = {row.splitter: row for row in sentence_splitter_agreement(spark, data_dir).collect()}
+    assert rows["plain"][1:] == (len(split), len(stored), len(split & stored))
+    assert rows["linguistic"].n_both >= 0.98 * max(rows["linguistic"].n_split, len(stored))
+
+
 def test_entity_tagger(spark, folder, data_dir):
     rows, texts = learn_entity_tagger(spark, folder).collect(), readable_strings(folder)
     test = held_out(folder) & texts.keys()
