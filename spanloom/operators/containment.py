@@ -10,43 +10,36 @@ An annotation never matches itself or a copy of itself. Either operand may also
 ``by`` names columns of both operands that must be equal as well. It runs many searches at once.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.model import SPAN
 from spanloom.operators import grid
-from spanloom.operators.operands import Side, all_equal, comparable_columns, prefixed, spans_of
+from spanloom.operators.operands import comparable_columns, spans_of
 
 
 def contained_in(rows: DataFrame, containers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``rows`` that lie inside at least one of ``containers``."""
     columns = comparable_columns(rows, containers)
-    outer = prefixed(containers, "outer_", [*by, *columns]).distinct()
-
-    def own(name: str) -> Column:
-        return F.col(name).outer()
-
-    def any_around(candidates: DataFrame, key: Column) -> Column:
-        matches = _inside(own, _outer, by, columns) & (F.col("outer_cell") == key)
-        # The alias keeps the row's column names from resolving to the containers' own source.
-        return _copy_to_cells(candidates).alias("containers").where(matches).exists()
-
-    # Two lookups with one key each, so that a row found by both still comes out once. There are
-    # rarely any vast containers, and the second lookup then costs no shuffle.
+    copies = _copy_to_cells(_as_outer(containers, [*by, *columns]).distinct())
+    # A row looks into its cell and its lane, and must not be found in both. So wherever a lane
+    # has a vast container, the ordinary ones of its cells are moved there too.
+    lane = grid.lane_of(_outer("cell"))
     vast = grid.is_vast(_outer("start_offset"), _outer("end_offset"))
-    return rows.where(
-        any_around(outer.where(~vast), grid.cell(own("start_offset")))
-        | any_around(outer.where(vast), grid.lane(own("start_offset")))
-    )
+    has_vast = F.bool_or(vast).over(Window.partitionBy(*map(_outer, ("doc_id", *by)), lane))
+    placed = copies.withColumn("outer_cell", F.when(has_vast, lane).otherwise(_outer("cell")))
+    return _key_by_start(rows).join(placed, _inside(by, columns), "left_semi").drop("inner_cell")
 
 
 def containing(rows: DataFrame, parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``rows`` that have at least one of ``parts`` inside them."""
     columns = comparable_columns(rows, parts)
     found = _occupied(rows, parts, by, columns)
-    return rows.join(found, all_equal(F.col, _outer, [*by, *columns]), "left_semi")
+    return rows.join(found, _agree([*by, *columns]), "left_semi")
 
 
 def spans_around(containers: DataFrame, parts: DataFrame) -> DataFrame:
@@ -71,9 +64,8 @@ def join_containers(
     With ``how="left"`` every row comes out at least once. It may come out with null container
     columns even though it has containers too, which aggregates such as ``min`` do not mind.
     """
-    outer = prefixed(containers, "outer_", containers.columns).distinct()
-    matches = _inside(F.col, _outer, by, SPAN) & (F.col("inner_cell") == F.col("outer_cell"))
-    paired = _key_by_start(rows).join(_copy_to_cells(outer), matches, how)
+    outer = _as_outer(containers, containers.columns).distinct()
+    paired = _key_by_start(rows).join(_copy_to_cells(outer), _inside(by, SPAN), how)
     return paired.drop("inner_cell", *(f"outer_{name}" for name in ("cell", "doc_id", *by)))
 
 
@@ -82,24 +74,31 @@ def _occupied(
 ) -> DataFrame:
     """The containers, once for each of their cells in which one of their parts starts."""
     keys = [*by, *columns]
-    return _copy_to_cells(prefixed(containers, "outer_", keys)).join(
-        _key_by_start(parts.select(*keys).distinct()),
-        _inside(F.col, _outer, by, columns) & (F.col("inner_cell") == F.col("outer_cell")),
-        "left_semi",
-    )
+    copies = _copy_to_cells(_as_outer(containers, keys))
+    starts = _key_by_start(parts.select(*keys).distinct())
+    return copies.join(starts, _inside(by, columns), "left_semi")
+
+
+def _as_outer(containers: DataFrame, names: Sequence[str]) -> DataFrame:
+    return containers.select(*names).toDF(*(f"outer_{name}" for name in names))
 
 
 def _outer(name: str) -> Column:
     return F.col(f"outer_{name}")
 
 
-def _inside(inner: Side, outer: Side, by: Sequence[str], columns: Sequence[str]) -> Column:
+def _agree(names: Sequence[str]) -> Column:
+    return reduce(operator.and_, (F.col(name) == _outer(name) for name in names))
+
+
+def _inside(by: Sequence[str], columns: Sequence[str]) -> Column:
     inside = (
-        all_equal(inner, outer, ["doc_id", *by])
-        & (outer("start_offset") <= inner("start_offset"))
-        & (inner("end_offset") <= outer("end_offset"))
+        _agree(["doc_id", *by])
+        & (F.col("inner_cell") == _outer("cell"))
+        & (_outer("start_offset") <= F.col("start_offset"))
+        & (F.col("end_offset") <= _outer("end_offset"))
     )
-    return inside if columns == SPAN else inside & ~all_equal(inner, outer, columns)
+    return inside if columns == SPAN else inside & ~_agree(columns)
 
 
 def _copy_to_cells(outer: DataFrame) -> DataFrame:

@@ -9,6 +9,10 @@ A *vast* range, one that covers more than ``LANES`` cells, would need any number
 copied to the first ``LANES`` cells instead, and a point looks for it in its *lane*, which is its
 cell number modulo ``LANES``. No range has more than ``LANES`` copies, no point has more than two
 keys, and a point meets a range that holds it exactly once.
+
+A single cell can still be hot, if one row has masses of copies. The side that is looked up is
+therefore made distinct, and the other side goes straight into the join, where Spark's adaptive
+execution splits it.
 """
 
 from pyspark.sql import Column
@@ -23,9 +27,9 @@ def cell(offset: Column) -> Column:
     return F.shiftright(offset, CELL_BITS)
 
 
-def lane(offset: Column) -> Column:
-    """The cell in which an offset meets the vast ranges of its document."""
-    return cell(offset).bitwiseAND(LANES - 1)
+def lane_of(cell_no: Column) -> Column:
+    """The cell in which the points of a cell meet the vast ranges of their document."""
+    return cell_no.bitwiseAND(LANES - 1)
 
 
 def is_vast(start: Column, end: Column) -> Column:
@@ -43,5 +47,5 @@ def range_cells(start: Column, end: Column) -> Column:
 
 def point_cells(offset: Column) -> Column:
     """The keys under which an offset finds all ranges around it."""
-    own, shared = cell(offset), lane(offset)
+    own, shared = cell(offset), lane_of(cell(offset))
     return F.when(own == shared, F.array(own)).otherwise(F.array(own, shared))

@@ -1,7 +1,6 @@
 """What the operators with two operands have in common, and the union of two results."""
 
-import operator
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +9,6 @@ from pyspark.sql import functions as F
 from spanloom.model import IDENTITY, SPAN
 from spanloom.operators.selection import is_loaded
 
-# One operand of a join, as the function that gives its column of a name.
-Side = Callable[[str], Column]
-
 
 def either(first: DataFrame, *others: DataFrame) -> DataFrame:
     """The annotations that are in any operand, each once."""
@@ -53,13 +49,3 @@ def comparable_columns(first: DataFrame, second: DataFrame) -> tuple[str, ...]:
     """The identity columns if both operands are annotations, else those of a bare span."""
     shared = set(first.columns) & set(second.columns)
     return IDENTITY if shared.issuperset(IDENTITY) else SPAN
-
-
-def prefixed(rows: DataFrame, prefix: str, names: Sequence[str]) -> DataFrame:
-    """The named columns under new names, so that a table can be joined to itself."""
-    return rows.select(*names).toDF(*(prefix + name for name in names))
-
-
-def all_equal(first: Side, second: Side, names: Sequence[str]) -> Column:
-    """Whether both operands agree in all the named columns."""
-    return reduce(operator.and_, (first(name) == second(name) for name in names))

@@ -39,5 +39,5 @@ def overlap_counts(rows: DataFrame) -> DataFrame:
     )
     equal = spans.where(F.col("n_rows") > 1).select(*SPAN, F.lit("n_equal"), F.col("n_rows") - 1)
     sums = [F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0)) for kind in COUNTS]
-    counts = unequal.union(equal).groupBy(*SPAN).agg(*sums).toDF(*SPAN, *COUNTS)
+    counts = materialize(unequal.union(equal).groupBy(*SPAN).agg(*sums).toDF(*SPAN, *COUNTS))
     return filled.join(counts, list(SPAN)).select(*rows.columns, *COUNTS).distinct()

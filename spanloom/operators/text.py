@@ -71,16 +71,17 @@ def _with_slices(
 
 
 def _tiles(strings: DataFrame) -> DataFrame:
-    stride, n_chars, start = F.col("tile_stride"), F.col("n_chars"), F.col("tile_start")
-    measured = computed_once(strings, n_chars=F.length("text").cast("bigint"))
-    by_stride = measured.withColumn("tile_stride", F.explode(F.lit([0, *STRIDES])))
-    whole = stride == 0
-    starts = F.when(whole, F.array(F.lit(0))).when(
-        stride < n_chars, F.sequence(stride, n_chars - 1, stride)
+    """One scan per stride cuts all its tiles; ``substr`` would count from 0 for every tile."""
+    stride = F.col("tile_stride")
+    after_each_stride = F.format_string("(?s)\\G.{%d}+(?=(.{1,%d}+))", stride, 2 * stride)
+    tiles = F.when(stride == 0, F.array("text")).when(
+        stride < F.octet_length("text"), F.regexp_extract_all("text", after_each_stride, 1)
     )
-    tile = F.when(whole, F.col("text")).otherwise(F.substr("text", start + 1, 2 * stride))
-    return by_stride.withColumn("tile_start", F.explode(starts)).select(
-        *TILE_KEY, tile.alias("tile")
+    return (
+        strings.withColumn("tile_stride", F.explode(F.lit([0, *STRIDES])))
+        .select("doc_id", stride, F.posexplode(tiles).alias("tile_no", "tile"))
+        .withColumn("tile_start", (F.col("tile_no").cast("bigint") + 1) * stride)
+        .select(*TILE_KEY, "tile")
     )
 
 

@@ -46,6 +46,28 @@ def test_one_document_is_shared_among_tasks(spark, as_on_a_cluster):
         assert largest_share(result) < 0.5
 
 
+def test_masses_of_copies_in_one_cell_are_split(spark, as_on_a_cluster, settings):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    sentences = volume(spark, 100, 80).where("start_offset < 1000")
+    start = F.when(F.col("id") < 5, F.col("id") * 100).otherwise(90)
+    copies = spark.range(0, 600_000, 1, 12).select(
+        F.concat(F.lit("volume"), F.col("id") < 0).alias("doc_id"),
+        (start + 20).alias("start_offset"),
+        (start + 25).alias("end_offset"),
+    )
+    for result in (
+        contained_in(copies, sentences),
+        join_containers(copies, sentences),
+        before(copies, sentences, 100),
+    ):
+        assert largest_share(result) < 0.2
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, as_on_a_cluster, how):
     keys = ["hot"] * 200 + ["unmatched"] * 100 + ["a", "b"] + [None] * 50
