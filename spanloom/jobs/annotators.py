@@ -66,7 +66,7 @@ def sentence_outcomes(keys: DataFrame, strings: DataFrame) -> DataFrame:
 
 def _annotate_listed(root: DataRoot, split: Callable[[DataFrame], DataFrame]) -> DataFrame:
     keys, strings = root.keys("sentences"), root.strings()
-    listed = strings.join(keys, "doc_id", "left_semi")
+    listed = use_all_cores(strings, "doc_id").join(keys, "doc_id", "left_semi")
     written = root.caret_table("sentences").replace(
         to_records(caret_lines(split(listed)), F.col("annot_id") + 1).union(
             empty_records(listed.where(~F.col("text").rlike(NOT_SPACE)), SENTENCE_FOLDER)

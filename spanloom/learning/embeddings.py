@@ -21,7 +21,7 @@ from spanloom.operators.text import with_text
 from spanloom.scratch import materialize
 from spanloom.sources.data_root import DataRoot
 
-TREES = 4
+TREES = 8
 TREE_DEPTHS = (0, 2, 4, 6, 8, 10, 12, 15, 18, 22, 26, 32, 40, 48)
 LEAF_SIZE = 48
 
@@ -32,7 +32,7 @@ def learn_concept_embeddings(
     out_dir: str | None = None,
     *,
     top: int = 5,
-    smoothing_steps: int = 2,
+    smoothing_steps: int = 3,
 ) -> DataFrame:
     """Write the vectors as a table, and list for each concept similar ones of its type."""
     root = DataRoot.for_job(spark, data_dir, out_dir)

@@ -27,8 +27,9 @@ def learn_mention_types(
     corpus = Corpus(root.annotations())
     holdout = Holdout.by_year(corpus, first_test_year)
     mentions = with_properties(corpus.mentions(*ENTITY_TYPES), "orig").where(F.col("orig") != "")
-    in_context = with_context(mentions.select(*MENTION, "orig"), root.strings(), CONTEXT_WIDTH)
-    worded = materialize(in_context.select(*MENTION, "orig", *_neighbours()).distinct())
+    distinct = materialize(mentions.select(*MENTION, "orig").distinct())
+    in_context = with_context(distinct, root.strings(), CONTEXT_WIDTH)
+    worded = materialize(in_context.select(*MENTION, "orig", *_neighbours()))
 
     examples = holdout.training(worded).select(F.col("annot_type").alias("label"), _wording())
     classifier = Classifier.train(examples, default=ENTITY_TYPES[0])

@@ -15,29 +15,22 @@ from spanloom.model import IDENTITY, SPAN
 from spanloom.operators.grid import CELL_BITS
 from spanloom.operators.operands import either, spans_of
 
-# For rows on each side of an anchor: the row's edge and the anchor's edge that face each other.
-FACING_EDGES = {
-    "before": ("end_offset", "start_offset"),
-    "after": ("start_offset", "end_offset"),
-}
+SIDES = ("before", "after")
 
 
 def before(rows: DataFrame, anchors: DataFrame, max_gap: int) -> DataFrame:
     """The ``rows`` that end 0 to ``max_gap`` characters before an anchor starts."""
-    return _beside(rows, anchors, "before", max_gap)
+    return _beside(rows, anchors, ["before"], ["end_offset"], max_gap)
 
 
 def after(rows: DataFrame, anchors: DataFrame, max_gap: int) -> DataFrame:
     """The ``rows`` that start 0 to ``max_gap`` characters after an anchor ends."""
-    return _beside(rows, anchors, "after", max_gap)
+    return _beside(rows, anchors, ["after"], ["start_offset"], max_gap)
 
 
 def near(rows: DataFrame, anchors: DataFrame, max_gap: int) -> DataFrame:
     """``either(before(...), after(...))``, in one pass over each operand."""
-    sides = F.explode(F.array(*map(F.lit, FACING_EDGES)))
-    zones = anchor_zones(anchors.withColumn("side", sides).withColumn("max_gap", F.lit(max_gap)))
-    probes = rows.withColumn("side", sides).withColumn("cell_bits", cell_bits(F.lit(max_gap)))
-    return either(probes.join(zones, in_zone(rows), "left_semi").select(*rows.columns))
+    return either(_beside(rows, anchors, SIDES, SPAN[1:], max_gap))
 
 
 def followed_by(first: DataFrame, second: DataFrame, max_gap: int) -> DataFrame:
@@ -67,7 +60,7 @@ def anchor_zones(anchors: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     zone, so it keeps that zone to itself as its ``owner``.
     """
     is_before, gap = F.col("side") == "before", F.col("max_gap")
-    edge = _edge(of_anchor=True)
+    edge = F.when(is_before, F.col("start_offset")).otherwise(F.col("end_offset"))
     owner = F.when(F.col("start_offset") == F.col("end_offset"), _identity(anchors))
     stretch = _shift(edge, _log2(gap))
     merged = (
@@ -82,7 +75,7 @@ def anchor_zones(anchors: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return merged.select(
         *carry,
         F.col("doc_id").alias("zone_doc_id"),
-        F.col("side").alias("zone_side"),
+        is_before.alias("zone_is_before"),
         F.col("owner").alias("zone_owner"),
         start.alias("zone_start"),
         end.alias("zone_end"),
@@ -91,17 +84,28 @@ def anchor_zones(anchors: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def in_zone(rows: DataFrame) -> Column:
-    """The condition that joins ``rows``, given ``side`` and ``cell_bits``, to ``anchor_zones``."""
-    edge = _edge(of_anchor=False)
-    return (
+def join_zones(
+    rows: DataFrame,
+    zones: DataFrame,
+    how: str,
+    edges: Sequence[str] = SPAN[1:],
+    also: Column | bool = True,
+) -> DataFrame:
+    """Join ``rows`` that have ``cell_bits`` to the zones that hold them, if ``also`` is true.
+
+    A row looks into the cell of each of its ``edges``, so with two it may meet a zone twice.
+    """
+    first, last = (_shift(F.col(edges[at]), F.col("cell_bits")) for at in (0, -1))
+    cells = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
+    edge = F.when(F.col("zone_is_before"), F.col("end_offset")).otherwise(F.col("start_offset"))
+    in_zone = (
         (F.col("doc_id") == F.col("zone_doc_id"))
-        & (F.col("side") == F.col("zone_side"))
         & (F.col("cell_bits") == F.col("zone_cell_bits"))
-        & (_shift(edge, F.col("cell_bits")) == F.col("zone_cell"))
+        & (F.col("cell") == F.col("zone_cell"))
         & edge.between(F.col("zone_start"), F.col("zone_end"))
         & (F.col("zone_owner").isNull() | ~F.col("zone_owner").eqNullSafe(_identity(rows)))
     )
+    return rows.withColumn("cell", F.explode(cells)).join(zones, in_zone & also, how)
 
 
 def cell_bits(max_gap: Column) -> Column:
@@ -109,15 +113,13 @@ def cell_bits(max_gap: Column) -> Column:
     return F.greatest(_log2(max_gap), F.lit(CELL_BITS))
 
 
-def _beside(rows: DataFrame, anchors: DataFrame, side: str, max_gap: int) -> DataFrame:
-    zones = anchor_zones(anchors.withColumns({"side": F.lit(side), "max_gap": F.lit(max_gap)}))
-    probes = rows.withColumns({"side": F.lit(side), "cell_bits": cell_bits(F.lit(max_gap))})
-    return probes.join(zones, in_zone(rows), "left_semi").select(*rows.columns)
-
-
-def _edge(of_anchor: bool) -> Column:
-    if_before, if_after = (F.col(edges[of_anchor]) for edges in FACING_EDGES.values())
-    return F.when(F.col("side") == "before", if_before).otherwise(if_after)
+def _beside(
+    rows: DataFrame, anchors: DataFrame, sides: Sequence[str], edges: Sequence[str], max_gap: int
+) -> DataFrame:
+    sided = anchors.withColumn("side", F.explode(F.lit(list(sides))))
+    zones = anchor_zones(sided.withColumn("max_gap", F.lit(max_gap)))
+    probes = rows.withColumn("cell_bits", cell_bits(F.lit(max_gap)))
+    return join_zones(probes, zones, "left_semi", edges).select(*rows.columns)
 
 
 def _identity(rows: DataFrame) -> Column:

@@ -22,7 +22,9 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of heavy per-row work, and keep small partitions apart."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def use_all_cores(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:

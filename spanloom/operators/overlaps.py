@@ -1,9 +1,10 @@
 """How annotations collide with each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.model import SPAN
+from spanloom.operators import grid
 from spanloom.operators.containment import join_containers
 from spanloom.scratch import materialize
 
@@ -18,8 +19,8 @@ def overlap_counts(rows: DataFrame) -> DataFrame:
     paired, and two different spans meet only if one starts within the other.
     """
     start, end = F.col("start_offset"), F.col("end_offset")
-    filled = rows.where(start < end)
-    spans = materialize(filled.distinct().groupBy(*SPAN).agg(F.count("*").alias("n_rows")))
+    colliding = materialize(_colliding(rows.where(start < end).distinct()))
+    spans = colliding.groupBy(*SPAN).agg(F.count("*").alias("n_rows"))
     first_characters = spans.withColumns({"end": end, "end_offset": start + 1})
     outer_start, outer_end = F.col("outer_start_offset"), F.col("outer_end_offset")
     collisions = join_containers(first_characters, spans).where(
@@ -39,5 +40,19 @@ def overlap_counts(rows: DataFrame) -> DataFrame:
     )
     equal = spans.where(F.col("n_rows") > 1).select(*SPAN, F.lit("n_equal"), F.col("n_rows") - 1)
     sums = [F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0)) for kind in COUNTS]
-    counts = materialize(unequal.union(equal).groupBy(*SPAN).agg(*sums).toDF(*SPAN, *COUNTS))
-    return filled.join(counts, list(SPAN)).select(*rows.columns, *COUNTS).distinct()
+    counts = unequal.union(equal).groupBy(*SPAN).agg(*sums).toDF(*SPAN, *COUNTS)
+    return colliding.join(counts, list(SPAN)).select(*rows.columns, *COUNTS)
+
+
+def _colliding(rows: DataFrame) -> DataFrame:
+    """The rows that overlap any other. One sort finds them, and they are usually few."""
+    start, end = F.col("start_offset"), F.col("end_offset")
+    lane = Window.partitionBy("doc_id", grid.lane_of(F.col("cell"))).orderBy(start)
+    reach_of_earlier = F.max(end).over(lane.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        rows.withColumn("cell", F.explode(grid.range_cells(start, end)))
+        .withColumn("collides", (start < reach_of_earlier) | (F.lead(start).over(lane) < end))
+        .where("collides")
+        .select(*rows.columns)
+        .distinct()
+    )

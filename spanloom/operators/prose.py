@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanloom.operators.layout import spread
 from spanloom.operators.segments import (
     NOT_SPACE,
     SPACE,
@@ -41,7 +42,7 @@ def sentence_candidates(strings: DataFrame) -> DataFrame:
     That is after an end mark and up to three closing quotes or brackets, before white space.
     """
     closer = "[" + CLOSERS.replace("]", r"\]") + "]"
-    pieces = cut_at(strings, rf"(?={SPACE})(?<=[.!?…]{closer}{{0,3}})")
+    pieces = cut_at(spread(strings, "doc_id"), rf"(?={SPACE})(?<=[.!?…]{closer}{{0,3}})")
     tail = F.substring_index("piece", " ", -1)
     spaced = F.translate(tail, WHITE_SPACE, " " * len(WHITE_SPACE))
     first_word = F.regexp_extract("piece", f"{NOT_SPACE}++", 0)

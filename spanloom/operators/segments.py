@@ -1,9 +1,7 @@
 """Cutting document strings into sentences, tokens and words, with their offsets.
 
-A regular expression cuts each string into pieces that add up to it, and a running sum of their
-lengths gives the offsets in code points. A ``doc_id`` is one row of the input, so the window over
-it never holds more than one string's pieces. The strings are partitioned by ``doc_id`` before
-they are cut, so the far more numerous pieces are not shuffled.
+A regular expression cuts each string into pieces that add up to it, and the length of all earlier
+pieces gives a piece's offset in code points. This happens within the row, so nothing is shuffled.
 """
 
 from collections.abc import Sequence
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.properties import format_properties
 from spanloom.model import SENTENCE_SET
-from spanloom.operators.layout import spread
+from spanloom.operators.layout import computed_once
 
 WHITE_SPACE = " \t\r\n"
 SPACE = r"[ \t\r\n]"
@@ -25,7 +23,7 @@ NOT_WORD_CHARACTER = "[^A-Za-z0-9]"
 def sentence_annotations(strings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Sentence rows by the plain rule: one ends at ``.``, ``!`` or ``?`` before white space.
 
-    ``carry`` names columns that tell several strings of one document apart; they are kept.
+    ``carry`` names further columns to keep.
     """
     pieces = cut_at(strings, rf"(?={SPACE})(?<=[.!?])", carry)
     return as_sentences(pieces.withColumnRenamed("piece_no", "annot_id"), carry)
@@ -89,38 +87,44 @@ def join_pieces(pieces: DataFrame, closes: Column) -> DataFrame:
     )
 
 
-def piece_order(carry: Sequence[str] = ()) -> WindowSpec:
-    """The pieces of one string, in text order."""
-    return Window.partitionBy(*carry, "doc_id").orderBy("piece_no")
+def piece_order() -> WindowSpec:
+    """The pieces of one string, which was one row, in text order."""
+    return Window.partitionBy("doc_id").orderBy("piece_no")
 
 
-def unnest_pieces(
-    strings: DataFrame, pieces: Column, carry: Sequence[str] = (), **running: Column
-) -> DataFrame:
-    """One row per ``piece``, with the length so far as ``piece_end`` and other running totals."""
-    so_far = piece_order(carry).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {"piece_end": F.sum(F.length("piece")), **running}
-    return (
-        spread(strings.select(*carry, "doc_id", "text"), *carry, "doc_id")
-        .select(*carry, "doc_id", F.posexplode(pieces).alias("piece_no", "piece"))
-        .withColumn("piece_no", F.col("piece_no").cast("bigint"))
-        .withColumns({name: total.over(so_far) for name, total in totals.items()})
+def unnest_pieces(strings: DataFrame, pieces: Column, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per ``piece`` of a text, with its ``piece_no`` and the offset ``piece_end``.
+
+    Measuring all earlier pieces anew for each one would take quadratic time in a long string. So
+    the list is opened in three steps of equal fan-out, and each measures only within its parent.
+    """
+    zero, first = F.lit(0).cast("bigint"), F.col("first")
+    n_pieces = F.array_size("pieces")
+    number = (F.col("piece_no") + first).alias("piece_no")
+    start = F.col("piece_start") + F.length(F.concat_ws("", F.slice("pieces", 1, first)))
+    rows = computed_once(strings, pieces=pieces, piece_no=zero, piece_start=zero)
+    for exponent in (2 / 3, 1 / 2):
+        size = F.col("part_size")
+        firsts = F.when(n_pieces > 0, F.sequence(F.lit(0), n_pieces - 1, size))
+        part = F.slice("pieces", first + 1, size).alias("pieces")
+        rows = (
+            rows.withColumn("part_size", F.ceil(F.pow(n_pieces, exponent)).cast("int"))
+            .withColumn("first", F.explode(firsts))
+            .select(*carry, "doc_id", part, number, start.alias("piece_start"))
+        )
+    return rows.select("*", F.posexplode("pieces").alias("first", "piece")).select(
+        *carry, "doc_id", number, "piece", (start + F.length("piece")).alias("piece_end")
     )
 
 
 def _runs(strings: DataFrame, other_separator: str, name: str) -> DataFrame:
-    """The runs between spaces and other separators. Splitting at a space needs no pattern."""
-    pieces = F.split(F.regexp_replace("text", other_separator, " "), " ")
-    is_run = F.col("piece") != ""
-    end = F.col("piece_end") + F.col("piece_no")
-    return (
-        unnest_pieces(strings, pieces, n_runs=F.count_if(is_run))
-        .where(is_run)
-        .select(
-            "doc_id",
-            (F.col("n_runs") - 1).alias("annot_id"),
-            (end - F.length("piece")).alias("start_offset"),
-            end.alias("end_offset"),
-            F.col("piece").alias(name),
-        )
+    """The runs between spaces and other separators. A piece is a run with the spaces before it."""
+    spaced = F.regexp_replace("text", other_separator, " ")
+    run = F.ltrim("piece")
+    return unnest_pieces(strings, F.regexp_extract_all(spaced, F.lit(r"\G *+[^ ]++"), 0)).select(
+        "doc_id",
+        F.col("piece_no").alias("annot_id"),
+        (F.col("piece_end") - F.length(run)).alias("start_offset"),
+        F.col("piece_end").alias("end_offset"),
+        run.alias(name),
     )

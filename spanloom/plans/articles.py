@@ -50,7 +50,7 @@ def xml_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of characters other than white space in every string, with its offsets."""
-    return tokens(DataRoot(spark, data_dir).strings())
+    return tokens(use_all_cores(DataRoot(spark, data_dir).strings(), "doc_id"))
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:

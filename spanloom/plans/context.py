@@ -152,7 +152,7 @@ def target_context_words(
     Only documents with a target need offsets. The words of the others are just counted.
     """
     root = DataRoot(spark, data_dir)
-    strings = root.strings()
+    strings = use_all_cores(root.strings(), "doc_id")
     anchors = materialize(spans_of(Corpus(root.annotations()).mentions_of(targets)))
     occurrences = words(strings.join(anchors.select("doc_id").distinct(), "doc_id", "left_semi"))
     nearby = (
@@ -162,8 +162,7 @@ def target_context_words(
     )
     all_words = F.regexp_extract_all("text", F.lit(f"{WORD_CHARACTER}++"), 0)
     everywhere = (
-        use_all_cores(strings, "doc_id")
-        .select(F.explode(all_words).alias("word"))
+        strings.select(F.explode(all_words).alias("word"))
         .groupBy(F.lower("word").alias("word"))
         .agg(F.count("*").alias("n_corpus"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spanloom.corpus import Corpus
 from spanloom.model import IDENTITY, SPAN
 from spanloom.operators.containment import join_containers
-from spanloom.operators.distance import FACING_EDGES, anchor_zones, cell_bits, in_zone
+from spanloom.operators.distance import SIDES, anchor_zones, cell_bits, join_zones
 from spanloom.operators.layout import salted_join
 from spanloom.operators.selection import with_properties
 from spanloom.scratch import materialize
@@ -32,38 +32,43 @@ def search_matches(corpus: Corpus, searches: DataFrame) -> DataFrame:
     which a match must lie, so the candidates are read once per kind of search, not once per
     search. A search with an unknown operator or a missing argument matches nothing.
     """
-    wanted = searches.withColumn("identifier", F.explode(F.array_distinct("anchor_ids")))
+    identifiers = F.explode(F.array_distinct("anchor_ids"))
+    wanted = searches.withColumn("identifier", identifiers).drop("anchor_ids")
     mentions = with_properties(corpus.mentions(), "identifier").select(*IDENTITY, "identifier")
-    anchors = materialize(salted_join(mentions, wanted.drop("anchor_ids"), ["identifier"]))
-    matches = _in_same_scope(corpus, searches, anchors).union(_beside(corpus, searches, anchors))
-    return matches.distinct()
+    anchors = materialize(_with_each(mentions, wanted, "identifier").distinct())
+    scoped = _in_same_scope(corpus, wanted.where(F.col("span_op") == "within"), anchors)
+    return scoped.union(_beside(corpus, wanted, anchors)).distinct()
 
 
-def _in_same_scope(corpus: Corpus, searches: DataFrame, anchors: DataFrame) -> DataFrame:
-    within = F.col("span_op") == "within"
-    scopes = salted_join(
-        corpus.annotations.select(*SPAN, F.col("annot_type").alias("scope_type")),
-        searches.where(within).select("scope_type").distinct(),
-        ["scope_type"],
+def _in_same_scope(corpus: Corpus, wanted: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The scopes around an identifier are found once, however many searches ask for them."""
+    spans = corpus.annotations.select(*SPAN, F.col("annot_type").alias("scope_type"))
+    around_anchors = (
+        join_containers(
+            _with_each(anchors, wanted, "identifier", "scope_type"),
+            _with_each(spans, wanted, "scope_type"),
+            by=["scope_type"],
+        )
+        .select("doc_id", "outer_start_offset", "outer_end_offset", "identifier", "scope_type")
+        .toDF(*SPAN, "identifier", "scope_type")
     )
-    anchored = (
-        join_containers(anchors.where(within), scopes, by=["scope_type"])
-        .select("search_id", "target_type", "doc_id", "outer_start_offset", "outer_end_offset")
-        .toDF("search_id", "annot_type", *SPAN)
+    scopes = salted_join(around_anchors, wanted, ["identifier", "scope_type"]).select(
+        *SPAN, "search_id", F.col("target_type").alias("annot_type")
     )
-    matches = join_containers(corpus.mentions(), anchored, by=["annot_type"])
+    matches = join_containers(corpus.mentions(), scopes, by=["annot_type"])
     return matches.withColumnRenamed("outer_search_id", "search_id").select(*MATCH)
 
 
-def _beside(corpus: Corpus, searches: DataFrame, anchors: DataFrame) -> DataFrame:
-    operator = F.col("span_op")
-    sides = F.explode(F.filter(F.lit(list(FACING_EDGES)), lambda side: operator.isin(side, "near")))
-    zones = anchor_zones(anchors.withColumn("side", sides), carry=["search_id", "target_type"])
-    lookups = searches.select(
-        F.col("target_type").alias("annot_type"),
-        cell_bits(F.col("max_gap")).alias("cell_bits"),
-        sides.alias("side"),
-    ).distinct()
-    candidates = salted_join(corpus.mentions().select(*IDENTITY), lookups, ["annot_type"])
-    is_match = in_zone(candidates) & (F.col("annot_type") == F.col("target_type"))
-    return candidates.join(zones, is_match).select(*MATCH)
+def _beside(corpus: Corpus, wanted: DataFrame, anchors: DataFrame) -> DataFrame:
+    sides = F.filter(F.lit(list(SIDES)), lambda side: F.col("span_op").isin(side, "near"))
+    sided = wanted.withColumn("side", F.explode(sides))
+    zones = anchor_zones(salted_join(anchors, sided, ["identifier"]), ["search_id", "target_type"])
+    grids = sided.select("target_type", cell_bits(F.col("max_gap"))).toDF("annot_type", "cell_bits")
+    candidates = _with_each(corpus.mentions().select(*IDENTITY), grids, "annot_type", "cell_bits")
+    of_target_type = F.col("annot_type") == F.col("target_type")
+    return join_zones(candidates, zones, "inner", also=of_target_type).select(*MATCH)
+
+
+def _with_each(rows: DataFrame, wanted: DataFrame, key: str, *added: str) -> DataFrame:
+    """The rows whose ``key`` is wanted, once for each value of ``added`` that goes with it."""
+    return salted_join(rows, wanted.select(key, *added).distinct(), [key])

@@ -2,11 +2,13 @@
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+SETTINGS = {
     "spark.app.name": "spanloom",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterations and stream batches repeat their plans, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -14,8 +16,8 @@ DEFAULTS = {
 
 
 def open_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults; the master comes from ``spark-submit``."""
-    return SparkSession.builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    """Start a session with the settings above; everything else comes from ``spark-submit``."""
+    return SparkSession.builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:

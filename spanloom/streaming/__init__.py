@@ -1,5 +1,6 @@
 """Structured Streaming jobs.
 
 Each takes ``(spark, data_dir, out_dir=None)``, works off the input files that it has not seen yet
-and returns its table. Run it again with the same ``out_dir`` to go on from there.
+and returns its table. Run it again with the same ``out_dir`` to go on from there, or give it an
+``interval`` to keep it running.
 """

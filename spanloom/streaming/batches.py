@@ -13,25 +13,30 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def drain(
+def run_stream(
     stream: DataFrame,
     root: DataRoot,
     name: str,
     write_batch: Callable[[DataFrame, str], None],
+    interval: str,
     output_mode: str = "append",
 ) -> None:
-    """Pass every waiting batch to ``write_batch`` together with a tag, then stop.
+    """Pass every batch to ``write_batch`` together with a tag.
+
+    With an ``interval`` such as "1 minute" this goes on until the query is stopped. Without one
+    it ends when nothing is waiting.
 
     After a stop Spark delivers the unfinished batch again, and it gets the same tag. Tables that
     have committed the tag skip the write. A batch that comes out of state must be computed in
     any case, or the state is not saved.
     """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _state_on_disk(root.spark):
         query = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", root.output_path(f"progress/{name}"))
             .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{name}-{batch_id}"))
-            .trigger(availableNow=True)
+            .trigger(**trigger)
             .start()
         )
     try:

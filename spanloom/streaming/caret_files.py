@@ -21,7 +21,7 @@ from spanloom.operators.selection import with_properties
 from spanloom.plans.searches import in_target_sentences
 from spanloom.scratch import materialize
 from spanloom.sources.data_root import DataRoot
-from spanloom.streaming.batches import FILES_PER_BATCH, drain
+from spanloom.streaming.batches import FILES_PER_BATCH, run_stream
 
 MATCH_SCHEMA = (
     "doc_id STRING, start_offset BIGINT, end_offset BIGINT, annot_id BIGINT, "
@@ -35,6 +35,7 @@ def stream_caret_load(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str = "",
 ) -> DataFrame:
     """Append the valid lines of caret files to the store as they come, and quarantine the rest."""
     root = DataRoot.for_job(spark, data_dir, out_dir)
@@ -45,7 +46,8 @@ def stream_caret_load(
         store.append(store_layout(valid_lines(parsed)), tag)
         quarantine.append(findings(parsed), tag)
 
-    drain(root.stream("caret_files", files_per_batch), root, "caret_load", write_batch)
+    stream = root.stream("caret_files", files_per_batch)
+    run_stream(stream, root, "caret_load", write_batch, interval)
     return store.read()
 
 
@@ -56,6 +58,7 @@ def stream_target_sentence_matches(
     *,
     targets: Sequence[str] = TARGET_GENES,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str = "",
 ) -> DataFrame:
     """Report cell lines in a sentence with a target once both files of a document are there.
 
@@ -83,5 +86,5 @@ def stream_target_sentence_matches(
         F.col("folder").isin(MENTION_FOLDER, SENTENCE_FOLDER)
         & ~F.col("caret_text").startswith(ABORT_MARK)
     )
-    drain(stream, root, "target_matches", write_batch)
+    run_stream(stream, root, "target_matches", write_batch, interval)
     return matches.read()

@@ -7,7 +7,7 @@ from spanloom.corpus import Corpus
 from spanloom.model import CONCEPT
 from spanloom.scratch import materialize
 from spanloom.sources.data_root import DataRoot
-from spanloom.streaming.batches import FILES_PER_BATCH, drain
+from spanloom.streaming.batches import FILES_PER_BATCH, run_stream
 
 COUNTS = ("n_mentions", "n_documents")
 
@@ -18,6 +18,7 @@ def stream_concept_counts(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str = "",
 ) -> DataFrame:
     """Keep each concept's numbers of distinct mentions and documents while loads arrive.
 
@@ -53,5 +54,5 @@ def stream_concept_counts(
         updated = known.unionByName(gains).groupBy(*CONCEPT).sum(*COUNTS)
         table.upsert(updated.toDF(*CONCEPT, *COUNTS), tag)
 
-    drain(sightings, root, "concept_counts", write_batch, "update")
+    run_stream(sightings, root, "concept_counts", write_batch, interval, "update")
     return table.read()

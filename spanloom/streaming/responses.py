@@ -12,7 +12,7 @@ from spanloom.operators.layout import use_all_cores
 from spanloom.operators.segments import sentence_annotations
 from spanloom.scratch import materialize
 from spanloom.sources.data_root import DataRoot
-from spanloom.streaming.batches import FILES_PER_BATCH, drain
+from spanloom.streaming.batches import FILES_PER_BATCH, run_stream
 
 
 def stream_xml_ingest(
@@ -21,6 +21,7 @@ def stream_xml_ingest(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str = "",
 ) -> DataFrame:
     """Turn responses into strings and all three annotation sets as they arrive.
 
@@ -48,7 +49,8 @@ def stream_xml_ingest(
         annotations.append(store_layout(rows), tag)
         quarantine.append(rejected_responses(parsed), tag)
 
-    drain(root.stream("xml_responses", files_per_batch), root, "xml_ingest", write_batch)
+    stream = root.stream("xml_responses", files_per_batch)
+    run_stream(stream, root, "xml_ingest", write_batch, interval)
     return _ingest_report(strings.read(), annotations.read(), quarantine.read())
 
 
@@ -58,6 +60,7 @@ def stream_current_strings(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str = "",
 ) -> DataFrame:
     """Keep each document's newest sound string. A late, older response only adds to the count."""
     root = DataRoot.for_job(spark, data_dir, out_dir)
@@ -82,7 +85,8 @@ def stream_current_strings(
         )
         table.upsert(merged.select("doc_id", "newest.*", "n_versions"), tag)
 
-    drain(root.stream("xml_responses", files_per_batch), root, "current_strings", write_batch)
+    stream = root.stream("xml_responses", files_per_batch)
+    run_stream(stream, root, "current_strings", write_batch, interval)
     return table.read().drop("fetched_at")
 
 
@@ -92,6 +96,7 @@ def stream_fetch_outcomes(
     out_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str = "",
 ) -> DataFrame:
     """Keep the totals of the fetch stage per UTC hour of the fetch.
 
@@ -113,7 +118,7 @@ def stream_fetch_outcomes(
     def write_batch(changed_hours: DataFrame, tag: str) -> None:
         table.upsert(materialize(changed_hours), tag)
 
-    drain(hourly, root, "fetch_outcomes", write_batch, "update")
+    run_stream(hourly, root, "fetch_outcomes", write_batch, interval, "update")
     return table.read()
 
 

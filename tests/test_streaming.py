@@ -1,12 +1,15 @@
 """Streams give the batch result, however their input is cut up and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
 
 from spanloom.catalog import catalog
 from spanloom.equivalent_sql import equivalent_sql
-from tests.odd_corpus import odd_tables, write_table
+from spanloom.streaming.responses import stream_fetch_outcomes
+from tests.odd_corpus import MID_MARCH, odd_tables, write_table
 from tests.plain.queries import PLAIN_VERSIONS
 from tests.support import assert_same_rows, run_sql, stop_before_commit
 
@@ -44,3 +47,21 @@ def test_three_batches_with_two_stops(spark, tmp_path, odd_dir, name, source, la
         assert_same_rows(run(), PLAIN_VERSIONS[name](odd_dir))
     else:
         assert_same_rows(run(), run_sql(odd_dir, equivalent_sql()[name]))
+
+
+def test_with_an_interval_a_stream_waits_for_more_files(spark, tmp_path):
+    source = tmp_path / "xml_responses.parquet"
+    write_table(source / "first.parquet", "xml_responses", [(1, "a", MID_MARCH, "<a/>")])
+    write_table(tmp_path / "late.parquet", "xml_responses", [(2, "a", MID_MARCH, None)])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_fetch_outcomes, spark, str(tmp_path), interval="1 second")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                (tmp_path / "late.parquet").rename(source / "late.parquet")
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_same_rows(running.result(), [(MID_MARCH, 2, 1, 1, 4)])
