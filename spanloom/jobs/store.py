@@ -7,6 +7,7 @@ from spanloom.corpus import Corpus
 from spanloom.functions.caret import folder_of
 from spanloom.model import MENTION, SPAN
 from spanloom.operators.caret_files import (
+    FILE,
     findings,
     listed_files,
     parse_caret_files,
@@ -65,16 +66,17 @@ def export_caret_text(spark: SparkSession, data_dir: str, out_dir: str | None =
     root = DataRoot.for_job(spark, data_dir, out_dir)
     corpus = Corpus(root.annotations())
     large, n_large = materialize_counted(corpus.large_documents())
-    file, order = ["doc_id", "folder"], ["annot_id", "start_offset", "end_offset", "caret_line"]
+    order = ["annot_id", "start_offset", "end_offset", "caret_line"]
 
-    def lines(how: str) -> DataFrame:
-        rows = corpus.annotations.join(F.broadcast(large), "doc_id", how).distinct()
-        return caret_lines(rows).select(*file, *order)
+    def lines(rows: DataFrame) -> DataFrame:
+        return caret_lines(rows.distinct()).select(*FILE, *order)
 
-    line_no = F.row_number().over(Window.partitionBy(*file).orderBy(*order))
-    numbered = lines("left_anti").withColumn("line_no", line_no)
+    ordinary = corpus.annotations.join(F.broadcast(large), "doc_id", "left_anti")
+    line_no = F.row_number().over(Window.partitionBy(*FILE).orderBy(*order))
+    numbered = lines(ordinary.repartition("doc_id")).withColumn("line_no", line_no)
     if n_large:
-        numbered = numbered.unionByName(number_rows(lines("left_semi"), "line_no", order, file))
+        rest = corpus.annotations.join(F.broadcast(large), "doc_id", "left_semi")
+        numbered = numbered.unionByName(number_rows(lines(rest), "line_no", order, FILE))
     written = root.caret_table("export").replace(to_records(numbered, F.col("line_no")))
     return from_records(written.read())
 

@@ -42,7 +42,8 @@ def learn_concept_embeddings(
 
 def concept_vectors(corpus: Corpus, strings: DataFrame, smoothing_steps: int) -> DataFrame:
     """The ``vector`` of every concept that lies in a sentence."""
-    members = materialize(sentence_members(corpus.linked_mentions(), corpus.sentences(), CONCEPT))
+    found = sentence_members(corpus.linked_mentions(), corpus.sentences(), CONCEPT)
+    members = materialize(found.repartitionByRange(*SENTENCE, *CONCEPT))
     bags = _word_bags(members.select(*SENTENCE).distinct(), strings)
     return propagate(members, SENTENCE, bags, smoothing_steps)
 
@@ -106,4 +107,4 @@ def _word_bags(sentences: DataFrame, strings: DataFrame) -> DataFrame:
         "words", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
     )
     bags = HashingTF(inputCol="words", outputCol="bag", numFeatures=DIMENSIONS).transform(worded)
-    return bags.select(*SPAN, vector_to_array("bag")).toDF(*SENTENCE, "vector")
+    return bags.select(*SPAN, vector_to_array("bag", "float32")).toDF(*SENTENCE, "vector")

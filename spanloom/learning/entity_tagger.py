@@ -65,9 +65,10 @@ def learn_entity_tagger(
 
 def train_tagger(strings: DataFrame, mentions: DataFrame) -> list[DataFrame]:
     """A table of ``term`` and ``annot_type`` per view, from distinct mentions with ``orig``."""
+    names = materialize(mentions.select("orig").distinct())
     dictionaries = []
     for view in VIEWS:
-        terms = mentions.select("orig").distinct().select(view(F.col("orig")).alias("term"))
+        terms = names.select(view(F.col("orig")).alias("term"))
         typed = F.when(F.col("annot_type").isNotNull(), F.struct("count", "annot_type"))
         entries = (
             _find(strings, view, terms)

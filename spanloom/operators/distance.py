@@ -96,7 +96,7 @@ def join_zones(
     A row looks into the cell of each of its ``edges``, so with two it may meet a zone twice.
     """
     first, last = (_shift(F.col(edges[at]), F.col("cell_bits")) for at in (0, -1))
-    cells = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
+    cells = F.when(first < last, F.array(first, last)).otherwise(F.array(first))
     edge = F.when(F.col("zone_is_before"), F.col("end_offset")).otherwise(F.col("start_offset"))
     in_zone = (
         (F.col("doc_id") == F.col("zone_doc_id"))

@@ -1,6 +1,6 @@
 """Weighted undirected graphs as tables: reachability, components and centrality.
 
-Every step of an iteration is written to shared scratch, so a lost executor costs that step only.
+Iterations write their state to shared scratch as they go, so a lost executor costs a few steps.
 """
 
 from collections.abc import Sequence
@@ -52,11 +52,12 @@ class Graph:
 
     def collapse(self, groups: DataFrame, keep_loops: bool) -> "Graph":
         """The graph between the ``group`` values of the nodes, with the weights added up."""
-        groups = groups.select("node", "group")
-        arcs = self.arcs
-        for _ in ("one end", "the other end"):
-            arcs = self.send(groups, arcs).select("neighbour", "group", "weight")
-            arcs = arcs.toDF("node", "neighbour", "weight")
+
+        def rename_and_reverse(arcs: DataFrame) -> DataFrame:
+            named = self.send(groups.select("node", "group"), arcs)
+            return named.select("neighbour", "group", "weight").toDF("node", "neighbour", "weight")
+
+        arcs = rename_and_reverse(rename_and_reverse(self.arcs))
         if not keep_loops:
             arcs = arcs.where(F.col("node") != F.col("neighbour"))
         merged = arcs.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))

@@ -48,7 +48,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)
-    folders.remove_at_exit(spark, folder)
+    file_system, just_written = folders.resolve(spark, folder)
+    file_system.deleteOnExit(just_written)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -6,7 +6,7 @@ it. A stop at any point leaves the table as it was, and nothing is ever deleted:
 
     rows/layer=000000002-9f3a01bc/...          the rows of one write
     keys/layer=000000002-9f3a01bc/...          for an upsert, the keys whose older rows it hides
-    commits/000000002-9f3a01bc.upsert.batch-7  layer, kind of write, optional tag
+    commits/000000002-9f3a01bc.batch-7.upsert  layer, optional tag, kind of write
 
 An upsert costs what it brings in, not what the table holds. A table has one writer at a time.
 """
@@ -29,8 +29,16 @@ UPSERTS_BETWEEN_COMPACTIONS = 32
 
 class Commit(NamedTuple):
     layer: str
-    kind: str
     tag: str
+    kind: str
+
+    @classmethod
+    def from_file_name(cls, name: str) -> "Commit":
+        return cls(*map(unquote, name.split(".")))
+
+    @property
+    def file_name(self) -> str:
+        return ".".join(quote(part, safe="").replace(".", "%2E") for part in self)
 
 
 @dataclass(frozen=True)
@@ -113,7 +121,7 @@ class OutputTable:
 
     def _commits(self) -> list[Commit]:
         names = folders.names_in(self.spark, f"{self.path}/commits")
-        return [Commit(*map(unquote, name.split(".", 2))) for name in names if name[0].isdigit()]
+        return [Commit.from_file_name(name) for name in names if name[0].isdigit()]
 
     def _live(self) -> list[Commit]:
         commits = self._commits()
@@ -121,7 +129,7 @@ class OutputTable:
         return commits[max(replaces, default=0) :]
 
     def _commit(self, layer: str, kind: str, tag: str) -> None:
-        name = f"{layer}.{kind}.{quote(tag, safe='')}"
+        name = Commit(layer, tag, kind).file_name
         folders.create_empty_file(self.spark, f"{self.path}/commits/{name}")
 
     def _write_layer(self, rows: DataFrame) -> str:

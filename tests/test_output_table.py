@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanloom import scratch
+from spanloom.corpus import Corpus
 from spanloom.sources import output_table
 from spanloom.sources.data_root import DataRoot
 from tests.support import assert_same_rows, frame
@@ -64,6 +65,17 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert all(name.startswith(folder) for name in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_persisted_corpus_gives_the_same_answers(spark, odd_dir):
+    corpus = Corpus.read(spark, odd_dir)
+    expected = corpus.mentions_of(["672"]).collect()
+    persisted = corpus.persisted()
+    try:
+        assert persisted.annotations.storageLevel.useDisk
+        assert_same_rows(persisted.mentions_of(["672"]), expected)
+    finally:
+        persisted.annotations.unpersist()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
