@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spanloom.corpus import Corpus
 from spanloom.model import TARGET_GENES
 from spanloom.operators.communities import communities
+from spanloom.operators.cooccurrence import SENTENCE
 from spanloom.operators.graph import Graph, connected_components, hops_from, page_rank
+from spanloom.operators.layout import salted_join
 from spanloom.plans.relations import gene_pairs, genes_by_sentence
 
 
@@ -22,8 +25,15 @@ def network_of(genes: DataFrame) -> Graph:
 
 
 def gene_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each gene with its connected component, which is named after its least gene."""
-    components = connected_components(gene_network(Corpus.read(spark, data_dir)))
+    """Each gene with its connected component, which is named after its least gene.
+
+    Linking the genes of a sentence to the least of them connects as much as all their pairs do.
+    """
+    genes = genes_by_sentence(Corpus.read(spark, data_dir))
+    least = genes.groupBy(*SENTENCE).agg(F.min("identifier").alias("least"))
+    links = salted_join(genes, least, SENTENCE).where(F.col("identifier") != F.col("least"))
+    stars = Graph.from_edges(links.groupBy("least", "identifier").count())
+    components = connected_components(stars)
     return components.toDF("gene_id", "component_id", "n_genes")
 
 

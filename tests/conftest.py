@@ -5,6 +5,7 @@ import pytest
 
 from spanloom.session import local_session
 from tests.odd_corpus import odd_tables, write_tables
+from tests.support import AS_ON_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
@@ -41,14 +42,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_on_a_cluster(settings):
-    """Plan small inputs like large ones: no automatic broadcasts, no merging of partitions."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-        }
-    )
+    settings(AS_ON_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")

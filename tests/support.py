@@ -18,6 +18,13 @@ from pyspark.sql.types import StructType
 from spanloom.sources import folders
 from spanloom.sources.data_root import INPUT_SCHEMAS
 
+# Plan small inputs like large ones: no automatic broadcasts, no merging of partitions.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     """Rows as a multiset, with floats rounded and timestamps as UTC without a zone."""
