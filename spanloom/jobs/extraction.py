@@ -17,6 +17,7 @@ from spanloom.operators.articles import (
     section_annotations,
 )
 from spanloom.operators.layout import use_all_cores
+from spanloom.operators.segments import sentence_annotations
 from spanloom.scratch import materialize
 from spanloom.sources.caret_text import caret_lines, empty_records, to_records
 from spanloom.sources.data_root import DataRoot
@@ -87,9 +88,9 @@ def extract_new_responses(
 def extract_pending(root: DataRoot, responses: DataFrame, run: int) -> int:
     """Extract the documents whose newest response is not in the ledger, and count them.
 
-    All earlier output of such a document goes, even if the new XML is bad. So do its sentences,
-    whose offsets point into the old string. The ledger is written last, so a run that stops
-    before that is simply done again. Only pending bodies are parsed.
+    Such a document's string and all three of its sets are replaced, by nothing if the new XML is
+    bad. Sentences are split anew because the old ones point into the old string. The ledger is
+    written last, so a run that stops before that is simply done again.
     """
     ledger = _ledger(root)
     version = F.struct("fetched_at", "response_id")
@@ -111,10 +112,8 @@ def extract_pending(root: DataRoot, responses: DataFrame, run: int) -> int:
         articles = sound(parsed)
         all_sets = F.explode(F.lit([SECTION_SET, MENTION_SET, SENTENCE_SET]))
         root.string_table().upsert(articles, keys=parsed)
-        root.store().upsert(
-            store_layout(article_annotations(articles)),
-            keys=parsed.withColumn("annot_set", all_sets),
-        )
+        rows = article_annotations(articles).unionByName(sentence_annotations(articles))
+        root.store().upsert(store_layout(rows), keys=parsed.withColumn("annot_set", all_sets))
         last_run = F.lit(run).cast("bigint").alias("last_run")
         ledger.upsert(parsed.select("*", last_run, entity_count()))
     return n_pending

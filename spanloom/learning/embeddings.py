@@ -55,6 +55,7 @@ def similar_concepts(vectors: DataFrame, top: int) -> DataFrame:
     are compared where they share such a leaf, so the work grows with their number, not its square.
     """
     leaves = materialize(_leaves(vectors))
+    cosine = F.least(dot("vector", "other").cast("double"), F.lit(1.0))
     pairs = (
         pair_members(
             leaves, leaves.withColumnRenamed("identifier", "similar_id"), ["annot_type", "leaf"]
@@ -64,7 +65,7 @@ def similar_concepts(vectors: DataFrame, top: int) -> DataFrame:
         .distinct()
         .join(vectors, list(CONCEPT))
         .join(vectors.toDF("annot_type", "similar_id", "other"), ["annot_type", "similar_id"])
-        .select(*CONCEPT, "similar_id", dot("vector", "other").alias("similarity"))
+        .select(*CONCEPT, "similar_id", cosine.alias("similarity"))
     )
     mutual = both_directions(pairs, "identifier", "similar_id")
     leading = top_rows(mutual, top, [F.desc("similarity"), "similar_id"], CONCEPT)
@@ -72,6 +73,7 @@ def similar_concepts(vectors: DataFrame, top: int) -> DataFrame:
 
 
 def _leaves(vectors: DataFrame) -> DataFrame:
+    """A concept's path has a bit per hyperplane. Its ``leaf`` is the first small branch on it."""
     normals = np.random.default_rng(0).standard_normal((TREES, max(TREE_DEPTHS), DIMENSIONS))
 
     @F.arrow_udf("ARRAY<BIGINT>")
@@ -88,9 +90,8 @@ def _leaves(vectors: DataFrame) -> DataFrame:
         .select(*CONCEPT, "tree", depth, prefix.alias("prefix"))
     )
     branch = ["annot_type", "tree", "depth", "prefix"]
-    small = branches.groupBy(*branch).count().where(
-        (F.col("count") <= LEAF_SIZE) | (depth == max(TREE_DEPTHS))
-    )
+    may_be_leaf = (F.col("count") <= LEAF_SIZE) | (depth == max(TREE_DEPTHS))
+    small = materialize(branches.groupBy(*branch).count().where(may_be_leaf))
     # Equal vectors stay together to any depth. They are dealt into leaves, as any will do.
     deal = F.pmod(F.hash("identifier", "tree"), F.ceil(F.col("count") / LEAF_SIZE)).alias("deal")
     return (

@@ -54,7 +54,11 @@ def _has_gained(before: float, after: float, min_gain: float) -> bool:
 
 
 def _sweep(graph: Graph, groups: DataFrame, total: float, seed: int) -> DataFrame:
-    """Each node's next ``group``, and its part of the ``modularity`` of the present grouping."""
+    """Each node's next ``group``, and its part of the ``modularity`` of the present grouping.
+
+    The mass of a group is the strength of its nodes. Neighbours offer their groups, and an offer
+    is worth the node's edges into that group less what chance would give at that mass.
+    """
     masses = groups.groupBy("group").agg(F.sum("strength").alias("mass"))
     members = salted_join(groups, masses, ["group"])
     is_loop = F.col("node") == F.col("neighbour")

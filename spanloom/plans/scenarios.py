@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from spanloom.corpus import Corpus
 from spanloom.model import MENTION_SET, SECTION_SET, SENTENCE_SET, SPAN, TARGET_GENES
-from spanloom.operators.containment import contained_in
+from spanloom.operators.containment import contained_in, spans_around
 from spanloom.operators.cooccurrence import sentence_members
+from spanloom.operators.distance import near
 from spanloom.operators.operands import spans_of, stacked
 from spanloom.operators.ranking import (
     identifier_counts,
@@ -77,8 +78,8 @@ def genes_in_target_sentences(
 ) -> DataFrame:
     """For each target as ``anchor_id``, rank the genes in its sentences, itself included."""
     corpus = Corpus.read(spark, data_dir)
-    genes = _genes_by_anchor(corpus, _sentences_by_anchor(corpus, targets), targets)
-    return rank_identifiers(genes, by=["anchor_id"])
+    sentences = _sentences_by_anchor(corpus, corpus.mentions_of(targets))
+    return rank_identifiers(_genes_by_anchor(corpus, sentences, targets), by=["anchor_id"])
 
 
 def title_gene_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +101,12 @@ def run_query_scenarios(
     years = count_years(corpus).orderBy("pub_year").take(YEARS_IN_LOG)
     log.info("documents per year: %s", dict(years))
 
-    sentences = materialize(_sentences_by_anchor(corpus, targets))
+    anchors = materialize(corpus.mentions_of(targets))
+    sentences = materialize(_sentences_by_anchor(corpus, anchors))
+    titles = spans_around(corpus.sections("title"), anchors)
     selections = {
-        "title_diseases": in_target_titles(corpus, "disease", targets),
-        "near_cell_lines": near_targets(corpus, "cellline", targets),
+        "title_diseases": contained_in(corpus.mentions("disease"), titles),
+        "near_cell_lines": near(corpus.mentions("cellline"), anchors, MAX_GAP),
         "title_genes": in_sections(corpus, "gene", "title"),
         "abstract_genes": in_sections(corpus, "gene", "abstract"),
         "sentence_cell_lines": contained_in(corpus.mentions("cellline"), spans_of(sentences)),
@@ -141,9 +144,9 @@ def count_years(corpus: Corpus) -> DataFrame:
     return documents.groupBy(F.col("year").alias("pub_year")).agg(F.count("*").alias("n_documents"))
 
 
-def _sentences_by_anchor(corpus: Corpus, targets: Sequence[str]) -> DataFrame:
-    anchors = with_properties(corpus.mentions_of(targets), "identifier")
-    return sentence_members(anchors, corpus.sentences(), ["identifier"]).toDF(*SPAN, "anchor_id")
+def _sentences_by_anchor(corpus: Corpus, anchors: DataFrame) -> DataFrame:
+    decoded = with_properties(anchors, "identifier")
+    return sentence_members(decoded, corpus.sentences(), ["identifier"]).toDF(*SPAN, "anchor_id")
 
 
 def _genes_by_anchor(corpus: Corpus, sentences: DataFrame, targets: Sequence[str]) -> DataFrame:

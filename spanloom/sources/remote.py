@@ -19,6 +19,7 @@ BODIES_PER_BATCH = 100
 # The HTTP statuses after which the same request may well succeed.
 PASSING_TROUBLE = (408, 429, 500, 502, 503, 504)
 
+# The fetch travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 

@@ -24,7 +24,7 @@ from spanloom.model import ANNOTATION_SCHEMA, RESPONSE_SCHEMA
 from spanloom.operators.caret_files import FINDING_SCHEMA
 from spanloom.sources.data_root import DataRoot
 from tests.odd_corpus import MID_MARCH, annotation_xml, article_xml, caret_line, write_tables
-from tests.support import assert_same_rows, frame, stop_before_commit
+from tests.support import assert_same_rows, frame, read_table, stop_before_commit
 
 EARLY, LATE = MID_MARCH - timedelta(days=1), MID_MARCH + timedelta(days=1)
 ARTICLE = article_xml(rest=annotation_xml() + annotation_xml(2, 7, 2, "CellLine", "L:1", "XY"))
@@ -105,7 +105,7 @@ def test_a_build_is_strict_on_request_and_never_overwrites(root):
 def test_extracting_again_replaces_all_earlier_output(root):
     stop_before_commit("extracted", partial(run, resume_xml_extraction, root))
     run(resume_xml_extraction, root)
-    assert_same_rows(root.annotations(), rows_of("a")[:5])
+    assert_same_rows(root.annotations(), rows_of("a"))
     assert_same_rows(root.strings(), [("a", "AB1 in XY. It grew.")])
 
     files = sorted(root.annotations().inputFiles())
@@ -113,6 +113,15 @@ def test_extracting_again_replaces_all_earlier_output(root):
     assert sorted(root.annotations().inputFiles()) == files
 
 
+def test_a_new_run_extracts_only_what_came_since(root, tmp_path):
+    assert run(extract_new_responses, root).count() == 2
+    log = [*read_table(root.path, "xml_responses"), (6, "a", EARLY, ""), (7, "b", LATE, ARTICLE)]
+    later = DataRoot(root.spark, write_tables(tmp_path / "later", xml_responses=log), root.out_dir)
+    done = run(extract_new_responses, later).select("doc_id", "response_id", "last_run", "n_runs")
+    assert_same_rows(done, [("b", 7, 2, 2)])
+    assert_same_rows(root.annotations(), rows_of("a") + rows_of("b"))
+
+
 def test_a_stopped_or_repeated_merge_gives_the_same_store(root):
     kept = [(*row, "stored") for row in rows_of("a")[:5] + rows_of("b")]
     expected = [*kept, ("a", "scnlp", "sentence", 0, 19, 5, None, "file")]
