@@ -122,9 +122,9 @@ def _find_by_join(strings: DataFrame, terms: DataFrame) -> DataFrame:
         F.regexp_extract("term", unit, 0).alias("piece"), F.length("term").alias("length")
     ).distinct()
     start = F.col("piece_end") - F.length("piece")
+    units = unnest_pieces(strings, F.regexp_extract_all("text", F.lit(unit), 0))
     candidates = (
-        unnest_pieces(strings, F.regexp_extract_all("text", F.lit(unit), 0))
-        .join(shapes, "piece")
+        salted_join(units.drop("piece_no"), shapes, ["piece"])
         .select("doc_id", start, start + F.col("length"))
         .toDF(*SPAN)
     )

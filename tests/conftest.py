@@ -49,3 +49,9 @@ def as_on_a_cluster(settings):
 def odd_dir(tmp_path_factory) -> str:
     """A data root of awkward rows."""
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def folder(request) -> str:
+    """Each of the two corpora in turn."""
+    return request.getfixturevalue(request.param)

@@ -3,8 +3,6 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
-import pytest
-
 from spanloom.plans.concepts import approx_concept_document_counts
 from spanloom.plans.context import sample_mentions_for_review
 from spanloom.plans.quality import approx_span_length_quantiles
@@ -13,11 +11,6 @@ from tests.plain.queries import stored_mention, stored_mentions
 from tests.support import assert_same_rows, read_table
 
 
-@pytest.fixture(params=["data_dir", "odd_dir"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def test_document_counts(spark, folder):
     documents = defaultdict(list)
     for row in read_table(folder, "annotations"):

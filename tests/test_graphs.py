@@ -7,7 +7,7 @@ from spanloom.operators.graph import Graph, connected_components, hops_from, pag
 from spanloom.plans.network import gene_communities
 from tests.plain import graphs
 from tests.plain.queries import gene_graph
-from tests.support import assert_same_rows, frame
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, frame
 
 
 def graph_of(spark, edges) -> Graph:
@@ -35,16 +35,17 @@ def test_communities_of_loosely_joined_cliques(spark):
     assert_same_rows(communities(graph_of(spark, edges)), expected)
 
 
-def test_gene_communities_are_modular_and_repeatable(spark, data_dir, settings):
-    rows, graph = gene_communities(spark, data_dir).collect(), gene_graph(data_dir)
+def test_gene_communities_are_modular_and_repeatable(spark, folder, data_dir, settings):
+    rows, graph = gene_communities(spark, folder).collect(), gene_graph(folder)
     community = {row.gene_id: row.community_id for row in rows}
     component = {node: least for node, least, _ in graphs.component_rows(graph)}
     assert sorted(row.gene_id for row in rows) == sorted(graph)
-    assert graphs.modularity(graph, community) > 0.6
     for row in rows:
         members = [node for node, name in community.items() if name == row.community_id]
         assert (row.community_id, row.n_genes) == (min(members), len(members))
         assert component[row.gene_id] == component[row.community_id]
+    if folder == data_dir:
+        assert graphs.modularity(graph, community) > 0.6
 
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert_same_rows(gene_communities(spark, data_dir), rows)
+    settings(AS_ON_A_CLUSTER)
+    assert_same_rows(gene_communities(spark, folder), rows)

@@ -1,4 +1,7 @@
-"""Held-out quality of the learned models, measured here without the library's own scoring."""
+"""Held-out quality of the learned models, measured here without the library's own scoring.
+
+The odd corpus is noise, so on it only the form of the output is checked.
+"""
 
 import math
 from collections import Counter, defaultdict
@@ -61,12 +64,6 @@ def assert_sentences_tile(rows, texts: dict[str, str]) -> None:
         assert not text[covered_to:].strip(WHITE_SPACE)
 
 
-@pytest.fixture(params=["data_dir", "odd_dir"])
-def folder(request) -> str:
-    """The odd corpus is noise, so on it only the form of the output is checked."""
-    return request.getfixturevalue(request.param)
-
-
 def test_mention_types(spark, folder, data_dir):
     rows, test = learn_mention_types(spark, folder).collect(), held_out(folder)
     usable = [m for m in stored_mentions(folder) if m.orig and m.annot_type in ENTITY_TYPES]
@@ -117,14 +114,15 @@ def test_linguistic_sentences_cover_the_listed_strings(spark, folder):
     assert_sentences_tile(linguistic_sentence_spans(spark, folder).collect(), texts)
 
 
-def test_the_linguistic_splitter_agrees_better_with_the_store(spark, data_dir):
-    texts = readable_strings(data_dir)
-    stored = stored_sentences(data_dir, texts.keys())
+def test_agreement_of_the_splitters_with_the_store(spark, folder, data_dir):
+    texts = readable_strings(folder)
+    stored = stored_sentences(folder, texts.keys())
     compared = {doc_id for doc_id, *_ in stored}
     split = {(doc_id, *span) for doc_id in compared for span in sentence_spans(texts[doc_id])}
-    rows = {row.splitter: row for row in sentence_splitter_agreement(spark, data_dir).collect()}
+    rows = {row.splitter: row for row in sentence_splitter_agreement(spark, folder).collect()}
     assert rows["plain"][1:] == (len(split), len(stored), len(split & stored))
-    assert rows["linguistic"].n_both >= 0.98 * max(rows["linguistic"].n_split, len(stored))
+    if folder == data_dir:
+        assert rows["linguistic"].n_both >= 0.98 * max(rows["linguistic"].n_split, len(stored))
 
 
 def test_entity_tagger(spark, folder, data_dir):
@@ -139,25 +137,27 @@ def test_entity_tagger(spark, folder, data_dir):
         assert f1({row[:4] for row in rows}, stored) >= 0.85
 
 
-def test_suggested_links_beat_chance(spark, data_dir):
-    test, pairs = held_out(data_dir), {False: set(), True: set()}
-    for members in sentence_contents(data_dir):
+def test_suggested_links(spark, folder, data_dir):
+    test, pairs = held_out(folder), {False: set(), True: set()}
+    for members in sentence_contents(folder):
         for gene in (m for m in members if m.linked and m.annot_type == "gene"):
             diseases = (m for m in members if m.linked and m.annot_type == "disease")
             pairs[gene.doc_id in test].update((gene.identifier, m.identifier) for m in diseases)
     known, new = pairs[False], pairs[True] - pairs[False]
     n_known, diseases = Counter(gene for gene, _ in known), {disease for _, disease in known}
-    rows = predict_gene_disease_links(spark, data_dir).collect()
+    rows = predict_gene_disease_links(spark, folder).collect()
     suggested = {(row.gene_id, row.disease_id) for row in rows}
 
-    assert Counter(gene for gene, _ in suggested) == dict.fromkeys(n_known, 10)
+    n_wanted = Counter({gene: min(10, len(diseases) - n) for gene, n in n_known.items()})
+    assert Counter(gene for gene, _ in suggested) == n_wanted and len(rows) == len(suggested) > 0
     assert not suggested & known and {disease for _, disease in suggested} <= diseases
     by_chance = sum(
         10 / (len(diseases) - n_known[gene])
         for gene, disease in new
         if gene in n_known and disease in diseases
     )
-    assert len(suggested & new) >= 4 * by_chance
+    if folder == data_dir:
+        assert len(suggested & new) >= 4 * by_chance
 
 
 def test_suggestions_equal_those_of_scoring_every_disease(spark):
@@ -213,3 +213,11 @@ def test_topics_recover_the_fields(spark, three_fields):
     for row in rows:
         assert row.n_documents == 40
         assert set(row.leading_concepts.split("|")) == {f"gene:{row[0][0]}{n}" for n in range(8)}
+
+
+def test_fewer_different_documents_than_topics(spark, tmp_path):
+    genes = {"a": 1, "b": 1, "c": 2}
+    rows = [(key, "pubtator", "gene", 0, 1, 0, f"identifier={gene}") for key, gene in genes.items()]
+    topics = discover_document_topics(spark, write_tables(tmp_path, annotations=rows))
+    expected = [("a", 2, "gene:1"), ("b", 2, "gene:1"), ("c", 1, "gene:2")]
+    assert_same_rows(topics.drop("topic_id"), expected)
