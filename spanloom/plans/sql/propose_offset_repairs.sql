@@ -1,0 +1,11 @@
+WITH astray AS (
+    SELECT * FROM contexts
+    WHERE orig <> '' AND start_offset - 20 < n_chars
+      AND (match_text <> orig OR end_offset > n_chars)
+)
+SELECT doc_id, annot_type, start_offset, end_offset, annot_id, orig,
+       start_offset + shift AS new_start, new_start + length(orig) AS new_end
+FROM (SELECT *, unnest(generate_series(-20, 20)) AS shift FROM astray) JOIN doc_strings USING (doc_id)
+WHERE new_start >= 0 AND text[new_start + 1:new_end] = orig
+QUALIFY row_number() OVER (PARTITION BY doc_id, annot_type, start_offset, end_offset, annot_id
+                           ORDER BY abs(shift), shift) = 1
