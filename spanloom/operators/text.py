@@ -3,6 +3,7 @@
 Joining a long string to each of its spans would copy and scan it once per span, all in one task.
 Strings are cut into overlapping *tiles* instead, in several widths, and each span is joined to
 one tile that is just wide enough for it. The work per span then follows the span's own length.
+If the spans are few, only their documents' strings are shuffled.
 
 Offsets are clipped to the string, so text that lies past its end is empty. Where the string is
 missing or null, the row stays and its text is null.
@@ -11,7 +12,7 @@ missing or null, the row stays and its text is null.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.operators.layout import computed_once, salted_join
+from spanloom.operators.layout import computed_once, fits_broadcast, salted_join
 
 # Tiles start at the multiples of a stride and are two strides long. The tile that starts at 0 is
 # the same for all strides and holds the whole string, so a short string is only one tile.
@@ -44,6 +45,9 @@ def _with_slices(
 ) -> DataFrame:
     """Cut between four borders: a margin before the span, its two ends, and a margin after."""
     strings = strings.select("doc_id", "text").where(F.col("text").isNotNull())
+    documents = rows.select("doc_id").distinct()
+    if fits_broadcast(documents) and not fits_broadcast(strings):
+        strings = strings.join(F.broadcast(documents), "doc_id", "left_semi")
     # A span past the end of a string meets no tile, and so does one without a string. Only the
     # length tells the two apart.
     lengths = strings.select("doc_id", F.length("text").cast("bigint").alias("n_chars"))

@@ -99,7 +99,7 @@ def sample_mentions_for_review(
     drawn = top_rows(mentions, per_type, [lot, *MENTION], ["annot_type"])
     populations = mentions.groupBy("annot_type").agg(F.count("*").alias("n_population"))
     sample = materialize(with_properties(drawn.join(populations, "annot_type"), "orig"))
-    shown = concordance(sample, root.strings().join(sample, "doc_id", "left_semi"))
+    shown = concordance(sample, root.strings())
     context = F.concat(*CONTEXT_PARTS).alias("context_text")
     return shown.select(*MENTION, "n_population", "orig", context)
 

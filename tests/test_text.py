@@ -9,10 +9,10 @@ from spanloom.operators.concordance import marked_concordance
 from spanloom.operators.dictionary import find_terms
 from spanloom.operators.prose import prose_sentences
 from spanloom.operators.selection import load_properties
-from spanloom.operators.text import hydrate, with_context
+from spanloom.operators.text import hydrate, with_context, with_text
 from tests.odd_corpus import WORDS, odd_text
 from tests.plain.formats import mark, term_hits
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of
 
 SPAN_SCHEMA = "doc_id STRING, start_offset BIGINT, end_offset BIGINT"
 
@@ -46,6 +46,14 @@ def test_context_of_spans_of_every_size_and_place(spark, as_on_a_cluster):
     assert_same_rows(result, [(*span, *expected(*span)) for span in spans * 2])
 
 
+def test_few_spans_pick_their_strings_before_the_shuffle(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    strings = frame(spark, [(str(n), f"text {n}") for n in range(1000)], STRING_SCHEMA)
+    result = with_text(frame(spark, [("17", 3, 9), ("absent", 0, 1)], SPAN_SCHEMA), strings)
+    assert "LeftSemi" in plan_of(result)
+    assert_same_rows(result, [("17", 3, 9, 7, "t 17"), ("absent", 0, 1, None, None)])
+
+
 def test_hydrate_adds_the_text_property_or_replaces_it(spark):
     rows = [("d", "s", "t", 1, 3, 0, "text=old&a=b"), ("absent", "s", "t", 1, 3, 1, None)]
     loaded = load_properties(frame(spark, rows, ANNOTATION_SCHEMA))
