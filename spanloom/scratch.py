@@ -6,6 +6,9 @@ on one machine may leave it unset; it then gets a temporary folder.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ from spanloom.sources import folders
 
 SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach."""
@@ -30,6 +35,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that is removed when the enclosing ``scope``, or else the application, ends."""
+    folder = new_folder(spark, purpose)
+    file_system, just_made = folders.resolve(spark, folder)
+    file_system.mkdirs(just_made)
+    if (made := _made_in_scope.get()) is None:
+        file_system.deleteOnExit(just_made)
+    else:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Free the temporary folders and tables of a block at its end, as a stream must per batch."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            file_system, made_here = folders.resolve(spark, folder)
+            file_system.delete(made_here, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, keeping partitions and row order."""
     spark = rows.sparkSession
@@ -44,14 +75,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and read that.
 
     Unlike a checkpoint, the table is compressed, can be read a column at a time and has a
-    measured size, from which Spark chooses the strategy of later joins. It lasts as long as the
-    application.
+    measured size, from which Spark chooses the strategy of later joins. It lies in a
+    ``temporary_folder``.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
-    file_system, just_written = folders.resolve(spark, folder)
-    file_system.deleteOnExit(just_written)
+    folder = temporary_folder(spark, "table")
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
