@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from spanloom.llm.jaccard_join import JaccardJoin
 from spanloom.llm.line_dedup import delete_repeated_lines
+from spanloom.llm.neighbours import nearest_neighbours
 from spanloom.llm.packing import pack_documents
 from spanloom.llm.quality_classifier import score_quality, train_quality_model
 from spanloom.llm.quality_rules import apply_quality_rules, train_line_model, weak_line_labels
+from spanloom.llm.sentence_pieces import PieceModel, encode_texts
 from spanloom.llm.suffix_dedup import remove_repeated_strings
+from spanloom.llm.toxicity import score_toxicity, train_toxicity_model
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
+SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,6 +66,21 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def sentence_piece_encoding(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's piece ids, and whether decoding them gives the text back."""
+    model = PieceModel(tokenizer_file(SENTENCE_PIECE_FILE, tokenizer_dir))
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), model)
+    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_ids"), "round_trip")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its share of content lines, and whether it is kept."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -83,3 +102,11 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of three or more lines that came earlier."""
     cleaned = delete_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", "n_deleted_lines", "deleted_runs")
+
+
+def toxic_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxic passages and score, from a model without a quarter of the labels."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(2, 4)
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "passages")
