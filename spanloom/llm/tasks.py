@@ -14,7 +14,8 @@ from spanloom.llm.arrays import offsets_of, run_offsets
 
 Batches = Iterator[pa.RecordBatch]
 
-PORTION_BYTES = 1 << 20
+# The arrays for this much text stay in the processor's cache.
+PORTION_BYTES = 1 << 18
 
 
 def n_parts(amount: float, per_part: int) -> int:
