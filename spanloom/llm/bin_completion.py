@@ -10,6 +10,7 @@ from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
+from random import Random
 
 Bin = tuple[int, ...]
 
@@ -54,6 +55,7 @@ class Stock:
         self.counts = Counter(lengths)
         self.lengths = sorted(self.counts)
         self.steps = steps
+        self._random = Random(0)
 
     def take(self, items: Bin) -> None:
         for length in items:
@@ -89,10 +91,12 @@ class Stock:
         if not n_fitting:
             yield room, chosen
             return
-        # Even shares of the room come first, which saves the short items for where they are needed.
+        # The longest item is likely to fit if it has at least an even share of the room. Beginning
+        # at a different one of those each time keeps the lengths varied for the last bins.
         n_shares = max(2, -(-room // self.lengths[n_fitting - 1]))
-        even = bisect_left(self.lengths, room / n_shares, hi=n_fitting)
-        for place in chain(range(even, n_fitting), reversed(range(even))):
+        even = bisect_left(self.lengths, room / n_shares, hi=n_fitting - 1)
+        first = self._random.randrange(even, n_fitting)
+        for place in chain(range(first, n_fitting), reversed(range(first))):
             length = self.lengths[place]
             for n in range(min(self.counts[length], room // length), 0, -1):
                 if self.steps <= 0:
