@@ -78,6 +78,7 @@ def count_terms(examples: DataFrame) -> DataFrame:
 
     A term counts once per document. In toxic documents it also counts only once between the same
     two tokens, or else a few copies of one document would make all its rare words look toxic.
+    Such a context counts in the greatest fold that has it.
     """
 
     def count(batches: Batches) -> Batches:
@@ -89,8 +90,8 @@ def count_terms(examples: DataFrame) -> DataFrame:
     counted = examples.select("text", "label", "fold").mapInArrow(count, schema)
     is_clean = F.col("context") == 0
     return (
-        counted.groupBy("term", "fold", "is_token", "context")
-        .agg(F.sum("n_docs").alias("n_docs"))
+        counted.groupBy("term", "is_token", "context", F.when(is_clean, F.col("fold")))
+        .agg(F.sum("n_docs").alias("n_docs"), F.max("fold").alias("fold"))
         .groupBy("term", "fold", "is_token")
         .agg(
             F.count_if(~is_clean).alias("n_toxic"),
