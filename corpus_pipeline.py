@@ -70,5 +70,4 @@ def _rewritten(cleaned: DataFrame) -> DataFrame:
     row, fields = F.col("row").withField("text", F.col("text")), cleaned.schema["row"].dataType
     if "n_chars" in fields.names:
         row = row.withField("n_chars", F.length("text").cast(fields["n_chars"].dataType))
-    # Unlike a filter, a generator does not make Spark compute the new text twice.
-    return cleaned.select(F.inline(F.when(F.col("text").rlike(r"\S"), F.array(row))))
+    return cleaned.where(F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
