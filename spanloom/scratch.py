@@ -10,7 +10,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from spanloom.sources import folders
 
@@ -64,8 +65,7 @@ def scope(spark: SparkSession) -> Iterator[None]:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, keeping partitions and row order."""
     spark = rows.sparkSession
-    file_system, location = folders.resolve(spark, shared_folder(spark))
-    folder = file_system.makeQualified(location).toString()
+    folder = folders.qualified(spark, shared_folder(spark))
     if not (spark.sparkContext.getCheckpointDir() or "").startswith(folder):
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
@@ -88,3 +88,10 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, and the number of rows, which Parquet knows without reading them."""
     table = materialize(rows)
     return table, table.count()
+
+
+def materialize_summed(rows: DataFrame, column: str) -> tuple[DataFrame, float]:
+    """``materialize``, and the sum of a column, taken during the write instead of by a job."""
+    seen = Observation()
+    table = materialize(rows.observe(seen, F.sum(column).alias("total")))
+    return table, float(seen.get["total"] or 0)

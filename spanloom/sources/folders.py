@@ -1,7 +1,17 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+import re
+import sys
+import uuid
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# ``locate`` travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -23,13 +33,64 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def create_empty_file(spark: SparkSession, path: str) -> None:
-    """Create a file without content, and fail if it is there already."""
+def has_partitions(spark: SparkSession, folder: str) -> bool:
+    """Whether a partitioned write has left any rows in a folder."""
+    file_system, location = resolve(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if "=" in entries.next().getPath().getName():
+            return True
+    return False
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     file_system, location = resolve(spark, path)
-    file_system.create(location, False).close()
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_file(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file new text. A stop can leave it half written."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Make a small file appear whole, and fail if it is there already."""
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    write_file(spark, unfinished, text)
+    rename(spark, unfinished, path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path at which there is nothing yet."""
+    file_system, location = resolve(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(f"there is something at {target} already")
+    if not file_system.rename(resolve(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same on every machine."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """For Python tasks: PyArrow's file system for a ``qualified`` path, and the path in it."""
+    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe=":/@"))

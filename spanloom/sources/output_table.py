@@ -1,100 +1,129 @@
 """Output that can be written again, added to and merged into, and that survives a stop.
 
 Plain Parquet has no merge, and overwriting a folder destroys the old rows before the new ones are
-safe. So every write goes to a new *layer* folder and counts only once an empty commit file names
-it. A stop at any point leaves the table as it was, and nothing is ever deleted::
+safe. So every write goes to a new *layer* folder and counts only once a commit file lists it. A
+stop at any point leaves the table as it was, and nothing is ever deleted::
 
-    rows/layer=000000002-9f3a01bc/...          the rows of one write
-    keys/layer=000000002-9f3a01bc/...          for an upsert, the keys whose older rows it hides
-    commits/000000002-9f3a01bc.batch-7.upsert  layer, optional tag, kind of write
+    rows/layer=000000002-9f3a01bc/...   the rows of one write
+    keys/layer=000000002-9f3a01bc/...   for an upsert, the keys whose older rows it hides
+    commits/000000002                   the live layers and the latest tags after that write
+    latest                              the number of the last commit, which saves looking for it
 
-An upsert costs what it brings in, not what the table holds. A table has one writer at a time.
+A write costs what it brings in, not what the table holds or how often it was written: only the
+last commit is read, and every few layers of one *tier* are merged into one of the next. A table
+has one writer at a time.
 """
 
+import json
+import operator
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanloom.operators.layout import salted_join
 from spanloom.sources import folders
 
-UPSERTS_BETWEEN_COMPACTIONS = 32
+LAYERS_PER_MERGE = 8
+REMEMBERED_TAGS = 32
+# How many folders the layers of a bucketed table have, by tier.
+BUCKETS = (1, 8, 64, 512)
 
 
-class Commit(NamedTuple):
-    layer: str
-    tag: str
-    kind: str
-
-    @classmethod
-    def from_file_name(cls, name: str) -> "Commit":
-        return cls(*map(unquote, name.split(".")))
+class Layer(NamedTuple):
+    name: str
+    tier: int
+    has_rows: bool
+    has_keys: bool = False
 
     @property
-    def file_name(self) -> str:
-        return ".".join(quote(part, safe="").replace(".", "%2E") for part in self)
+    def n_buckets(self) -> int:
+        return BUCKETS[min(self.tier, len(BUCKETS) - 1)]
+
+
+class Commit(NamedTuple):
+    number: int
+    layers: list[Layer]
+    tags: list[str]
 
 
 @dataclass(frozen=True)
 class OutputTable:
-    """A table at ``path``. A write with a ``tag`` is skipped if that tag is committed already."""
+    """A table at ``path``. A write with a ``tag`` is skipped if a recent one had the same tag.
+
+    A ``bucketed`` table divides its merged layers by a hash of the key, for ``look_up``.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: tuple[str, ...] = ()
     many_rows_per_key: bool = False
+    bucketed: bool = False
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return folders.exists(self.spark, self._commit_path(1))
 
     def has(self, tag: str) -> bool:
-        """Whether a write with this tag has been committed."""
-        return bool(tag) and any(commit.tag == tag for commit in self._commits())
+        """Whether one of the last ``REMEMBERED_TAGS`` tagged writes had this tag."""
+        return tag in self.last_commit().tags
+
+    def last_commit(self) -> Commit:
+        """The present state; number 0 before the first write."""
+        try:
+            number = int(folders.read_file(self.spark, f"{self.path}/latest")) if self.exists() else 0
+        except (Py4JJavaError, ValueError):
+            number = 0
+        while folders.exists(self.spark, self._commit_path(number + 1)):
+            number += 1
+        if not number:
+            return Commit(0, [], [])
+        layers, tags = json.loads(folders.read_file(self.spark, self._commit_path(number)))
+        return Commit(number, [Layer(*layer) for layer in layers], tags)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        live = self._live()
-        rows = self._scan("rows", [commit.layer for commit in live], self.schema.names)
-        upserts = [commit.layer for commit in live[1:] if commit.kind == "upsert"]
-        if upserts:
-            rows = self._without_replaced(rows, self._scan("keys", upserts, self.key))
-        return rows.select(*self.schema.names)
+        return self._rows(self.last_commit().layers)
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows of a bucketed table that have one of ``keys``, read from their buckets only."""
+        keys = keys.select(*self.key)
+        buckets = [row[0] for row in keys.select(self._bucket(BUCKETS[-1])).distinct().collect()]
+        rows = self._rows(self.last_commit().layers, buckets)
+        return rows.join(keys.distinct(), list(self.key), "left_semi").select(*self.schema.names)
 
     def replace(self, rows: DataFrame, tag: str = "") -> "OutputTable":
         """Make ``rows`` the whole table."""
-        if not self.has(tag):
-            self._commit(self._write_layer(rows), "replace", tag)
+        last = self.last_commit()
+        if tag not in last.tags:
+            self._commit(last, [self._write_rows(last, rows)], tag)
         return self
 
     def append(self, rows: DataFrame, tag: str = "") -> "OutputTable":
         """Add ``rows``."""
-        if not self.has(tag):
-            self._commit(self._write_layer(rows), "append", tag)
+        last = self.last_commit()
+        if tag not in last.tags:
+            self._add(last, self._write_rows(last, rows), tag)
         return self
 
     def upsert(
         self, rows: DataFrame, tag: str = "", keys: DataFrame | None = None
     ) -> "OutputTable":
         """Put ``rows`` in the place of all rows that have one of ``keys``, by default their own."""
-        if self.has(tag):
-            return self
-        layer = self._write_layer(rows)
-        if keys is None:
-            keys = self._scan("rows", [layer], self.schema.names)
-        keys.select(*self.key).distinct().write.parquet(self._folder("keys", layer))
-        self._commit(layer, "upsert", tag)
-        if sum(commit.kind == "upsert" for commit in self._live()) >= UPSERTS_BETWEEN_COMPACTIONS:
-            self.compact()
+        last = self.last_commit()
+        if tag not in last.tags:
+            layer = self._write_rows(last, rows)
+            keys = self._rows([layer]) if keys is None else keys
+            self._add(last, self._with_keys(layer, keys) if last.layers else layer, tag)
         return self
 
     def compact(self) -> "OutputTable":
@@ -103,7 +132,7 @@ class OutputTable:
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned layers, which may be removed while no job uses the table."""
-        live = {f"layer={commit.layer}" for commit in self._live()}
+        live = {f"layer={layer.name}" for layer in self.last_commit().layers}
         return [
             f"{self.path}/{part}/{name}"
             for part in ("rows", "keys")
@@ -111,46 +140,78 @@ class OutputTable:
             if name not in live
         ]
 
-    def _without_replaced(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        newest = keys.groupBy(*self.key).agg(F.max("layer").alias("replaced_in"))
-        if self.many_rows_per_key:
-            rows = salted_join(rows, newest, self.key, "left")
-        else:
-            rows = rows.join(newest, list(self.key), "left")
-        return rows.where(F.col("layer") >= F.coalesce("replaced_in", "layer"))
-
-    def _commits(self) -> list[Commit]:
-        names = folders.names_in(self.spark, f"{self.path}/commits")
-        return [Commit.from_file_name(name) for name in names if name[0].isdigit()]
-
-    def _live(self) -> list[Commit]:
-        commits = self._commits()
-        replaces = [place for place, commit in enumerate(commits) if commit.kind == "replace"]
-        return commits[max(replaces, default=0) :]
-
-    def _commit(self, layer: str, kind: str, tag: str) -> None:
-        name = Commit(layer, tag, kind).file_name
-        folders.create_empty_file(self.spark, f"{self.path}/commits/{name}")
-
-    def _write_layer(self, rows: DataFrame) -> str:
-        layer = f"{len(self._commits()) + 1:09d}-{uuid.uuid4().hex[:8]}"
-        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
-        writer.save(self._folder("rows", layer), self.file_format, lineSep="\n")
-        return layer
-
-    def _scan(self, part: str, layers: list[str], names: Sequence[str]) -> DataFrame:
+    def _add(self, last: Commit, layer: Layer, tag: str) -> None:
+        """Commit one more layer and merge full tiers. The first layer may be huge, and is spared."""
+        last = self._commit(last, [*last.layers, layer], tag)
+        while True:
+            older, newest = last.layers[:-LAYERS_PER_MERGE], last.layers[-LAYERS_PER_MERGE:]
+            if not older or newest[0].tier > newest[-1].tier:
+                return
+            merged = self._write_rows(last, self._rows(newest), newest[-1].tier + 1)
+            if hiding := [layer for layer in newest if layer.has_keys]:
+                merged = self._with_keys(merged, self._scan("keys", hiding, self.key))
+            last = self._commit(last, [*older, merged], "")
+
+    def _commit(self, last: Commit, layers: list[Layer], tag: str) -> Commit:
+        tags = [*last.tags, tag][-REMEMBERED_TAGS:] if tag else last.tags
+        number = last.number + 1
+        folders.create_file(self.spark, self._commit_path(number), json.dumps([layers, tags]))
+        folders.write_file(self.spark, f"{self.path}/latest", str(number))
+        return Commit(number, layers, tags)
+
+    def _write_rows(self, last: Commit, rows: DataFrame, tier: int = 0) -> Layer:
+        layer = Layer(f"{last.number + 1:09d}-{uuid.uuid4().hex[:8]}", tier, False)
+        return layer._replace(has_rows=self._write("rows", layer, rows.select(*self.schema.names)))
+
+    def _with_keys(self, layer: Layer, keys: DataFrame) -> Layer:
+        return layer._replace(has_keys=self._write("keys", layer, keys.select(*self.key).distinct()))
+
+    def _write(self, part: str, layer: Layer, rows: DataFrame) -> bool:
+        """Write one part of a layer, and tell whether there is anything to read."""
+        folder, by = self._folder(part, layer), self.partition_by if part == "rows" else ()
+        if self.bucketed:
+            rows, by = rows.withColumn("bucket", self._bucket(layer.n_buckets)), (*by, "bucket")
+            rows = rows.hint("rebalance", "bucket") if layer.tier else rows
+        rows.write.partitionBy(*by).save(folder, self.file_format, lineSep="\n")
+        return not by or folders.has_partitions(self.spark, folder)
+
+    def _rows(self, layers: list[Layer], buckets: list[int] | None = None) -> DataFrame:
+        filled = [layer for layer in layers if layer.has_rows]
+        rows = self._scan("rows", filled, self.schema.names, buckets)
+        if hiding := [layer for layer in layers[1:] if layer.has_keys]:
+            keys = self._scan("keys", hiding, self.key, buckets)
+            newest = keys.groupBy(*self.key).agg(F.max("layer").alias("replaced_in"))
+            if self.many_rows_per_key:
+                rows = salted_join(rows, newest, self.key, "left")
+            else:
+                rows = rows.join(newest, list(self.key), "left")
+            rows = rows.where(F.col("layer") >= F.coalesce("replaced_in", "layer"))
+        return rows.select(*self.schema.names)
+
+    def _scan(
+        self, part: str, layers: list[Layer], names: Sequence[str], buckets: list[int] | None = None
+    ) -> DataFrame:
         schema = StructType([self.schema[name] for name in names]).add("layer", "string")
-        paths = [self._folder(part, layer) for layer in layers]
-        partition_by = list(self.partition_by) if part == "rows" else []
-        if partition_by:
-            paths = [path for path in paths if "=" in "".join(folders.names_in(self.spark, path))]
-        if not paths:
+        if not layers:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls).limit(0)
-        base = f"{self.path}/{part}"
+        paths, base = [self._folder(part, layer) for layer in layers], f"{self.path}/{part}"
         rows = self.spark.read.load(paths, self.file_format, schema, basePath=base, lineSep="\n")
+        if buckets is not None:
+            wanted = (
+                (F.col("layer") == layer.name)
+                & F.col("bucket").isin({bucket % layer.n_buckets for bucket in buckets})
+                for layer in layers
+            )
+            rows = rows.where(reduce(operator.or_, wanted))
         # An empty string in a folder name is read back as null.
-        return rows.fillna("", partition_by)
+        return rows.fillna("", list(self.partition_by) if part == "rows" else [])
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(n_buckets))
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:09d}"
 
-    def _folder(self, part: str, layer: str) -> str:
-        return f"{self.path}/{part}/layer={layer}"
+    def _folder(self, part: str, layer: Layer) -> str:
+        return f"{self.path}/{part}/layer={layer.name}"

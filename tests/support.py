@@ -59,15 +59,15 @@ def plan_of(rows: DataFrame) -> str:
 
 def stop_before_commit(table: str, job: Callable[[], object]) -> None:
     """Run a job and make it fail after it has written to a table but not yet committed."""
-    create = folders.create_empty_file
+    create = folders.create_file
 
-    def create_or_stop(spark: SparkSession, path: str) -> None:
+    def create_or_stop(spark: SparkSession, path: str, text: str = "") -> None:
         if f"/{table}/commits/" in path:
             raise InterruptedError("stopped on purpose")
-        create(spark, path)
+        create(spark, path, text)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(folders, "create_empty_file", create_or_stop)
+        patch.setattr(folders, "create_file", create_or_stop)
         with pytest.raises(Exception, match="stopped on purpose"):
             job()
 

@@ -51,14 +51,35 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert_same_rows(table.read(), rows)
 
 
-def test_many_upserts_are_compacted(spark, table, monkeypatch):
-    monkeypatch.setattr(output_table, "UPSERTS_BETWEEN_COMPACTIONS", 2)
-    for n in (1, 2):
-        table.upsert(frame(spark, [("a", "x", n)], SCHEMA), f"load-{n}")
-    assert len(table.read().inputFiles()) == 1
-    assert_same_rows(table.read(), [("a", "x", 2)])
+def test_layers_merge_by_tier_and_a_lookup_reads_only_its_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(output_table, "LAYERS_PER_MERGE", 2)
+    table = DataRoot(spark, str(tmp_path)).output("table", SCHEMA, key=("key",), bucketed=True)
+    expected = {}
+    for n in range(6):
+        rows = {str(key): (str(key), "x", n) for key in range(4 * n, 4 * n + 6)}
+        keys = frame(spark, [(key,) for key in (*rows, str(n - 1))], "key STRING")
+        table.upsert(frame(spark, list(rows.values()), SCHEMA), f"load-{n}", keys)
+        expected = {key: row for key, row in expected.items() if key != str(n - 1)} | rows
+    assert [layer.tier for layer in table.last_commit().layers] == [0, 2, 0]
+    assert_same_rows(table.read(), expected.values())
     assert table.has("load-1")
 
+    wanted = frame(spark, [("2",), ("9",), ("9",), ("21",)], "key STRING")
+    buckets = {f"bucket={n}" for (n,) in wanted.selectExpr("pmod(xxhash64(key), 64)").collect()}
+    merged = tmp_path / "table/rows" / f"layer={table.last_commit().layers[1].name}"
+    others = [file for file in merged.glob("*/*.parquet") if file.parent.name not in buckets]
+    for file in others:
+        file.write_text("spoiled on purpose")
+    assert len(others) > 5
+    assert_same_rows(table.look_up(wanted), [expected["9"], expected["21"]])
+
+
+def test_a_half_written_note_of_the_latest_commit_does_no_harm(spark, table):
+    rows = frame(spark, [("a", "x", 1)], SCHEMA)
+    table.append(rows).append(rows)
+    Path(table.path, "latest").write_text("")
+    assert table.append(rows).read().count() == 3
+
 
 def test_scratch_tables_lie_in_the_configured_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
