@@ -17,7 +17,6 @@ from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from spanloom.llm.tasks import Batches
 from spanloom.scratch import materialize
 from spanloom.sources import folders
+from spanloom.sources.folders import locate
 
 SUFFIX = ".warc.gz"
 
@@ -42,8 +42,7 @@ class Archive:
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "Archive":
         """The archive at a path as Spark understands it."""
-        file_system, location = folders.resolve(spark, folder)
-        return cls(file_system.makeQualified(location).toString())
+        return cls(folders.qualified(spark, folder))
 
     def files(self, spark: SparkSession) -> DataFrame:
         """Each ``file`` that has any bytes; none if the folder does not exist."""
@@ -54,11 +53,6 @@ class Archive:
         return listing.select(F.substr("path", F.lit(len(self.uri) + 2)).alias("file"))
 
 
-def locate(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system for one of Spark's URIs, and the path in it."""
-    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe=":/@"))
-
-
 class Stretch(NamedTuple):
     """A record, or the unreadable bytes up to the next one. ``digest`` is of the stored bytes."""
 
