@@ -2,59 +2,53 @@
 
 An article is ``/collection/document/passage*``. A passage has keyed ``infon`` values, an
 ``offset``, a ``text`` and any number of ``annotation`` elements. Where an infon key, an offset or
-a text repeats, the first counts.
+a text repeats, the first counts. A value is all the character data in its element.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spanloom.functions.integers import parse_int64
-
-_INFONS = "infon ARRAY<STRUCT<_key STRING, _VALUE STRING, blank STRING>>"
-_ANNOTATION = f"""STRUCT<_id STRING, {_INFONS}, text ARRAY<STRING>,
-    location ARRAY<STRUCT<_offset STRING, _length STRING>>>"""
+from spanloom.functions.xml_text import (
+    VALUE,
+    count,
+    is_malformed,
+    made_exact,
+    parse_xml,
+    text_value,
+)
+
+_INFONS = f"infon ARRAY<STRUCT<`@key` STRING, `{VALUE}` STRING, value STRING>>"
+_ANNOTATION = f"""STRUCT<`@id` STRING, {_INFONS}, text ARRAY<STRING>,
+    location ARRAY<STRUCT<`@offset` STRING, `@length` STRING>>>"""
 _PASSAGE = f"""STRUCT<{_INFONS}, offset ARRAY<STRING>, text ARRAY<STRING>,
     annotation ARRAY<{_ANNOTATION}>>"""
-_ENVELOPE = f"""collection ARRAY<STRUCT<document ARRAY<STRUCT<passage ARRAY<{_PASSAGE}>>>>>,
-    other_root ARRAY<STRING>, _VALUE ARRAY<STRING>, unparsed STRING"""
-_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "unparsed",
-    "wildcardColName": "other_root",
-    # Trimming a text would move every offset that follows it.
-    "ignoreSurroundingSpaces": "false",
-}
-
-_QUOTED = r""""[^"]*+"|'[^']*+'"""
-_COMMENT = r"<!--.*?-->"
-_INTERNAL_SUBSET = rf"\[(?:{_COMMENT}|{_QUOTED}|[^\]])*+\]"
-_DOCTYPE = rf"<!DOCTYPE(?:{_QUOTED}|{_INTERNAL_SUBSET}|[^>])*+>"
-_PROLOG = rf"(?s)\A(\uFEFF?(?:\s|<\?.*?\?>|{_COMMENT}|{_DOCTYPE})*+)"
-_BLANK_INFON = r"(<infon [^<>]*+>)(\s++)(?=</infon>)"
-
-
-def parse_body(raw_xml: Column) -> Column:
-    """Parse a response body into the tree that the other functions here take.
-
-    ``from_xml`` ignores the name of the root element and whatever follows its end tag. Putting
-    the body inside one more element makes both visible; that element is named after the body's
-    hash, so the body cannot close it. ``from_xml`` also drops an infon value that is all white
-    space, so such a value is moved into an element. A DOCTYPE is never resolved.
-    """
-    envelope = F.concat(F.lit("envelope"), F.xxhash64(raw_xml), F.lit(">"))
-    opened = F.regexp_replace(raw_xml, F.lit(_PROLOG), F.concat(F.lit("$1<"), envelope))
-    guarded = F.regexp_replace(opened, _BLANK_INFON, "$1<blank>$2</blank>")
-    return F.from_xml(F.concat(guarded, F.lit("</"), envelope), _ENVELOPE, _OPTIONS)
+_COLLECTION = f"collection ARRAY<STRUCT<document ARRAY<STRUCT<passage ARRAY<{_PASSAGE}>>>>>"
+
+# What ``from_xml`` would misread: markup within a value, a capital in a name, a blank infon.
+_NEEDS_CARE = (
+    r"<(?:text|infon|offset)[^<]*+<(?!/)"
+    r"""|<(?![!?])(?:[^<>"'\p{Lu}]++|"[^"<]*+"|'[^'<]*+')*+\p{Lu}"""
+    r"|>(?:\s|&#\w++;)++</infon"
+)
+
+
+def prepare_body(raw_xml: Column) -> Column:
+    """A response body that ``parse_body`` reads exactly. Most need no rewriting for that."""
+    return F.when(raw_xml.rlike(_NEEDS_CARE), made_exact(raw_xml, "infon")).otherwise(raw_xml)
+
+
+def parse_body(prepared: Column) -> Column:
+    """Parse a prepared body into the tree that the other functions here take."""
+    return parse_xml(prepared, _COLLECTION)
 
 
 def body_problem(tree: Column) -> Column:
     """Why a parsed body has no document to look at, or null."""
-    roots = _count(tree["collection"]) + _count(tree["other_root"])
-    malformed = tree["unparsed"].isNotNull() | (roots != 1) | (_count(tree["_VALUE"]) > 0)
     return (
         F.when(tree.isNull(), "no_body")
-        .when(malformed, "malformed")
-        .when(_count(_documents(tree)) == 0, "no_document")
+        .when(is_malformed(tree, tree["collection"]), "malformed")
+        .when(count(_documents(tree)) == 0, "no_document")
     )
 
 
@@ -68,7 +62,7 @@ def _passage(element: Column) -> Column:
     return F.struct(
         _infon(element, "type").alias("passage_type"),
         _infon(element, "year").alias("pub_year"),
-        _integer(F.get(element["offset"], 0)).alias("start_offset"),
+        _integer(text_value(F.get(element["offset"], 0))).alias("start_offset"),
         _text(element).alias("text"),
         F.transform(F.coalesce(element["annotation"], F.array()), _mention).alias("mentions"),
     )
@@ -77,13 +71,13 @@ def _passage(element: Column) -> Column:
 def _mention(element: Column) -> Column:
     location = F.get(element["location"], 0)
     return F.struct(
-        _integer(element["_id"]).alias("annot_id"),
+        _integer(element["@id"]).alias("annot_id"),
         F.coalesce(_infon(element, "type"), F.lit("")).alias("type"),
         F.coalesce(_infon(element, "identifier"), F.lit("")).alias("identifier"),
         _text(element).alias("orig"),
-        _count(element["location"]).alias("n_locations"),
-        _integer(location["_offset"]).alias("start_offset"),
-        _integer(location["_length"]).alias("length"),
+        count(element["location"]).alias("n_locations"),
+        _integer(location["@offset"]).alias("start_offset"),
+        _integer(location["@length"]).alias("length"),
     )
 
 
@@ -92,19 +86,17 @@ def _documents(tree: Column) -> Column:
 
 
 def _infon(element: Column, key: str) -> Column:
-    matches = F.filter(element["infon"], lambda infon: infon["_key"] == key)
-    values = F.transform(matches, lambda hit: F.concat_ws("", hit["_VALUE"], hit["blank"]))
-    return F.get(values, 0)
+    def value(infon: Column) -> Column:
+        return F.coalesce(text_value(infon["value"]), infon[VALUE], F.lit(""))
+
+    matches = F.filter(element["infon"], lambda infon: infon["@key"] == key)
+    return F.get(F.transform(matches, value), 0)
 
 
 def _text(element: Column) -> Column:
-    return F.coalesce(F.get(element["text"], 0), F.lit(""))
+    return F.coalesce(text_value(F.get(element["text"], 0)), F.lit(""))
 
 
 def _integer(text: Column) -> Column:
     """XML allows white space around a number, which indenting writers make use of."""
     return parse_int64(F.btrim(text, F.lit(" \t\r\n")))
-
-
-def _count(elements: Column) -> Column:
-    return F.coalesce(F.array_size(elements), F.lit(0))

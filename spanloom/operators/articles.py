@@ -28,7 +28,8 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 
 def read_passages(responses: DataFrame) -> DataFrame:
     """Replace ``raw_xml`` by its ``passages``, or by the ``reason`` why there are none."""
-    parsed = computed_once(responses, tree=article_xml.parse_body(F.col("raw_xml")))
+    prepared = computed_once(responses, prepared=article_xml.prepare_body(F.col("raw_xml")))
+    parsed = computed_once(prepared, tree=article_xml.parse_body(F.col("prepared"))).drop("prepared")
     tree = F.col("tree")
     reason = article_xml.body_problem(tree)
     passages = F.when(reason.isNull(), article_xml.passages(tree))

@@ -2,6 +2,7 @@
 
 import re
 import string
+from contextlib import suppress
 from dataclasses import dataclass, field
 from urllib.parse import unquote_plus
 from xml.etree import ElementTree
@@ -156,6 +157,23 @@ def read_article(raw_xml: str | None) -> Article:
     return article
 
 
+def markup_rows(raw_xml: str | None) -> list[list]:
+    """Each element's number, its parent's, its name, its span and its text."""
+    rows = []
+
+    def visit(element, parent_id: int | None, start: int) -> int:
+        text, annot_id = "".join(element.itertext()), len(rows) + 1
+        rows.append([annot_id, parent_id, element.tag, start, start + len(text), text])
+        at = start + len(element.text or "")
+        for child in element:
+            at = visit(child, annot_id, at) + len(child.tail or "")
+        return at
+
+    with suppress(ElementTree.ParseError):
+        visit(ElementTree.fromstring(raw_xml or ""), None, 0)
+    return rows
+
+
 def _passage(element) -> Passage:
     mentions = [
         Mention(
@@ -165,17 +183,22 @@ def _passage(element) -> Passage:
                 (_number(location.get("offset")), _number(location.get("length")))
                 for location in annotation.findall("location")
             ],
-            annotation.findtext("text") or "",
+            _value(annotation, "text") or "",
             _infon(annotation, "identifier") or "",
         )
         for annotation in element.findall("annotation")
     ]
-    offset, text = _number(element.findtext("offset")), element.findtext("text") or ""
+    offset, text = _number(_value(element, "offset")), _value(element, "text") or ""
     return Passage(_infon(element, "type"), _infon(element, "year"), offset, text, mentions)
 
 
 def _infon(element, key: str) -> str | None:
-    return element.findtext(f"infon[@key='{key}']")
+    return _value(element, f"infon[@key='{key}']")
+
+
+def _value(element, path: str) -> str | None:
+    found = element.find(path)
+    return None if found is None else "".join(found.itertext())
 
 
 def _number(text: str | None) -> int | None:

@@ -1,22 +1,63 @@
-"""A made-up article, damaged on purpose at every character, read by Spark and by ElementTree."""
+"""Made-up articles, some damaged on purpose, read by Spark and by ElementTree."""
+
+import pytest
 
 from spanloom.operators.articles import parse_articles
+from spanloom.operators.markup import markup_annotations, read_markup
 from tests.odd_corpus import annotation_xml, article_xml
-from tests.plain.formats import read_article
-from tests.support import assert_same_rows, frame
+from tests.plain.formats import markup_rows, read_article
+from tests.support import assert_same_rows, frame, plan_of
 
 MENTION = annotation_xml(identifier=" a&amp;&#120574;<![CDATA[<]]> ", text="é ")
 ARTICLE = "<!-- a --> " + article_xml("𝛾 &lt; <![CDATA[x]]>", " b\n", MENTION) + "\n"
+MARKED_UP = article_xml('a<i b=">">c<text>d</text></i><br/>\r\ne', "<?f g?>h<!--<i>--> ", MENTION)
 
 
-def test_every_cut_and_every_slip_gets_the_same_verdict(spark):
-    bodies = {ARTICLE[:at] for at in range(len(ARTICLE))} | {
-        ARTICLE[:at] + slip + ARTICLE[at + skipped :]
-        for at in range(len(ARTICLE))
-        for slip in ("", " ", "7", "x", "<", "&", '"')
+def damaged(article: str) -> set[str]:
+    return {article[:at] for at in range(len(article))} | {
+        article[:at] + slip + article[at + skipped :]
+        for at in range(len(article))
+        for slip in ("", " ", "7", "x", "<", "&", '"', article[at].upper())
         for skipped in (0, 1)
     }
 
+
+def test_values_are_all_character_data_and_names_have_a_case(spark):
+    def with_year(year: str) -> str:
+        return plain.replace("<offset>", f'<infon key="year">{year}</infon><offset>', 1)
+
+    plain, blank = article_xml("T", "A"), '<infon key="a"> </infon>'
+    extra = '<Passage><infon key="type">title</infon><offset>0</offset></Passage></document>'
+    cases = [
+        (article_xml("The <i>BRCA1</i> gene", "A"), None, "The BRCA1 gene A", 14, ""),
+        (article_xml("&lt;i>x<b/>", "A"), None, "<i>x A", 4, ""),
+        (with_year("19<!--c-->99"), None, "T A", 1, "1999"),
+        (with_year("1<b>9</b>9<infon>9</infon>"), None, "T A", 1, "1999"),
+        (with_year("&#32;"), None, "T A", 1, " "),
+        (article_xml(f"<![CDATA[{blank}]]>", "A"), None, f"{blank} A", 24, ""),
+        (plain.replace("collection", "Collection"), "no_document", None, None, None),
+        (plain.replace("</document>", extra), None, "T A", 1, ""),
+        (plain.replace("key=", "Key=", 1), "no_title", None, None, None),
+    ]
+    responses = frame(spark, [(case[0], case[0]) for case in cases], "body STRING, raw_xml STRING")
+    parsed = parse_articles(responses)
+    assert_same_rows(parsed.select("body", "reason", "text", "title.end_offset", "pub_year"), cases)
+    assert "Python" not in plan_of(parsed)
+
+
+def test_the_elements_of_every_damaged_body(spark):
+    prolog = '<?xml version="1.0"?><!DOCTYPE a [<!ELEMENT a ANY>]>'
+    declared = (prolog + body for body in damaged("<a> <B>é&#13;<c/></B>]</a>\n<!--<d>-->"))
+    bodies = list(enumerate([*declared, *damaged(MARKED_UP)]))
+    responses = frame(spark, bodies, "response_id BIGINT, raw_xml STRING, doc_id STRING")
+    expected = [(number, None, *row[:5]) for number, body in bodies for row in markup_rows(body)]
+    assert_same_rows(markup_annotations(read_markup(responses)), expected)
+
+
+@pytest.mark.parametrize("original", [ARTICLE, MARKED_UP, article_xml(rest=annotation_xml())], ids=len)
+def test_every_cut_and_every_slip_gets_the_same_verdict(spark, original):
+    bodies = damaged(original)
+
     def expected(body: str) -> tuple:
         article = read_article(body)
         if article.reason:
