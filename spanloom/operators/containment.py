@@ -8,6 +8,9 @@ An annotation never matches itself or a copy of itself. Either operand may also
 (``doc_id``, ``start_offset``, ``end_offset``); these have no identity and match anything.
 
 ``by`` names columns of both operands that must be equal as well. It runs many searches at once.
+
+Of the looked-up spans that start at one place, only the one with the best end can decide a test.
+So these are reduced to one per character of a cell, however many are piled up there.
 """
 
 import operator
@@ -25,35 +28,42 @@ from spanloom.operators.operands import comparable_columns, spans_of
 def contained_in(rows: DataFrame, containers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``rows`` that lie inside at least one of ``containers``."""
     columns = comparable_columns(rows, containers)
-    copies = _copy_to_cells(_as_outer(containers, [*by, *columns]).distinct())
+    lane = [f"outer_{name}" for name in ("doc_id", *by, "lane")]
+    copies = _clipped_copies(containers, [*by, *columns])
+    in_lanes = copies.withColumn("outer_lane", grid.lane_of(_outer("cell"))).repartition(*lane)
     # A row looks into its cell and its lane, and must not be found in both. So wherever a lane
     # has a vast container, the ordinary ones of its cells are moved there too.
-    lane = grid.lane_of(_outer("cell"))
-    vast = grid.is_vast(_outer("start_offset"), _outer("end_offset"))
-    has_vast = F.bool_or(vast).over(Window.partitionBy(*map(_outer, ("doc_id", *by)), lane))
-    placed = copies.withColumn("outer_cell", F.when(has_vast, lane).otherwise(_outer("cell")))
+    has_vast = F.bool_or("outer_is_vast").over(Window.partitionBy(*lane))
+    placed = _deciding(in_lanes, "outer_", columns, longest=True).withColumn(
+        "outer_cell", F.when(has_vast, _outer("lane")).otherwise(_outer("cell"))
+    )
     return _key_by_start(rows).join(placed, _inside(by, columns), "left_semi").drop("inner_cell")
 
 
 def containing(rows: DataFrame, parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``rows`` that have at least one of ``parts`` inside them."""
     columns = comparable_columns(rows, parts)
-    found = _occupied(rows, parts, by, columns)
-    return rows.join(found, _agree([*by, *columns]), "left_semi")
+    # A row is found in each cell in which it has a part, and counts in the first of them. The
+    # partition that it came from keeps masses of copies apart.
+    traced = rows.withColumn("from_task", F.spark_partition_id())
+    found = _occupied(traced, parts, by, columns)
+    same_row = Window.partitionBy(*map(_outer, (*by, *columns, "from_task"))).orderBy("outer_cell")
+    once = found.withColumn("rank", F.rank().over(same_row)).where(F.col("rank") == 1)
+    return once.select(*map(_outer, rows.columns)).toDF(*rows.columns)
 
 
 def spans_around(containers: DataFrame, parts: DataFrame) -> DataFrame:
     """The bare spans of ``containing(containers, parts)``, some maybe more than once.
 
-    That is all that the second operand of another operator needs, and it takes one join less.
+    That is all that the second operand of another operator needs, and it takes one shuffle less.
     """
-    found = _occupied(containers, parts, (), SPAN)
-    return found.select(*(_outer(name).alias(name) for name in SPAN))
+    return _occupied(spans_of(containers), parts, (), SPAN).select(*map(_outer, SPAN)).toDF(*SPAN)
 
 
 def spans_within(parts: DataFrame, containers: DataFrame) -> DataFrame:
     """The bare spans of ``contained_in(parts, containers)``, some maybe more than once."""
-    return join_containers(spans_of(parts), spans_of(containers), "left_semi")
+    widest = _deciding(_clipped_copies(containers, SPAN), "outer_", SPAN, longest=True)
+    return spans_of(_key_by_start(spans_of(parts)).join(widest, _inside((), SPAN), "left_semi"))
 
 
 def join_containers(
@@ -73,10 +83,36 @@ def _occupied(
     containers: DataFrame, parts: DataFrame, by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """The containers, once for each of their cells in which one of their parts starts."""
-    keys = [*by, *columns]
-    copies = _copy_to_cells(_as_outer(containers, keys))
-    starts = _key_by_start(parts.select(*keys).distinct())
-    return copies.join(starts, _inside(by, columns), "left_semi")
+    copies = _copy_to_cells(_as_outer(containers, containers.columns))
+    shortest = _deciding(parts.select(*by, *columns), "", columns, longest=False)
+    return copies.join(_key_by_start(shortest), _inside(by, columns), "left_semi")
+
+
+def _clipped_copies(containers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A copy for each cell. To the rows of a cell, all that start before it start alike."""
+    start = _outer("start_offset")
+    is_vast = grid.is_vast(start, _outer("end_offset"))
+    earlier = ~is_vast & (grid.cell(start) < _outer("cell"))
+    clipped = F.when(earlier, F.shiftleft("outer_cell", grid.CELL_BITS) - 1).otherwise(start)
+    copies = _copy_to_cells(_as_outer(containers, names))
+    return copies.withColumns({"outer_start_offset": clipped, "outer_is_vast": is_vast})
+
+
+def _deciding(spans: DataFrame, prefix: str, columns: Sequence[str], longest: bool) -> DataFrame:
+    """Of spans that differ only in their end and identity, the longest or the shortest.
+
+    If several annotations tie, its identity is null, since each of them is matched by another.
+    """
+    end, names = f"{prefix}end_offset", [prefix + name for name in columns if name not in SPAN]
+    keys = [name for name in spans.columns if name not in (end, *names)]
+    best, worst = (F.max, F.min) if longest else (F.min, F.max)
+    if not names:
+        return spans.groupBy(*keys).agg(best(end).alias(end))
+    identity = F.struct(*names).alias("identity")
+    one = best(F.struct(end, identity))["identity"]
+    other = worst(F.struct(F.bitwise_not(end), identity))["identity"]
+    sole = (F.when(one == other, one[name]).alias(name) for name in names)
+    return spans.groupBy(*keys).agg(best(end).alias(end), *sole)
 
 
 def _as_outer(containers: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -98,7 +134,7 @@ def _inside(by: Sequence[str], columns: Sequence[str]) -> Column:
         & (_outer("start_offset") <= F.col("start_offset"))
         & (F.col("end_offset") <= _outer("end_offset"))
     )
-    return inside if columns == SPAN else inside & ~_agree(columns)
+    return inside if columns == SPAN else inside & ~_agree(columns).eqNullSafe(True)
 
 
 def _copy_to_cells(outer: DataFrame) -> DataFrame:

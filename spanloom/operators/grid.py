@@ -10,8 +10,8 @@ copied to the first ``LANES`` cells instead, and a point looks for it in its *la
 cell number modulo ``LANES``. No range has more than ``LANES`` copies, no point has more than two
 keys, and a point meets a range that holds it exactly once.
 
-A single cell can still be hot, if one row has masses of copies. The side that is looked up is
-therefore made distinct, and the other side goes straight into the join, where Spark's adaptive
+A single cell can still be hot, if masses of rows start in it. The side that is looked up is
+therefore reduced first, and the other side goes straight into the join, where Spark's adaptive
 execution splits it.
 """
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanloom.corpus import Corpus
 from spanloom.model import TARGET_GENES
-from spanloom.operators import sweep
 from spanloom.operators.containment import contained_in, containing, spans_around, spans_within
 from spanloom.operators.distance import after, before, near
-from spanloom.operators.operands import either, spans_of
+from spanloom.operators.operands import spans_of
 from spanloom.scratch import materialize
 
 MAX_GAP = 30
@@ -83,10 +82,11 @@ def spans_or(
     targets: Sequence[str] = TARGET_GENES,
     max_gap: int = MAX_GAP,
 ) -> DataFrame:
-    """The cell lines shortly before or shortly after a target, each once."""
-    corpus = Corpus.read(spark, data_dir)
-    cell_lines, anchors = corpus.mentions("cellline"), corpus.mentions_of(targets)
-    return either(before(cell_lines, anchors, max_gap), after(cell_lines, anchors, max_gap))
+    """The cell lines shortly before or shortly after a target, each once.
+
+    This is ``either`` of ``before`` and ``after``, found in one pass.
+    """
+    return near_targets(Corpus.read(spark, data_dir), "cellline", targets, max_gap)
 
 
 def nested_span_search(
@@ -103,9 +103,6 @@ def nested_span_search(
 
 
 def nested_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mentions that lie inside another mention, such as a gene in the name of a disease.
-
-    Both operands are the same rows, and mentions can stack up on one place, so this sorts.
-    """
+    """The mentions that lie inside another mention, such as a gene in the name of a disease."""
     mentions = Corpus.read(spark, data_dir).mentions()
-    return sweep.contained_in(mentions, mentions)
+    return contained_in(mentions, mentions)

@@ -1,16 +1,17 @@
 """The span operators against nested loops, on spans that tie, touch, nest and lie far out."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from spanloom.model import ANNOTATION_SCHEMA, IDENTITY
-from spanloom.operators import containment, distance, grid, sweep
+from spanloom.model import ANNOTATION_SCHEMA, IDENTITY, SPAN
+from spanloom.operators import containment, distance, grid
 from spanloom.operators.operands import either, spans_of
 from spanloom.operators.selection import load_properties
 from tests.odd_corpus import odd_annotations
-from tests.support import assert_same_rows, bag, frame
+from tests.support import assert_same_rows, bag, frame, plan_of
 
 ROWS = odd_annotations(random.Random(5), ["a", "b", "c"])
 FIRST, SECOND = ROWS[: len(ROWS) * 2 // 3] + ROWS[:20], ROWS[len(ROWS) // 2 :]
@@ -38,21 +39,18 @@ def second(spark):
     return frame(spark, SECOND, ANNOTATION_SCHEMA)
 
 
-@pytest.mark.parametrize("module", [containment, sweep])
-def test_contained_in(first, second, module):
-    assert_same_rows(module.contained_in(first, second), with_partner(is_inside))
+def test_contained_in(first, second):
+    assert_same_rows(containment.contained_in(first, second), with_partner(is_inside))
 
 
-@pytest.mark.parametrize("module", [containment, sweep])
-def test_containing(first, second, module):
+def test_containing(first, second):
     expected = with_partner(lambda row, other: is_inside(other, row))
-    assert_same_rows(module.containing(first, second), expected)
+    assert_same_rows(containment.containing(first, second), expected)
 
 
-@pytest.mark.parametrize("module", [containment, sweep])
-def test_bare_spans_match_their_own_row(first, module):
-    assert_same_rows(module.contained_in(first, spans_of(first)), FIRST)
-    assert_same_rows(module.containing(first, spans_of(first)), FIRST)
+def test_bare_spans_match_their_own_row(first):
+    assert_same_rows(containment.contained_in(first, spans_of(first)), FIRST)
+    assert_same_rows(containment.containing(first, spans_of(first)), FIRST)
 
 
 def test_results_nest_as_either_operand(first, second):
@@ -75,6 +73,21 @@ def test_a_row_in_an_ordinary_and_a_vast_container_comes_out_once(spark):
     assert_same_rows(containment.join_containers(rows, spans), pairs * 2)
 
 
+def test_piled_spans_take_seconds_and_few_shuffles(spark, as_on_a_cluster):
+    def pile(first_end: int):
+        start, end = F.col("id") % 200, first_end + (F.col("id") / 200).cast("bigint")
+        doc_id = F.concat(F.lit("volume"), F.col("id") < 0)
+        return spark.range(0, 40_000, 1, 2).select(doc_id, start, end).toDF(*SPAN)
+
+    short, long = pile(200), pile(399)
+    inside, around = containment.contained_in(long, short), containment.containing(short, long)
+    assert [plan_of(rows).count("Exchange") for rows in (inside, around)] == [3, 4]
+    started = time.monotonic()
+    for rows in (inside, around):
+        assert_same_rows(rows.drop("doc_id"), [(start, 399) for start in range(200)])
+    assert time.monotonic() - started < 15
+
+
 def test_no_range_has_more_copies_than_there_are_lanes(first):
     copies = F.size(grid.range_cells(F.col("start_offset"), F.col("end_offset")))
     assert first.agg(F.max(copies)).first()[0] == grid.LANES
