@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 5_000
 MAX_SALTS = 10_000
 MAX_HOT_KEYS = 10_000
+SCREEN_WORD_BITS = 18
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -40,6 +41,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most ``rows`` whose key is not in ``wanted``, before anything shuffles them.
+
+    The keys set bits in a filter of ``2 ** SCREEN_WORD_BITS`` words, which can be broadcast however
+    many they are. Some unwanted rows pass, so an exact join must follow.
+    """
+    word = F.shiftrightunsigned(F.xxhash64(key), 64 - SCREEN_WORD_BITS)
+    place = F.xxhash64(key).bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    screen = wanted.groupBy(word.alias("screen_word")).agg(F.bit_or(bit).alias("screen_bits"))
+    passes = (word == F.col("screen_word")) & (F.getbit("screen_bits", place) == 1)
+    return rows.join(F.broadcast(screen), passes, "left_semi")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """The keys with too many rows for one task, and the ``n_salts`` that each needs.
 

@@ -11,7 +11,7 @@ from spanloom.operators.segments import (
     SPACE,
     WHITE_SPACE,
     as_sentences,
-    cut_at,
+    cut_into,
     join_pieces,
     piece_order,
 )
@@ -39,10 +39,11 @@ LETTERED_NOUNS = "appendix class figure group hepatitis kinase protein table typ
 def sentence_candidates(strings: DataFrame) -> DataFrame:
     """Cut wherever a sentence might end, with the ``last_word`` before and the ``next_word``.
 
-    That is after an end mark and up to three closing quotes or brackets, before white space.
+    That is after an end mark and any closing quotes or brackets, before white space.
     """
     closer = "[" + CLOSERS.replace("]", r"\]") + "]"
-    pieces = cut_at(spread(strings, "doc_id"), rf"(?={SPACE})(?<=[.!?…]{closer}{{0,3}})")
+    up_to_an_end = F.lit(rf"(?s)(?=.).*?(?:[.!?…]{closer}*+(?={SPACE})|\z)")
+    pieces = cut_into(spread(strings, "doc_id"), F.regexp_extract_all("text", up_to_an_end, 0))
     tail = F.substring_index("piece", " ", -1)
     spaced = F.translate(tail, WHITE_SPACE, " " * len(WHITE_SPACE))
     first_word = F.regexp_extract("piece", f"{NOT_SPACE}++", 0)

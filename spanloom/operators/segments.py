@@ -25,7 +25,7 @@ def sentence_annotations(strings: DataFrame, carry: Sequence[str] = ()) -> DataF
 
     ``carry`` names further columns to keep.
     """
-    pieces = cut_at(strings, rf"(?={SPACE})(?<=[.!?])", carry)
+    pieces = cut_into(strings, F.split("text", rf"(?={SPACE})(?<=[.!?])"), carry)
     return as_sentences(pieces.withColumnRenamed("piece_no", "annot_id"), carry)
 
 
@@ -53,9 +53,9 @@ def words(strings: DataFrame) -> DataFrame:
     return _runs(strings, "[^A-Za-z0-9 ]", "word")
 
 
-def cut_at(strings: DataFrame, border: str, carry: Sequence[str] = ()) -> DataFrame:
-    """Cut at a pattern of no width. Each ``piece`` is trimmed, and blank ones are dropped."""
-    pieces = unnest_pieces(strings, F.split("text", border), carry)
+def cut_into(strings: DataFrame, parts: Column, carry: Sequence[str] = ()) -> DataFrame:
+    """One trimmed ``piece`` for each of the ``parts`` of a text that is not blank."""
+    pieces = unnest_pieces(strings, parts, carry)
     start = F.col("piece_end") - F.length(F.ltrim("piece", F.lit(WHITE_SPACE)))
     trimmed = F.btrim("piece", F.lit(WHITE_SPACE))
     return pieces.select(

@@ -3,7 +3,7 @@
 Joining a long string to each of its spans would copy and scan it once per span, all in one task.
 Strings are cut into overlapping *tiles* instead, in several widths, and each span is joined to
 one tile that is just wide enough for it. The work per span then follows the span's own length.
-If the spans are few, only their documents' strings are shuffled.
+Only the strings that spans ask for are shuffled, and only the tiles that they ask for are kept.
 
 Offsets are clipped to the string, so text that lies past its end is empty. Where the string is
 missing or null, the row stays and its text is null.
@@ -12,13 +12,12 @@ missing or null, the row stays and its text is null.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.operators.layout import computed_once, fits_broadcast, salted_join
+from spanloom.operators.layout import computed_once, screened
 
-# Tiles start at the multiples of a stride and are two strides long. The tile that starts at 0 is
-# the same for all strides and holds the whole string, so a short string is only one tile.
-STRIDES = (2**10, 2**14, 2**18, 2**22, 2**26)
+# A tile starts at a multiple of its stride and is two strides long. Its id is that start plus the
+# exponent of the stride, which is far less than any stride.
+STRIDE_BITS = (10, 14, 18, 22, 26, 31)
 MAX_STRING_LENGTH = 2**31 - 1
-TILE_KEY = ("doc_id", "tile_start", "tile_stride")
 
 
 def with_text(rows: DataFrame, strings: DataFrame) -> DataFrame:
@@ -44,49 +43,50 @@ def _with_slices(
     rows: DataFrame, strings: DataFrame, margin: int, **slices: tuple[int, int]
 ) -> DataFrame:
     """Cut between four borders: a margin before the span, its two ends, and a margin after."""
-    strings = strings.select("doc_id", "text").where(F.col("text").isNotNull())
-    documents = rows.select("doc_id").distinct()
-    if fits_broadcast(documents) and not fits_broadcast(strings):
-        strings = strings.join(F.broadcast(documents), "doc_id", "left_semi")
-    # A span past the end of a string meets no tile, and so does one without a string. Only the
-    # length tells the two apart.
-    lengths = strings.select("doc_id", F.length("text").cast("bigint").alias("n_chars"))
-    measured = salted_join(rows, lengths, ["doc_id"], "left")
-
     start, end = _clip(F.col("start_offset")), _clip(F.col("end_offset"))
     borders = [_clip(start - margin), start, end, _clip(end + margin)]
-    length = borders[-1] - borders[0]
-    stride = F.coalesce(*(F.when(length <= stride, stride) for stride in STRIDES))
-    tile_stride = F.when(borders[0] >= stride, stride)
-    keyed = measured.withColumns(
-        {
-            "tile_start": F.coalesce(borders[0] - borders[0] % tile_stride, F.lit(0)),
-            "tile_stride": F.coalesce(tile_stride, F.lit(0)),
-        }
+    first, length = borders[0], borders[-1] - borders[0]
+    ids = (F.when(length <= 2**bits, first.bitwiseAND(-(2**bits)) + bits) for bits in STRIDE_BITS)
+    keyed = rows.withColumn("tile_id", F.coalesce(*ids))
+    tile_start = F.col("tile_id") - _stride_bits(F.col("tile_id"))
+    cuts = {
+        name: F.substr("tile", _clip(borders[left] - tile_start + 1), borders[right] - borders[left])
+        for name, (left, right) in slices.items()
+    }
+    tiled = keyed.join(asked_tiles(keyed, strings), ["doc_id", "tile_id"], "left")
+    return computed_once(tiled, **cuts).select(*rows.columns, "n_chars", *cuts)
+
+
+def asked_tiles(keyed: DataFrame, strings: DataFrame) -> DataFrame:
+    """The ``tile`` and ``n_chars`` for each ``doc_id`` and ``tile_id``; empty past a string's end.
+
+    Offsets are clipped, so the set of ids of one document is bounded. One scan per stride cuts all
+    its tiles; ``substr`` would count from 0 for every tile.
+    """
+    asked = keyed.groupBy("doc_id").agg(F.collect_set("tile_id").alias("tile_ids"))
+    readable = strings.select("doc_id", "text").where(F.col("text").isNotNull())
+    bits = F.col("bits")
+    stride = F.pow(F.lit(2), bits).cast("bigint")
+    from_each_stride = F.format_string("(?s)\\G(?=(.{1,%d}+)).{1,%d}+", 2 * stride, stride)
+    tiles = F.when(stride < F.col("n_chars"), F.regexp_extract_all("text", from_each_stride, 1))
+
+    def tile(tile_id: Column) -> Column:
+        text = F.coalesce(F.get("tiles", (tile_id / stride).cast("int")), F.lit(""))
+        return F.struct(tile_id.alias("tile_id"), text.alias("tile"))
+
+    by_stride = (
+        screened(readable, keyed, "doc_id")
+        .join(asked, "doc_id")
+        .withColumn("n_chars", F.length("text").cast("bigint"))
+        .withColumn("bits", F.explode(F.array_distinct(F.transform("tile_ids", _stride_bits))))
     )
-
-    def cut(first: Column, last: Column) -> Column:
-        found = F.substr("tile", _clip(first - F.col("tile_start") + 1), last - first)
-        return F.when(F.col("n_chars").isNotNull(), F.coalesce(found, F.lit("")))
-
-    cuts = {name: cut(borders[first], borders[last]) for name, (first, last) in slices.items()}
-    tiled = keyed.join(_tiles(strings), list(TILE_KEY), "left")
-    return computed_once(tiled, **cuts).select(*measured.columns, *cuts)
+    own_ids = F.filter("tile_ids", lambda tile_id: _stride_bits(tile_id) == bits)
+    cut = computed_once(by_stride, tiles=tiles.otherwise(F.array("text")))
+    return cut.select("doc_id", "n_chars", F.inline(F.transform(own_ids, tile)))
 
 
-def _tiles(strings: DataFrame) -> DataFrame:
-    """One scan per stride cuts all its tiles; ``substr`` would count from 0 for every tile."""
-    stride = F.col("tile_stride")
-    after_each_stride = F.format_string("(?s)\\G.{%d}+(?=(.{1,%d}+))", stride, 2 * stride)
-    tiles = F.when(stride == 0, F.array("text")).when(
-        stride < F.octet_length("text"), F.regexp_extract_all("text", after_each_stride, 1)
-    )
-    return (
-        strings.withColumn("tile_stride", F.explode(F.lit([0, *STRIDES])))
-        .select("doc_id", stride, F.posexplode(tiles).alias("tile_no", "tile"))
-        .withColumn("tile_start", (F.col("tile_no").cast("bigint") + 1) * stride)
-        .select(*TILE_KEY, "tile")
-    )
+def _stride_bits(tile_id: Column) -> Column:
+    return tile_id % 2 ** STRIDE_BITS[0]
 
 
 def _clip(offset: Column) -> Column:

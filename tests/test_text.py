@@ -7,9 +7,11 @@ import pytest
 from spanloom.model import ANNOTATION_SCHEMA, SPAN, STRING_SCHEMA
 from spanloom.operators.concordance import marked_concordance
 from spanloom.operators.dictionary import find_terms
+from spanloom.operators.layout import screened
 from spanloom.operators.prose import prose_sentences
 from spanloom.operators.selection import load_properties
-from spanloom.operators.text import hydrate, with_context, with_text
+from spanloom.operators.text import asked_tiles, hydrate, with_context, with_text
+from spanloom.plans.quality import mention_offset_audit
 from tests.odd_corpus import WORDS, odd_text
 from tests.plain.formats import mark, term_hits
 from tests.support import assert_same_rows, frame, plan_of
@@ -25,6 +27,7 @@ PROSE = [
     ["Rats, mice, etc. were used.", "So were dogs, etc.", "All lived."],
     ["Lee et al. (2001) agree, as do Kim et al.", "Others do not."],
     ["It held (see below. Table 1 has more) in all.", "p53 did not."],
+    ["He wrote ([{'It is \"done.\"'}])", "Then he left."],
     ["A dose of 2.5 mg was given in the U.S. trial!", "Why?", "No end mark"],
 ]
 
@@ -46,8 +49,20 @@ def test_context_of_spans_of_every_size_and_place(spark, as_on_a_cluster):
     assert_same_rows(result, [(*span, *expected(*span)) for span in spans * 2])
 
 
-def test_few_spans_pick_their_strings_before_the_shuffle(spark, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+def test_only_the_strings_and_tiles_that_are_asked_for_are_cut(spark, as_on_a_cluster):
+    strings = frame(spark, [(str(n), f"{n:5}" * 9_000) for n in range(200)], STRING_SCHEMA)
+    asked = frame(spark, [("17", 2048 + 10), ("17", 14)] * 2, "doc_id STRING, tile_id BIGINT")
+    assert screened(strings, asked, "doc_id").count() == 1
+    tiles = asked_tiles(asked, strings).selectExpr("doc_id", "tile_id", "length(tile)")
+    assert_same_rows(tiles, [("17", 2048 + 10, 2 * 2**10), ("17", 14, 2 * 2**14)])
+
+
+def test_the_offset_audit_shuffles_all_mentions_once(spark, as_on_a_cluster, data_dir):
+    joins = [line for line in plan_of(mention_offset_audit(spark, data_dir)).split("\n") if "Join" in line]
+    assert len([line for line in joins if "LeftOuter" in line]) == 1 and len(joins) == 3
+
+
+def test_few_spans_pick_their_strings_before_the_shuffle(spark, as_on_a_cluster):
     strings = frame(spark, [(str(n), f"text {n}") for n in range(1000)], STRING_SCHEMA)
     result = with_text(frame(spark, [("17", 3, 9), ("absent", 0, 1)], SPAN_SCHEMA), strings)
     assert "LeftSemi" in plan_of(result)
