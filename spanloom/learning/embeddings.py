@@ -21,9 +21,7 @@ from spanloom.operators.text import with_text
 from spanloom.scratch import materialize
 from spanloom.sources.data_root import DataRoot
 
-TREES = 8
-TREE_DEPTHS = (0, 2, 4, 6, 8, 10, 12, 15, 18, 22, 26, 32, 40, 48)
-LEAF_SIZE = 48
+PATH_BITS = 48
 
 
 def learn_concept_embeddings(
@@ -33,11 +31,17 @@ def learn_concept_embeddings(
     *,
     top: int = 5,
     smoothing_steps: int = 3,
+    n_trees: int = 16,
+    leaf_size: int = 48,
 ) -> DataFrame:
-    """Write the vectors as a table, and list for each concept similar ones of its type."""
+    """Write the vectors as a table, and list for each concept similar ones of its type.
+
+    Every concept gets ``top`` of them, or all others if its type has fewer. More trees and larger
+    leaves find more of the truly nearest.
+    """
     root = DataRoot.for_job(spark, data_dir, out_dir)
     learned = concept_vectors(Corpus(root.annotations()), root.strings(), smoothing_steps)
-    return similar_concepts(root.save("concept_vectors", learned), top)
+    return similar_concepts(root.save("concept_vectors", learned), top, n_trees, leaf_size)
 
 
 def concept_vectors(corpus: Corpus, strings: DataFrame, smoothing_steps: int) -> DataFrame:
@@ -48,13 +52,13 @@ def concept_vectors(corpus: Corpus, strings: DataFrame, smoothing_steps: int) ->
     return propagate(members, SENTENCE, bags, smoothing_steps)
 
 
-def similar_concepts(vectors: DataFrame, top: int) -> DataFrame:
+def similar_concepts(vectors: DataFrame, top: int, n_trees: int, leaf_size: int) -> DataFrame:
     """Approximate nearest neighbours by cosine, from an LSH forest (Bawa et al., 2005).
 
-    Each tree splits the concepts of a type by random hyperplanes until a part is small. Concepts
-    are compared where they share such a leaf, so the work grows with their number, not its square.
+    Each tree splits the concepts of a type by random hyperplanes. Concepts are compared where they
+    share a leaf, so the work grows with their number, not its square.
     """
-    leaves = materialize(_leaves(vectors))
+    leaves = materialize(_leaves(vectors, n_trees, max(leaf_size, top + 1)))
     cosine = F.least(dot("vector", "other").cast("double"), F.lit(1.0))
     pairs = (
         pair_members(
@@ -72,9 +76,13 @@ def similar_concepts(vectors: DataFrame, top: int) -> DataFrame:
     return leading.select(*CONCEPT, "place", "similar_id", "similarity")
 
 
-def _leaves(vectors: DataFrame) -> DataFrame:
-    """A concept's path has a bit per hyperplane. Its ``leaf`` is the first small branch on it."""
-    normals = np.random.default_rng(0).standard_normal((TREES, max(TREE_DEPTHS), DIMENSIONS))
+def _leaves(vectors: DataFrame, n_trees: int, leaf_size: int) -> DataFrame:
+    """A concept's path has a bit per hyperplane. A ``leaf`` is a run of concepts in path order.
+
+    So a small branch is filled up from its parent, and a leaf has at least ``leaf_size`` concepts,
+    if there are as many, and fewer than twice that.
+    """
+    normals = np.random.default_rng(0).standard_normal((n_trees, PATH_BITS, DIMENSIONS))
 
     @F.arrow_udf("ARRAY<BIGINT>")
     def paths(batch: pa.Array) -> pa.Array:
@@ -82,24 +90,12 @@ def _leaves(vectors: DataFrame) -> DataFrame:
         sides = np.einsum("nd,tbd->ntb", points, normals) > 0
         return pa.array((sides @ (1 << np.arange(sides.shape[2]))).tolist(), pa.list_(pa.int64()))
 
-    depth = F.col("depth")
-    prefix = F.col("path") % F.pow(F.lit(2), depth).cast("bigint")
-    branches = (
-        materialize(vectors.select(*CONCEPT, F.posexplode(paths("vector")).alias("tree", "path")))
-        .withColumn("depth", F.explode(F.lit(list(TREE_DEPTHS))))
-        .select(*CONCEPT, "tree", depth, prefix.alias("prefix"))
-    )
-    branch = ["annot_type", "tree", "depth", "prefix"]
-    may_be_leaf = (F.col("count") <= LEAF_SIZE) | (depth == max(TREE_DEPTHS))
-    small = materialize(branches.groupBy(*branch).count().where(may_be_leaf))
-    # Equal vectors stay together to any depth. They are dealt into leaves, as any will do.
-    deal = F.pmod(F.hash("identifier", "tree"), F.ceil(F.col("count") / LEAF_SIZE)).alias("deal")
-    return (
-        salted_join(branches, small, branch)
-        .groupBy(*CONCEPT, "tree")
-        .agg(F.min(F.struct("tree", "depth", "prefix", deal)).alias("leaf"))
-        .drop("tree")
-    )
+    placed = materialize(vectors.select(*CONCEPT, F.posexplode(paths("vector")).alias("tree", "path")))
+    ordered = number_rows(placed, "place", ["path", "identifier"], ["annot_type", "tree"])
+    n_leaves = F.greatest(F.floor(F.col("count") / leaf_size), F.lit(1))
+    run = F.floor((F.col("place") - 1) * n_leaves / F.col("count")).alias("run")
+    sized = salted_join(ordered, vectors.groupBy("annot_type").count(), ["annot_type"])
+    return sized.select(*CONCEPT, F.struct("tree", run).alias("leaf"))
 
 
 def _word_bags(sentences: DataFrame, strings: DataFrame) -> DataFrame:

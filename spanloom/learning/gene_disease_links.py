@@ -29,7 +29,6 @@ PAIR = ["gene_id", "disease_id"]
 
 # A community's diseases are smoothed with this many pairs' worth of the overall distribution.
 PRIOR_PAIRS = 50
-COMMUNITY_MIN_GAIN = 0.2
 
 
 def predict_gene_disease_links(
@@ -44,7 +43,7 @@ def predict_gene_disease_links(
     training = materialize(holdout.training(members))
     known = materialize(_pairs(training))
     genes, _ = genes_and_diseases(training)
-    modules = communities(network_of(genes), COMMUNITY_MIN_GAIN).select("node", "group")
+    modules = communities(network_of(genes)).select("node", "group")
     suggestions = materialize(suggest_diseases(known, modules.toDF("gene_id", "community"), top))
     new_pairs = _pairs(holdout.test(members)).join(known, PAIR, "left_anti")
     found = score(suggestions, new_pairs, PAIR)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spanloom.operators.graph import Graph, final_groups
 from spanloom.operators.layout import salted_join
-from spanloom.scratch import materialize
+from spanloom.scratch import materialize_summed
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +37,13 @@ def communities(graph: Graph, min_gain: float = 0.05) -> DataFrame:
 
 def _move_nodes(graph: Graph, min_gain: float) -> tuple[DataFrame, float, float]:
     """The best grouping that sweeps reach from single nodes, with modularity before and after."""
-    groups = materialize(graph.nodes().select("node", F.col("node").alias("group"), "strength"))
-    total = float(groups.agg(F.sum("strength")).first()[0] or 1)
+    alone = graph.nodes().select("node", F.col("node").alias("group"), "strength")
+    groups, total = materialize_summed(alone, "strength")
     tried = []
     while len(tried) < 3 or _has_gained(tried[-2][0], tried[-1][0], min_gain):
-        moves = materialize(_sweep(graph, groups, total, seed=len(tried)))
-        modularity = moves.agg(F.sum("modularity")).first()[0] or 0
-        tried.append((float(modularity), groups))
+        sweep = _sweep(graph, groups, total or 1.0, seed=len(tried))
+        moves, modularity = materialize_summed(sweep, "modularity")
+        tried.append((modularity, groups))
         groups = moves.drop("modularity")
     best, best_groups = max(tried, key=lambda attempt: attempt[0])
     return best_groups, tried[0][0], best

@@ -50,6 +50,10 @@ class Graph:
             return arcs.join(state, "node")
         return salted_join(arcs, state, ["node"], hot=self._hubs)
 
+    def reached_from(self, nodes: DataFrame) -> DataFrame:
+        """Each ``node`` next to one of ``nodes``, with the least of those as ``via``."""
+        return self.send(nodes).groupBy("neighbour").agg(F.min("node")).toDF("node", "via")
+
     def collapse(self, groups: DataFrame, keep_loops: bool) -> "Graph":
         """The graph between the ``group`` values of the nodes, with the weights added up."""
 
@@ -72,6 +76,30 @@ class Graph:
         return hubs if n_hubs else None
 
 
+@dataclass(frozen=True)
+class Cliques:
+    """A graph given by rows of a ``clique`` and a ``node`` in it, which saves listing its edges."""
+
+    members: DataFrame
+
+    @classmethod
+    def from_members(cls, members: DataFrame) -> "Cliques":
+        """The graph of distinct rows. A node that is alone in all its cliques is not in it."""
+        sizes = members.groupBy("clique").count().where(F.col("count") > 1)
+        return cls(materialize(salted_join(members, sizes, ["clique"], "left_semi")))
+
+    def nodes(self) -> DataFrame:
+        """Each ``node``."""
+        return self.members.select("node").distinct()
+
+    def reached_from(self, nodes: DataFrame) -> DataFrame:
+        """Each ``node`` in a clique with one of ``nodes``, with the least of those as ``via``."""
+        entered = salted_join(self.members, nodes, ["node"], "left_semi")
+        cliques = entered.groupBy("clique").agg(F.min("node").alias("via"))
+        left = salted_join(self.members, cliques, ["clique"])
+        return left.groupBy("node").agg(F.min("via").alias("via"))
+
+
 def final_groups(groupings: Sequence[DataFrame]) -> DataFrame:
     """Follow each ``node`` through successive groupings to its last group.
 
@@ -114,7 +142,7 @@ def _least_nearby(graph: Graph, hops: int, seed: int) -> DataFrame:
     return groups
 
 
-def hops_from(graph: Graph, sources: Sequence[str]) -> DataFrame:
+def hops_from(graph: Graph | Cliques, sources: Sequence[str]) -> DataFrame:
     """Each ``node`` with its ``hops`` from the nearest source, and the least way there as ``via``.
 
     In an undirected graph the neighbours of one level can only be known from that level or the
@@ -129,9 +157,7 @@ def hops_from(graph: Graph, sources: Sequence[str]) -> DataFrame:
     levels = [level]
     while not level.isEmpty():
         level = materialize(
-            graph.send(level.select("node"))
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.min("node").alias("via"))
+            graph.reached_from(level.select("node"))
             .join(stacked(levels[-2:]), "node", "left_anti")
             .withColumn("hops", F.lit(len(levels)).cast("bigint"))
         )

@@ -9,7 +9,7 @@ from spanloom.corpus import Corpus
 from spanloom.model import TARGET_GENES
 from spanloom.operators.communities import communities
 from spanloom.operators.cooccurrence import SENTENCE
-from spanloom.operators.graph import Graph, connected_components, hops_from, page_rank
+from spanloom.operators.graph import Cliques, Graph, connected_components, hops_from, page_rank
 from spanloom.operators.layout import salted_join
 from spanloom.plans.relations import gene_pairs, genes_by_sentence
 
@@ -48,8 +48,13 @@ def gene_network_pagerank(
 def gene_hops_from_targets(
     spark: SparkSession, data_dir: str, *, targets: Sequence[str] = TARGET_GENES
 ) -> DataFrame:
-    """Each gene with its distance from the targets and the next gene on the way, or nulls."""
-    distances = hops_from(gene_network(Corpus.read(spark, data_dir)), targets)
+    """Each gene with its distance from the targets and the next gene on the way, or nulls.
+
+    The walk goes from genes to their sentences and on to those sentences' genes, without pairs.
+    """
+    genes = genes_by_sentence(Corpus.read(spark, data_dir))
+    members = genes.select(F.struct(*SENTENCE), "identifier").toDF("clique", "node")
+    distances = hops_from(Cliques.from_members(members), targets)
     return distances.toDF("gene_id", "hops", "via_id")
 
 

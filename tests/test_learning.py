@@ -4,8 +4,12 @@ The odd corpus is noise, so on it only the form of the output is checked.
 """
 
 import math
+import re
 from collections import Counter, defaultdict
+from itertools import combinations, islice
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from spanloom.jobs.annotators import linguistic_sentence_spans
@@ -21,7 +25,7 @@ from spanloom.plans.quality import sentence_splitter_agreement
 from tests.odd_corpus import write_tables
 from tests.plain.formats import WHITE_SPACE, properties, sentence_spans
 from tests.plain.queries import sentence_contents, stored_mentions
-from tests.support import assert_same_rows, frame, read_table
+from tests.support import assert_same_rows, bag, frame, read_table
 
 
 def held_out(folder) -> set[str]:
@@ -64,16 +68,26 @@ def assert_sentences_tile(rows, texts: dict[str, str]) -> None:
         assert not text[covered_to:].strip(WHITE_SPACE)
 
 
-def test_mention_types(spark, folder, data_dir):
+@pytest.fixture
+def logged(caplog):
+    """A function that gives the decimal numbers in the library's log."""
+    caplog.set_level("INFO", "spanloom.learning")
+    return lambda: [float(number) for number in re.findall(r"\d\.\d+", " ".join(caplog.messages))]
+
+
+def test_mention_types(spark, folder, data_dir, logged):
     rows, test = learn_mention_types(spark, folder).collect(), held_out(folder)
     usable = [m for m in stored_mentions(folder) if m.orig and m.annot_type in ENTITY_TYPES]
     assert_same_rows([row[:5] for row in rows], [m[:5] for m in usable if m.doc_id in test])
     assert {row.predicted_type for row in rows} <= set(ENTITY_TYPES)
     if folder == data_dir:
         assert sum(row.predicted_type == row.annot_type for row in rows) >= 0.95 * len(rows)
+        of_type = ([row for row in rows if row.annot_type == kind] for kind in ENTITY_TYPES)
+        shares = [np.mean([row.predicted_type == row.annot_type for row in own]) for own in of_type]
+        assert sorted(logged()) == pytest.approx(sorted(shares), abs=0.001)
 
 
-def test_identifier_links(spark, folder, data_dir):
+def test_identifier_links(spark, folder, data_dir, logged):
     rows, test = learn_identifier_links(spark, folder).collect(), held_out(folder)
     mentions = stored_mentions(folder)
     known = {(m.annot_type, m.identifier) for m in mentions if m.linked and m.doc_id not in test}
@@ -85,6 +99,8 @@ def test_identifier_links(spark, folder, data_dir):
         n_right = sum(row.predicted_id == row.identifier for row in linked)
         assert n_right >= 0.95 * sum(row.predicted_id is not None for row in linked)
         assert n_right >= 0.9 * sum((row.annot_type, row.identifier) in known for row in linked)
+        precision = n_right / sum(row.predicted_id is not None for row in linked)
+        assert logged()[:2] == pytest.approx([precision, n_right / len(linked)], abs=0.001)
 
 
 def test_labels_of_test_documents_are_not_learned(spark, tmp_path):
@@ -100,12 +116,35 @@ def test_labels_of_test_documents_are_not_learned(spark, tmp_path):
     assert {row.predicted_id for row in links.collect()} == {None}
 
 
-def test_sentence_boundaries(spark, folder, data_dir):
+@pytest.mark.parametrize(
+    "learner", [learn_sentence_boundaries, learn_entity_tagger, predict_gene_disease_links]
+)
+def test_spoiling_the_annotations_of_test_documents_changes_nothing(
+    spark, data_dir, tmp_path, learner
+):
+    smallest = str(Path(data_dir).with_name("sf0.001"))
+    test, rows = held_out(smallest), read_table(smallest, "annotations")
+    swapped = {"gene": "disease", "disease": "gene"}
+    spoiled = [
+        (*row[:2], swapped.get(row[2], row[2]), row[3] + 7, row[4] + 7, *row[5:])
+        for row in rows
+        if row[0] in test
+    ]
+    annotations = [row for row in rows if row[0] not in test] + spoiled
+    strings = read_table(smallest, "doc_strings")
+    expected = learner(spark, smallest).collect()
+    assert spoiled and expected
+    other = write_tables(tmp_path, annotations=annotations, doc_strings=strings)
+    assert_same_rows(learner(spark, other), expected)
+
+
+def test_sentence_boundaries(spark, folder, data_dir, logged):
     rows, texts = learn_sentence_boundaries(spark, folder).collect(), readable_strings(folder)
     stored = stored_sentences(folder, held_out(folder) & texts.keys())
     assert_sentences_tile(rows, {doc_id: texts[doc_id] for doc_id, *_ in stored})
     if folder == data_dir:
-        assert f1({(row.doc_id, *row[2:]) for row in rows}, stored) >= 0.97
+        reached = f1({(row.doc_id, *row[2:]) for row in rows}, stored)
+        assert reached >= 0.97 and logged()[-1] == pytest.approx(reached, abs=0.001)
 
 
 def test_linguistic_sentences_cover_the_listed_strings(spark, folder):
@@ -125,7 +164,7 @@ def test_agreement_of_the_splitters_with_the_store(spark, folder, data_dir):
         assert rows["linguistic"].n_both >= 0.98 * max(rows["linguistic"].n_split, len(stored))
 
 
-def test_entity_tagger(spark, folder, data_dir):
+def test_entity_tagger(spark, folder, data_dir, logged):
     rows, texts = learn_entity_tagger(spark, folder).collect(), readable_strings(folder)
     test = held_out(folder) & texts.keys()
     assert len({row[:4] for row in rows}) == len(rows)
@@ -134,16 +173,34 @@ def test_entity_tagger(spark, folder, data_dir):
         assert orig == texts[doc_id][start:end] and len(orig) == end - start > 0
     if folder == data_dir:
         stored = {m[:4] for m in stored_mentions(folder) if m[0] in test and m[1] in ENTITY_TYPES}
-        assert f1({row[:4] for row in rows}, stored) >= 0.85
+        reached = f1({row[:4] for row in rows}, stored)
+        assert reached >= 0.85 and logged()[-1] == pytest.approx(reached, abs=0.001)
 
 
-def test_suggested_links(spark, folder, data_dir):
+def known_and_new_pairs(folder) -> tuple[set, set]:
     test, pairs = held_out(folder), {False: set(), True: set()}
     for members in sentence_contents(folder):
         for gene in (m for m in members if m.linked and m.annot_type == "gene"):
             diseases = (m for m in members if m.linked and m.annot_type == "disease")
             pairs[gene.doc_id in test].update((gene.identifier, m.identifier) for m in diseases)
-    known, new = pairs[False], pairs[True] - pairs[False]
+    return pairs[False], pairs[True] - pairs[False]
+
+
+def test_with_many_pairs_suggestions_beat_the_most_popular_diseases(spark, data_dir):
+    larger = str(Path(data_dir).with_name("sf0.1"))
+    known, new = known_and_new_pairs(larger)
+    ranked = [disease for disease, _ in Counter(sorted(pair[1] for pair in known)).most_common()]
+    popular = {
+        (gene, disease)
+        for gene in dict(known)
+        for disease in islice((other for other in ranked if (gene, other) not in known), 10)
+    }
+    suggested = bag(predict_gene_disease_links(spark, larger).select("gene_id", "disease_id"))
+    assert len(known) >= 5_000 and len(suggested.keys() & new) >= len(popular & new)
+
+
+def test_suggested_links(spark, folder, data_dir, logged):
+    known, new = known_and_new_pairs(folder)
     n_known, diseases = Counter(gene for gene, _ in known), {disease for _, disease in known}
     rows = predict_gene_disease_links(spark, folder).collect()
     suggested = {(row.gene_id, row.disease_id) for row in rows}
@@ -158,6 +215,7 @@ def test_suggested_links(spark, folder, data_dir):
     )
     if folder == data_dir:
         assert len(suggested & new) >= 4 * by_chance
+        assert logged()[-1] == pytest.approx(len(suggested & new) / len(new), abs=0.001)
 
 
 def test_suggestions_equal_those_of_scoring_every_disease(spark):
@@ -207,6 +265,34 @@ def test_similar_concepts_are_of_the_same_field(spark, three_fields):
     assert all(row.identifier[0] == row.similar_id[0] for row in rows if row.identifier != "common")
 
 
+def test_every_concept_gets_its_neighbours_and_most_are_the_nearest(spark, data_dir, tmp_path):
+    listed, n_nearest = defaultdict(set), 0
+    for row in learn_concept_embeddings(spark, data_dir, str(tmp_path)).collect():
+        listed[row.annot_type, row.identifier].add(row.similar_id)
+    vectors = spark.read.parquet(str(tmp_path / "concept_vectors/rows")).toPandas()
+    for annot_type, own in vectors.groupby("annot_type"):
+        names, points = own["identifier"].to_numpy(), np.stack(own["vector"])
+        for name, order in zip(names, np.argsort(np.eye(len(own)) * 9 - points @ points.T)):
+            assert len(listed[annot_type, name]) == min(5, len(own) - 1)
+            n_nearest += len(listed[annot_type, name] & set(names[order[:5]]))
+    assert len(vectors) > 1_000 and n_nearest >= 0.9 * 5 * len(vectors)
+
+
+def test_topics_keep_the_documents_of_a_concept_together(spark, data_dir):
+    topic_of = {row.doc_id: row.topic_id for row in discover_document_topics(spark, data_dir).collect()}
+    documents = defaultdict(set)
+    for mention in (mention for mention in stored_mentions(data_dir) if mention.linked):
+        documents[mention.annot_type, mention.identifier].add(mention.doc_id)
+
+    def share_together(groups) -> float:
+        pairs = (pair for group in groups for pair in combinations(group, 2))
+        return np.mean([topic_of[first] == topic_of[second] for first, second in pairs])
+
+    assert topic_of.keys() == set().union(*documents.values())
+    specific = (group for group in documents.values() if len(group) <= 10)
+    assert share_together(specific) >= 2 * share_together([topic_of])
+
+
 def test_topics_recover_the_fields(spark, three_fields):
     rows = discover_document_topics(spark, three_fields, n_topics=3).collect()
     assert len(rows) == 120 and len({(row.doc_id[0], row.topic_id) for row in rows}) == 3
