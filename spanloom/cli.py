@@ -48,7 +48,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if default is inspect.Parameter.empty:
             command.add_argument(flag, required=True)
         elif parameter.name == "out_dir":
-            command.add_argument(flag, help="the folder for written tables; default: a scratch one")
+            command.add_argument(flag, help="the folder of written tables; default: a scratch one")
         elif isinstance(default, bool):
             command.add_argument(flag, action="store_true")
         elif isinstance(default, tuple):

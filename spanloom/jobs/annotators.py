@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.jobs.outcomes import record_outcomes, status
-from spanloom.jobs.store import store_layout
 from spanloom.model import SENTENCE_FOLDER, STORED
 from spanloom.operators.articles import plain_articles, section_annotations
 from spanloom.operators.caret_files import parse_caret_lines, valid_lines
@@ -16,19 +15,23 @@ from spanloom.operators.prose import prose_sentences
 from spanloom.operators.segments import NOT_SPACE, sentence_annotations
 from spanloom.operators.selection import with_properties
 from spanloom.sources.caret_text import caret_lines, empty_records, from_records, to_records
-from spanloom.sources.data_root import DataRoot
+from spanloom.sources.data_root import DataRoot, store_layout
+
+Splitter = Callable[[DataFrame], DataFrame]
 
 
 def annotate_sentences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split each listed string at every end mark before white space, and write caret text."""
-    return _annotate_listed(DataRoot.for_job(spark, data_dir, out_dir), sentence_annotations)
+    root = DataRoot.for_job(spark, data_dir, out_dir)
+    return annotate_keys(root, root.keys("sentences"), sentence_annotations)
 
 
 def linguistic_sentence_spans(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Split each listed string as a reader would, minding abbreviations, quotes and brackets."""
-    return _annotate_listed(DataRoot.for_job(spark, data_dir, out_dir), prose_sentences)
+    root = DataRoot.for_job(spark, data_dir, out_dir)
+    return annotate_keys(root, root.keys("sentences"), prose_sentences)
 
 
 def annotate_plain_documents(
@@ -64,13 +67,17 @@ def sentence_outcomes(keys: DataFrame, strings: DataFrame) -> DataFrame:
     )
 
 
-def _annotate_listed(root: DataRoot, split: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    keys, strings = root.keys("sentences"), root.strings()
+def annotate_keys(root: DataRoot, keys: DataFrame, split: Splitter) -> DataFrame:
+    """Write the sentences of the keys' strings as caret text and the outcomes, and read it back."""
+    strings = root.strings()
     listed = use_all_cores(strings, "doc_id").join(keys, "doc_id", "left_semi")
-    written = root.caret_table("sentences").replace(
-        to_records(caret_lines(split(listed)), F.col("annot_id") + 1).union(
-            empty_records(listed.where(~F.col("text").rlike(NOT_SPACE)), SENTENCE_FOLDER)
-        )
-    )
+    written = root.caret_table("sentences").replace(sentence_records(listed, split))
     record_outcomes(root, "sentences", sentence_outcomes(keys, strings))
     return valid_lines(parse_caret_lines(from_records(written.read()))).select(*STORED)
+
+
+def sentence_records(strings: DataFrame, split: Splitter = sentence_annotations) -> DataFrame:
+    """The caret text of the strings' sentences. That of a blank string is empty."""
+    blank = strings.where(~F.col("text").rlike(NOT_SPACE))
+    records = to_records(caret_lines(split(strings)), F.col("annot_id") + 1)
+    return records.union(empty_records(blank, SENTENCE_FOLDER))

@@ -1,4 +1,4 @@
-"""All stages in one run, from raw XML to a report."""
+"""Several stages in one run."""
 
 from collections.abc import Sequence
 
@@ -6,17 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.corpus import Corpus
-from spanloom.jobs.annotators import sentence_outcomes
-from spanloom.jobs.extraction import article_annotations, key_outcomes, parse_newest, sound
+from spanloom.jobs.annotators import annotate_keys, sentence_outcomes
+from spanloom.jobs.extraction import (
+    article_annotations,
+    extract_keys,
+    key_outcomes,
+    parse_newest,
+    sound,
+)
 from spanloom.jobs.outcomes import record_outcomes, recorded_outcomes, status
-from spanloom.jobs.store import store_layout
-from spanloom.model import TARGET_GENES
+from spanloom.jobs.store import load_listed_files
+from spanloom.model import FOLDERS, TARGET_GENES
+from spanloom.operators.caret_files import FILE
 from spanloom.operators.ranking import joined_set
 from spanloom.operators.segments import sentence_annotations
 from spanloom.operators.selection import with_properties
 from spanloom.plans.searches import in_target_sentences
 from spanloom.scratch import materialize
-from spanloom.sources.data_root import DataRoot
+from spanloom.sources.caret_text import from_records
+from spanloom.sources.data_root import DataRoot, store_layout
+
+
+def process_stage_backlogs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Take every key of every list through extraction, sentences and the build, once.
+
+    Each set comes from where it lies: its ``origin`` is ``made`` if a stage could make it, else
+    ``given`` if there is a caret file, else ``missing``. ``n_rows`` is what the store then holds.
+    Every stage replaces its own output, so a stopped run is simply started again.
+    """
+    root = DataRoot.for_job(spark, data_dir, out_dir)
+    keys = materialize(root.keys())
+    extract_keys(root, keys)
+    annotate_keys(root, keys, sentence_annotations)
+    stored = root.store().replace(store_layout(load_listed_files(root, keys))).read()
+    made = from_records(root.made_caret_records()).select(*FILE, F.lit("made").alias("made"))
+    return (
+        keys.select("doc_id", F.explode(F.lit(list(FOLDERS))).alias("folder"))
+        .join(made.distinct(), FILE, "left")
+        .join(root.caret_files().select(*FILE, F.lit("given").alias("given")), FILE, "left")
+        .join(stored.groupBy(*FILE).count(), FILE, "left")
+        .select(
+            *FILE,
+            F.coalesce("made", "given", F.lit("missing")).alias("origin"),
+            F.coalesce("count", F.lit(0)).alias("n_rows"),
+        )
+    )
 
 
 def xml_to_cell_line_report(
@@ -41,7 +77,7 @@ def xml_to_cell_line_report(
     for name, run_stage in stages.items():
         if not recorded_outcomes(root, name).has(run_id):
             record_outcomes(root, name, run_stage(), run_id)
-    selected = in_target_sentences(Corpus(root.annotations()), "cellline", targets)
+    selected = in_target_sentences(Corpus(root.store().read()), "cellline", targets)
     return (
         with_properties(selected, "identifier", "orig")
         .groupBy("identifier")
@@ -62,14 +98,14 @@ def _extract(root: DataRoot) -> DataFrame:
 
 
 def _add_sentences(root: DataRoot, tag: str) -> DataFrame:
-    strings = root.strings()
+    strings = root.string_table().read()
     root.store().append(store_layout(sentence_annotations(strings)), tag)
     return sentence_outcomes(root.keys("extract"), strings)
 
 
 def _store_outcomes(root: DataRoot) -> DataFrame:
     """A key has reached the store if its document row can be read from there."""
-    stored = Corpus(root.annotations()).sections("document").select("doc_id", "annot_id")
+    stored = Corpus(root.store().read()).sections("document").select("doc_id", "annot_id")
     return (
         root.keys("extract")
         .join(stored, "doc_id", "left")

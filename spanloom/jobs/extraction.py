@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.jobs.outcomes import record_outcomes
-from spanloom.jobs.store import store_layout
 from spanloom.model import MENTION_FOLDER, MENTION_SET, SECTION_SET, SENTENCE_SET, STORED
 from spanloom.operators.articles import (
     entity_annotations,
@@ -16,11 +15,11 @@ from spanloom.operators.articles import (
     parse_articles,
     section_annotations,
 )
-from spanloom.operators.layout import use_all_cores
+from spanloom.operators.layout import screened, use_all_cores
 from spanloom.operators.segments import sentence_annotations
 from spanloom.scratch import materialize
 from spanloom.sources.caret_text import caret_lines, empty_records, to_records
-from spanloom.sources.data_root import DataRoot
+from spanloom.sources.data_root import DataRoot, store_layout
 from spanloom.sources.output_table import OutputTable
 
 log = logging.getLogger(__name__)
@@ -38,15 +37,15 @@ def extract_xml_corpus(spark: SparkSession, data_dir: str, out_dir: str | None =
     A key without XML, or with XML that is not sound, is recorded as failed and the run goes on.
     """
     root = DataRoot.for_job(spark, data_dir, out_dir)
-    keys = root.keys("extract")
+    return extract_keys(root, root.keys("extract"))
+
+
+def extract_keys(root: DataRoot, keys: DataFrame) -> DataFrame:
+    """Write the strings, caret text and outcomes of some keys, and read them back."""
     parsed = materialize(parse_newest(root.responses(), keys))
     articles = sound(parsed)
     strings = root.string_table().replace(articles).read()
-    root.caret_table("extract").replace(
-        to_records(caret_lines(section_annotations(articles)), F.col("annot_id"))
-        .union(to_records(caret_lines(entity_annotations(articles)), F.col("seq_no") + 1))
-        .union(empty_records(articles.where(entity_count() == 0), MENTION_FOLDER))
-    )
+    root.caret_table("extract").replace(article_records(articles))
     outcomes = key_outcomes(keys, parsed).select(
         "doc_id", "n_lines", "status", "reason", "pub_year", "abstract.end_offset", entity_count()
     )
@@ -111,9 +110,12 @@ def extract_pending(root: DataRoot, responses: DataFrame, run: int) -> int:
         parsed = materialize(parse_articles(bodies))
         articles = sound(parsed)
         all_sets = F.explode(F.lit([SECTION_SET, MENTION_SET, SENTENCE_SET]))
+        sets = parsed.withColumn("annot_set", all_sets)
+        root.hide_given(root.string_table(), parsed.where(F.col("status") == "F"))
+        root.hide_given(root.store(), sets)
         root.string_table().upsert(articles, keys=parsed)
         rows = article_annotations(articles).unionByName(sentence_annotations(articles))
-        root.store().upsert(store_layout(rows), keys=parsed.withColumn("annot_set", all_sets))
+        root.store().upsert(store_layout(rows), keys=sets)
         last_run = F.lit(run).cast("bigint").alias("last_run")
         ledger.upsert(parsed.select("*", last_run, entity_count()))
     return n_pending
@@ -121,10 +123,13 @@ def extract_pending(root: DataRoot, responses: DataFrame, run: int) -> int:
 
 def parse_newest(responses: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Parse the newest response of each document, or of each one among ``keys``."""
-    newest = latest_responses(responses).select("doc_id", "raw_xml")
-    if keys is not None:
-        newest = newest.join(keys, "doc_id", "left_semi")
-    return parse_articles(use_all_cores(newest, "doc_id", scan=responses))
+    newest = latest_responses(responses) if keys is None else newest_of(responses, keys)
+    return parse_articles(use_all_cores(newest.drop("fetched_at"), "doc_id", scan=responses))
+
+
+def newest_of(responses: DataFrame, keys: DataFrame) -> DataFrame:
+    """The newest response of each key. Those of other documents are dropped before the shuffle."""
+    return latest_responses(screened(responses, keys, "doc_id")).join(keys, "doc_id", "left_semi")
 
 
 def key_outcomes(keys: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -139,6 +144,15 @@ def article_annotations(articles: DataFrame, carry: Sequence[str] = ()) -> DataF
     return section_annotations(articles, carry).unionByName(mentions)
 
 
+def article_records(articles: DataFrame) -> DataFrame:
+    """The caret text of the articles' sections and mentions; empty where there is no mention."""
+    return (
+        to_records(caret_lines(section_annotations(articles)), F.col("annot_id"))
+        .union(to_records(caret_lines(entity_annotations(articles)), F.col("seq_no") + 1))
+        .union(empty_records(articles.where(entity_count() == 0), MENTION_FOLDER))
+    )
+
+
 def sound(parsed: DataFrame) -> DataFrame:
     """The parsed responses that hold an article."""
     return parsed.where(F.col("status") == "S")

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanloom.jobs.extraction import newest_of
 from spanloom.jobs.outcomes import record_outcomes, status
-from spanloom.operators.articles import latest_responses, parse_articles
+from spanloom.model import RESPONSE_SCHEMA
+from spanloom.operators.articles import parse_articles
 from spanloom.operators.layout import use_all_cores
-from spanloom.scratch import materialize
+from spanloom.scratch import materialize_counted
 from spanloom.sources.data_root import DataRoot
 from spanloom.sources.remote import fetch_responses
 
@@ -19,25 +21,41 @@ def fetch_remote_xml(
     url_template: str,
     connections: int = 4,
     attempts: int = 3,
+    keys_per_commit: int = 100_000,
+    resume: bool = False,
 ) -> DataFrame:
     """Ask the tagging service for every listed key, log the answers and give each key's outcome.
 
-    ``url_template`` is the service's address with ``{doc_id}`` in the place of the key.
+    ``url_template`` is the service's address with ``{doc_id}`` in the place of the key. Answers are
+    saved about every ``keys_per_commit`` keys. To ``resume`` is to skip the keys that have a body.
     """
     root = DataRoot.for_job(spark, data_dir, out_dir)
-    keys = root.keys("extract")
-    responses = materialize(fetch_responses(keys, url_template, connections, attempts))
-    root.fetch_log().append(responses)
-    answered = responses.select("doc_id", status(F.col("raw_xml").isNotNull()), "response_id")
-    return record_outcomes(root, "fetch", keys.join(answered, "doc_id"))
+    keys, fetch_log = root.keys("extract"), root.fetch_log()
+    earlier = _with_body(fetch_log.read())
+    due, n_due = materialize_counted(keys.join(earlier, "doc_id", "left_anti") if resume else keys)
+    n_slices = -(-n_due // keys_per_commit)
+    for number in range(n_slices):
+        some = due.where(F.pmod(F.hash("doc_id"), F.lit(n_slices)) == number)
+        fetch_log.append(fetch_responses(some, url_template, connections, attempts))
+    bodies = _with_body(fetch_log.read())
+    bodies = bodies if resume else bodies.join(earlier, "response_id", "left_anti")
+    newest = bodies.groupBy("doc_id").agg(F.max_by("response_id", "fetched_at").alias("response_id"))
+    outcomes = keys.join(newest, "doc_id", "left").select(
+        "doc_id", "n_lines", status(F.col("response_id").isNotNull()), "response_id"
+    )
+    return record_outcomes(root, "fetch", outcomes)
 
 
 def land_xml_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the newest fetched body of each listed key, unchanged, and report keys without one."""
+    """Keep the newest fetched body of each listed key, unchanged, and report keys without one.
+
+    A rerun writes only the bodies of the keys whose newest response is not the one that is kept.
+    """
     root = DataRoot.for_job(spark, data_dir, out_dir)
     keys, responses = root.keys("extract"), root.responses()
-    newest = latest_responses(responses).join(keys, "doc_id", "left_semi")
-    landed = root.save("landed", newest.sortWithinPartitions("doc_id"))
+    table = root.output("landed", RESPONSE_SCHEMA, key=("doc_id",))
+    changed = newest_of(responses, keys).join(table.read(), ["doc_id", "response_id"], "left_anti")
+    landed = table.upsert(changed.sortWithinPartitions("doc_id")).read()
     sizes = landed.select(
         "doc_id", "response_id", F.octet_length("raw_xml").cast("bigint").alias("n_bytes")
     )
@@ -74,3 +92,7 @@ def parse_keeping_failed_bodies(responses: DataFrame) -> DataFrame:
 def rejected_responses(parsed: DataFrame) -> DataFrame:
     """The quarantine rows among responses that were parsed so."""
     return parsed.where(F.col("status") == "F").select("response_id", "doc_id", "reason", "body")
+
+
+def _with_body(responses: DataFrame) -> DataFrame:
+    return responses.where(F.col("raw_xml").isNotNull()).drop("raw_xml")

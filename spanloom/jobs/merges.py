@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.caret import set_of
 from spanloom.jobs.extraction import parse_newest, sound
-from spanloom.jobs.store import store_layout
-from spanloom.model import STORED
 from spanloom.operators.caret_files import FILE, parse_caret_files
-from spanloom.operators.layout import use_all_cores
+from spanloom.operators.layout import salted_join, use_all_cores
 from spanloom.scratch import materialize
-from spanloom.sources.data_root import DataRoot
+from spanloom.sources.data_root import DataRoot, store_layout
 
 
 def upsert_annotation_store(
@@ -19,12 +17,17 @@ def upsert_annotation_store(
     """Let each usable caret file replace its document's whole set, and give the merged store.
 
     A file is usable if it has lines and all are valid; a damaged file must not wipe out good
-    rows. The others are listed with a reason. ``origin`` tells file rows from stored ones.
+    rows. The others are listed with a reason. ``origin`` tells this merge's rows from older ones.
     """
     root = DataRoot.for_job(spark, data_dir, out_dir)
-    if not root.store().exists():
-        root.store().replace(store_layout(root.annotations()))
-    files = root.caret_files()
+    merged_now = merge_caret_files(root).withColumn("origin", F.lit("file"))
+    marked = salted_join(root.annotations(), merged_now, root.store().key, "left")
+    return marked.fillna("stored", "origin")
+
+
+def merge_caret_files(root: DataRoot) -> DataFrame:
+    """Merge the usable caret files into the whole store, and give the keys that they replaced."""
+    store, files = root.whole_store(), root.caret_files()
     lines = materialize(parse_caret_files(use_all_cores(files, *FILE)).drop("caret_line"))
     spoils_file = F.col("fatal") | (F.col("line_no") == 0)
     first_fault = F.min_by("reason", F.when(spoils_file, F.col("line_no")))
@@ -34,11 +37,11 @@ def upsert_annotation_store(
         "quarantine/unusable_files",
         files.join(checked, FILE, "left").select(*FILE, reason.alias("reason")).dropna(),
     )
-    incoming = lines.join(unusable, FILE, "left_anti").withColumns(
-        {"annot_set": set_of(F.col("folder")), "origin": F.lit("file")}
-    )
-    merged = root.store("origin STRING").upsert(store_layout(incoming)).read()
-    return merged.select(*STORED, F.coalesce("origin", F.lit("stored")).alias("origin"))
+    usable = lines.join(unusable, FILE, "left_anti")
+    incoming = usable.withColumn("annot_set", set_of(F.col("folder")))
+    keys = materialize(incoming.select(*store.key).distinct())
+    store.upsert(store_layout(incoming), keys=keys)
+    return keys
 
 
 def upsert_document_strings(
@@ -50,9 +53,7 @@ def upsert_document_strings(
     strings are written.
     """
     root = DataRoot.for_job(spark, data_dir, out_dir)
-    table = root.string_table()
-    if not table.exists():
-        table.replace(root.strings())
+    table = root.whole_strings()
     incoming = sound(parse_newest(root.responses())).select("doc_id", "text")
     stored = table.read().select("doc_id", F.struct("text").alias("stored"))
     action = (

@@ -1,28 +1,23 @@
 """Stage three: building the Parquet store from caret text, and the tables made from the store."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.corpus import Corpus
-from spanloom.functions.caret import folder_of
-from spanloom.model import MENTION, SPAN
+from spanloom.functions.caret import set_of
+from spanloom.model import MENTION
 from spanloom.operators.caret_files import (
-    FILE,
     findings,
     listed_files,
     parse_caret_files,
-    parse_caret_lines,
     valid_lines,
     without_sound_lines,
 )
 from spanloom.operators.layout import salted_join
-from spanloom.operators.operands import stacked
-from spanloom.operators.ranking import number_rows
 from spanloom.operators.selection import with_properties
-from spanloom.scratch import materialize, materialize_counted
+from spanloom.scratch import materialize
 from spanloom.sources import folders
-from spanloom.sources.caret_text import caret_lines, from_records, to_records
-from spanloom.sources.data_root import DataRoot
+from spanloom.sources.data_root import DataRoot, store_layout
 
 
 class CaretLoadError(ValueError):
@@ -42,43 +37,32 @@ def build_annotation_store(
     store = root.store()
     if folders.exists(spark, store.path):
         raise FileExistsError(f"there is a store at {store.path} already")
-    parsed = materialize(without_sound_lines(_listed_lines(root)))
+    lines = load_listed_files(root, root.keys("build"), strict)
+    listed_once = F.col("n_lines") == 1
+    repeated = salted_join(root.key_lines("build"), lines.where(~listed_once), ["doc_id"])
+    return store.replace(store_layout(lines.where(listed_once).unionByName(repeated))).read()
+
+
+def load_listed_files(root: DataRoot, keys: DataFrame, strict: bool = False) -> DataFrame:
+    """The valid lines of the keys' caret files, ready for the store; the rest is quarantined."""
+    parsed = materialize(without_sound_lines(_listed_lines(root, keys)))
     quarantine = root.save("quarantine/caret", findings(parsed))
     if strict and (fatal := quarantine.where("fatal").first()):
         raise CaretLoadError(
             f"{fatal.reason} in {fatal.folder}/{fatal.doc_id}, line {fatal.line_no}"
         )
-    lines, listed_once = valid_lines(parsed), F.col("n_lines") == 1
-    repeated = salted_join(root.key_lines("build"), lines.where(~listed_once), ["doc_id"])
-    return store.replace(store_layout(lines.where(listed_once).unionByName(repeated))).read()
-
+    empty = quarantine.where(F.col("reason") == "empty_file")
+    root.hide_given(root.store(), empty.withColumn("annot_set", set_of(F.col("folder"))))
+    return valid_lines(parsed)
 
-def caret_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check before a build: every listed file or line that would be skipped or lose data."""
-    return findings(_listed_lines(DataRoot(spark, data_dir)))
 
+def caret_load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check before a build: every listed file or line that would be skipped or lose data.
 
-def export_caret_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the distinct rows of the store as caret text, numbered within set and document.
-
-    The lines of an ordinary document are numbered in one task, those of a large one across many.
+    With an ``out_dir``, the caret text that earlier stages wrote there is checked too.
     """
-    root = DataRoot.for_job(spark, data_dir, out_dir)
-    corpus = Corpus(root.annotations())
-    large, n_large = materialize_counted(corpus.large_documents())
-    order = ["annot_id", "start_offset", "end_offset", "caret_line"]
-
-    def lines(rows: DataFrame) -> DataFrame:
-        return caret_lines(rows.distinct()).select(*FILE, *order)
-
-    ordinary = corpus.annotations.join(F.broadcast(large), "doc_id", "left_anti")
-    line_no = F.row_number().over(Window.partitionBy(*FILE).orderBy(*order))
-    numbered = lines(ordinary.repartition("doc_id")).withColumn("line_no", line_no)
-    if n_large:
-        rest = corpus.annotations.join(F.broadcast(large), "doc_id", "left_semi")
-        numbered = numbered.unionByName(number_rows(lines(rest), "line_no", order, FILE))
-    written = root.caret_table("export").replace(to_records(numbered, F.col("line_no")))
-    return from_records(written.read())
+    root = DataRoot(spark, data_dir, out_dir)
+    return findings(_listed_lines(root, root.keys("build")))
 
 
 def build_mention_table(
@@ -101,18 +85,5 @@ def mention_table(corpus: Corpus) -> DataFrame:
     )
 
 
-def store_layout(rows: DataFrame) -> DataFrame:
-    """Rows as the store keeps them: by folder, and sorted so that a scan can skip other types."""
-    if "folder" not in rows.columns:
-        rows = rows.withColumn("folder", folder_of(F.col("annot_set")))
-    return rows.sortWithinPartitions("folder", "annot_type", *SPAN)
-
-
-def _listed_lines(root: DataRoot) -> DataFrame:
-    """The parsed lines of each key, from the earlier stages' caret text if they wrote any."""
-    keys = root.keys("build")
-    tables = [root.caret_table(stage) for stage in ("extract", "sentences")]
-    written = [table.read() for table in tables if table.exists()]
-    if written:
-        return parse_caret_lines(listed_files(keys, from_records(stacked(written))))
+def _listed_lines(root: DataRoot, keys: DataFrame) -> DataFrame:
     return parse_caret_files(listed_files(keys, root.caret_files()))

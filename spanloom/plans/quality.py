@@ -17,15 +17,15 @@ from spanloom.model import (
     TYPED_SPAN,
 )
 from spanloom.operators.caret_files import parse_caret_files, valid_lines
-from spanloom.operators.concordance import CONTEXT_PARTS
 from spanloom.operators.dictionary import dictionary_mentions
 from spanloom.operators.layout import salted_join, use_all_cores
 from spanloom.operators.operands import agreement_counts, membership, spans_of, stacked
 from spanloom.operators.overlaps import overlap_counts
 from spanloom.operators.prose import prose_sentences
+from spanloom.operators.repairs import nearest_occurrences
 from spanloom.operators.segments import sentence_annotations
 from spanloom.operators.selection import with_properties
-from spanloom.operators.text import with_context, with_text
+from spanloom.operators.text import with_text
 from spanloom.scratch import materialize
 from spanloom.sources.data_root import DataRoot
 
@@ -33,9 +33,14 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 2_000
 
 
-def key_list_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each stage, the key lines with and without input, and the inputs that no line names."""
-    root = DataRoot(spark, data_dir)
+def key_list_reconciliation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """For each stage, the key lines with and without input, and the inputs that no line names.
+
+    With an ``out_dir``, what earlier stages wrote there counts as input too.
+    """
+    root = DataRoot(spark, data_dir, out_dir)
     folders_per_document = root.caret_files().groupBy("doc_id").agg(F.count_distinct("folder"))
     inputs = {
         "extract": root.responses().where(F.col("raw_xml").isNotNull()),
@@ -68,32 +73,24 @@ def mention_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def propose_offset_repairs(spark: SparkSession, data_dir: str, *, max_shift: int = 20) -> DataFrame:
+def propose_offset_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each distinct mention that misses its surface text, the nearest span that has it.
 
-    Offsets slip when an annotator counts bytes or a string is edited. A span may move by up to
-    ``max_shift`` characters; of two equally near places the earlier is proposed.
+    Offsets slip when an annotator counts bytes or a string is edited. The whole string is searched,
+    and of two equally near places the earlier is proposed. A mention that cannot be repaired keeps
+    its row, with nulls and the ``reason`` ``no_string`` or ``not_found``.
     """
     root = DataRoot(spark, data_dir)
-    start, length = F.col("start_offset"), F.length("orig")
-    mentions = with_properties(Corpus(root.annotations()).mentions(), "orig").where(length > 0)
-    resized = mentions.withColumns(
-        {"stored_end": F.col("end_offset"), "end_offset": F.try_add(start, length)}
-    )
-    astray = with_context(resized.drop("other"), root.strings(), max_shift).where(
-        (F.col("match_text") != F.col("orig")) | (F.col("end_offset") != F.col("stored_end"))
-    )
-    new_start, first = F.col("new_start"), F.greatest(start - max_shift, F.lit(0))
-    found_there = F.substr(F.concat(*CONTEXT_PARTS), new_start - first + 1, length)
-    repair = F.struct(new_start, (new_start + length).alias("new_end"))
-    places = F.when(first < F.col("n_chars"), F.sequence(first, start + max_shift))
-    return (
-        astray.withColumn("new_start", F.explode(places))
-        .where(found_there == F.col("orig"))
-        .withColumn("end_offset", F.col("stored_end"))
-        .groupBy(*MENTION, "orig")
-        .agg(F.min_by(repair, F.struct(F.abs(new_start - start), new_start)).alias("repair"))
-        .select(*MENTION, "orig", "repair.*")
+    mentions = with_properties(Corpus(root.annotations()).mentions(), "orig")
+    worded = mentions.where(F.col("orig") != "").select(*MENTION, "orig")
+    new_start = F.col("new_start")
+    reason = F.when(F.col("n_chars").isNull(), "no_string").when(new_start.isNull(), "not_found")
+    return nearest_occurrences(worded, root.strings()).select(
+        *worded.columns,
+        new_start,
+        (new_start + F.length("orig")).alias("new_end"),
+        (new_start - F.col("start_offset")).alias("shift"),
+        reason.alias("reason"),
     )
 
 

@@ -30,11 +30,10 @@ from spanloom.plans.searches import (
     near_targets,
 )
 from spanloom.scratch import materialize
+from spanloom.sources.data_root import DataRoot
 
 log = logging.getLogger(__name__)
 
-YEARS_IN_LOG = 500
-
 
 def corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the document rows, the rows of each set, and the distinct documents."""
@@ -78,7 +77,7 @@ def genes_in_target_sentences(
 ) -> DataFrame:
     """For each target as ``anchor_id``, rank the genes in its sentences, itself included."""
     corpus = Corpus.read(spark, data_dir)
-    sentences = _sentences_by_anchor(corpus, corpus.mentions_of(targets))
+    sentences = materialize(_sentences_by_anchor(corpus, corpus.mentions_of(targets)))
     return rank_identifiers(_genes_by_anchor(corpus, sentences, targets), by=["anchor_id"])
 
 
@@ -93,13 +92,22 @@ def abstract_gene_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_query_scenarios(
-    spark: SparkSession, data_dir: str, *, targets: Sequence[str] = TARGET_GENES, top: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    targets: Sequence[str] = TARGET_GENES,
+    top: int = 5,
 ) -> DataFrame:
-    """The leading identifiers of all rankings in one run. The corpus's counts go to the log."""
-    corpus = Corpus.read(spark, data_dir)
+    """The leading identifiers of all rankings in one run.
+
+    The corpus's counts go to the log, and the documents of every year to a table.
+    """
+    root = DataRoot.for_job(spark, data_dir, out_dir)
+    corpus = Corpus(root.annotations())
     log.info("corpus: %s", count_rows(corpus).drop("n_doc_ids").first().asDict())
-    years = count_years(corpus).orderBy("pub_year").take(YEARS_IN_LOG)
-    log.info("documents per year: %s", dict(years))
+    root.save("documents_per_year", count_years(corpus))
+    log.info("documents per year: written to %s", root.output_path("documents_per_year"))
 
     anchors = materialize(corpus.mentions_of(targets))
     sentences = materialize(_sentences_by_anchor(corpus, anchors))
@@ -150,5 +158,7 @@ def _sentences_by_anchor(corpus: Corpus, anchors: DataFrame) -> DataFrame:
 
 
 def _genes_by_anchor(corpus: Corpus, sentences: DataFrame, targets: Sequence[str]) -> DataFrame:
-    genes = corpus.mentions("gene").withColumn("anchor_id", F.explode(F.lit(sorted(set(targets)))))
+    """All genes are searched once. Only the few that are found are tried for each target."""
+    found = contained_in(corpus.mentions("gene"), spans_of(sentences))
+    genes = found.withColumn("anchor_id", F.explode(F.lit(sorted(set(targets)))))
     return contained_in(genes, sentences, by=["anchor_id"])

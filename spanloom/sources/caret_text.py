@@ -50,3 +50,14 @@ def from_records(records: DataFrame) -> DataFrame:
         line_no.alias("line_no"),
         F.when(line_no > 0, line).alias("caret_line"),
     )
+
+
+def as_files(records: DataFrame) -> DataFrame:
+    """The records that annotators made from one string or article each, as rows of caret files."""
+    lines = F.sort_array(F.collect_list(F.struct("line_no", "caret_line")))["caret_line"]
+    return (
+        from_records(records)
+        .groupBy("doc_id", "folder")
+        .agg(F.array_join(lines, "\n").alias("caret_text"))
+        .select("doc_id", "folder", F.current_timestamp().alias("written_at"), "caret_text")
+    )

@@ -1,13 +1,14 @@
 """A data root: the folder with a corpus's inputs, and the folder that its jobs write to.
 
-Each input is looked for in three places, in this order:
+An input is *given* as a Parquet file or folder such as ``doc_strings.parquet``, or else as plain
+files: key lists in ``keys/``; one file per document in ``xml/``, ``str/`` and the three set folders;
+one Parquet folder per set in ``parquet/``.
 
-1. the table that an earlier stage wrote to the output folder, which is how stages are chained;
-2. a Parquet file or folder such as ``doc_strings.parquet``;
-3. plain files: key lists in ``keys/``; one file per document in ``xml/``, ``str/`` and the three
-   set folders; one Parquet folder per set in ``parquet/``.
+What earlier stages wrote to the output folder is laid over the given input, document by document
+and set by set. That is how stages are chained, and how a user brings some sets and makes others.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanloom import model
+from spanloom.functions.caret import folder_of
+from spanloom.operators.layout import salted_join
 from spanloom.operators.operands import stacked
 from spanloom.scratch import new_folder
 from spanloom.sources import caret_text, folders
@@ -62,55 +65,61 @@ class DataRoot:
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
-    def key_lines(self, stage: str) -> DataFrame:
-        """The ``doc_id`` on every line of a stage's key list. Plain lists serve all stages."""
+    def key_lines(self, stage: str | None = None) -> DataFrame:
+        """The ``doc_id`` on every line of one stage's key list, or of all. Plain lists serve all."""
         if self._only_loose("doc_keys", "keys"):
             return read_key_list(self.spark, f"{self.path}/keys")
-        return self.table("doc_keys").where(F.col("stage") == stage).select("doc_id")
+        lines = self.table("doc_keys")
+        return (lines.where(F.col("stage") == stage) if stage else lines).select("doc_id")
 
-    def keys(self, stage: str) -> DataFrame:
-        """The distinct keys of a stage, with how often each is listed as ``n_lines``."""
+    def keys(self, stage: str | None = None) -> DataFrame:
+        """The distinct keys of ``key_lines``, with how often each is listed as ``n_lines``."""
         return self.key_lines(stage).groupBy("doc_id").agg(F.count("*").alias("n_lines"))
 
     def responses(self) -> DataFrame:
-        """The log of fetches from the tagging service."""
-        if self._written("fetched"):
-            return self.fetch_log().read()
-        if self._only_loose("xml_responses", "xml"):
-            files = read_document_files(self.spark, f"{self.path}/xml")
-            return files.select(F.xxhash64("doc_id", "modified_at"), "*").toDF(
-                "response_id", "doc_id", "fetched_at", "raw_xml"
-            )
-        return self.table("xml_responses")
+        """The log of fetches from the tagging service, given and fetched here."""
+        if not self.fetch_log().exists():
+            return self._given_responses()
+        given = [self._given_responses()] if self._is_given("xml_responses", "xml") else []
+        return stacked([self.fetch_log().read(), *given])
 
     def strings(self) -> DataFrame:
         """The document strings."""
-        if self._written("strings"):
-            return self.string_table().read()
-        if self._only_loose("doc_strings", "str"):
-            files = read_document_files(self.spark, f"{self.path}/str")
-            return files.select("doc_id", F.col("content").alias("text"))
-        return self.table("doc_strings")
-
-    def caret_files(self) -> DataFrame:
-        """The caret files that wait to be loaded."""
-        loose = [folder for folder in model.FOLDERS if self._only_loose("caret_files", folder)]
-        if not loose:
-            return self.table("caret_files")
-        return stacked(
-            read_document_files(self.spark, f"{self.path}/{folder}")
-            .select("doc_id", F.lit(folder), "modified_at", "content")
-            .toDF("doc_id", "folder", "written_at", "caret_text")
-            for folder in loose
-        )
+        return self._laid_over(self.string_table(), self._given_strings, "doc_strings", "str")
 
     def annotations(self) -> DataFrame:
         """The stored annotations of all sets."""
-        if self._written("store"):
-            return self.store().read().select(*model.STORED)
-        if self._only_loose("annotations", "parquet"):
-            return read_set_folders(self.spark, f"{self.path}/parquet")
-        return self.table("annotations")
+        rows = self._laid_over(self.store(), self._given_annotations, "annotations", "parquet")
+        return rows.select(*model.STORED)
+
+    def caret_files(self) -> DataFrame:
+        """The caret files that wait to be loaded. A made one, even empty, replaces a given one."""
+        records = self.made_caret_records()
+        if records is None:
+            return self._given_caret_files()
+        made = caret_text.as_files(records)
+        if not self._is_given("caret_files", *model.FOLDERS):
+            return made
+        file = ["doc_id", "folder"]
+        return made.unionByName(self._given_caret_files().join(made, file, "left_anti"))
+
+    def made_caret_records(self) -> DataFrame | None:
+        """The caret text of the extraction and sentence stages, if any of them has run."""
+        tables = [self.caret_table(stage) for stage in ("extract", "sentences")]
+        written = [table.read() for table in tables if table.exists()]
+        return stacked(written) if written else None
+
+    def whole_strings(self) -> OutputTable:
+        """The string table with the given strings copied into it, ready to be merged into."""
+        return self._made_whole(self.string_table(), self.strings)
+
+    def whole_store(self) -> OutputTable:
+        """The store with the given annotations copied into it, ready to be merged into."""
+        return self._made_whole(self.store(), lambda: store_layout(self.annotations()))
+
+    def hide_given(self, table: OutputTable, keys: DataFrame) -> None:
+        """Let a written table stand for ``keys`` even where it has no row for them."""
+        self._hidden(table).append(keys.select(*table.key).distinct())
 
     def output(self, name: str, schema: str | StructType, **layout) -> OutputTable:
         """A table in the output folder; ``layout`` is passed on to ``OutputTable``."""
@@ -140,21 +149,82 @@ class DataRoot:
             f"caret/{stage}", caret_text.RECORD_SCHEMA, partition_by=("folder",), file_format="text"
         )
 
-    def store(self, *extra_columns: str) -> OutputTable:
+    def store(self) -> OutputTable:
         """The written annotations, one folder per set. A document's set is replaced as a whole."""
-        schema = ", ".join(["folder STRING", model.ANNOTATION_SCHEMA, *extra_columns])
-        key = ("doc_id", "annot_set")
+        schema, key = f"folder STRING, {model.ANNOTATION_SCHEMA}", ("doc_id", "annot_set")
         return self.output(
             "store", schema, key=key, many_rows_per_key=True, partition_by=("folder",)
         )
 
+    def document_files(self, folder: str) -> DataFrame:
+        """The plain files in a folder, and for the listed keys the empty ones too."""
+        keys = self.key_lines() if self._is_given("doc_keys", "keys") else None
+        return read_document_files(self.spark, f"{self.path}/{folder}", keys)
+
+    def _given_responses(self) -> DataFrame:
+        if not self._only_loose("xml_responses", "xml"):
+            return self.table("xml_responses")
+        files = self.document_files("xml").select(F.xxhash64("doc_id", "modified_at"), "*")
+        return files.toDF("response_id", "doc_id", "fetched_at", "raw_xml")
+
+    def _given_strings(self) -> DataFrame:
+        if not self._only_loose("doc_strings", "str"):
+            return self.table("doc_strings")
+        return self.document_files("str").select("doc_id", F.col("content").alias("text"))
+
+    def _given_caret_files(self) -> DataFrame:
+        loose = [folder for folder in model.FOLDERS if self._only_loose("caret_files", folder)]
+        if not loose:
+            return self.table("caret_files")
+        return stacked(
+            self.document_files(folder)
+            .select("doc_id", F.lit(folder), "modified_at", "content")
+            .toDF("doc_id", "folder", "written_at", "caret_text")
+            for folder in loose
+        )
+
+    def _given_annotations(self) -> DataFrame:
+        if not self._only_loose("annotations", "parquet"):
+            return self.table("annotations")
+        return read_set_folders(self.spark, f"{self.path}/parquet")
+
+    def _laid_over(self, table: OutputTable, given: Callable[[], DataFrame], *places) -> DataFrame:
+        if not table.exists():
+            return given()
+        written = table.read()
+        if self._is_whole(table) or not self._is_given(*places):
+            return written
+        taken = written.select(*table.key).union(self._hidden(table).read()).distinct()
+        join = salted_join if table.many_rows_per_key else DataFrame.join
+        rest = join(given(), taken, list(table.key), "left_anti")
+        return rest.unionByName(written.select(*rest.columns))
+
+    def _made_whole(self, table: OutputTable, all_rows: Callable[[], DataFrame]) -> OutputTable:
+        if not self._is_whole(table):
+            table.replace(all_rows())
+            folders.create_file(self.spark, f"{table.path}/whole")
+        return table
+
+    def _is_whole(self, table: OutputTable) -> bool:
+        return folders.exists(self.spark, f"{table.path}/whole")
+
+    def _hidden(self, table: OutputTable) -> OutputTable:
+        schema = StructType([table.schema[name] for name in table.key])
+        return OutputTable(self.spark, f"{table.path}/hidden", schema)
+
     def _table_path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
-    def _written(self, name: str) -> bool:
-        return folders.exists(self.spark, f"{self.output_path(name)}/commits")
+    def _is_given(self, table: str, *loose: str) -> bool:
+        paths = [self._table_path(table), *(f"{self.path}/{folder}" for folder in loose)]
+        return any(folders.exists(self.spark, path) for path in paths)
 
     def _only_loose(self, table: str, folder: str) -> bool:
-        return not folders.exists(self.spark, self._table_path(table)) and folders.exists(
-            self.spark, f"{self.path}/{folder}"
-        )
+        return not self._is_given(table) and folders.exists(self.spark, f"{self.path}/{folder}")
+
+
+def store_layout(rows: DataFrame) -> DataFrame:
+    """Rows as the store keeps them: by folder, and sorted so that a scan can skip other types."""
+    if "folder" not in rows.columns:
+        rows = rows.withColumn("folder", folder_of(F.col("annot_set")))
+    return rows.sortWithinPartitions("folder", "annot_type", *model.SPAN)

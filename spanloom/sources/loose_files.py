@@ -1,9 +1,22 @@
-"""Inputs that are kept as plain files: key lists, and folders with one file per document."""
+"""Plain files: key lists, folders with one file per document, and one Parquet folder per set."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterator
+from datetime import UTC, datetime
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanloom.model import STORED
+from spanloom.functions.caret import set_of
+from spanloom.functions.properties import percent_encode
+from spanloom.model import FOLDERS, STORED
+from spanloom.sources import folders
+from spanloom.sources.folders import locate
+
+# A key is its own file name unless a file system or Spark's listing would treat it specially.
+_PLAIN_NAME = r"\A(?![._])[ -~&&[^%/\\:*?\[\]{}]]+\z"
+_ESCAPED = "%"
 
 
 def read_key_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -11,18 +24,64 @@ def read_key_list(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder).toDF("doc_id")
 
 
-def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's name as ``doc_id``, its ``modified_at`` and its UTF-8 ``content``.
+def file_name(key: Column) -> Column:
+    """The key itself, or where that will not do, ``%`` and the percent-encoded key."""
+    escaped = F.concat(F.lit(_ESCAPED), percent_encode(key))
+    return F.when(key.rlike(_PLAIN_NAME), key).otherwise(escaped)
+
+
+def read_document_files(spark: SparkSession, folder: str, keys: DataFrame | None) -> DataFrame:
+    """Each file's key as ``doc_id``, its ``modified_at`` and its UTF-8 ``content``.
 
-    Spark passes over files without any bytes, so these look like missing ones.
+    Spark passes over files without any bytes. So for those of ``keys`` that got no row, the
+    executors look whether the file is there, and an empty file is told from a missing one.
     """
-    # The name comes as part of a URI, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return spark.read.text(folder, wholetext=True).select(
-        name.alias("doc_id"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("content"),
+    name = F.substring_index("path", "/", -1)
+    unescaped = F.when(name.startswith(_ESCAPED), F.try_url_decode(F.substr(name, F.lit(2))))
+    files = spark.read.load(folder, "binaryFile").select(
+        F.coalesce(unescaped, name).alias("doc_id"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").cast("string"),
     )
+    if keys is None:
+        return files
+    uri = folders.qualified(spark, folder)
+
+    def empty_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            file_system, path = locate(uri)
+            found = file_system.get_file_info([f"{path}/{name}" for name in batch["name"]])
+            times = pa.array([file.mtime for file in found], pa.timestamp("us", "UTC"))
+            rows = pa.record_batch({"doc_id": batch["doc_id"], "modified_at": times})
+            yield rows.filter(pa.array([file.size == 0 for file in found], pa.bool_()))
+
+    unseen = keys.select("doc_id").distinct().join(files, "doc_id", "left_anti")
+    named = unseen.withColumn("name", file_name(F.col("doc_id")))
+    empty = named.mapInArrow(empty_files, "doc_id STRING, modified_at TIMESTAMP")
+    return files.unionByName(empty.withColumn("content", F.lit("")))
+
+
+def write_document_files(files: DataFrame, root: str) -> int:
+    """Write each row's ``content`` to ``root/folder/KEY``, and count the files.
+
+    A file gets its name only when it is complete, so a task can safely be run again.
+    """
+    uri = folders.qualified(files.sparkSession, root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            file_system, path = locate(uri)
+            for folder in batch["folder"].unique():
+                file_system.create_dir(f"{path}/{folder}")
+            for folder, name, content in zip(*batch.columns):
+                unfinished = f"{path}/{folder}/.{uuid.uuid4().hex}"
+                with file_system.open_output_stream(unfinished, compression=None) as file:
+                    file.write(content.as_buffer())
+                file_system.move(unfinished, f"{path}/{folder}/{name}")
+            yield batch.select(["folder"])
+
+    named = files.select("folder", file_name(F.col("doc_id")).alias("name"), "content")
+    return named.mapInArrow(write, "folder STRING").count()
 
 
 def read_set_folders(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,3 +89,19 @@ def read_set_folders(spark: SparkSession, folder: str) -> DataFrame:
     rows = spark.read.parquet(f"{folder}/*")
     written_as = {name.replace("_", "").lower(): name for name in rows.columns}
     return rows.select(*(written_as[name.replace("_", "")] for name in STORED)).toDF(*STORED)
+
+
+def write_set_folders(annotations: DataFrame, folder: str) -> None:
+    """Publish the three sets as plain Parquet folders; rows of other sets are left out.
+
+    They are written beside ``folder`` and then take its name together, so that a reader never
+    finds a mixture. An earlier publication is kept for its owner as ``folder.until-TIME``.
+    """
+    spark, stamp = annotations.sparkSession, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    unfinished = f"{folder}.unfinished-{stamp}"
+    for name in FOLDERS:
+        rows = annotations.where(F.col("annot_set") == set_of(F.lit(name)))
+        rows.select(*STORED).write.parquet(f"{unfinished}/{name}")
+    if folders.exists(spark, folder):
+        folders.rename(spark, folder, f"{folder}.until-{stamp}")
+    folders.rename(spark, unfinished, folder)

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanloom import scratch
 from spanloom.sources.data_root import DataRoot
 
 FILES_PER_BATCH = 10_000
@@ -28,14 +29,19 @@ def run_stream(
 
     After a stop Spark delivers the unfinished batch again, and it gets the same tag. Tables that
     have committed the tag skip the write. A batch that comes out of state must be computed in
-    any case, or the state is not saved.
+    any case, or the state is not saved. The scratch tables of a batch are freed when it ends.
     """
+
+    def write_and_free(batch: DataFrame, batch_id: int) -> None:
+        with scratch.scope(root.spark):
+            write_batch(batch, f"{name}-{batch_id}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _state_on_disk(root.spark):
         query = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", root.output_path(f"progress/{name}"))
-            .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{name}-{batch_id}"))
+            .foreachBatch(write_and_free)
             .trigger(**trigger)
             .start()
         )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from spanloom.corpus import Corpus
 from spanloom.functions.caret import ABORT_MARK, set_of
-from spanloom.jobs.store import store_layout
 from spanloom.model import CARET_FILE_SCHEMA, MENTION_FOLDER, SENTENCE_FOLDER, STORED, TARGET_GENES
 from spanloom.operators.caret_files import (
     FINDING_SCHEMA,
@@ -20,7 +19,7 @@ from spanloom.operators.layout import use_all_cores
 from spanloom.operators.selection import with_properties
 from spanloom.plans.searches import in_target_sentences
 from spanloom.scratch import materialize
-from spanloom.sources.data_root import DataRoot
+from spanloom.sources.data_root import DataRoot, store_layout
 from spanloom.streaming.batches import FILES_PER_BATCH, run_stream
 
 MATCH_SCHEMA = (
@@ -67,13 +66,15 @@ def stream_target_sentence_matches(
     after the matches, so a batch that is delivered again finds the same partners.
     """
     root = DataRoot.for_job(spark, data_dir, out_dir)
-    waiting = root.output("target_matches/waiting", CARET_FILE_SCHEMA, key=("doc_id",))
+    waiting = root.output(
+        "target_matches/waiting", CARET_FILE_SCHEMA, key=("doc_id",), bucketed=True
+    )
     matches = root.output("target_matches/found", MATCH_SCHEMA)
 
     def write_batch(batch: DataFrame, tag: str) -> None:
         document = Window.partitionBy("doc_id")
         has_both = F.min("folder").over(document) != F.max("folder").over(document)
-        partners = waiting.read().join(batch, "doc_id", "left_semi")
+        partners = waiting.look_up(batch)
         files = materialize(partners.unionByName(batch).withColumn("has_both", has_both))
         lines = valid_lines(parse_caret_files(use_all_cores(files.where("has_both"), "doc_id")))
         rows = lines.withColumn("annot_set", set_of(F.col("folder"))).select(*STORED)

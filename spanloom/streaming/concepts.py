@@ -32,6 +32,7 @@ def stream_concept_counts(
         "concept_counts",
         "annot_type STRING, identifier STRING, n_mentions BIGINT, n_documents BIGINT",
         key=CONCEPT,
+        bucketed=True,
     )
     mention_or_document = F.array(F.struct("start_offset", "end_offset", "annot_id"), F.lit(None))
     sightings = (
@@ -50,8 +51,7 @@ def stream_concept_counts(
             .agg(F.count("mention"), F.count_if(F.col("mention").isNull()))
             .toDF(*CONCEPT, *COUNTS)
         )
-        known = table.read().join(gains, list(CONCEPT), "left_semi")
-        updated = known.unionByName(gains).groupBy(*CONCEPT).sum(*COUNTS)
+        updated = table.look_up(gains).unionByName(gains).groupBy(*CONCEPT).sum(*COUNTS)
         table.upsert(updated.toDF(*CONCEPT, *COUNTS), tag)
 
     run_stream(sightings, root, "concept_counts", write_batch, interval, "update")

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from spanloom.jobs.extraction import article_annotations, sound
 from spanloom.jobs.landing import parse_keeping_failed_bodies, rejected_responses
-from spanloom.jobs.store import store_layout
 from spanloom.model import ANNOTATION_SCHEMA, MENTION_FOLDER, SENTENCE_FOLDER, STRING_SCHEMA
 from spanloom.operators.articles import parse_articles
 from spanloom.operators.layout import use_all_cores
 from spanloom.operators.segments import sentence_annotations
 from spanloom.scratch import materialize
-from spanloom.sources.data_root import DataRoot
+from spanloom.sources.data_root import DataRoot, store_layout
 from spanloom.streaming.batches import FILES_PER_BATCH, run_stream
 
 
@@ -68,15 +67,16 @@ def stream_current_strings(
         "current_strings",
         "doc_id STRING, response_id BIGINT, text STRING, n_versions BIGINT, fetched_at TIMESTAMP",
         key=("doc_id",),
+        bucketed=True,
     )
 
     def write_batch(batch: DataFrame, tag: str) -> None:
         articles = sound(parse_articles(use_all_cores(batch, "response_id")))
         versions = articles.withColumn("n_versions", F.lit(1))
         arrived = materialize(versions.select(table.schema.names))
-        known = table.read().join(arrived.select("doc_id").distinct(), "doc_id", "left_semi")
         merged = (
-            known.unionByName(arrived)
+            table.look_up(arrived)
+            .unionByName(arrived)
             .groupBy("doc_id")
             .agg(
                 F.max(F.struct("fetched_at", "response_id", "text")).alias("newest"),

@@ -10,6 +10,7 @@ from tests.plain import graphs
 from tests.plain.formats import (
     caret_rows,
     mark,
+    markup_rows,
     properties,
     read_article,
     sentence_spans,
@@ -18,6 +19,7 @@ from tests.plain.formats import (
 from tests.support import read_table
 
 TARGETS = ("672", "675")
+SETS = {"om": "section", "pubtator": "pubtator", "scnlp": "scnlp"}
 PLAIN_VERSIONS = {}
 
 
@@ -273,3 +275,98 @@ def gene_network_pagerank(data_dir):
 @plain_version
 def gene_hops_from_targets(data_dir):
     return graphs.hop_rows(gene_graph(data_dir), TARGETS)
+
+
+@plain_version
+def propose_offset_repairs(data_dir):
+    texts = dict(read_table(data_dir, "doc_strings"))
+    for mention in stored_mentions(data_dir):
+        text, orig, start = texts.get(mention.doc_id), mention.orig, mention.start
+        if not orig or (len(orig) == mention.end - start and (text or "").startswith(orig, start)):
+            continue
+        places = [at for at in range(len(text or "")) if text.startswith(orig, at)]
+        if places:
+            best = min(places, key=lambda at: abs(at - start))
+            yield *mention[:5], orig, best, best + len(orig), best - start, None
+        else:
+            yield *mention[:5], orig, None, None, None, "no_string" if text is None else "not_found"
+
+
+@plain_version
+def xml_markup_annotations(data_dir):
+    responses = read_table(data_dir, "xml_responses")
+    return [(*row[:2], *element) for row in responses for element in markup_rows(row[3])]
+
+
+@plain_version
+def process_stage_backlogs(data_dir):
+    bodies, texts = latest_bodies(data_dir), dict(read_table(data_dir, "doc_strings"))
+    files = {row[:2]: row[3] for row in read_table(data_dir, "caret_files")}
+    for key in dict(read_table(data_dir, "doc_keys")):
+        article, text, made = read_article(bodies.get(key)), texts.get(key), {}
+        if not article.reason:
+            text, made = article.text, {"om": 3, "pubtator": len(article.mentions)}
+        if text is not None:
+            made["scnlp"] = len(sentence_spans(text))
+        for folder in SETS:
+            if folder in made:
+                yield key, folder, "made", made[folder]
+            elif (key, folder) in files:
+                yield key, folder, "given", len(list(caret_rows(files[key, folder])))
+            else:
+                yield key, folder, "missing", 0
+
+
+@plain_version
+def refresh_store_from_xml(data_dir):
+    texts = dict(read_table(data_dir, "doc_strings"))
+    counts = Counter(row[:2] for row in read_table(data_dir, "annotations"))
+    known = {*texts, *(doc_id for doc_id, _ in counts)}
+    lengths = {doc_id: len(text) for doc_id, text in texts.items() if text is not None}
+    rows = {
+        key: (None, "kept", lengths.get(key), *(counts[key, name] for name in SETS.values()))
+        for key in known
+    }
+    newest = {row[1]: row for row in oldest_first(data_dir) if row[3] is not None}
+    for response_id, doc_id, _, body in newest.values():
+        if not (article := read_article(body)).reason:
+            sizes = len(article.text), 3, len(article.mentions), len(sentence_spans(article.text))
+            rows[doc_id] = response_id, "replaced" if doc_id in known else "inserted", *sizes
+    return [(doc_id, *row) for doc_id, row in rows.items()]
+
+
+def published(data_dir, replacements: dict):
+    sets = defaultdict(list)
+    for doc_id, *row in read_table(data_dir, "annotations"):
+        sets[doc_id, row[0]].append(row)
+    for (doc_id, annot_set), rows in (sets | replacements).items():
+        _, _, starts, ends, _, others = zip(*rows)
+        for folder in (folder for folder in SETS if SETS[folder] == annot_set):
+            yield folder, doc_id, len(rows), min(starts), max(ends), len("".join(filter(None, others)))
+
+
+@plain_version
+def publish_current_store(data_dir):
+    return published(data_dir, {})
+
+
+@plain_version
+def publish_plain_store(data_dir):
+    usable = {
+        (doc_id, SETS[folder]): rows
+        for doc_id, folder, _, text in read_table(data_dir, "caret_files")
+        if len(rows := list(caret_rows(text))) == len(text.rstrip("\n").split("\n"))
+    }
+    return published(data_dir, usable)
+
+
+@plain_version
+def pack_document_files(data_dir):
+    files = {row[:2]: row[3] for row in read_table(data_dir, "caret_files")}
+    files |= {(doc_id, "str"): text for doc_id, text in read_table(data_dir, "doc_strings")}
+    for key in dict(read_table(data_dir, "doc_keys")):
+        for folder in ("str", *SETS):
+            if (content := files.get((key, folder))) is None:
+                yield key, folder, "missing", None, None
+            else:
+                yield key, folder, "present" if content else "empty", len(content.encode()), content

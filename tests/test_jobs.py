@@ -6,11 +6,13 @@ All articles and caret lines here are made up for the tests.
 from datetime import timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from spanloom.cli import main
 from spanloom.jobs.annotators import annotate_sentences
-from spanloom.jobs.end_to_end import xml_to_cell_line_report
+from spanloom.jobs.end_to_end import process_stage_backlogs, xml_to_cell_line_report
+from spanloom.jobs.exchange import publish_current_store, publish_plain_store
 from spanloom.jobs.extraction import (
     extract_new_responses,
     extract_xml_corpus,
@@ -19,12 +21,22 @@ from spanloom.jobs.extraction import (
 from spanloom.jobs.landing import fetch_remote_xml, land_xml_responses, xml_rejected_responses
 from spanloom.jobs.merges import upsert_annotation_store, upsert_document_strings
 from spanloom.jobs.outcomes import recorded_outcomes, totals
-from spanloom.jobs.store import CaretLoadError, build_annotation_store
+from spanloom.jobs.refresh import refresh_store_from_xml
+from spanloom.jobs.store import CaretLoadError, build_annotation_store, caret_load_rejects
 from spanloom.model import ANNOTATION_SCHEMA, RESPONSE_SCHEMA
 from spanloom.operators.caret_files import FINDING_SCHEMA
+from spanloom.plans.quality import key_list_reconciliation, propose_offset_repairs
+from spanloom.plans.scenarios import run_query_scenarios
 from spanloom.sources.data_root import DataRoot
-from tests.odd_corpus import MID_MARCH, annotation_xml, article_xml, caret_line, write_tables
-from tests.support import assert_same_rows, frame, read_table, stop_before_commit
+from tests.odd_corpus import (
+    MID_MARCH,
+    SCHEMAS,
+    annotation_xml,
+    article_xml,
+    caret_line,
+    write_tables,
+)
+from tests.support import assert_same_rows, bag, frame, read_table, stop_before_commit
 
 EARLY, LATE = MID_MARCH - timedelta(days=1), MID_MARCH + timedelta(days=1)
 ARTICLE = article_xml(rest=annotation_xml() + annotation_xml(2, 7, 2, "CellLine", "L:1", "XY"))
@@ -70,20 +82,52 @@ def run(job, root: DataRoot, **options):
     return job(root.spark, root.path, root.out_dir, **options)
 
 
+def changed(root: DataRoot, folder, **tables: list[tuple]) -> DataRoot:
+    """A root with the same output folder, and other rows in some input tables."""
+    same = {name: read_table(root.path, name) for name in SCHEMAS}
+    return DataRoot(root.spark, write_tables(folder / "changed", **(same | tables)), root.out_dir)
+
+
 def test_stages_build_on_each_other(root):
     for job in (extract_xml_corpus, extract_xml_corpus, annotate_sentences, build_annotation_store):
         run(job, root)
-    assert_same_rows(root.annotations(), rows_of("a"))
-    assert_same_rows(root.strings(), [("a", "AB1 in XY. It grew.")])
+    brought = ("b", "scnlp", "sentence", 0, 19, 5, None)
+    assert_same_rows(root.store().read().drop("folder"), [*rows_of("a"), brought])
+    assert_same_rows(root.annotations(), [*rows_of("a"), *rows_of("b")[:5], brought])
+    assert_same_rows(root.strings(), [("a", "AB1 in XY. It grew."), ("z", None)])
     for stage in ("extract", "sentences"):
         assert totals(recorded_outcomes(root, stage).read()) == (4, 1, 3)
 
 
-def test_landing_again_adds_no_copies(root):
+def test_earlier_stages_hide_no_given_document(spark, data_dir, tmp_path):
+    extract_xml_corpus(spark, data_dir, str(tmp_path))
+    for job in (annotate_sentences, build_annotation_store):
+        alone, chained = (job(spark, data_dir, out_dir) for out_dir in (None, str(tmp_path)))
+        sets = [set(bag(rows.select("doc_id", "annot_set"))) for rows in (alone, chained)]
+        assert set() < sets[0] <= sets[1]
+
+
+def test_made_caret_text_reaches_the_merge_and_the_reconciliation(root):
+    for job in (extract_xml_corpus, annotate_sentences):
+        run(job, root)
+    assert run(key_list_reconciliation, root).where("stage = 'build'").first().n_ready == 1
+    merged = run(upsert_annotation_store, root).where("origin = 'file'")
+    assert_same_rows(merged.drop("origin"), rows_of("a"))
+
+
+def test_landing_again_writes_only_changed_bodies(root, tmp_path):
+    def bodies_on_disk():
+        return root.spark.read.parquet(root.output_path("landed/rows")).select("response_id")
+
     for _ in range(2):
         run(land_xml_responses, root)
-    landed = root.output("landed", RESPONSE_SCHEMA).read()
-    assert_same_rows(landed.select("doc_id", "raw_xml"), [("a", ARTICLE), ("b", "<cut")])
+    landed = root.output("landed", RESPONSE_SCHEMA, key=("doc_id",))
+    assert_same_rows(landed.read().select("doc_id", "raw_xml"), [("a", ARTICLE), ("b", "<cut")])
+    assert_same_rows(bodies_on_disk(), [(2,), (5,)])
+
+    run(land_xml_responses, changed(root, tmp_path, xml_responses=[(7, "b", LATE, ARTICLE)]))
+    assert_same_rows(landed.read().select("response_id"), [(2,), (7,)])
+    assert_same_rows(bodies_on_disk(), [(2,), (5,), (7,)])
 
 
 def test_rejected_responses_keep_their_body(root):
@@ -106,7 +150,7 @@ def test_extracting_again_replaces_all_earlier_output(root):
     stop_before_commit("extracted", partial(run, resume_xml_extraction, root))
     run(resume_xml_extraction, root)
     assert_same_rows(root.annotations(), rows_of("a"))
-    assert_same_rows(root.strings(), [("a", "AB1 in XY. It grew.")])
+    assert_same_rows(root.strings(), [("a", "AB1 in XY. It grew."), ("z", None)])
 
     files = sorted(root.annotations().inputFiles())
     assert run(extract_new_responses, root).count() == 0
@@ -132,6 +176,59 @@ def test_a_stopped_or_repeated_merge_gives_the_same_store(root):
     assert_same_rows(unusable.read(), [("scnlp", "too_few_fields"), ("om", "no_lines")])
 
 
+def test_rows_of_an_earlier_merge_count_as_stored(root, tmp_path):
+    run(upsert_annotation_store, root)
+    later = changed(root, tmp_path, caret_files=[("b", "om", LATE, "1^section^title^0^4")])
+    merged = run(upsert_annotation_store, later).where("other IS NULL")
+    assert_same_rows(merged.select("doc_id", "origin"), [("a", "stored"), ("b", "file")])
+
+
+def test_any_parquet_reader_finds_the_merged_store(root):
+    stop_before_commit("store", partial(run, publish_plain_store, root))
+    for job in (publish_plain_store, publish_current_store):
+        run(job, root)
+        expected = [*rows_of("a")[:5], ("a", "scnlp", "sentence", 0, 19, 5, None), *rows_of("b")]
+        assert_same_rows(root.spark.read.parquet(root.output_path("parquet/*")), expected)
+        assert_same_rows(pq.read_table(root.output_path("parquet")), expected)
+
+
+def test_stopped_backlogs_are_started_again(root):
+    stop_before_commit("store", partial(run, process_stage_backlogs, root))
+    found = run(process_stage_backlogs, root).where("origin <> 'missing'")
+    made = [("a", "om", "made", 3), ("a", "pubtator", "made", 2), ("a", "scnlp", "made", 2)]
+    assert_same_rows(found, [*made, ("b", "om", "given", 0), ("b", "scnlp", "given", 1)])
+
+
+def test_a_stopped_refresh_is_finished_even_if_its_xml_is_gone(root, tmp_path):
+    revised = changed(root, tmp_path, xml_responses=[(8, "a", LATE, article_xml("New.", ""))])
+    root.whole_strings()
+    stop_before_commit("strings", partial(run, refresh_store_from_xml, revised))
+    run(refresh_store_from_xml, changed(root, tmp_path, xml_responses=[(9, "a", LATE, "<cut")]))
+    assert_same_rows(root.strings(), [("a", "New. "), ("z", None)])
+    sets = root.annotations().where("doc_id = 'a'").groupBy("annot_set").count()
+    assert_same_rows(sets, [("section", 3), ("scnlp", 1)])
+    assert totals(recorded_outcomes(root, "refresh").read()) == (1, 0, 1)
+
+
+def test_the_scenario_run_reports_counts_and_every_year(root, tmp_path, caplog):
+    years = [(str(n), "section", "document", 0, 1, 1, f"year={n}") for n in range(1420, 2021)]
+    with caplog.at_level("INFO", "spanloom"):
+        run(run_query_scenarios, changed(root, tmp_path, annotations=years + rows_of("a")[3:6]))
+    assert "'n_documents': 601, 'n_section': 601, 'n_entity': 2, 'n_sentence': 1" in caplog.text
+    written = root.output("documents_per_year", "pub_year STRING, n_documents BIGINT").read()
+    assert_same_rows(written, [(str(year), 1) for year in range(1420, 2021)])
+
+
+def test_offsets_are_repaired_however_far_they_slipped(root, tmp_path):
+    places = [("a", 0, "AB1"), ("a", 2**40, "AB1"), ("a", 500, "AB1"), ("a", 9, "XY2"), ("z", 0, "AB1")]
+    rows = [(key, "pubtator", "gene", at, at + 3, 0, f"orig={orig}") for key, at, orig in places]
+    strings = [("a", "é" * 500 + "AB1" + " " * 900 + "AB1")]
+    folder = changed(root, tmp_path, annotations=rows, doc_strings=strings).path
+    repairs = propose_offset_repairs(root.spark, folder).select("new_start", "shift", "reason")
+    unrepaired = [(None, None, "not_found"), (None, None, "no_string")]
+    assert_same_rows(repairs, [(500, 500, None), (1403, 1403 - 2**40, None), *unrepaired])
+
+
 def test_merging_strings_again_changes_no_text(root):
     for action in ("updated", "unchanged"):
         expected = [("a", "AB1 in XY. It grew.", action), ("z", None, "kept")]
@@ -143,7 +240,7 @@ def test_the_whole_run_can_be_restarted(root, run_id):
     report = partial(run, xml_to_cell_line_report, root, run_id=run_id)
     stop_before_commit("outcomes/sentences", report)
     assert_same_rows(report(), [("L:1", "XY", 1, 1)])
-    assert_same_rows(root.annotations(), rows_of("a"))
+    assert_same_rows(root.store().read().drop("folder"), rows_of("a"))
     assert len(root.string_table().unused_folders()) == (0 if run_id else 1)
 
 
@@ -162,6 +259,29 @@ def test_fetched_responses_feed_extraction(spark, tmp_path):
     assert_same_rows(extracted, [("a b", 2), ("absent", None)])
 
 
+def test_a_resumed_fetch_asks_only_for_keys_without_a_body(spark, tmp_path):
+    write_files(tmp_path, {"keys/list": "a\nb\n", "service/a": ARTICLE})
+    root = DataRoot(spark, str(tmp_path), str(tmp_path / "out"))
+    url_template = (tmp_path / "service").as_uri() + "/{doc_id}"
+    fetch = partial(run, fetch_remote_xml, root, url_template=url_template, attempts=1)
+    assert totals(fetch(keys_per_commit=1)) == (2, 1, 1)
+    write_files(tmp_path, {"service/b": ARTICLE})
+    assert totals(fetch(resume=True)) == (2, 2, 0)
+    assert_same_rows(root.responses().select("doc_id"), [("a",), ("b",), ("b",)])
+
+
+def test_given_sets_combine_with_made_sentences_and_empty_files_count(spark, tmp_path):
+    lines = "\n".join(caret_line(*row) for row in ARTICLE_ROWS[:3])
+    files = {"keys/list": "a\nb\n", "str/a": "AB1 in XY. It grew.", "om/a": lines}
+    write_files(tmp_path, files | dict.fromkeys(["pubtator/a", "str/b", "om/b", "pubtator/b"], ""))
+    root = DataRoot(spark, str(tmp_path), str(tmp_path / "out"))
+    run(annotate_sentences, root)
+    assert totals(recorded_outcomes(root, "sentences").read()) == (2, 2, 0)
+    assert_same_rows(run(caret_load_rejects, root).select("reason"), [("empty_file",)] * 4)
+    built = run(build_annotation_store, root, strict=True)
+    assert_same_rows(built.drop("folder"), rows_of("a")[:3] + rows_of("a")[5:])
+
+
 def test_the_command_line_runs_the_stages_on_plain_files(spark, tmp_path):
     files = {"keys/list": "a+b c\nbare\n", "xml/a+b c": ARTICLE, "xml/bare": article_xml()}
     write_files(tmp_path, files)

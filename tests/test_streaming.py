@@ -3,13 +3,17 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
 import pytest
 
+from spanloom import scratch
 from spanloom.catalog import catalog
 from spanloom.equivalent_sql import equivalent_sql
-from spanloom.streaming.responses import stream_fetch_outcomes
-from tests.odd_corpus import MID_MARCH, odd_tables, write_table
+from spanloom.sources import folders, output_table
+from spanloom.sources.data_root import DataRoot
+from spanloom.streaming.responses import stream_current_strings, stream_fetch_outcomes
+from tests.odd_corpus import MID_MARCH, article_xml, odd_tables, write_table
 from tests.plain.queries import PLAIN_VERSIONS
 from tests.support import assert_same_rows, run_sql, stop_before_commit
 
@@ -65,3 +69,32 @@ def test_with_an_interval_a_stream_waits_for_more_files(spark, tmp_path):
             finally:
                 query.stop()
     assert_same_rows(running.result(), [(MID_MARCH, 2, 1, 1, 4)])
+
+
+def test_a_late_batch_costs_no_more_than_an_early_one(spark, tmp_path, monkeypatch):
+    for n in range(18):
+        response = (n, str(n % 5), MID_MARCH, article_xml(f"Title {n}.", "Text."))
+        write_table(tmp_path / f"xml_responses.parquet/{n}.parquet", "xml_responses", [response])
+    calls_per_batch, scope, resolve = [0], scratch.scope, folders.resolve
+
+    def begin_batch(session):
+        calls_per_batch.append(0)
+        return scope(session)
+
+    def count_call(session, path):
+        calls_per_batch[-1] += 1
+        return resolve(session, path)
+
+    monkeypatch.setattr(output_table, "LAYERS_PER_MERGE", 3)
+    monkeypatch.setattr(scratch, "scope", begin_batch)
+    monkeypatch.setattr(folders, "resolve", count_call)
+    shared, out_dir = Path(scratch.shared_folder(spark)), str(tmp_path / "out")
+    in_scratch = set(shared.iterdir())
+    result = stream_current_strings(spark, str(tmp_path), out_dir, files_per_batch=1)
+
+    expected = [(str(n % 5), n, f"Title {n}. Text.", n // 5 + 1) for n in range(13, 18)]
+    assert_same_rows(result, expected)
+    assert set(shared.iterdir()) == in_scratch
+    assert calls_per_batch[2:5] == calls_per_batch[14:17]
+    layers = DataRoot(spark, out_dir).output("current_strings", result.schema).last_commit().layers
+    assert [layer.tier for layer in layers] == [0, 2, 1, 1, 0, 0]
