@@ -39,8 +39,8 @@ def fetch_remote_xml(
         fetch_log.append(fetch_responses(some, url_template, connections, attempts))
     bodies = _with_body(fetch_log.read())
     bodies = bodies if resume else bodies.join(earlier, "response_id", "left_anti")
-    newest = bodies.groupBy("doc_id").agg(F.max_by("response_id", "fetched_at").alias("response_id"))
-    outcomes = keys.join(newest, "doc_id", "left").select(
+    newest = F.max_by("response_id", "fetched_at").alias("response_id")
+    outcomes = keys.join(bodies.groupBy("doc_id").agg(newest), "doc_id", "left").select(
         "doc_id", "n_lines", status(F.col("response_id").isNotNull()), "response_id"
     )
     return record_outcomes(root, "fetch", outcomes)

@@ -37,7 +37,8 @@ def refresh_store_from_xml(
         _merge_once(root, staged)
     _merge_once(root, staged.replace(parsed))
 
-    counts = (F.count_if(F.col("annot_set") == own).alias(name) for name, own in COUNTED_SETS.items())
+    annot_set = F.col("annot_set")
+    counts = (F.count_if(annot_set == own).alias(name) for name, own in COUNTED_SETS.items())
     return (
         strings.read()
         .select("doc_id", F.length("text").cast("bigint").alias("n_chars"))

@@ -16,7 +16,7 @@ from spanloom.model import CONCEPT, SPAN
 from spanloom.operators.cooccurrence import SENTENCE, pair_members, sentence_members
 from spanloom.operators.graph import both_directions
 from spanloom.operators.layout import salted_join
-from spanloom.operators.ranking import top_rows
+from spanloom.operators.ranking import number_rows, top_rows
 from spanloom.operators.text import with_text
 from spanloom.scratch import materialize
 from spanloom.sources.data_root import DataRoot
@@ -90,7 +90,8 @@ def _leaves(vectors: DataFrame, n_trees: int, leaf_size: int) -> DataFrame:
         sides = np.einsum("nd,tbd->ntb", points, normals) > 0
         return pa.array((sides @ (1 << np.arange(sides.shape[2]))).tolist(), pa.list_(pa.int64()))
 
-    placed = materialize(vectors.select(*CONCEPT, F.posexplode(paths("vector")).alias("tree", "path")))
+    in_each_tree = F.posexplode(paths("vector")).alias("tree", "path")
+    placed = materialize(vectors.select(*CONCEPT, in_each_tree))
     ordered = number_rows(placed, "place", ["path", "identifier"], ["annot_type", "tree"])
     n_leaves = F.greatest(F.floor(F.col("count") / leaf_size), F.lit(1))
     run = F.floor((F.col("place") - 1) * n_leaves / F.col("count")).alias("run")

@@ -11,7 +11,9 @@ from spanloom.operators.text import with_text
 from spanloom.scratch import materialize
 
 _PASSAGE_ORDER = ("start_offset", "end_offset", "annot_type")
-_ANNOTATION = '<annotation id="%d">%s<location offset="%d" length="%d"/><text>%s</text></annotation>'
+_ANNOTATION = (
+    '<annotation id="%d">%s<location offset="%d" length="%d"/><text>%s</text></annotation>'
+)
 _PASSAGE = "<passage>%s<offset>%d</offset><text>%s</text>%s</passage>"
 _ARTICLE = "<collection><document><id>%s</id>%s</document></collection>"
 
@@ -37,7 +39,7 @@ def articles_as_xml(sections: DataFrame, mentions: DataFrame, strings: DataFrame
     annotations = (
         with_properties(placed.where(F.col("passage").isNotNull()), "identifier", "orig")
         .groupBy("doc_id", "passage")
-        .agg(_in_order(F.col("annot_id"), _annotation()).alias("inner"), F.count("*").alias("n_inner"))
+        .agg(_in_order("annot_id", _annotation()).alias("inner"), F.count("*").alias("n_inner"))
     )
     years = (
         with_properties(of_type(sections, "document"), "year")
@@ -58,8 +60,8 @@ def articles_as_xml(sections: DataFrame, mentions: DataFrame, strings: DataFrame
 
 def _annotation() -> Column:
     start, infons = F.col("start_offset"), _infons(type="annot_type", identifier="identifier")
-    text = escaped(F.coalesce("orig", F.lit("")))
-    return F.format_string(_ANNOTATION, "annot_id", infons, start, F.col("end_offset") - start, text)
+    length, text = F.col("end_offset") - start, escaped(F.coalesce("orig", F.lit("")))
+    return F.format_string(_ANNOTATION, "annot_id", infons, start, length, text)
 
 
 def _passage() -> Column:
@@ -77,6 +79,6 @@ def _infons(**values: Column | str) -> Column:
     return F.concat_ws("", *elements)
 
 
-def _in_order(order: Column | str, element: Column) -> Column:
+def _in_order(order: str, element: Column) -> Column:
     ordered = F.sort_array(F.collect_list(F.struct(order, element.alias("element"))))
     return F.array_join(ordered["element"], "")

@@ -29,11 +29,12 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 def read_passages(responses: DataFrame) -> DataFrame:
     """Replace ``raw_xml`` by its ``passages``, or by the ``reason`` why there are none."""
     prepared = computed_once(responses, prepared=article_xml.prepare_body(F.col("raw_xml")))
-    parsed = computed_once(prepared, tree=article_xml.parse_body(F.col("prepared"))).drop("prepared")
+    parsed = computed_once(prepared, tree=article_xml.parse_body(F.col("prepared")))
     tree = F.col("tree")
     reason = article_xml.body_problem(tree)
     passages = F.when(reason.isNull(), article_xml.passages(tree))
-    return computed_once(parsed, reason=reason, passages=passages).drop("raw_xml", "tree")
+    read = computed_once(parsed, reason=reason, passages=passages)
+    return read.drop("raw_xml", "prepared", "tree")
 
 
 def parse_articles(responses: DataFrame) -> DataFrame:

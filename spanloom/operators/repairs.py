@@ -46,7 +46,7 @@ def nearest_occurrences(spans: DataFrame, strings: DataFrame) -> DataFrame:
 
 
 def _nearest(text: Column, backwards: Column, n_chars: Column, text_start: Column) -> Column:
-    """Where in ``text`` the occurrence of ``orig`` starts that is nearest to the offset ``from``."""
+    """Where in ``text`` the occurrence of ``orig`` starts that is nearest to ``from``."""
     orig = F.col("orig")
     at = F.greatest(F.col("from") - text_start, F.lit(0))
     last = n_chars - F.length(orig)

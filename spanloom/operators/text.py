@@ -49,10 +49,11 @@ def _with_slices(
     ids = (F.when(length <= 2**bits, first.bitwiseAND(-(2**bits)) + bits) for bits in STRIDE_BITS)
     keyed = rows.withColumn("tile_id", F.coalesce(*ids))
     tile_start = F.col("tile_id") - _stride_bits(F.col("tile_id"))
-    cuts = {
-        name: F.substr("tile", _clip(borders[left] - tile_start + 1), borders[right] - borders[left])
-        for name, (left, right) in slices.items()
-    }
+
+    def cut(left: Column, right: Column) -> Column:
+        return F.substr("tile", _clip(left - tile_start + 1), right - left)
+
+    cuts = {name: cut(borders[left], borders[right]) for name, (left, right) in slices.items()}
     tiled = keyed.join(asked_tiles(keyed, strings), ["doc_id", "tile_id"], "left")
     return computed_once(tiled, **cuts).select(*rows.columns, "n_chars", *cuts)
 

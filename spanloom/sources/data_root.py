@@ -1,8 +1,8 @@
 """A data root: the folder with a corpus's inputs, and the folder that its jobs write to.
 
 An input is *given* as a Parquet file or folder such as ``doc_strings.parquet``, or else as plain
-files: key lists in ``keys/``; one file per document in ``xml/``, ``str/`` and the three set folders;
-one Parquet folder per set in ``parquet/``.
+files: key lists in ``keys/``; one file per document in ``xml/``, ``str/`` and the three set
+folders; one Parquet folder per set in ``parquet/``.
 
 What earlier stages wrote to the output folder is laid over the given input, document by document
 and set by set. That is how stages are chained, and how a user brings some sets and makes others.
@@ -66,7 +66,7 @@ class DataRoot:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     def key_lines(self, stage: str | None = None) -> DataFrame:
-        """The ``doc_id`` on every line of one stage's key list, or of all. Plain lists serve all."""
+        """The ``doc_id`` on every line of one stage's list, or of all. Plain lists serve all."""
         if self._only_loose("doc_keys", "keys"):
             return read_key_list(self.spark, f"{self.path}/keys")
         lines = self.table("doc_keys")

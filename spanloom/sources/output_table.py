@@ -79,14 +79,15 @@ class OutputTable:
 
     def last_commit(self) -> Commit:
         """The present state; number 0 before the first write."""
+        if not self.exists():
+            return Commit(0, [], [])
         try:
-            number = int(folders.read_file(self.spark, f"{self.path}/latest")) if self.exists() else 0
+            number = int(folders.read_file(self.spark, f"{self.path}/latest"))
         except (Py4JJavaError, ValueError):
-            number = 0
+            # A stop can leave the note missing or half written. The commits themselves decide.
+            number = 1
         while folders.exists(self.spark, self._commit_path(number + 1)):
             number += 1
-        if not number:
-            return Commit(0, [], [])
         layers, tags = json.loads(folders.read_file(self.spark, self._commit_path(number)))
         return Commit(number, [Layer(*layer) for layer in layers], tags)
 
@@ -141,7 +142,7 @@ class OutputTable:
         ]
 
     def _add(self, last: Commit, layer: Layer, tag: str) -> None:
-        """Commit one more layer and merge full tiers. The first layer may be huge, and is spared."""
+        """Commit one more layer and merge full tiers. The first, maybe huge, is spared."""
         last = self._commit(last, [*last.layers, layer], tag)
         while True:
             older, newest = last.layers[:-LAYERS_PER_MERGE], last.layers[-LAYERS_PER_MERGE:]
@@ -164,7 +165,8 @@ class OutputTable:
         return layer._replace(has_rows=self._write("rows", layer, rows.select(*self.schema.names)))
 
     def _with_keys(self, layer: Layer, keys: DataFrame) -> Layer:
-        return layer._replace(has_keys=self._write("keys", layer, keys.select(*self.key).distinct()))
+        distinct = keys.select(*self.key).distinct()
+        return layer._replace(has_keys=self._write("keys", layer, distinct))
 
     def _write(self, part: str, layer: Layer, rows: DataFrame) -> bool:
         """Write one part of a layer, and tell whether there is anything to read."""

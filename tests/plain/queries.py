@@ -342,7 +342,8 @@ def published(data_dir, replacements: dict):
     for (doc_id, annot_set), rows in (sets | replacements).items():
         _, _, starts, ends, _, others = zip(*rows)
         for folder in (folder for folder in SETS if SETS[folder] == annot_set):
-            yield folder, doc_id, len(rows), min(starts), max(ends), len("".join(filter(None, others)))
+            n_chars = sum(len(other or "") for other in others)
+            yield folder, doc_id, len(rows), min(starts), max(ends), n_chars
 
 
 @plain_version

@@ -54,7 +54,9 @@ def test_the_elements_of_every_damaged_body(spark):
     assert_same_rows(markup_annotations(read_markup(responses)), expected)
 
 
-@pytest.mark.parametrize("original", [ARTICLE, MARKED_UP, article_xml(rest=annotation_xml())], ids=len)
+@pytest.mark.parametrize(
+    "original", [ARTICLE, MARKED_UP, article_xml(rest=annotation_xml())], ids=len
+)
 def test_every_cut_and_every_slip_gets_the_same_verdict(spark, original):
     bodies = damaged(original)
 

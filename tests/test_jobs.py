@@ -220,7 +220,7 @@ def test_the_scenario_run_reports_counts_and_every_year(root, tmp_path, caplog):
 
 
 def test_offsets_are_repaired_however_far_they_slipped(root, tmp_path):
-    places = [("a", 0, "AB1"), ("a", 2**40, "AB1"), ("a", 500, "AB1"), ("a", 9, "XY2"), ("z", 0, "AB1")]
+    places = [*(("a", at, "AB1") for at in (0, 500, 2**40)), ("a", 9, "XY2"), ("z", 0, "AB1")]
     rows = [(key, "pubtator", "gene", at, at + 3, 0, f"orig={orig}") for key, at, orig in places]
     strings = [("a", "é" * 500 + "AB1" + " " * 900 + "AB1")]
     folder = changed(root, tmp_path, annotations=rows, doc_strings=strings).path

@@ -279,7 +279,7 @@ def test_every_concept_gets_its_neighbours_and_most_are_the_nearest(spark, data_
 
 
 def test_topics_keep_the_documents_of_a_concept_together(spark, data_dir):
-    topic_of = {row.doc_id: row.topic_id for row in discover_document_topics(spark, data_dir).collect()}
+    topic_of = dict(row[:2] for row in discover_document_topics(spark, data_dir).collect())
     documents = defaultdict(set)
     for mention in (mention for mention in stored_mentions(data_dir) if mention.linked):
         documents[mention.annot_type, mention.identifier].add(mention.doc_id)

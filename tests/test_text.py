@@ -58,8 +58,8 @@ def test_only_the_strings_and_tiles_that_are_asked_for_are_cut(spark, as_on_a_cl
 
 
 def test_the_offset_audit_shuffles_all_mentions_once(spark, as_on_a_cluster, data_dir):
-    joins = [line for line in plan_of(mention_offset_audit(spark, data_dir)).split("\n") if "Join" in line]
-    assert len([line for line in joins if "LeftOuter" in line]) == 1 and len(joins) == 3
+    plan = plan_of(mention_offset_audit(spark, data_dir))
+    assert (plan.count("Join"), plan.count("LeftOuter")) == (3, 1)
 
 
 def test_few_spans_pick_their_strings_before_the_shuffle(spark, as_on_a_cluster):
