@@ -132,7 +132,7 @@ def complete_bins(lengths: Sequence[int], capacity: int, max_steps: float) -> li
     """
     best, bound, total = best_fit(lengths, capacity), fewest_bins(lengths, capacity), sum(lengths)
     stock = Stock(lengths, max_steps)
-    # ``branches[i]`` has the largest item of bin i and its untried fillings; ``bins[i]`` the choice.
+    # A branch has a bin's largest item and its untried fillings; ``bins`` has the present choices.
     branches, bins, waste, deepest = [], [], 0, 0
     while len(best) > bound:
         spare = (len(best) - 1) * capacity - total - waste

@@ -25,8 +25,9 @@ class ChainCrf:
         for start, end in pairwise(offsets.tolist()):
             off, on, came_from = 0.0, evidence[start], []
             for gain in evidence[start + 1 : end]:
-                came_from.append((on + turn_off >= off + stay_off, on + stay_on >= off + turn_on))
-                off, on = max(off + stay_off, on + turn_off), max(off + turn_on, on + stay_on) + gain
+                to_off, to_on = (off + stay_off, on + turn_off), (off + turn_on, on + stay_on)
+                came_from.append((to_off[1] >= to_off[0], to_on[1] >= to_on[0]))
+                off, on = max(to_off), max(to_on) + gain
             path = [on >= off]
             for choice in reversed(came_from):
                 path.append(choice[path[-1]])

@@ -66,7 +66,8 @@ class MerkleForest:
             differing = materialize(self._mismatches(compared[-1], depth))
             if differing.isEmpty():
                 return compared + [level.limit(0) for level in self.levels[depth + 1 :]]
-            compared.append(level.join(differing, list(PATH[:depth]), "left_semi") if depth else level)
+            parent = list(PATH[:depth])
+            compared.append(level.join(differing, parent, "left_semi") if parent else level)
         return compared
 
     def audit(self) -> DataFrame:
@@ -86,7 +87,7 @@ class MerkleForest:
         have the same damage, and so do empty ones.
         """
         leaves = materialize(self.descent()[-1])
-        copies = F.collect_list(F.struct("replica", "digest", "is_sound", "length", "record_id", "target_uri"))
+        copies = F.collect_list(F.struct(*leaves.drop(*PATH).columns))
         places = (
             self._mismatches(leaves, len(PATH), copies.alias("copies"))
             .select("file", "offset", "copies", _by_votes(F.col("copies")).alias("sound"))
@@ -140,10 +141,8 @@ def _by_votes(copies: Column) -> Column:
 def _findings(places: DataFrame) -> DataFrame:
     leading = F.get("sound", 0)
     own = F.get(F.filter("copies", lambda copy: copy["replica"] == F.col("replica")), 0)
-    is_tie = F.exists(
-        "sound",
-        lambda copy: (copy["standing"] == leading["standing"]) & (copy["digest"] != F.col("digest")),
-    )
+    rivals = F.filter("sound", lambda copy: copy["digest"] != F.col("digest"))
+    is_tie = F.exists(rivals, lambda copy: copy["standing"] == leading["standing"])
     finding = (
         F.when(~own["is_sound"], "damaged")
         .when(leading.isNull(), None)

@@ -58,13 +58,14 @@ def fingerprints(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     """
     grams_per_window = min_lines - gram_lines + 1
 
+    def gram(lines: Column, at: Column) -> Column:
+        return F.struct(F.xxhash64(lines["hash"]).alias("hash"), at.alias("at"))
+
+    def window_minima(grams: Column) -> Column:
+        return _windows(grams, grams_per_window, lambda window, _: F.array_min(window))
+
     def winnow(lines: Column) -> Column:
-        grams = _windows(
-            lines,
-            gram_lines,
-            lambda part, at: F.struct(F.xxhash64(part["hash"]).alias("hash"), at.alias("at")),
-        )
-        least = let(grams, lambda g: _windows(g, grams_per_window, lambda part, _: F.array_min(part)))
+        least = let(_windows(lines, gram_lines, gram), window_minima)
         return let(least, lambda choices: _each_choice_once(choices, lines, min_lines))
 
     numbered = F.transform(

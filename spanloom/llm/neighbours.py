@@ -29,7 +29,7 @@ from spanloom.llm.kd_tree import KdTree
 from spanloom.llm.tasks import Batches, n_parts, one_task_each, sorted_groups
 from spanloom.scratch import materialize
 
-_QUERIES_AT_ONCE = 512
+_QUERIES_AT_ONCE, _COPIES_AT_ONCE = 512, 4_096
 _SAMPLE_PER_CELL = 64
 _ROUNDING = 1e-12
 _TIE_BREAKING_NOISE = 1e-9
@@ -71,7 +71,8 @@ class _Space:
         projections = np.einsum("nd,dm->nm", np.column_stack([scaled, height]), self.directions)
         # A trace of noise lets the tree cut a mass of equal vectors into cells like any other.
         ids = rows["vec_id"].to_numpy()
-        return _Vectors(ids, values, projections + mix(ids)[:, None] / 2.0**64 * _TIE_BREAKING_NOISE)
+        noise = mix(ids)[:, None] / 2.0**64 * _TIE_BREAKING_NOISE
+        return _Vectors(ids, values, projections + noise)
 
     def squared_reach(self, queries: _Vectors, floors: np.ndarray) -> np.ndarray:
         """The stopping test: how far away a vector that scores ``floors`` may be projected."""
@@ -83,9 +84,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     """The value below which a chi-square variable stays with a probability, to three decimals."""
 
     def distribution(thousandths: int) -> float:
-        half, shape = thousandths / 2000, degrees / 2
-        logs = ((shape + n) * math.log(half) - half - math.lgamma(shape + n + 1) for n in range(600))
-        return sum(map(math.exp, logs))
+        half, powers = thousandths / 2000, (degrees / 2 + n for n in range(600))
+        return sum(math.exp(n * math.log(half) - half - math.lgamma(n + 1)) for n in powers)
 
     return (1 + bisect_left(range(1, 500_000), probability, key=distribution)) / 1000
 
@@ -154,34 +154,39 @@ def _blocks(batches: Batches) -> Batches:
             yield batch[first : first + _QUERIES_AT_ONCE]
 
 
-def _fit_cells(vectors: DataFrame, n_vectors: int, space: _Space, settings: SearchSettings) -> KdTree:
+def _fit_cells(
+    vectors: DataFrame, n_vectors: int, space: _Space, settings: SearchSettings
+) -> KdTree:
     def project(batches: Batches) -> Batches:
         for block in _blocks(batches):
             yield pa.record_batch({"value": space.vectors(block, False).projections.ravel()})
 
-    n_cells = min(n_parts(n_vectors, settings.cell_size), n_parts(settings.max_sample, _SAMPLE_PER_CELL))
+    most_cells = n_parts(settings.max_sample, _SAMPLE_PER_CELL)
+    n_cells = min(n_parts(n_vectors, settings.cell_size), most_cells)
     one_in = n_parts(n_vectors, n_cells * _SAMPLE_PER_CELL)
     sample = vectors.where(F.xxhash64("vec_id") % one_in == 0).mapInArrow(project, "value DOUBLE")
-    return KdTree.fit(sample.toArrow()["value"].to_numpy().reshape(-1, settings.n_projections), n_cells)
+    points = sample.toArrow()["value"].to_numpy().reshape(-1, settings.n_projections)
+    return KdTree.fit(points, n_cells)
 
 
 def _route(batches: Batches, role: str, space: _Space, cells: KdTree, per_cell: int) -> Batches:
     """Address each vector to one shard of its cell, or each query to all shards of some cells."""
+    is_query = role != "indexed"
     for block in _blocks(batches):
-        vectors = space.vectors(block, as_queries=role != "indexed")
+        vectors = space.vectors(block, is_query)
         rows, targets = np.arange(len(block)), cells.leaves_of(vectors.projections)
         if role == "abroad":
             reach = space.squared_reach(vectors, block["floor"].to_numpy())
             within = cells.squared_gaps(vectors.projections) <= reach[:, None]
             within[rows, targets] = False
             rows, targets = np.nonzero(within)
-        parts = [(mix(vectors.ids) % per_cell).astype(int)] if role == "indexed" else range(per_cell)
-        for part in parts:
+        for part in range(per_cell) if is_query else [(mix(vectors.ids) % per_cell).astype(int)]:
             shards = (targets * per_cell + part).astype(np.int32)
-            for some in np.array_split(np.arange(len(rows)), n_parts(len(rows), 8 * _QUERIES_AT_ONCE)):
-                address = {"shard": shards[some], "is_query": np.full(len(some), role != "indexed")}
-                load = {name: block[name].take(rows[some]) for name in ("vec_id", "floor", "embedding")}
-                yield pa.record_batch(address | load)
+            for first in range(0, len(rows), _COPIES_AT_ONCE):
+                some = slice(first, first + _COPIES_AT_ONCE)
+                copies = block.select(["vec_id", "floor", "embedding"]).take(rows[some])
+                copies = copies.add_column(0, "is_query", np.full(len(copies), is_query))
+                yield copies.add_column(0, "shard", shards[some])
 
 
 def _search_shard(batches: Batches, space: _Space, k: int, leaf_size: int) -> Batches:
@@ -201,9 +206,9 @@ class _ShardIndex:
         self._space, self._k = space, k
         vectors = space.vectors(rows, as_queries=False)
         # Of equal vectors only the first k + 1 can be among the best of any query.
-        kinds = np.unique(vectors.values.view(f"V{vectors.values[0].nbytes}"), return_inverse=True)[1]
-        by_kind = np.argsort(kinds.ravel(), kind="stable")
-        kept = by_kind[ranges(0, np.bincount(kinds.ravel())) <= k]
+        as_bytes = vectors.values.view(f"V{vectors.values[0].nbytes}").ravel()
+        kinds = np.unique(as_bytes, return_inverse=True)[1]
+        kept = np.argsort(kinds, kind="stable")[ranges(0, np.bincount(kinds)) <= k]
         self._tree = KdTree.fit(vectors.projections[kept], n_parts(len(kept), leaf_size))
         leaves = self._tree.leaves_of(vectors.projections[kept])
         self._offsets = offsets_of(np.bincount(leaves, minlength=len(self._tree)))
@@ -228,9 +233,12 @@ class _ShardIndex:
             last, leading = order[ranks == self._k], order[ranks <= self._k]
             floors[asking[last]] = scores[last]
             best = asking[leading], ids[leading], scores[leading]
-        return pa.record_batch({"query_id": queries.ids[best[0]], "vec_id": best[1], "score": best[2]})
+        asking, ids, scores = best
+        return pa.record_batch({"query_id": queries.ids[asking], "vec_id": ids, "score": scores})
 
-    def _verify(self, leaf: int, queries: _Vectors, asking: np.ndarray, floors: np.ndarray) -> tuple:
+    def _verify(
+        self, leaf: int, queries: _Vectors, asking: np.ndarray, floors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs that reach their query's floor.
 
         A matrix product rounds equal rows differently, so these pairs are scored again one by one.
@@ -238,6 +246,7 @@ class _ShardIndex:
         rows, asked = slice(*self._offsets[leaf : leaf + 2]), queries.values[asking]
         slack = _ROUNDING * self._space.max_norm * np.abs(asked).sum(axis=1)
         near, places = np.nonzero(asked @ self._values[rows].T >= (floors[asking] - slack)[:, None])
-        ids, scores = self._ids[rows][places], (asked[near] * self._values[rows][places]).sum(axis=1)
+        ids = self._ids[rows][places]
+        scores = (asked[near] * self._values[rows][places]).sum(axis=1)
         counts = (ids != queries.ids[asking[near]]) & (scores >= floors[asking[near]])
         return asking[near[counts]], ids[counts], scores[counts]

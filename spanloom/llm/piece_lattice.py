@@ -77,12 +77,12 @@ class PrefixViterbi:
         self._forget()
 
     def encode(self, sorted_words: Iterable[str]) -> tuple[list[int], list[int]]:
-        """The ids of all words, and the offsets between the words. Ties go to the longer last piece."""
+        """The ids of all words, and the offsets between them. Ties go to the longer last piece."""
         if self._n_answers > _REMEMBERED_ANSWERS:
             self._forget()
         only_one_path = self._vocabulary.by_merging
-        # A node is a forward score, the last piece and its reversed ids, the node before that piece,
-        # and a table of the pieces that each next character would complete.
+        # A node is a forward score, the last piece and its reversed ids, the node before that
+        # piece, and a table of the pieces that each next character would complete.
         root = (0.0, "", (), None, self._tables[""])
         path, previous, ids, offsets = [root], "", [], [0]
         for word in sorted_words:
@@ -118,7 +118,7 @@ class PrefixViterbi:
         self._endings = _Memo(self._ending)
 
     def _step(self, suffix: str, character: str) -> tuple[_Memo, list[tuple]]:
-        """The next table and the completed pieces. ``suffix`` is the longest that begins a piece."""
+        """The next table and completed pieces. ``suffix`` is the longest that begins a piece."""
         self._n_answers += 4
         suffixes = [suffix[start:] + character for start in range(len(suffix) + 1)]
         pieces = [text for text in suffixes if text in self._vocabulary.ids or len(text) == 1]

@@ -173,7 +173,9 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     Every row is kept, and its score depends on its text alone. A null or empty text gets the score
     of the intercept. The two results replace columns of the same names.
     """
-    scored = with_text_results(docs, lambda text: struct_of(score=model.scores(text)), "score DOUBLE")
+    scored = with_text_results(
+        docs, lambda column: struct_of(score=model.scores(column)), "score DOUBLE"
+    )
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

@@ -47,7 +47,9 @@ class RepeatedKeys:
         candidates = count(max(2, n_parts(self.n_entries, self.entries_per_task)))
         return next(n for n in candidates if all(n % d for d in range(2, isqrt(n) + 1)))
 
-    def find(self, docs: DataFrame, keys_of: Callable[[np.ndarray, pa.Array], Entries]) -> DataFrame:
+    def find(
+        self, docs: DataFrame, keys_of: Callable[[np.ndarray, pa.Array], Entries]
+    ) -> DataFrame:
         """Packets of the entries whose key repeats. All of a document's have the same ``task``.
 
         ``keys_of(doc_ids, texts)`` gives a well-mixed 64-bit ``key``, ``doc_id`` and the fields.

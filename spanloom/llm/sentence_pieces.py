@@ -55,7 +55,8 @@ class PieceModel:
         """The text of each list of ids, and null for null."""
         ids, unknown = lists.flatten(), self._processor.unk_id()
         ids = ids.fill_null(unknown).to_numpy()
-        surfaces = self._surfaces.take(np.where((ids < 0) | (ids >= len(self._surfaces)), unknown, ids))
+        is_foreign = (ids < 0) | (ids >= len(self._surfaces))
+        surfaces = self._surfaces.take(np.where(is_foreign, unknown, ids))
         offsets = lists.offsets.to_numpy()
         joined = pc.binary_join(list_parts(surfaces, offsets - offsets[0]), b"").to_pylist()
         added = b" " if self._processor.normalize("a").startswith(SPACE_MARK) else b""

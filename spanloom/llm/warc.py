@@ -121,7 +121,8 @@ def page_record(page_id: int | None, url: str | None, html: str | None, date: da
         "Content-Type: text/html; charset=utf-8",
         f"Content-Length: {len(block)}",
     )
-    return zlib.compress(b"\r\n\r\n".join(["\r\n".join(header).encode(), block, b""]), 1, _GZIP_FORMAT)
+    record = b"\r\n\r\n".join(["\r\n".join(header).encode(), block, b""])
+    return zlib.compress(record, level=1, wbits=_GZIP_FORMAT)
 
 
 def write_archive(pages: DataFrame, folder: str, date: datetime | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ def plain_records(path) -> list[tuple[str, str]]:
 
 
 def test_odd_pages_come_back_and_equal_replicas_stop_at_the_roots(spark, tmp_path):
-    bodies = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n", prose(random.Random(1), 900_000), "twice", "twice"]
+    bodies = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n", prose(random.Random(1), 900_000), "x"]
     rows = [(1, "http://example.org/a b\r\n", html) for html in bodies] + [(None, None, None)]
     pages = frame(spark, rows, PAGES).repartition(2).withColumn("file", F.lit(0))
     folders = {"a": tmp_path / "a 100%", "b": tmp_path / "b"}

@@ -33,7 +33,7 @@ def odd_corpus() -> dict[int, str | None]:
         *ODD_TEXTS,
         *ODD_TEXTS,
         *("\n".join(rng.choices(few_lines, k=rng.randrange(25))) for _ in range(60)),
-        *("\n".join([*words(rng, 3), "all", "rights", "are", "quite", "reserved"]) for _ in range(30)),
+        *("\n".join([*words(rng, 3), *"all rights are quite reserved".split()]) for _ in range(30)),
         "\n".join(long_lines + long_lines[100:200]),
     ]
     rng.shuffle(texts)
@@ -51,7 +51,8 @@ def test_odd_rows_without_any_broadcast(spark, as_on_a_cluster, monkeypatch, min
 
 def test_winnowing_keeps_about_two_grams_per_window(spark):
     text = "\n".join(words(random.Random(1), 5_000))
-    assert 900 < fingerprints(documents(spark, {1: text}), min_lines=10, gram_lines=2).count() < 1_100
+    chosen = fingerprints(documents(spark, {1: text}), min_lines=10, gram_lines=2)
+    assert 900 < chosen.count() < 1_100
 
 
 def test_an_empty_table(spark):

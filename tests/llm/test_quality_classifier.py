@@ -63,6 +63,7 @@ def test_the_query_is_right_on_labels_that_it_never_reads(spark, data_dir, tmp_p
     held_out = {doc_id for doc_id in rows if zlib.crc32(str(doc_id).encode()) % 5 == 0}
     assert held_out == {doc_id for doc_id, row in rows.items() if row.held_out}
     labels = [row for row in read_table(data_dir, "labels") if row[0] in held_out]
-    assert sum(rows[doc_id].predicted == quality for doc_id, quality, _ in labels) >= 0.97 * len(labels)
+    n_right = sum(rows[doc_id].predicted == quality for doc_id, quality, _ in labels)
+    assert n_right >= 0.97 * len(labels)
     flipped = with_flipped_labels(data_dir, tmp_path, held_out)
     assert_same_rows(quality_classifier(spark, flipped), rows.values())

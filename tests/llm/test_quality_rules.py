@@ -47,7 +47,8 @@ def test_decoding_and_expectations_equal_those_over_all_labellings():
         marginals += (chances @ paths).tolist()
         np.add.at(transitions, (paths[:, :-1], paths[:, 1:]), chances[:, None])
     assert model.decode(items, offsets).tolist() == best
-    assert model.expectations(items, offsets) == (pytest.approx(marginals), pytest.approx(transitions))
+    expected = pytest.approx(marginals), pytest.approx(transitions)
+    assert model.expectations(items, offsets) == expected
 
 
 def made_up_page(rng: random.Random, n_paragraphs: int, n_menus: int) -> tuple[str, list[bool]]:
@@ -65,9 +66,9 @@ def test_held_out_lines_are_labelled_by_shape_and_neighbours(spark):
     examples = [made_up_page(rng, rng.randint(1, 30), rng.randint(1, 30)) for _ in range(30)]
     examples += [(None, [True]), ("a\nb", [True]), ("a", [None]), ("a", None)]
     model = train_line_model(frame(spark, examples, "text STRING, is_content ARRAY<BOOLEAN>"))
-    pages = [made_up_page(rng, 4, 1), made_up_page(rng, 1, 4), made_up_page(rng, 3, 0)]
-    judged = apply_quality_rules(documents(spark, dict(enumerate(text for text, _ in pages))), model)
-    expected = [(n, page[1], kept) for n, (page, kept) in enumerate(zip(pages, [True, False, True]))]
+    texts, flags = zip(made_up_page(rng, 4, 1), made_up_page(rng, 1, 4), made_up_page(rng, 3, 0))
+    judged = apply_quality_rules(documents(spark, dict(enumerate(texts))), model)
+    expected = zip(range(3), flags, [True, False, True])
     assert_same_rows(judged.select("doc_id", "is_content", "kept"), expected)
 
 
@@ -77,8 +78,8 @@ def test_odd_rows_with_a_model_that_had_no_examples(spark):
     at_the_limits = [distinct, distinct[1:], distinct[:25] + ["a"] * 25, distinct[:25] + ["a"] * 26]
     texts = ["".join(rng.choices("ab é#<\n\n \t\r", k=rng.randrange(400))) for _ in range(200)]
     texts += [*ODD_TEXTS, *map(" ".join, at_the_limits), "\n".join(words(rng, 200_000, 40))]
-    nothing = documents(spark, {})
-    model = train_line_model(weak_line_labels(nothing, frame(spark, [], "doc_id LONG, quality INT")))
+    nothing, no_labels = documents(spark, {}), frame(spark, [], "doc_id BIGINT, quality INT")
+    model = train_line_model(weak_line_labels(nothing, no_labels))
     docs = awkward(spark, dict(enumerate(texts)))
     expected = [plain_counts(text) for (text,) in docs.select("text").collect()]
     judged = apply_quality_rules(docs, model).select(*COUNTS, "kept")

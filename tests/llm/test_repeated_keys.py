@@ -27,7 +27,7 @@ def test_counts_hold_when_a_task_works_in_parts(spark, settings, monkeypatch):
     texts = {doc_id: " ".join(map(str, own)) for doc_id, own in numbers.items()}
     found = exchange.entries(exchange.find(documents(spark, texts), keys_of).toArrow())
     counts = Counter(sum(numbers.values(), [])) | Counter({0: COMMON})
-    expected = [(doc_id, n, counts[n]) for doc_id in numbers for n in numbers[doc_id] if counts[n] > 1]
+    expected = [(doc, n, counts[n]) for doc in numbers for n in numbers[doc] if counts[n] > 1]
     assert sorted(zip(found["doc_id"], found["number"], found["count"])) == sorted(expected)
 
 
@@ -37,5 +37,6 @@ def test_entries_of_a_common_key_leave_before_the_last_part():
         return {"home": zeros, "rest": np.array(rest, np.uint32), "count": zeros}
 
     parts = [part([7] * (COMMON - 1) + [1, 2]), part([7, 2]), part([7, 3])]
-    given = [Counter(zip(out["rest"], out["count"])) for out in repeated_keys._repeated(iter(parts))]
+    answers = repeated_keys._repeated(iter(parts))
+    given = [Counter(zip(answer["rest"], answer["count"])) for answer in answers]
     assert given == [{}, {(7, COMMON): COMMON}, {(7, COMMON): 1}, {(2, 2): 2}]

@@ -29,8 +29,10 @@ def test_unigram_paths_are_the_best_and_each_prefix_is_scored_once():
         return sorted({"".join(rng.choices("abc", k=rng.randint(1, longest))) for _ in range(n)})
 
     def splits(word: str) -> list[list[str]]:
+        if not word:
+            return [[]]
         heads = [word[:n] for n in range(1, len(word) + 1) if word[:n] in scores]
-        return [[head, *rest] for head in heads for rest in splits(word[len(head) :])] if word else [[]]
+        return [[head, *rest] for head in heads for rest in splits(word[len(head) :])]
 
     pieces, words = sorted({*"abc", *strings(40, 4)}), strings(500, 9)
     scores = {piece: -rng.randrange(1, 40) / 4 for piece in pieces}
@@ -60,7 +62,8 @@ def test_odd_rows_are_encoded_as_by_the_library_and_come_back(spark, model, libr
 
 def test_decoding_takes_any_ids(spark, model, library):
     word, half_character = library.encode("word"), library.piece_to_id("<0xC3>")
-    cases = [([1, *word, 2], "word"), ([*word, half_character], "word\ufffd"), ([], ""), (None, None)]
+    cases = [([1, *word, 2], "word"), ([*word, half_character], "word\ufffd")]
+    cases += [([], ""), (None, None)]
     cases += [([*word, strange], library.decode([*word, 0])) for strange in (0, -1, 10**6, None)]
     rows = frame(spark, [(ids,) for ids, _ in cases], "ids ARRAY<INT>").coalesce(1)
     assert_same_rows(decode_ids(rows, model), cases)

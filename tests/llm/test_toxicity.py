@@ -24,7 +24,8 @@ def by_definition(scores: list[int], first: int, last: int) -> list[tuple]:
     total, _, start, end = max(ranked, default=(0, 0, 0, 0))
     if total <= 0:
         return []
-    return [*by_definition(scores, first, start), (start, end, total), *by_definition(scores, end, last)]
+    earlier, later = by_definition(scores, first, start), by_definition(scores, end, last)
+    return [*earlier, (start, end, total), *later]
 
 
 def test_the_scan_finds_all_maximal_segments():
@@ -74,7 +75,7 @@ def test_the_query_finds_texts_whose_labels_it_never_reads(spark, data_dir, tmp_
     rows = {row.doc_id: row for row in toxic_passages(spark, larger).drop("passages").collect()}
     held_out = {doc_id for doc_id in rows if zlib.crc32(str(doc_id).encode()) % 4 == 2}
     assert held_out == {doc_id for doc_id, row in rows.items() if row.held_out}
-    labels = {doc_id: toxic for doc_id, _, toxic in read_table(larger, "labels") if doc_id in held_out}
+    labels = {row[0]: row[2] for row in read_table(larger, "labels") if row[0] in held_out}
     n_wrong = sum(rows[doc_id].predicted != toxic for doc_id, toxic in labels.items())
     assert n_wrong <= 0.1 * sum(labels.values())
     flipped = with_flipped_labels(larger, tmp_path, held_out)
