@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.operators.graph import Graph, final_groups
-from spanloom.operators.layout import salted_join
+from spanloom.operators.layout import fits_broadcast, salted_join
 from spanloom.scratch import materialize_summed
 
 log = logging.getLogger(__name__)
@@ -61,6 +61,9 @@ def _sweep(graph: Graph, groups: DataFrame, total: float, seed: int) -> DataFram
     """
     masses = groups.groupBy("group").agg(F.sum("strength").alias("mass"))
     members = salted_join(groups, masses, ["group"])
+    if fits_broadcast(groups):
+        # Spark cannot tell that the join has just as many rows, and would shuffle to find out.
+        members = F.broadcast(members)
     is_loop = F.col("node") == F.col("neighbour")
     links = (
         graph.send(members)
