@@ -13,7 +13,7 @@ from spanloom.llm.packing import pack_documents
 from spanloom.llm.quality_classifier import score_quality, train_quality_model
 from spanloom.llm.queries import BYTE_PAIR_FILE, in_fold, read_table, tokenizer_file
 from spanloom.llm.suffix_dedup import remove_repeated_strings
-from spanloom.scratch import materialize
+from spanloom.scratch import scope, temporary_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = temporary_folder(spark, name)
+        with scope(spark):
+            stage(spark, docs, sf_dir).write.mode("append").parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
