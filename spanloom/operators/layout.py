@@ -29,10 +29,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
-    """Shuffle ``rows`` only if they, or the ``scan`` under them, have fewer splits than cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows if splits >= cores else rows.repartition(cores, *keys)
+    """Shuffle ``rows`` only if they, or the ``scan`` under them, have fewer splits than cores.
+
+    Rows that come from a shuffle are left alone, since counting their splits would run it.
+    """
+    cores, scan = rows.sparkSession.sparkContext.defaultParallelism, rows if scan is None else scan
+    is_shuffled = scan._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan"
+    if is_shuffled or scan.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, *keys)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -1,7 +1,7 @@
 """Intermediate results that outlive an executor.
 
 Everything goes to the shared folder named by ``spark.checkpoint.dir``. Only a session that runs
-on one machine may leave it unset; it then gets a temporary folder.
+on one machine may leave it unset; it then gets a temporary folder, which ends with it.
 """
 
 import tempfile
@@ -27,7 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spanloom-"))
+    file_system, just_made = folders.resolve(spark, tempfile.mkdtemp(prefix="spanloom-"))
+    file_system.deleteOnExit(just_made)
+    context.setCheckpointDir(just_made.toString())
     return context.getCheckpointDir()
 
 
