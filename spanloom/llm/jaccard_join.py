@@ -5,7 +5,7 @@
    (Bayardo, Ma and Srikant, 2007), so each such shingle names a *block* of documents. Shingles that
    occur once name none, which leaves most documents without any block.
 3. A block is cut into tiles of bounded size. Each tile indexes its documents' count vectors in an
-   R-tree, and the block's documents probe every tree.
+   R-tree, and the block's documents probe every tree, a bounded number per task.
 4. Pairs whose bound on the overlap survives are verified on their sets.
 
 Shingles are compared by 64-bit hashes. Nothing else is approximate, and nothing is capped.
@@ -17,7 +17,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.llm.arrays import (
@@ -33,11 +33,12 @@ from spanloom.llm.count_tree import Boxes, CountTree
 from spanloom.llm.documents import Identified, identified, with_ids
 from spanloom.llm.repeated_keys import Entries, RepeatedKeys
 from spanloom.llm.shingles import ShingleSets
-from spanloom.llm.tasks import Batches, sorted_groups, with_text_results
+from spanloom.llm.tasks import Batches, one_task_each, sorted_groups, with_text_results
 from spanloom.operators.layout import hot_keys, salted_join
 from spanloom.scratch import materialize, materialize_counted
 
 _USUAL_BYTES_PER_WORD = 6
+_MEETING = ("block", "tile", "party")
 _MEMBER_SCHEMA = "block BIGINT, count INT, doc_id BIGINT, size BIGINT, rest BIGINT"
 
 
@@ -54,7 +55,7 @@ class JaccardJoin:
     n_words: int = 5
     threshold: float = 0.8
     n_groups: int = 128
-    tile_size: int = 1_024
+    tile_size: int = 256
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or self.n_words < 1:
@@ -67,12 +68,11 @@ class JaccardJoin:
         block probes the trees. Then only documents outside its class do, and they skip the
         branches that hold nothing but their own class.
         """
-        members = self._members.withColumn("class_id", F.col("doc_id"))
-        links = self._verified(members, members.where(F.col("doc_id") == F.col("typical")))
+        links = self._verified(self._apart(F.col("doc_id") == F.col("typical"), F.lit(1)))
         classes = link_components(links.select("doc_id", "other_id"))
         unsettled, n_unsettled = materialize_counted(self._unsettled(classes))
         if n_unsettled:
-            more = self._verified(unsettled, unsettled.where("is_outsider"))
+            more = self._verified(unsettled)
             classes = link_components(classes.union(more.select("doc_id", "other_id")))
         by_representative = classes.withColumnRenamed("doc_id", "representative")
         found = salted_join(self.membership(), by_representative, ["representative"], "left")
@@ -84,7 +84,7 @@ class JaccardJoin:
 
         A group of n distinct near copies can have n² links; ``components`` does not need them.
         """
-        return self._verified(self._members.withColumn("class_id", F.col("doc_id")))
+        return self._verified(self._apart(F.lit(True), F.col("n_docs")))
 
     def membership(self) -> DataFrame:
         """Each ``doc_id`` with ``n_shingles`` and the least id of its set as ``representative``."""
@@ -120,7 +120,7 @@ class JaccardJoin:
 
     @cached_property
     def _members(self) -> DataFrame:
-        """The documents of each block, with the block's ``n_tiles`` and ``typical`` member.
+        """The documents of each block, with the block's ``n_docs`` and ``typical`` member.
 
         Of blocks with the same documents only that of the rarest shingle is needed. The typical
         member is the one with the fewest shingles that are rarer than the block's.
@@ -128,16 +128,19 @@ class JaccardJoin:
         prefixes = materialize(self._prefixes())
         company = [F.bit_xor(F.xxhash64(F.lit(seed), "doc_id")).alias(seed) for seed in "ab"]
         typical = F.min(F.struct(F.col("size") - F.col("rest"), "doc_id"))["doc_id"]
+        smallest = F.min("size").alias("smallest")
         blocks = (
             prefixes.groupBy("block", "count")
-            .agg(F.count("*").alias("n_docs"), typical.alias("typical"), *company)
+            .agg(F.count("*").alias("n_docs"), typical.alias("typical"), smallest, *company)
             .where(F.col("n_docs") > 1)
-            .groupBy("n_docs", "a", "b")
+            .groupBy("n_docs", "smallest", "a", "b")
             .agg(F.min(F.struct("count", "block", "typical")).alias("rarest"))
         )
-        n_tiles = F.ceil(F.col("n_docs") / self.tile_size).alias("n_tiles")
-        blocks = materialize(blocks.select("rarest.block", "rarest.typical", n_tiles))
-        return materialize(salted_join(prefixes.drop("count"), blocks, ["block"]))
+        blocks = materialize(blocks.select("rarest.block", "rarest.typical", "n_docs", "smallest"))
+        rest, ratio = F.col("rest"), self._ratio
+        least_union = F.col("size") + F.col("smallest") - rest
+        members = salted_join(prefixes.drop("count"), blocks, ["block"])
+        return materialize(members.where(rest * ratio.denominator >= least_union * ratio.numerator))
 
     def _prefixes(self) -> DataFrame:
         exchange = RepeatedKeys(self._corpus.n_bytes / _USUAL_BYTES_PER_WORD, {})
@@ -149,7 +152,9 @@ class JaccardJoin:
         def choose(packets: pa.Table, sizes: pa.Table) -> pa.Table:
             return _prefix_rows(exchange.entries(packets), sizes.sort_by("doc_id"), ratio)
 
-        return shared.groupBy("task").cogroup(sets.groupBy("task")).applyInArrow(choose, _MEMBER_SCHEMA)
+        shared, sets = (one_task_each(rows, exchange.n_tasks, "task") for rows in (shared, sets))
+        both = shared.groupBy("task").cogroup(sets.groupBy("task"))
+        return both.applyInArrow(choose, _MEMBER_SCHEMA)
 
     @cached_property
     def _points(self) -> DataFrame:
@@ -159,24 +164,32 @@ class JaccardJoin:
         described = with_text_results(docs, describe, "counts BINARY, shingles ARRAY<BIGINT>")
         return materialize(described.drop("text"))
 
+    def _apart(self, is_probe: Column, n_probes: Column) -> DataFrame:
+        """All members of blocks, each in a class of its own."""
+        roles = {"class_id": F.col("doc_id"), "is_probe": is_probe, "n_probes": n_probes}
+        return self._members.withColumns(roles)
+
     def _unsettled(self, classes: DataFrame) -> DataFrame:
-        """The members of blocks that have several classes, and whether they are outsiders."""
+        """The blocks that have several classes. Those outside the typical member's class probe."""
         members = self._members.join(classes, "doc_id", "left")
         members = materialize(members.withColumn("class_id", F.coalesce("class_id", "doc_id")))
-        main_class = F.max(F.when(F.col("doc_id") == F.col("typical"), F.col("class_id")))
+        is_typical = F.col("doc_id") == F.col("typical")
         mixed = (
-            members.groupBy("block")
-            .agg(main_class.alias("main"), (F.min("class_id") < F.max("class_id")).alias("mixed"))
-            .where("mixed")
-        )
-        unsettled = salted_join(members, materialize(mixed), ["block"])
-        return unsettled.where(F.col("doc_id") != F.col("typical")).withColumn(
-            "is_outsider", F.col("class_id") != F.col("main")
+            members.groupBy("block", "class_id")
+            .agg(F.count("*").alias("n_members"), F.bool_or(is_typical).alias("is_main"))
+            .groupBy("block")
+            .agg(
+                F.max(F.when(F.col("is_main"), F.col("class_id"))).alias("main"),
+                F.sum(F.when(~F.col("is_main"), F.col("n_members"))).alias("n_probes"),
+            )
+            .where(F.col("n_probes") > 0)
         )
+        unsettled = salted_join(members.where(~is_typical), materialize(mixed), ["block"])
+        return unsettled.withColumn("is_probe", ~F.col("class_id").eqNullSafe(F.col("main")))
 
-    def _verified(self, members: DataFrame, probes: DataFrame | None = None) -> DataFrame:
-        """The links between ``probes``, by default all, and other classes in their blocks."""
-        pairs = materialize(self._candidates(members, members if probes is None else probes))
+    def _verified(self, members: DataFrame) -> DataFrame:
+        """The links between the probes and the members of other classes in their blocks."""
+        pairs = materialize(self._candidates(members))
         sets = self._points.select("doc_id", "shingles")
         ends = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
         sets, loaded = with_ids(sets, ends), pairs
@@ -188,16 +201,25 @@ class JaccardJoin:
         measured = materialize(loaded.select("doc_id", "other_id", jaccard.alias("jaccard")))
         return measured.where(F.col("jaccard") >= float(self._ratio))
 
-    def _candidates(self, members: DataFrame, probes: DataFrame) -> DataFrame:
+    def _candidates(self, members: DataFrame) -> DataFrame:
+        """Every tile of a block meets every ``party`` of its probes."""
+
+        def own(n_rows: str) -> Column:
+            return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(n_rows) / self.tile_size))
+
+        def every(n_rows: str) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.ceil(F.col(n_rows) / self.tile_size) - 1))
+
         columns = ("block", "doc_id", "size", "rest", "class_id")
-        own_tile = F.pmod(F.xxhash64("doc_id"), F.col("n_tiles"))
-        every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
-        indexed = members.select(*columns, own_tile.alias("tile"), F.lit(False).alias("is_probe"))
+        indexed = members.select(*columns, own("n_docs"), every("n_probes"), F.lit(False))
+        probes = members.where("is_probe").select(
+            *columns, every("n_docs").alias("tile"), own("n_probes").alias("party"), "is_probe"
+        )
         return (
-            indexed.union(probes.select(*columns, every_tile, F.lit(True)))
+            probes.union(indexed)
             .join(self._points.select("doc_id", "counts"), "doc_id")
-            .repartition("block", "tile")
-            .sortWithinPartitions("block", "tile", "is_probe")
+            .repartition(*_MEETING)
+            .sortWithinPartitions(*_MEETING, "is_probe")
             .mapInArrow(partial(_search_tiles, ratio=self._ratio), "doc_id BIGINT, other_id BIGINT")
             .distinct()
         )
@@ -250,7 +272,7 @@ def _prefix_rows(shared: Entries, sets: pa.Table, ratio: Fraction) -> pa.Table:
 def _search_tiles(batches: Batches, ratio: Fraction) -> Batches:
     """Each tile's points come first and become a tree. Its probes stream past."""
     indexed_tile = None
-    for (*tile, is_probe), parts in sorted_groups(batches, "block", "tile", "is_probe"):
+    for (*tile, is_probe), parts in sorted_groups(batches, *_MEETING, "is_probe"):
         if not is_probe:
             points = pa.concat_batches(list(parts))
             indexed_tile, tree = tile, CountTree(_boxes(points))
