@@ -76,7 +76,7 @@ class Lexicon:
 def count_terms(examples: DataFrame) -> DataFrame:
     """Per ``term`` and ``fold`` of examples with ``text`` and ``label``: n_toxic and n_clean.
 
-    A term counts once per document. In toxic documents it also counts only once between the same
+    A token counts once per document. In toxic documents it also counts only once between the same
     two tokens, or else a few copies of one document would make all its rare words look toxic.
     Such a context counts in the greatest fold that has it.
     """
@@ -107,8 +107,10 @@ def _count_portion(examples: pa.RecordBatch) -> Batches:
     after = np.roll(hashes, -1) * (np.diff(owners, append=-1) == 0)
     contexts = ((mix(before) + after) | 1).view(np.int64) * examples["label"].to_numpy()[owners]
     folds = examples["fold"].to_numpy()[owners]
+    is_first = np.zeros(len(hashes), bool)
+    is_first[np.unique(hashes + owners.view(np.uint64), return_index=True)[1]] = True
     for kind, (numbers, terms) in enumerate(_terms(texts, tokens)):
-        once = np.unique(terms + owners[numbers], return_index=True)[1]
+        once = is_first[numbers]
         keys = {"term": terms[once], "fold": folds[numbers[once]], "context": contexts[numbers[once]]}
         counted = pa.table(keys).group_by(list(keys), use_threads=False).aggregate([([], "count_all")])
         counted = counted.rename_columns({"count_all": "n_docs"})
