@@ -18,13 +18,19 @@ from spanloom.llm.arrays import binary_parts, offsets_of, owners_of, ranges
 from spanloom.llm.bin_completion import complete_bins
 from spanloom.llm.byte_pairs import BatchTokenizer
 from spanloom.llm.documents import identified
-from spanloom.llm.tasks import Batches, document_portions, gathered, n_parts, one_task_each
+from spanloom.llm.tasks import (
+    BATCH_BYTES,
+    Batches,
+    document_portions,
+    gathered,
+    limit_batches,
+    n_parts,
+    one_task_each,
+)
 
 PIECES_PER_SHARD = 12_000
 STEPS_PER_PIECE = 50
 
-# The more text is encoded at once, the more of its words repeat.
-_ENCODED_BYTES = 6 << 20
 _USUAL_BYTES_PER_TOKEN = 4
 _PIECE_SCHEMA = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 
@@ -58,7 +64,8 @@ def cut_pieces(docs: DataFrame, tokenizer: BatchTokenizer, capacity: int, end_id
     """
 
     def cut(batches: Batches) -> Batches:
-        for doc_ids, texts in document_portions(batches, _ENCODED_BYTES):
+        # The more text is encoded at once, the more of its words repeat.
+        for doc_ids, texts in document_portions(batches, BATCH_BYTES):
             ids, offsets = tokenizer.encode(texts)
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
             n_full, before_end = np.divmod(np.diff(offsets), capacity)
@@ -74,6 +81,7 @@ def cut_pieces(docs: DataFrame, tokenizer: BatchTokenizer, capacity: int, end_id
             }
             yield pa.record_batch(columns)
 
+    limit_batches(docs.sparkSession)
     return docs.mapInArrow(cut, _PIECE_SCHEMA)
 
 

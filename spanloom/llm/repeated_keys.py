@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.llm.arrays import binary_parts, find_sorted, joined_parts, run_offsets
-from spanloom.llm.tasks import Batches, document_portions, gathered, n_parts, one_task_each
+from spanloom.llm.tasks import (
+    Batches,
+    document_portions,
+    gathered,
+    limit_batches,
+    n_parts,
+    one_task_each,
+)
 
 Entries = dict[str, np.ndarray]
 
@@ -63,6 +70,7 @@ class RepeatedKeys:
             for entries in _repeated(map(self._unpack, gathered(batches, _COUNTED_BYTES))):
                 yield self._pack(entries, entries["doc_id"] % self.n_tasks)
 
+        limit_batches(docs.sparkSession)
         schema = ", ".join(["task INT", *(f"{name} BINARY" for name in self._layout)])
         # With the rows in order, a task that is run again sends exactly the same packets.
         packets = docs.sortWithinPartitions("doc_id").mapInArrow(send, schema)

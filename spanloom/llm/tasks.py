@@ -6,7 +6,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,18 @@ Batches = Iterator[pa.RecordBatch]
 
 # The arrays for this much text stay in the processor's cache.
 PORTION_BYTES = 1 << 18
+BATCH_BYTES = 6 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send ``BATCH_BYTES`` to Python at a time, unless the session has its own limit.
+
+    Spark's default lets 10,000 documents make a batch, of which both sides hold several copies.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def n_parts(amount: float, per_part: int) -> int:
@@ -53,6 +65,7 @@ def with_text_results(
 
     Only the text goes to Python. The fields replace columns of the same names.
     """
+    limit_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
 
     @F.arrow_udf(fields)
