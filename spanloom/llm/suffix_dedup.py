@@ -7,7 +7,8 @@ their anchor, and travel together as one *segment* of text.
 
 1. Anchors are counted. A window whose anchor occurs once cannot repeat, and is not indexed.
 2. The other segments are dealt to shards by their anchors. Those of a very common anchor are first
-   cut into single windows, which are dealt by their whole content.
+   cut into single windows, which are dealt by their whole content. Where a task has many copies of
+   a segment it sends two, which will match each other; the rest are removed with them.
 3. Each shard feeds its segments, batch by batch, to a logarithmic family of suffix arrays.
 
 Hashes only decide where a window goes. Whether it repeats is always settled on its bytes.
@@ -39,16 +40,14 @@ from spanloom.llm.texts import Texts
 from spanloom.operators.layout import hot_keys
 from spanloom.scratch import materialize
 
-SEGMENTS_PER_SHARD = 60_000
-SUFFIXES_PER_BATCH = 150_000
+SEGMENTS_PER_SHARD = 25_000
+SUFFIXES_PER_BATCH = 120_000
 
 _PLACE_BITS = 16
-_SEGMENTS_AT_ONCE = 40_000
-# ``start`` and ``end`` are a segment's bytes in its document. ``text`` is null if another row has it.
-_SEGMENT_SCHEMA = (
-    "doc_id BIGINT, start BIGINT, end BIGINT, anchor BIGINT, text BINARY, is_copy BOOLEAN"
-)
+_CUT_BYTES, _SEGMENTS_AT_ONCE = 1 << 20, 40_000
 _SPAN_SCHEMA = "doc_id BIGINT, start BIGINT, end BIGINT"
+# Copies that are not sent to a shard have no anchor and no text.
+_SEGMENT_SCHEMA = f"{_SPAN_SCHEMA}, anchor BIGINT, text BINARY"
 
 
 def remove_repeated_strings(
@@ -73,7 +72,7 @@ def remove_repeated_strings(
     segments = materialize(_segments(corpus.texts(), _suspect_spans(corpus, min_bytes), min_bytes))
     shards = _in_shards(segments, min_bytes, segments_per_shard)
     search = partial(_search_shard, min_bytes=min_bytes, suffixes_per_batch=suffixes_per_batch)
-    copies = segments.where("is_copy").select("doc_id", "start", "end")
+    copies = segments.where(F.col("anchor").isNull()).select("doc_id", "start", "end")
     removed = merged_spans(shards.mapInArrow(search, _SPAN_SCHEMA).union(copies))
     return with_span_results(corpus.rows, removed, _without_spans)
 
@@ -171,9 +170,9 @@ def _segments(docs: DataFrame, suspects: DataFrame, min_bytes: int) -> DataFrame
 
 
 def _cut_passages(batches: Batches, min_bytes: int) -> Batches:
-    """Cut passages into segments. Of equal ones that meet here, one goes on for all of them."""
+    """Cut passages into segments. Of equal ones that meet here, two go on for all of them."""
     for batch in batches:
-        for rows in portions(batch["text"]):
+        for rows in portions(batch["text"], _CUT_BYTES):
             texts = Texts(batch["text"][rows])
             data, found = texts.data.tobytes(), _all_anchored(texts, min_bytes)
             shifts = batch["start"][rows].to_numpy() - texts.starts
@@ -181,27 +180,27 @@ def _cut_passages(batches: Batches, min_bytes: int) -> Batches:
                 part = {name: found[name][first : first + _SEGMENTS_AT_ONCE] for name in found}
                 slices = map(slice, part["start"].tolist(), part["end"].tolist())
                 cut = pa.array(list(map(data.__getitem__, slices)), pa.binary())
-                is_first, is_copy = _copies(cut)
+                goes_on = _among_first_two(cut)
                 columns = {
                     "doc_id": batch["doc_id"][rows].take(part["owner"]),
                     "start": part["start"] + shifts[part["owner"]],
                     "end": part["end"] + shifts[part["owner"]],
-                    "anchor": pa.array(part["key"].view(np.int64), mask=~is_first),
-                    "text": pc.if_else(is_first, cut, None),
-                    "is_copy": is_copy,
+                    "anchor": pa.array(part["key"].view(np.int64), mask=~goes_on),
+                    "text": pc.if_else(goes_on, cut, None),
                 }
                 yield pa.record_batch(columns)
 
 
-def _copies(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each value is the first of its kind, and whether there are others."""
+def _among_first_two(texts: pa.Array) -> np.ndarray:
+    """Whether each value has at most one equal value before it."""
     kinds = texts.dictionary_encode().indices.to_numpy()
-    is_first = np.diff(np.maximum.accumulate(kinds), prepend=-1) > 0
-    return is_first, np.bincount(kinds)[kinds] > 1
+    early = np.empty(len(kinds), bool)
+    early[np.argsort(kinds, kind="stable")] = ranges(0, np.bincount(kinds)) < 2
+    return early
 
 
 def _in_shards(segments: DataFrame, min_bytes: int, segments_per_shard: int) -> DataFrame:
-    """One shard per task, in which equal segments follow each other."""
+    """One shard per task, in which segments with the same anchor follow each other."""
     segments = segments.where(F.col("anchor").isNotNull())
     hot = materialize(hot_keys(segments, ["anchor"], n_parts(segments_per_shard, 8)))
     last_window = F.nvl2("n_salts", F.col("end") - F.col("start") - min_bytes, F.lit(0)).cast("int")
@@ -213,27 +212,24 @@ def _in_shards(segments: DataFrame, min_bytes: int, segments_per_shard: int) ->
         "doc_id",
         (F.col("start") + F.col("shift")).alias("start"),
         F.nvl2("n_salts", window, "text").alias("text"),
-        F.pmod(F.nvl2("n_salts", F.xxhash64(window), "anchor"), F.lit(n_shards)).alias("shard"),
+        F.nvl2("n_salts", F.xxhash64(window), "anchor").alias("anchor"),
     )
-    return one_task_each(dealt, n_shards, "shard").sortWithinPartitions("text")
+    sharded = dealt.withColumn("shard", F.pmod("anchor", F.lit(n_shards)))
+    return one_task_each(sharded, n_shards, "shard").sortWithinPartitions("anchor")
 
 
 def _search_shard(batches: Batches, min_bytes: int, suffixes_per_batch: int) -> Batches:
     """The spans of one shard's repeated windows. A window's label is its number in the shard."""
-    family, n_labels = IndexFamily(min_bytes), 0
-    places, is_repeated = [], bytearray()
-    for batch in batches:
-        counts = pc.binary_length(batch["text"]).to_numpy() - min_bytes + 1
-        places.append(np.stack([batch["doc_id"].to_numpy(), batch["start"].to_numpy(), counts]))
-        for rows in weighed_portions(counts, suffixes_per_batch):
-            is_first, is_copy = _copies(batch["text"][rows])
-            data, offsets = joined_parts(batch["text"][rows].filter(is_first))
-            first_labels, n_new = n_labels + offsets_of(counts[rows]), counts[rows][is_first]
-            labels = ranges(first_labels[:-1][is_first], n_new)
-            matched = family.add(data.tobytes(), ranges(offsets[:-1], n_new), labels)
-            is_repeated += np.repeat(is_copy, counts[rows]).tobytes()
-            np.frombuffer(is_repeated, bool)[matched] = True
-            n_labels = first_labels[-1]
+    family, places, is_repeated = IndexFamily(min_bytes), [], bytearray()
+    for segments in batches:
+        counts = pc.binary_length(segments["text"]).to_numpy() - min_bytes + 1
+        places.append(np.stack([segments["doc_id"], segments["start"], counts]))
+        for batch in weighed_portions(counts, suffixes_per_batch):
+            data, offsets = joined_parts(segments["text"][batch])
+            suffixes = ranges(offsets[:-1], counts[batch])
+            labels = len(is_repeated) + np.arange(len(suffixes))
+            is_repeated += bytes(len(labels))
+            np.frombuffer(is_repeated, bool)[family.add(data.tobytes(), suffixes, labels)] = True
     if places:
         doc_ids, starts, counts = np.concatenate(places, axis=1)
         flags, first_labels = np.frombuffer(is_repeated, bool), offsets_of(counts)
@@ -257,8 +253,9 @@ def _without_spans(spans: Column) -> dict[str, Column]:
 
         return F.array_join(between_spans(spans, F.length(data), gap), "")
 
+    characters = let(_bytes(), lambda data: kept(data, True))
     return {
-        "text": F.when(F.col("text").isNotNull(), let(_bytes(), lambda data: kept(data, True))),
+        "text": F.when(F.size(spans) > 0, characters).otherwise(F.col("text")),
         "n_bytes": F.length(_bytes()).cast("bigint"),
         "n_removed": covered(spans),
         "removed_spans": spans,

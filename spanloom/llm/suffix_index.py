@@ -11,8 +11,6 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-from spanloom.llm.arrays import run_offsets
-
 _SCANNED_AT_ONCE = 1 << 14
 
 
@@ -74,12 +72,10 @@ class IndexFamily:
     def add(self, text: bytes, suffixes: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Index a batch, and return the labels, new and old, of the suffixes in its matches.
 
-        Each suffix must have at least ``depth`` bytes. Of matching suffixes only one stays in the
-        index, so copies do not make the arrays grow.
+        There must be suffixes, each of at least ``depth`` bytes. Of matching ones only one stays in
+        the index, so copies do not make the arrays grow.
         """
-        prefixes = _prefixes(text, suffixes, self.depth)
-        order = np.argsort(prefixes, kind="stable")
-        offsets = run_offsets(prefixes[order])
+        order, offsets = _sorted_runs(text, suffixes, self.depth)
         n_equal, distinct = np.diff(offsets), order[offsets[:-1]]
         matched = [labels[order[np.repeat(n_equal > 1, n_equal)]]]
 
@@ -99,5 +95,17 @@ class IndexFamily:
         self.levels.append(level)
 
 
+def _sorted_runs(text: bytes, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes, and the offsets in it of the runs that match each other.
+
+    Sorting by the first eight bytes, as numbers, leaves few comparisons of whole prefixes.
+    """
+    heads = _prefixes(text + bytes(8), suffixes, 8).view(">u8").astype(np.uint64)
+    order = np.argsort(heads)
+    order = order[np.argsort(_prefixes(text, suffixes[order], depth), kind="stable")]
+    rows = _prefixes(text, suffixes[order], depth).view(np.uint8).reshape(-1, depth)
+    return order, np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]).any(axis=1), True])
+
+
 def _prefixes(text: bytes, suffixes: np.ndarray, depth: int) -> np.ndarray:
-    return np.ndarray(max(len(text) - depth + 1, 0), f"S{depth}", text, strides=(1,))[suffixes]
+    return np.ndarray(max(len(text) - depth + 1, 0), f"V{depth}", text, strides=(1,))[suffixes]
