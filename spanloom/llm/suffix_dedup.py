@@ -37,8 +37,8 @@ from spanloom.llm.repeated_keys import Entries, RepeatedKeys
 from spanloom.llm.suffix_index import IndexFamily
 from spanloom.llm.tasks import Batches, gathered, n_parts, one_task_each, portions, weighed_portions
 from spanloom.llm.texts import Texts
-from spanloom.operators.layout import hot_keys
-from spanloom.scratch import materialize
+from spanloom.operators.layout import hot_keys, salted_join
+from spanloom.scratch import materialize, materialize_counted
 
 SEGMENTS_PER_SHARD = 25_000
 SUFFIXES_PER_BATCH = 120_000
@@ -70,9 +70,10 @@ def remove_repeated_strings(
         raise ValueError(f"min_bytes must be positive and below {1 << _PLACE_BITS}")
     corpus = identified(docs)
     segments = materialize(_segments(corpus.texts(), _suspect_spans(corpus, min_bytes), min_bytes))
-    shards = _in_shards(segments, min_bytes, segments_per_shard)
+    segments = _with_hot_anchors_split(segments, min_bytes, n_parts(segments_per_shard, 4))
+    shards = _in_shards(segments.where(_goes_on()), segments_per_shard)
     search = partial(_search_shard, min_bytes=min_bytes, suffixes_per_batch=suffixes_per_batch)
-    copies = segments.where(F.col("anchor").isNull()).select("doc_id", "start", "end")
+    copies = segments.where(~_goes_on()).select("doc_id", "start", "end")
     removed = merged_spans(shards.mapInArrow(search, _SPAN_SCHEMA).union(copies))
     return with_span_results(corpus.rows, removed, _without_spans)
 
@@ -199,25 +200,47 @@ def _among_first_two(texts: pa.Array) -> np.ndarray:
     return early
 
 
-def _in_shards(segments: DataFrame, min_bytes: int, segments_per_shard: int) -> DataFrame:
-    """One shard per task, in which segments with the same anchor follow each other."""
-    segments = segments.where(F.col("anchor").isNotNull())
-    hot = materialize(hot_keys(segments, ["anchor"], n_parts(segments_per_shard, 8)))
-    last_window = F.nvl2("n_salts", F.col("end") - F.col("start") - min_bytes, F.lit(0)).cast("int")
-    marked = segments.join(F.broadcast(hot), "anchor", "left")
-    n_shards = n_parts(marked.agg(F.sum(last_window + 1)).first()[0] or 0, segments_per_shard)
-
-    window = F.substring("text", F.col("shift") + 1, min_bytes)
-    dealt = marked.withColumn("shift", F.explode(F.sequence(F.lit(0), last_window))).select(
+def _with_hot_anchors_split(segments: DataFrame, min_bytes: int, most_segments: int) -> DataFrame:
+    """Make each window of a very common anchor a segment, whose anchor is all of it.
+
+    Of equal windows the first and the last go on for all of them.
+    """
+    anchored = segments.where(_goes_on())
+    hot, n_hot = materialize_counted(hot_keys(anchored, ["anchor"], most_segments))
+    if not n_hot:
+        return segments
+    start, shift = F.col("start"), F.col("shift")
+    windows = (
+        segments.join(F.broadcast(hot), "anchor", "left_semi")
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("text") - min_bytes)))
+        .select("doc_id", start + shift, F.substring("text", shift + 1, min_bytes))
+        .toDF("doc_id", "start", "text")
+    )
+    place = F.struct("doc_id", "start")
+    ends = F.array(F.min(place), F.max(place)).alias("ends")
+    common = windows.groupBy("text").agg(ends, F.count("*").alias("n")).where(F.col("n") > 2)
+    goes_on = F.coalesce(F.array_contains("ends", place), F.lit(True))
+    split = salted_join(windows, materialize(common), ["text"], "left").select(
         "doc_id",
-        (F.col("start") + F.col("shift")).alias("start"),
-        F.nvl2("n_salts", window, "text").alias("text"),
-        F.nvl2("n_salts", F.xxhash64(window), "anchor").alias("anchor"),
+        "start",
+        (start + min_bytes).alias("end"),
+        F.when(goes_on, F.xxhash64("text")).alias("anchor"),
+        F.when(goes_on, F.col("text")).alias("text"),
     )
-    sharded = dealt.withColumn("shard", F.pmod("anchor", F.lit(n_shards)))
+    return materialize(split).unionByName(segments.join(F.broadcast(hot), "anchor", "left_anti"))
+
+
+def _in_shards(segments: DataFrame, segments_per_shard: int) -> DataFrame:
+    """One shard per task, in which segments with the same anchor follow each other."""
+    n_shards = n_parts(segments.count(), segments_per_shard)
+    sharded = segments.drop("end").withColumn("shard", F.pmod("anchor", F.lit(n_shards)))
     return one_task_each(sharded, n_shards, "shard").sortWithinPartitions("anchor")
 
 
+def _goes_on() -> Column:
+    return F.col("anchor").isNotNull()
+
+
 def _search_shard(batches: Batches, min_bytes: int, suffixes_per_batch: int) -> Batches:
     """The spans of one shard's repeated windows. A window's label is its number in the shard."""
     family, places, is_repeated = IndexFamily(min_bytes), [], bytearray()

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from spanloom.llm import suffix_index
+from spanloom.llm import suffix_dedup, suffix_index
 from spanloom.llm.queries import suffix_array_dedup
 from spanloom.llm.suffix_dedup import remove_repeated_strings
 from spanloom.llm.suffix_index import IndexFamily
@@ -66,6 +66,21 @@ def test_odd_rows_over_many_shards_and_batches(spark, as_on_a_cluster, min_bytes
     assert_same_rows(cleaned.select(*columns).collect(), expected)
 
 
+def test_a_passage_in_every_document_floods_no_shard(spark, as_on_a_cluster, monkeypatch):
+    def in_shards(segments, segments_per_shard):
+        sizes.extend(row[1] for row in segments.groupBy("anchor").count().collect())
+        return deal(segments, 10_000)
+
+    rng, sizes, deal = random.Random(3), [], suffix_dedup._in_shards
+    passage = prose(rng, 30)
+    texts = {doc_id: f"{prose(rng, 10)} {passage} {prose(rng, 10)}" for doc_id in range(600)}
+    monkeypatch.setattr(suffix_dedup, "_in_shards", in_shards)
+    cleaned = remove_repeated_strings(documents(spark, texts), 60, segments_per_shard=200)
+    expected = [(doc_id, spans) for doc_id, _, spans, _ in by_counting(texts, 60)]
+    assert_same_rows(cleaned.select("doc_id", "removed_spans").collect(), expected)
+    assert max(sizes) <= 50 and sum(sizes) > 3_000
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_strings(documents(spark, {})).collect() == []
 
