@@ -74,11 +74,11 @@ class Lexicon:
 
 
 def count_terms(examples: DataFrame) -> DataFrame:
-    """Per ``term`` and ``fold`` of examples with ``text`` and ``label``: n_toxic and n_clean.
+    """Each ``term`` of examples with ``text``, ``label`` and ``set_aside``, and its counts.
 
     A token counts once per document. In toxic documents it also counts only once between the same
     two tokens, or else a few copies of one document would make all its rare words look toxic.
-    Such a context counts in the greatest fold that has it.
+    Such a context is set aside only if all its documents are.
     """
 
     def count(batches: Batches) -> Batches:
@@ -86,13 +86,14 @@ def count_terms(examples: DataFrame) -> DataFrame:
             for rows in portions(batch["text"], _COUNTED_BYTES):
                 yield from _count_portion(batch[rows])
 
-    schema = "term BIGINT, fold INT, context BIGINT, n_docs BIGINT, is_token BOOLEAN"
-    counted = examples.select("text", "label", "fold").mapInArrow(count, schema)
+    schema = "term BIGINT, set_aside BOOLEAN, context INT, n_docs BIGINT, is_token BOOLEAN"
+    in_order = examples.select("text", "label", "set_aside").sortWithinPartitions("set_aside")
     is_clean = F.col("context") == 0
     return (
-        counted.groupBy("term", "is_token", "context", F.when(is_clean, F.col("fold")))
-        .agg(F.sum("n_docs").alias("n_docs"), F.max("fold").alias("fold"))
-        .groupBy("term", "fold", "is_token")
+        in_order.mapInArrow(count, schema)
+        .groupBy("term", "is_token", "context", is_clean & F.col("set_aside"))
+        .agg(F.sum("n_docs").alias("n_docs"), F.bool_and("set_aside").alias("set_aside"))
+        .groupBy("term", "set_aside", "is_token")
         .agg(
             F.count_if(~is_clean).alias("n_toxic"),
             F.sum(F.when(is_clean, F.col("n_docs")).otherwise(0)).alias("n_clean"),
@@ -105,15 +106,18 @@ def _count_portion(examples: pa.RecordBatch) -> Batches:
     owners, hashes = tokens.owners(), texts.hashes(tokens.starts, tokens.ends)
     before = np.roll(hashes, 1) * (np.diff(owners, prepend=-1) == 0)
     after = np.roll(hashes, -1) * (np.diff(owners, append=-1) == 0)
-    contexts = ((mix(before) + after) | 1).view(np.int64) * examples["label"].to_numpy()[owners]
-    folds = examples["fold"].to_numpy()[owners]
+    contexts = ((mix(before) + after) | 1).astype(np.int32) * examples["label"].to_numpy()[owners]
     is_first = np.zeros(len(hashes), bool)
     is_first[np.unique(hashes + owners.view(np.uint64), return_index=True)[1]] = True
     for kind, (numbers, terms) in enumerate(_terms(texts, tokens)):
         once = is_first[numbers]
-        keys = {"term": terms[once], "fold": folds[numbers[once]], "context": contexts[numbers[once]]}
-        counted = pa.table(keys).group_by(list(keys), use_threads=False).aggregate([([], "count_all")])
-        counted = counted.rename_columns({"count_all": "n_docs"})
+        keys = {
+            "term": terms[once],
+            "set_aside": examples["set_aside"].take(owners[numbers[once]]),
+            "context": contexts[numbers[once]],
+        }
+        groups = pa.table(keys).group_by(list(keys), use_threads=False)
+        counted = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "n_docs"})
         yield from counted.append_column("is_token", [np.full(len(counted), not kind)]).to_batches()
 
 

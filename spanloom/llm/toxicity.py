@@ -21,10 +21,9 @@ from spanloom.llm.arrays import list_parts, offsets_of, struct_of
 from spanloom.llm.documents import labelled_sample
 from spanloom.llm.tasks import with_text_results
 from spanloom.llm.toxic_terms import LEAST_LOG_ODDS, Lexicon, count_terms, fit_lexicon, tokenized
-from spanloom.operators.layout import use_all_cores
 from spanloom.scratch import materialize
 
-_FOLDS = 4
+_SET_ASIDE_ONE_IN = 4
 _SEGMENTS = "n_tokens BIGINT, passages ARRAY<STRUCT<start: BIGINT, end: BIGINT, log_odds: DOUBLE>>"
 
 
@@ -106,11 +105,10 @@ def train_toxicity_model(
     Without examples of both kinds, the model finds no passage in any text.
     """
     sample = labelled_sample(docs, labels, label, max_examples)
-    examples = materialize(sample.withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS))))
-    counts = materialize(count_terms(use_all_cores(examples, "doc_id")))
-    set_aside = F.col("fold") == 0
-    unseen = _with_segments(examples.where(set_aside), fit_lexicon(counts.where(~set_aside), max_terms))
-    unseen = materialize(unseen.select("label", "n_tokens", "passages"))
+    examples = materialize(sample.withColumn("set_aside", F.hash("text") % _SET_ASIDE_ONE_IN == 0))
+    counts = materialize(count_terms(examples))
+    trial = fit_lexicon(counts.where(~F.col("set_aside")), max_terms)
+    unseen = materialize(_with_segments(examples.where("set_aside"), trial).drop("text"))
     chance = _fit_chance(unseen.where(F.col("label") == 0))
     levels = unseen.groupBy(F.round(F.log1p(chance.evidence()), 2).alias("level"), "label").count()
     curve = _fit_gumbel_curve(np.array(sorted(levels.collect()), float).reshape(-1, 3))
