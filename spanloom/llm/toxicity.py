@@ -9,7 +9,7 @@ probability by a Gumbel curve. Both laws are fitted to examples that the lexicon
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise, product
+from itertools import chain, product
 from typing import NamedTuple
 
 import numpy as np
@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.llm.arrays import list_parts, offsets_of, struct_of
+from spanloom.llm.arrays import list_parts, offsets_of, owners_of, struct_of
 from spanloom.llm.documents import labelled_sample
 from spanloom.llm.tasks import with_text_results
 from spanloom.llm.toxic_terms import LEAST_LOG_ODDS, Lexicon, count_terms, fit_lexicon, tokenized
 from spanloom.scratch import materialize
 
 _SET_ASIDE_ONE_IN = 4
+_LOCATIONS, _SCALES = np.arange(0.3, 4, 0.05).tolist(), np.arange(0.2, 1.2, 0.05).tolist()
 _SEGMENTS = "n_tokens BIGINT, passages ARRAY<STRUCT<start: BIGINT, end: BIGINT, log_odds: DOUBLE>>"
 
 
@@ -32,7 +33,7 @@ class _Segment(NamedTuple):
     end: int
     total_before: float
     total_after: float
-    # The nearest earlier segment that begins at a lower total. Following these keeps the scan linear.
+    # The nearest earlier segment that begins at a lower total, which keeps the scan linear.
     lower: int
 
 
@@ -40,8 +41,9 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """Start, end and sum of the best segment, then of the best on each side of it, and so on."""
     totals = np.concatenate([[0], np.cumsum(scores)])
     positive = np.flatnonzero(scores > 0)
+    rises = zip(positive.tolist(), totals[positive].tolist(), totals[positive + 1].tolist())
     found: list[_Segment] = []
-    for at, before, after in zip(*(x.tolist() for x in (positive, totals[positive], totals[positive + 1]))):
+    for at, before, after in rises:
         start, lower = at, len(found) - 1
         while lower >= 0:
             earlier = found[lower]
@@ -126,7 +128,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     chance = model.chance
     score = F.exp(-F.exp((model.location - F.log1p(chance.evidence())) / model.scale))
     passages = F.transform(
-        chance.significant(), lambda part: part.withField("e_value", F.exp(chance.log_e_value(part)))
+        chance.significant(),
+        lambda part: part.withField("e_value", F.exp(chance.log_e_value(part))),
     )
     scored = _with_segments(docs, model.lexicon).withColumns({"score": score, "passages": passages})
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -139,10 +142,10 @@ def _with_segments(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 def _segments(column: pa.Array, lexicon: Lexicon) -> pa.Array:
     texts, tokens = tokenized(column)
     scores = lexicon.scores(texts, tokens)
-    found = [maximal_segments(scores[start:end]) for start, end in pairwise(tokens.offsets.tolist())]
+    found = [maximal_segments(own) for own in np.split(scores, tokens.offsets[1:-1])]
     counts = [len(segments) for segments in found]
-    starts, ends, sums = np.array([part for parts in found for part in parts], float).reshape(-1, 3).T
-    first_token, first_byte = np.repeat(tokens.offsets[:-1], counts), np.repeat(texts.starts, counts)
+    starts, ends, sums = np.array([*chain.from_iterable(found)], float).reshape(-1, 3).T
+    first_token, first_byte = tokens.offsets[owners_of(counts)], texts.starts[owners_of(counts)]
     passages = struct_of(
         start=tokens.starts[first_token + starts.astype(np.int64)] - first_byte,
         end=tokens.ends[first_token + ends.astype(np.int64) - 1] - first_byte,
@@ -153,8 +156,9 @@ def _segments(column: pa.Array, lexicon: Lexicon) -> pa.Array:
 
 def _fit_chance(clean: DataFrame) -> ChanceLaw:
     """Peaks over a threshold, with one imagined peak of the size that theory gives log-odds."""
-    excess = F.aggregate("passages.log_odds", F.lit(0.0), lambda so_far, x: so_far + x - LEAST_LOG_ODDS)
-    totals = clean.agg(F.sum("n_tokens"), F.sum(F.size("passages")), F.sum(excess.cast("decimal(20, 6)")))
+    excesses = F.transform("passages.log_odds", lambda log_odds: log_odds - LEAST_LOG_ODDS)
+    excess = F.aggregate(excesses, F.lit(0.0), lambda so_far, x: so_far + x).cast("decimal(20, 6)")
+    totals = clean.agg(F.sum("n_tokens"), F.sum(F.size("passages")), F.sum(excess))
     n_tokens, n_peaks, total_excess = (float(total or 0) + 1 for total in totals.first())
     return ChanceLaw(rate=n_peaks / n_tokens, decay=n_peaks / total_excess)
 
@@ -173,4 +177,4 @@ def _fit_gumbel_curve(histogram: np.ndarray) -> tuple[float, float]:
         location, scale = curve
         return counts @ (np.exp(-np.exp((location - levels) / scale)) - targets) ** 2
 
-    return min(product(np.arange(0.3, 4, 0.05).tolist(), np.arange(0.2, 1.2, 0.05).tolist()), key=loss)
+    return min(product(_LOCATIONS, _SCALES), key=loss)
