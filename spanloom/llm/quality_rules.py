@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.llm.arrays import list_parts, offsets_of, ranges, struct_of, sums_between
@@ -19,6 +19,8 @@ from spanloom.llm.chain_crf import ChainCrf, fit_chain_crf
 from spanloom.llm.documents import labelled_sample
 from spanloom.llm.tasks import Batches, portions, with_text_results
 from spanloom.llm.texts import WHITE_SPACE, Spans, Texts, byte_class, gram_hashes, grams
+from spanloom.operators.layout import computed_once, salted_join
+from spanloom.scratch import materialize
 
 REPEAT_WINDOW = 3
 TRAINING_CHAIN_LINES = 64
@@ -125,16 +127,18 @@ def weak_line_labels(
     Among at most ``max_examples`` documents, a line is content if its document has label 1 and
     fewer than ``template_texts`` different texts have that line.
     """
-    lines = labelled_sample(docs, labels, label, max_examples).select(
-        "doc_id", "label", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("lines")
+    sample = materialize(labelled_sample(docs, labels, label, max_examples))
+    lines = computed_once(sample, version=F.xxhash64("text")).select(
+        "doc_id", "label", "version", F.posexplode(F.split("text", "\n")).alias("place", "line")
     )
-    lines = lines.select("doc_id", "label", "version", F.posexplode("lines").alias("place", "line"))
-    n_texts = F.size(F.collect_set("version").over(Window.partitionBy(F.xxhash64("line"))))
-    marked = lines.withColumn("is_content", (F.col("label") == 1) & (n_texts < template_texts))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "line", "is_content")))
+    n_texts = F.count_distinct("version").alias("n_texts")
+    templates = lines.groupBy("line").agg(n_texts).where(F.col("n_texts") >= template_texts)
+    is_content = (F.col("label") == 1) & F.col("n_texts").isNull()
+    marked = salted_join(lines, materialize(templates), ["line"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line", is_content.alias("flag"))))
     return marked.groupBy("doc_id").agg(
         F.array_join(in_order["line"], "\n").alias("text"),
-        in_order["is_content"].alias("is_content"),
+        in_order["flag"].alias("is_content"),
     )
 
 
