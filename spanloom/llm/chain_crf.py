@@ -61,12 +61,15 @@ def fit_chain_crf(
     labels: np.ndarray,
     offsets: np.ndarray,
     n_features: int,
-    n_steps: int = 80,
-    rate: float = 0.5,
+    n_steps: int = 120,
     l2: float = 0.5,
 ) -> ChainCrf:
-    """Maximise the penalised likelihood of ``labels`` by AdaGrad. No items give zero weights."""
-    parameters, squares = np.zeros(n_features + 4), np.full(n_features + 4, 1e-9)
+    """Maximise the penalised likelihood of ``labels``. No items give zero weights.
+
+    Each parameter's stride grows while its gradient keeps its sign, and is halved when it turns
+    (Riedmiller and Braun, "RPROP", 1993), which suits common and rare features alike.
+    """
+    parameters, strides, direction = np.zeros(n_features + 4), np.full(n_features + 4, 0.1), 0
     model = ChainCrf(parameters[:-4], parameters[-4:].reshape(2, 2))
     if not len(items):
         return model
@@ -77,8 +80,10 @@ def fit_chain_crf(
         surprise = np.repeat(labels - expected, items.shape[1])
         by_feature = np.bincount(items.ravel(), surprise, n_features)
         gradient = np.append(by_feature, seen_transitions - transitions.ravel()) - l2 * parameters
-        squares += gradient**2
-        parameters += rate * gradient / np.sqrt(squares)
+        agreement = gradient * direction
+        strides *= np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0)
+        direction = np.sign(gradient) * (agreement >= 0)
+        parameters += strides * direction
     return model
 
 

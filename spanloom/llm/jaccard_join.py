@@ -280,7 +280,7 @@ def _search_tiles(batches: Batches, ratio: Fraction) -> Batches:
             for probes in parts:
                 for asking, found in tree.search(_boxes(probes), ratio):
                     ends = probes["doc_id"].to_numpy()[asking], points["doc_id"].to_numpy()[found]
-                    yield pa.record_batch({"doc_id": np.minimum(*ends), "other_id": np.maximum(*ends)})
+                    yield pa.record_batch(list(np.sort(ends, axis=0)), ["doc_id", "other_id"])
 
 
 def _boxes(rows: pa.RecordBatch) -> Boxes:

@@ -41,8 +41,8 @@ _STEPS = {
     "repeat_share": (0.001, 0.25, 0.5, 0.9),
     "has_end_mark": (1,),
     "is_duplicate": (1,),
-    "is_first": (1,),
-    "is_last": (1,),
+    "words_if_first": (1, 16),
+    "words_if_last": (1, 16),
 }
 _FIRST_FEATURE = offsets_of([len(steps) + 1 for steps in _STEPS.values()])
 
@@ -92,8 +92,8 @@ class _Lines:
             "repeat_share": self.n_repeat_words / words,
             "has_end_mark": self._has_end_mark,
             "is_duplicate": self.is_duplicate,
-            "is_first": np.isin(self._spans.starts, self._texts.starts),
-            "is_last": np.isin(self._spans.ends, self._texts.ends),
+            "words_if_first": words * np.isin(self._spans.starts, self._texts.starts),
+            "words_if_last": words * np.isin(self._spans.ends, self._texts.ends),
         }
         levels = [np.digitize(measures[name], steps) for name, steps in _STEPS.items()]
         return np.stack(levels, axis=1) + _FIRST_FEATURE[:-1]
@@ -125,7 +125,8 @@ def weak_line_labels(
     """Examples for ``train_line_model`` where only whole documents are labelled.
 
     Among at most ``max_examples`` documents, a line is content if its document has label 1 and
-    fewer than ``template_texts`` different texts have that line.
+    fewer than ``template_texts`` different texts have that line. A good document that would be
+    mostly boilerplate is a near copy of others, and is left out.
     """
     sample = materialize(labelled_sample(docs, labels, label, max_examples))
     lines = computed_once(sample, version=F.xxhash64("text")).select(
@@ -136,10 +137,14 @@ def weak_line_labels(
     is_content = (F.col("label") == 1) & F.col("n_texts").isNull()
     marked = salted_join(lines, materialize(templates), ["line"], "left")
     in_order = F.sort_array(F.collect_list(F.struct("place", "line", is_content.alias("flag"))))
-    return marked.groupBy("doc_id").agg(
+    balance = F.sum(F.when(is_content, 1).otherwise(-1) * F.length("line"))
+    examples = marked.groupBy("doc_id", "label").agg(
         F.array_join(in_order["line"], "\n").alias("text"),
         in_order["flag"].alias("is_content"),
+        balance.alias("balance"),
     )
+    is_telling = (F.col("label") == 0) | (F.col("balance") > 0)
+    return examples.where(is_telling).select("doc_id", "text", "is_content")
 
 
 def train_line_model(examples: DataFrame, max_chains: int = 5_000) -> ChainCrf:

@@ -7,7 +7,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from spanloom.llm.chain_crf import ChainCrf
+from spanloom.llm.chain_crf import ChainCrf, fit_chain_crf
 from spanloom.llm.quality_rules import apply_quality_rules, train_line_model, weak_line_labels
 from spanloom.llm.queries import quality_rules
 from tests.llm.corpora import ODD_TEXTS, awkward, documents, prose, sample_texts, split_words, words
@@ -51,6 +51,15 @@ def test_decoding_and_expectations_equal_those_over_all_labellings():
     assert model.expectations(items, offsets) == expected
 
 
+def test_fitting_reaches_the_counts_that_it_was_given():
+    rng = np.random.default_rng(4)
+    items, offsets = rng.integers(4, size=(3_000, 2)) + [0, 4], np.arange(0, 3_001, 10)
+    labels = ((items[:, 0] > 0) ^ (rng.random(3_000) < 0.02)).astype(int)
+    model = fit_chain_crf(items, labels, offsets, n_features=8, l2=0.5)
+    surplus = np.repeat(labels - model.expectations(items, offsets)[0], 2)
+    assert np.bincount(items.ravel(), surplus) == pytest.approx(0.5 * model.weights, abs=0.2)
+
+
 def made_up_page(rng: random.Random, n_paragraphs: int, n_menus: int) -> tuple[str, list[bool]]:
     """Blocks of prose and of menus. Only its neighbours tell what a one-word line is."""
     blocks = rng.sample([True] * n_paragraphs + [False] * n_menus, n_paragraphs + n_menus)
