@@ -27,7 +27,7 @@ _COLLECTION = f"collection ARRAY<STRUCT<document ARRAY<STRUCT<passage ARRAY<{_PA
 
 # What ``from_xml`` would misread: markup within a value, a capital in a name, a blank infon.
 _NEEDS_CARE = (
-    r"<(?:text|infon|offset)[^<]*+<(?!/)"
+    r"(?s)<(?:infon|offset|text(?:[^<]*+<!\[CDATA\[.*?\]\]>)*+)[^<]*+<(?!/)"
     r"""|<(?![!?])(?:[^<>"'\p{Lu}]++|"[^"<]*+"|'[^'<]*+')*+\p{Lu}"""
     r"|>(?:\s|&#\w++;)++</infon"
 )
