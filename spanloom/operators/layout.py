@@ -47,17 +47,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop most ``rows`` whose key is not in ``wanted``, before anything shuffles them.
+    """Drop most ``rows`` whose key is not in ``wanted``. An exact join must drop the rest."""
+    return split_by_screen(rows, wanted, key)[0]
 
-    The keys set bits in a filter of ``2 ** SCREEN_WORD_BITS`` words, which can be broadcast however
-    many they are. Some unwanted rows pass, so an exact join must follow.
+
+def split_by_screen(
+    rows: DataFrame, wanted: DataFrame, key: str | Column, word_bits: int = SCREEN_WORD_BITS
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key may be in ``wanted``, and those whose key is not, without a shuffle.
+
+    The keys set bits in a filter of ``2 ** word_bits`` words, which can be broadcast however many
+    they are. They must have the same type on both sides.
     """
-    word = F.shiftrightunsigned(F.xxhash64(key), 64 - SCREEN_WORD_BITS)
+    word = F.shiftrightunsigned(F.xxhash64(key), 64 - word_bits)
     place = F.xxhash64(key).bitwiseAND(63).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
     screen = wanted.groupBy(word.alias("screen_word")).agg(F.bit_or(bit).alias("screen_bits"))
-    passes = (word == F.col("screen_word")) & (F.getbit("screen_bits", place) == 1)
-    return rows.join(F.broadcast(screen), passes, "left_semi")
+    passes = (word == screen["screen_word"]) & (F.getbit(screen["screen_bits"], place) == 1)
+    screen = F.broadcast(screen)
+    return rows.join(screen, passes, "left_semi"), rows.join(screen, passes, "left_anti")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
