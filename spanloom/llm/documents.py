@@ -14,11 +14,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.scratch import materialize
+from spanloom.operators.layout import split_by_screen
+from spanloom.scratch import materialize, materialize_counted
 
 # A side of a join is broadcast only if it is measured to take no more than this in memory.
 BROADCAST_BYTES = 32 << 20
 _ROW_BYTES, _SPAN_BYTES = 48, 32
+# The largest bit filter whose words, at one row each, stay within that.
+SCREEN_WORD_BITS = 19
 
 SPANS_TYPE = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
@@ -73,8 +76,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 
 def with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The documents whose id is among ``ids``, or with ``left_anti`` those whose id is not."""
-    ids = materialize(ids.select("doc_id"))
-    return docs.join(_broadcast_if_small(ids, ids.count() * _ROW_BYTES), "doc_id", how)
+    ids, n_ids = materialize_counted(ids.select("doc_id"))
+    return _join_findings(docs, ids, how, n_ids)
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:
@@ -92,13 +95,19 @@ def merged_spans(spans: DataFrame) -> DataFrame:
 
 
 def with_span_results(
-    docs: DataFrame, spans: DataFrame, results: Callable[[Column], dict[str, Column]]
+    docs: DataFrame,
+    spans: DataFrame,
+    results: Callable[[Column], dict[str, Column]],
+    how: str = "left",
 ) -> DataFrame:
-    """Add the ``results`` of each document's array of ``spans``, which is empty if it has none."""
+    """Add the ``results`` of each document's array of ``spans``.
+
+    A document without any has the empty array, or with ``inner`` is left out.
+    """
     name = "spans" + "_" * max(map(len, docs.columns))
     spans = materialize(spans.select("doc_id", F.col("spans").alias(name)))
-    n_bytes = spans.agg(F.sum(_ROW_BYTES + _SPAN_BYTES * F.size(name).cast("bigint"))).first()[0]
-    joined = docs.join(_broadcast_if_small(spans, n_bytes or 0), "doc_id", "left")
+    n_rows, n_spans = spans.agg(F.count("*"), F.sum(F.size(name))).first()
+    joined = _join_findings(docs, spans, how, n_rows, n_spans or 0)
     return joined.withColumns(results(F.coalesce(name, F.array().cast(SPANS_TYPE)))).drop(name)
 
 
@@ -120,5 +129,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
-    return F.broadcast(rows) if n_bytes <= BROADCAST_BYTES else rows
+def _join_findings(
+    docs: DataFrame, findings: DataFrame, how: str, n_rows: int, n_spans: int = 0
+) -> DataFrame:
+    """Join on ``doc_id`` and move few texts. The sizes choose the plan, never the result.
+
+    Findings that fit are broadcast. Beyond that a bit filter of their ids is, and only the texts
+    that pass it are shuffled. With more ids than bits it would no longer repay its extra scan.
+    """
+    if n_rows * _ROW_BYTES + n_spans * _SPAN_BYTES <= BROADCAST_BYTES:
+        return docs.join(F.broadcast(findings), "doc_id", how)
+    # Spark must not take the texts for the small side because their files compress well.
+    by_merging = findings.hint("merge")
+    if n_rows > 64 << SCREEN_WORD_BITS:
+        return docs.join(by_merging, "doc_id", how)
+    doc_id = F.col("doc_id").cast("bigint")
+    touched, untouched = split_by_screen(docs, findings, doc_id, SCREEN_WORD_BITS)
+    joined = touched.join(by_merging, "doc_id", how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(untouched, allowMissingColumns=True)

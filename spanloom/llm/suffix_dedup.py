@@ -166,8 +166,9 @@ def _segments(docs: DataFrame, suspects: DataFrame, min_bytes: int) -> DataFrame
         each = let(_bytes(), lambda data: F.transform(spans, lambda span: passage(data, span)))
         return {"passages": each}
 
-    suspect = with_span_results(docs, suspects, passages).select("doc_id", F.inline("passages"))
-    return suspect.mapInArrow(partial(_cut_passages, min_bytes=min_bytes), _SEGMENT_SCHEMA)
+    suspect = with_span_results(docs, suspects, passages, "inner")
+    cut = partial(_cut_passages, min_bytes=min_bytes)
+    return suspect.select("doc_id", F.inline("passages")).mapInArrow(cut, _SEGMENT_SCHEMA)
 
 
 def _cut_passages(batches: Batches, min_bytes: int) -> Batches:

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from spanloom.llm import documents as document_tables
 from spanloom.llm import suffix_dedup, suffix_index
 from spanloom.llm.queries import suffix_array_dedup
 from spanloom.llm.suffix_dedup import remove_repeated_strings
@@ -85,7 +86,9 @@ def test_an_empty_table(spark):
     assert remove_repeated_strings(documents(spark, {})).collect() == []
 
 
-def test_the_query_on_the_sample_corpus(spark, data_dir):
+@pytest.mark.parametrize("broadcast_bytes", [document_tables.BROADCAST_BYTES, 0])
+def test_the_query_on_the_sample_corpus(spark, data_dir, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(document_tables, "BROADCAST_BYTES", broadcast_bytes)
     expected = [
         (doc_id, len(data), len(data) - sum(map(len, kept)), len(spans))
         + (hashlib.sha256(b"".join(kept)).hexdigest(),)
