@@ -11,6 +11,7 @@ from spanloom.model import MENTION_SET, SECTION_SET, SENTENCE_SET, SPAN, TARGET_
 from spanloom.operators.containment import contained_in, spans_around
 from spanloom.operators.cooccurrence import sentence_members
 from spanloom.operators.distance import near
+from spanloom.operators.layout import screened
 from spanloom.operators.operands import spans_of, stacked
 from spanloom.operators.ranking import (
     identifier_counts,
@@ -21,7 +22,7 @@ from spanloom.operators.ranking import (
     top_rows,
     with_total,
 )
-from spanloom.operators.selection import load_properties, with_properties
+from spanloom.operators.selection import load_properties, of_type, with_properties
 from spanloom.plans.searches import (
     MAX_GAP,
     in_sections,
@@ -110,19 +111,20 @@ def run_query_scenarios(
     log.info("documents per year: written to %s", root.output_path("documents_per_year"))
 
     anchors = materialize(corpus.mentions_of(targets))
-    sentences = materialize(_sentences_by_anchor(corpus, anchors))
-    titles = spans_around(corpus.sections("title"), anchors)
+    nearby = _around(corpus, anchors)
+    sentences = materialize(_sentences_by_anchor(nearby, anchors))
+    titles = spans_around(nearby.sections("title"), anchors)
     selections = {
-        "title_diseases": contained_in(corpus.mentions("disease"), titles),
-        "near_cell_lines": near(corpus.mentions("cellline"), anchors, MAX_GAP),
+        "title_diseases": contained_in(nearby.mentions("disease"), titles),
+        "near_cell_lines": near(nearby.mentions("cellline"), anchors, MAX_GAP),
         "title_genes": in_sections(corpus, "gene", "title"),
         "abstract_genes": in_sections(corpus, "gene", "abstract"),
-        "sentence_cell_lines": contained_in(corpus.mentions("cellline"), spans_of(sentences)),
+        "sentence_cell_lines": contained_in(nearby.mentions("cellline"), spans_of(sentences)),
     }
     named = [
         rows.select(F.lit(name).alias("scenario"), "other") for name, rows in selections.items()
     ]
-    partners = _genes_by_anchor(corpus, sentences, targets).select(
+    partners = _genes_by_anchor(nearby, sentences, targets).select(
         F.concat(F.lit("genes_with_"), "anchor_id").alias("scenario"), "other"
     )
     spellings = load_properties(spelling_counts(stacked([*named, partners]), ["scenario"]))
@@ -152,6 +154,12 @@ def count_years(corpus: Corpus) -> DataFrame:
     return documents.groupBy(F.col("year").alias("pub_year")).agg(F.count("*").alias("n_documents"))
 
 
+def _around(corpus: Corpus, anchors: DataFrame) -> Corpus:
+    """Set aside, in one pass, the rows that the scenarios need of the anchors' documents."""
+    searched = of_type(corpus.annotations, "title", "sentence", "disease", "cellline", "gene")
+    return Corpus(materialize(screened(searched, anchors, "doc_id")))
+
+
 def _sentences_by_anchor(corpus: Corpus, anchors: DataFrame) -> DataFrame:
     decoded = with_properties(anchors, "identifier")
     return sentence_members(decoded, corpus.sentences(), ["identifier"]).toDF(*SPAN, "anchor_id")
