@@ -19,7 +19,8 @@ from spanloom.operators.communities import communities
 from spanloom.operators.cooccurrence import pair_members, sentence_members
 from spanloom.operators.layout import salted_join
 from spanloom.operators.ranking import number_rows, top_rows
-from spanloom.plans.network import network_of
+from spanloom.operators.selection import of_type
+from spanloom.plans.network import star_network
 from spanloom.plans.relations import genes_and_diseases
 from spanloom.scratch import materialize
 
@@ -42,8 +43,7 @@ def predict_gene_disease_links(
     )
     training = materialize(holdout.training(members))
     known = materialize(_pairs(training))
-    genes, _ = genes_and_diseases(training)
-    modules = communities(network_of(genes)).select("node", "group")
+    modules = communities(star_network(of_type(training, "gene"))).select("node", "group")
     suggestions = materialize(suggest_diseases(known, modules.toDF("gene_id", "community"), top))
     new_pairs = _pairs(holdout.test(members)).join(known, PAIR, "left_anti")
     found = score(suggestions, new_pairs, PAIR)

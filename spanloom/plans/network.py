@@ -16,24 +16,26 @@ from spanloom.plans.relations import gene_pairs, genes_by_sentence
 
 def gene_network(corpus: Corpus) -> Graph:
     """The network of the genes that have at least one edge."""
-    return network_of(genes_by_sentence(corpus))
+    pairs = gene_pairs(genes_by_sentence(corpus))
+    return Graph.from_edges(pairs.groupBy("gene_id", "partner_id").count())
 
 
-def network_of(genes: DataFrame) -> Graph:
-    """The network of a table of sentences and their genes."""
-    return Graph.from_edges(gene_pairs(genes).groupBy("gene_id", "partner_id").count())
+def star_network(genes: DataFrame) -> Graph:
+    """A network in which each sentence links its genes to one of them, and not all to all.
 
+    It connects the same genes as the full one, with one edge per gene of a sentence. The centre
+    is drawn by a hash of sentence and gene, so that no gene becomes a hub by its name.
+    """
+    gene, centre = F.col("identifier"), F.col("centre")
+    drawn = F.min(F.struct(F.xxhash64(*SENTENCE, gene), gene))["identifier"]
+    centres = genes.groupBy(*SENTENCE).agg(drawn.alias("centre"))
+    links = salted_join(genes, centres, SENTENCE).where(gene != centre)
+    return Graph.from_edges(links.groupBy(F.least(gene, centre), F.greatest(gene, centre)).count())
 
-def gene_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each gene with its connected component, which is named after its least gene.
 
-    Linking the genes of a sentence to the least of them connects as much as all their pairs do.
-    """
-    genes = genes_by_sentence(Corpus.read(spark, data_dir))
-    least = genes.groupBy(*SENTENCE).agg(F.min("identifier").alias("least"))
-    links = salted_join(genes, least, SENTENCE).where(F.col("identifier") != F.col("least"))
-    stars = Graph.from_edges(links.groupBy("least", "identifier").count())
-    components = connected_components(stars)
+def gene_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gene with its connected component, which is named after its least gene."""
+    components = connected_components(star_network(genes_by_sentence(Corpus.read(spark, data_dir))))
     return components.toDF("gene_id", "component_id", "n_genes")
 
 
