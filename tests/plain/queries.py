@@ -1,8 +1,10 @@
 """The exact queries that SQL cannot state, by brute force. Each takes the data folder."""
 
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from itertools import combinations
+from operator import attrgetter
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -56,12 +58,18 @@ def stored_mentions(data_dir) -> set[StoredMention]:
 
 def sentence_contents(data_dir) -> list[list[StoredMention]]:
     """The distinct mentions inside each distinct sentence span."""
-    by_document = defaultdict(list)
-    for mention in stored_mentions(data_dir):
+    by_document, start_of = defaultdict(list), attrgetter("start")
+    for mention in sorted(stored_mentions(data_dir), key=start_of):
         by_document[mention.doc_id].append(mention)
+
+    def contents(doc_id, start, end) -> list[StoredMention]:
+        own = by_document[doc_id]
+        starting = own[bisect_left(own, start, key=start_of) : bisect_right(own, end, key=start_of)]
+        return inside(starting, start, end)
+
     rows = read_table(data_dir, "annotations")
     sentences = {(row[0], *row[3:5]) for row in rows if row[1:3] == ("scnlp", "sentence")}
-    return [inside(by_document[doc_id], start, end) for doc_id, start, end in sentences]
+    return [contents(*sentence) for sentence in sentences]
 
 
 def inside(mentions, start, end) -> list[StoredMention]:
