@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from spanloom.llm import documents as document_tables
 from spanloom.llm.components import link_components
 from spanloom.llm.count_tree import Boxes, CountTree
 from spanloom.llm.jaccard_join import JaccardJoin
@@ -85,6 +86,14 @@ def test_components_and_links_of_odd_rows(spark, as_on_a_cluster, n_words, perce
     assert_same_rows(join.links(), all_links({least[own]: own for own in least}, percent))
 
 
+def test_one_document_of_each_group_stays_when_no_ids_fit_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(document_tables, "BROADCAST_BYTES", 0)
+    texts = odd_corpus()
+    least = {row[2] for row in component_rows(shingle_sets(texts, 5), 80)}
+    kept = JaccardJoin(documents(spark, texts)).without_near_duplicates()
+    assert_same_rows(kept, [(doc_id, texts[doc_id]) for doc_id in least])
+
+
 def test_an_empty_table(spark):
     assert JaccardJoin(documents(spark, {})).without_near_duplicates().collect() == []
 
