@@ -4,7 +4,8 @@ Lines are hashed, neighbouring hashes form grams, and each window of grams choos
 a fingerprint (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Equal runs of ``min_lines`` lines
 are certain to choose the same fingerprint, so only fingerprints are joined. A match is then
 extended both ways, as far as the windows reach that chose it. From there the next fingerprint
-takes over, and the extensions merge into maximal runs.
+takes over, and the extensions merge into maximal runs. Repeats too short to fill a window are
+found by the hashes of the single lines.
 
 A position is compared with the earliest one of its kind and never with all the others, so a
 footer on a third of all pages costs no more per copy than one on two pages. All of it is done by
@@ -28,7 +29,9 @@ from spanloom.scratch import materialize
 _PADDING = " \t\v\f\r"
 
 
-def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def delete_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, short_repeats: bool = False
+) -> DataFrame:
     """Delete from ``text`` every run of at least ``min_lines`` lines that also starts earlier.
 
     Earlier means at a smaller ``doc_id``, or further up in the same text; runs are judged on the
@@ -36,6 +39,9 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     neither count nor interrupt a run, and go only from inside one. ``gram_lines`` changes the
     work, never the result.
 
+    With ``short_repeats``, every other line that came earlier goes too unless it is blank, so only
+    the first copy of a line stays.
+
     Adds ``n_lines`` (of the input), ``n_deleted_lines`` and ``deleted_runs``, half-open ranges of
     line numbers; they replace columns of the same names. A null or empty text stays as it is and
     has no lines. Rows are as by ``identified``: one per ``doc_id``.
@@ -46,9 +52,11 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     prints = materialize(fingerprints(corpus.texts(), min_lines, gram_lines))
     matches = _with_earliest(prints, "fingerprint").drop("earliest")
     extended = materialize(_extensions(matches, min_lines))
-    later = _with_earliest(extended, "extension").where(_position() > F.col("earliest"))
-    runs = merged_spans(later.select("doc_id", "start", "end"))
-    return with_span_results(corpus.rows, runs, _without_runs)
+    later = _later_copies(extended, "extension")
+    if short_repeats:
+        lines = materialize(_single_lines(corpus.texts()))
+        later = later.unionByName(_later_copies(lines, "hash"))
+    return with_span_results(corpus.rows, merged_spans(later), _without_runs)
 
 
 def fingerprints(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
@@ -68,6 +76,17 @@ def fingerprints(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
         least = let(_windows(lines, gram_lines, gram), window_minima)
         return let(least, lambda choices: _each_choice_once(choices, lines, min_lines))
 
+    return docs.select("doc_id", F.inline(let(_hashed_lines(), winnow)))
+
+
+def _single_lines(docs: DataFrame) -> DataFrame:
+    """One row per line that is not blank: ``doc_id``, ``hash``, ``start`` and ``end``."""
+    lines, number = docs.select("doc_id", F.inline(_hashed_lines())), F.col("number")
+    return lines.select("doc_id", "hash", number.alias("start"), (number + 1).alias("end"))
+
+
+def _hashed_lines() -> Column:
+    """The ``number`` and ``hash`` of each line of ``text`` that is not blank."""
     numbered = F.transform(
         F.split("text", "\n"),
         lambda line, number: let(
@@ -77,7 +96,7 @@ def fingerprints(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
             ),
         ),
     )
-    return docs.select("doc_id", F.inline(let(F.array_compact(numbered), winnow)))
+    return F.array_compact(numbered)
 
 
 def _windows(items: Column, width: int, summary) -> Column:
@@ -127,6 +146,12 @@ def _with_earliest(rows: DataFrame, key: str) -> DataFrame:
     return salted_join(rows, repeated.drop("n_rows"), [key])
 
 
+def _later_copies(spans: DataFrame, key: str) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of all spans but the earliest of each key."""
+    later = _with_earliest(spans, key).where(_position() > F.col("earliest"))
+    return later.select("doc_id", "start", "end")
+
+
 def _without_runs(runs: Column) -> dict[str, Column]:
     def kept(lines: Column) -> Column:
         gaps = between_spans(runs, F.size(lines), lambda a, b: F.slice(lines, a + 1, b - a))

@@ -99,8 +99,8 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that came earlier."""
-    cleaned = delete_repeated_lines(read_table(spark, data_dir, "documents"))
+    """Each document's text without the lines that came earlier, alone or in runs."""
+    cleaned = delete_repeated_lines(read_table(spark, data_dir, "documents"), short_repeats=True)
     return cleaned.select("doc_id", "text", "n_lines", "n_deleted_lines", "deleted_runs")
 
 

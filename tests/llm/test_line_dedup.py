@@ -11,16 +11,17 @@ from tests.llm.corpora import ODD_TEXTS, awkward, documents, sample_texts, words
 from tests.support import assert_same_rows
 
 
-def by_remembering(texts: dict[int, str | None], min_lines: int):
+def by_remembering(texts: dict[int, str | None], *run_lengths: int):
     seen = set()
     for doc_id, text in sorted(texts.items()):
         lines, deleted = text.split("\n") if text else [], set()
         filled = [(at, bare) for at, line in enumerate(lines) if (bare := line.strip(" \t\v\f\r"))]
-        for first in range(len(filled) - min_lines + 1):
-            places, run = zip(*filled[first : first + min_lines])
-            if run in seen:
-                deleted.update(range(places[0], places[-1] + 1))
-            seen.add(run)
+        for length in run_lengths:
+            for first in range(len(filled) - length + 1):
+                places, run = zip(*filled[first : first + length])
+                if run in seen:
+                    deleted.update(range(places[0], places[-1] + 1))
+                seen.add(run)
         kept = [line for at, line in enumerate(lines) if at not in deleted]
         yield doc_id, text and "\n".join(kept), len(lines), len(deleted)
 
@@ -49,6 +50,29 @@ def test_odd_rows_without_any_broadcast(spark, as_on_a_cluster, monkeypatch, min
     assert_same_rows(result, by_remembering(texts, min_lines))
 
 
+def test_short_repeats_in_odd_rows_without_any_broadcast(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(document_tables, "BROADCAST_BYTES", 0)
+    texts = odd_corpus()
+    cleaned = delete_repeated_lines(awkward(spark, texts), short_repeats=True)
+    result = cleaned.select("doc_id", "text", "n_lines", "n_deleted_lines")
+    assert_same_rows(result, by_remembering(texts, 1, 3))
+
+
+def test_the_query_deletes_repeats_of_any_length(spark, tmp_path):
+    # These texts are made up for the test.
+    texts_and_kept = [
+        ("a\nb\nc\nfooter", "a\nb\nc\nfooter"),
+        ("one\n footer\r\ntwo", "one\ntwo"),
+        ("three\na\nb\nfour", "three\nfour"),
+        ("footer", ""),
+        ("five\n\nsix\nfive", "five\n\nsix"),
+        ("seven\na\n\nb\n\nc\neight", "seven\neight"),
+    ]
+    texts, kept = zip(*texts_and_kept)
+    documents(spark, dict(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(line_dedup(spark, str(tmp_path)).select("doc_id", "text"), enumerate(kept))
+
+
 def test_winnowing_keeps_about_two_grams_per_window(spark):
     text = "\n".join(words(random.Random(1), 5_000))
     chosen = fingerprints(documents(spark, {1: text}), min_lines=10, gram_lines=2)
@@ -61,4 +85,4 @@ def test_an_empty_table(spark):
 
 def test_the_query_on_the_sample_corpus(spark, data_dir):
     result = line_dedup(spark, data_dir).drop("deleted_runs")
-    assert_same_rows(result, by_remembering(sample_texts(data_dir), 3))
+    assert_same_rows(result, by_remembering(sample_texts(data_dir), 1, 3))
