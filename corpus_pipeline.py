@@ -24,8 +24,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that came earlier, and documents without other text."""
-    return _rewritten(delete_repeated_lines(_wrapped(docs)))
+    """Delete lines that came earlier, alone or in runs, and documents without other text."""
+    return _rewritten(delete_repeated_lines(_wrapped(docs), short_repeats=True))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

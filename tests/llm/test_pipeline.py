@@ -49,6 +49,25 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     assert decoded == dict(current.select("doc_id", "text").collect())
 
 
+def test_a_shared_single_line_is_packed_once(spark, tmp_path):
+    # The footer, the passage and the garbled junk are made up for the test.
+    rng = random.Random(2)
+    footer, passage = "all rights reserved", prose(rng, 60)
+    halves = {doc_id: (prose(rng, 100), prose(rng, 100)) for doc_id in range(60)}
+    clean = {doc_id: "\n".join(own) for doc_id, own in halves.items()}
+    junk = {doc_id: prose(rng, 200).replace(" ", "$$$ ") for doc_id in range(200, 240)}
+    planted = {doc_id: f"\n{passage}\n".join(halves[doc_id]) + f"\n{footer}" for doc_id in range(5)}
+    labels = [(doc_id, int(doc_id in clean)) for doc_id in [*clean, *junk]]
+    folder = write_folder(tmp_path, documents(spark, clean | junk | planted), labels)
+
+    ids = {}
+    for row in sorted(corpus_pipeline.run(spark, folder).collect()):
+        ids.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, "<u4").tolist())
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_PAIR_FILE))
+    decoded = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
+    assert decoded == clean | {0: planted[0]}
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_folder(tmp_path, documents(spark, {}), []))
     assert packed.collect() == [] and "sequence_id" in packed.columns
