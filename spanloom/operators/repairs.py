@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.operators.concordance import CONTEXT_PARTS
-from spanloom.operators.layout import computed_once, hot_keys, salted_join, use_all_cores
+from spanloom.operators.layout import computed_once, hot_keys, salted_join, screened, spread
 from spanloom.operators.text import with_context
 from spanloom.scratch import materialize
 
 # Most slips are this small, and are settled without the whole string.
 NEARBY = 20
-SEARCHES_PER_TASK = 200
+SEARCHES_PER_BUNDLE = 200
 
 
 def nearest_occurrences(spans: DataFrame, strings: DataFrame) -> DataFrame:
@@ -22,12 +22,13 @@ def nearest_occurrences(spans: DataFrame, strings: DataFrame) -> DataFrame:
     resized = spans.withColumns({"stored_end": end, "end_offset": F.try_add(start, F.length(orig))})
     around, first = F.concat(*CONTEXT_PARTS), F.greatest(start - NEARBY, F.lit(0))
     in_place = (F.col("match_text") == orig) & (end == F.col("stored_end"))
+    nearby = _nearest(F.struct("orig", "from"), around, F.reverse(around), F.length(around), first)
     astray = materialize(
         with_context(resized, strings, NEARBY)
         .where(~in_place.eqNullSafe(True))
         .withColumn("end_offset", F.col("stored_end"))
         .withColumn("from", F.greatest(F.least(start, "n_chars"), F.lit(0)))
-        .withColumn("nearby", first + _nearest(around, F.reverse(around), F.length(around), first))
+        .withColumn("nearby", first + nearby)
         .select(*spans.columns, "n_chars", "from", "nearby")
         .distinct()
     )
@@ -35,20 +36,41 @@ def nearest_occurrences(spans: DataFrame, strings: DataFrame) -> DataFrame:
     # All spans past the end of a string that have one surface text make one search.
     search = ["doc_id", "orig", "from"]
     unsettled = astray.where(F.col("nearby").isNull() & F.col("n_chars").isNotNull())
-    searches = use_all_cores(materialize(unsettled.select(*search, "n_chars").distinct()), *search)
-    needed = salted_join(strings, searches.select("doc_id").distinct(), ["doc_id"], "left_semi")
-    both_ways = computed_once(needed.select("doc_id", "text"), backwards=F.reverse("text"))
-    hot = hot_keys(searches, ["doc_id"], SEARCHES_PER_TASK)
-    anywhere = _nearest(F.col("text"), F.col("backwards"), F.col("n_chars"), F.lit(0))
-    found = salted_join(searches, both_ways, ["doc_id"], hot=hot).withColumn("far", anywhere)
-    settled = salted_join(astray, materialize(found.select(*search, "far")), search, "left")
+    found = _in_whole_strings(materialize(unsettled.select(*search, "n_chars").distinct()), strings)
+    settled = salted_join(astray, materialize(found), search, "left")
     return settled.select(*spans.columns, "n_chars", F.coalesce("nearby", "far").alias("new_start"))
 
 
-def _nearest(text: Column, backwards: Column, n_chars: Column, text_start: Column) -> Column:
-    """Where in ``text`` the occurrence of ``orig`` starts that is nearest to ``from``."""
-    orig = F.col("orig")
-    at = F.greatest(F.col("from") - text_start, F.lit(0))
+def _in_whole_strings(searches: DataFrame, strings: DataFrame) -> DataFrame:
+    """Each search with ``far``, the start of the nearest occurrence anywhere in its string.
+
+    Searches go to their string in bundles that share one copy of it. Spark holds all joined rows
+    of one streamed row in memory, so the merge join streams the bundles and never the strings.
+    """
+    hot = F.broadcast(hot_keys(searches, ["doc_id"], SEARCHES_PER_BUNDLE))
+    bundle = F.pmod(F.hash("orig", "from"), F.coalesce("n_salts", F.lit(1))).alias("bundle")
+    texts = screened(strings.select("doc_id", "text"), searches, "doc_id")
+    bundles = (
+        searches.join(hot, "doc_id", "left")
+        .groupBy("doc_id", "n_chars", bundle)
+        .agg(F.collect_list(F.struct("orig", "from")).alias("searches"))
+        .join(texts.hint("merge"), "doc_id")
+    )
+    both_ways = computed_once(spread(bundles, "doc_id", "bundle"), backwards=F.reverse("text"))
+
+    def answered(wanted: Column) -> Column:
+        far = _nearest(wanted, F.col("text"), F.col("backwards"), F.col("n_chars"), F.lit(0))
+        return wanted.withField("far", far)
+
+    return both_ways.select("doc_id", F.inline(F.transform("searches", answered)))
+
+
+def _nearest(
+    wanted: Column, text: Column, backwards: Column, n_chars: Column, text_start: Column
+) -> Column:
+    """Where in ``text`` the occurrence of the wanted ``orig`` starts that is nearest ``from``."""
+    orig = wanted["orig"]
+    at = F.greatest(wanted["from"] - text_start, F.lit(0))
     last = n_chars - F.length(orig)
 
     def search(pattern: Column, within: Column, skipped: Column) -> Column:
