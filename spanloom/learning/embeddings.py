@@ -3,6 +3,9 @@
 Sentences start as the hashed bags of their words, and concepts are learned from their sentences.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import HashingTF
@@ -11,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.corpus import Corpus
-from spanloom.learning.vectors import DIMENSIONS, dot, propagate
+from spanloom.learning.vectors import DIMENSIONS, propagate
 from spanloom.model import CONCEPT, SPAN
-from spanloom.operators.cooccurrence import SENTENCE, pair_members, sentence_members
-from spanloom.operators.graph import both_directions
-from spanloom.operators.layout import salted_join
+from spanloom.operators.cooccurrence import SENTENCE, sentence_members
+from spanloom.operators.layout import salted_join, spread
 from spanloom.operators.ranking import number_rows, top_rows
 from spanloom.operators.text import with_text
 from spanloom.scratch import materialize
 from spanloom.sources.data_root import DataRoot
 
 PATH_BITS = 48
+CONCEPTS_AT_ONCE = 256
+
+_PAIR_SCHEMA = "annot_type STRING, identifier STRING, similar_id STRING, similarity DOUBLE"
 
 
 def learn_concept_embeddings(
@@ -56,26 +61,53 @@ def similar_concepts(vectors: DataFrame, top: int, n_trees: int, leaf_size: int)
     """Approximate nearest neighbours by cosine, from an LSH forest (Bawa et al., 2005).
 
     Each tree splits the concepts of a type by random hyperplanes. Concepts are compared where they
-    share a leaf, so the work grows with their number, not its square.
+    share a leaf, so the work grows with their number, not its square. Only a concept's ``top`` in
+    a leaf can be among its ``top`` of all, so no other pairs are shuffled.
     """
-    leaves = materialize(_leaves(vectors, n_trees, max(leaf_size, top + 1)))
-    cosine = F.least(dot("vector", "other").cast("double"), F.lit(1.0))
+    placed = _leaves(vectors, n_trees, max(leaf_size, top + 1)).join(vectors, list(CONCEPT))
+    members = F.sort_array(F.collect_list(F.struct("identifier", "vector"))).alias("members")
+    leaves = spread(placed, "annot_type", "leaf").groupBy("annot_type", "leaf").agg(members)
     pairs = (
-        pair_members(
-            leaves, leaves.withColumnRenamed("identifier", "similar_id"), ["annot_type", "leaf"]
-        )
-        .where(F.col("identifier") < F.col("similar_id"))
-        .select(*CONCEPT, "similar_id")
-        .distinct()
-        .join(vectors, list(CONCEPT))
-        .join(vectors.toDF("annot_type", "similar_id", "other"), ["annot_type", "similar_id"])
-        .select(*CONCEPT, "similar_id", cosine.alias("similarity"))
+        _nearest_in_leaves(leaves, top)
+        .repartition(*CONCEPT)
+        .groupBy(*CONCEPT, "similar_id")
+        .agg(F.max("similarity").alias("similarity"))
     )
-    mutual = both_directions(pairs, "identifier", "similar_id")
-    leading = top_rows(mutual, top, [F.desc("similarity"), "similar_id"], CONCEPT)
+    leading = top_rows(pairs, top, [F.desc("similarity"), "similar_id"], CONCEPT)
     return leading.select(*CONCEPT, "place", "similar_id", "similarity")
 
 
+def _nearest_in_leaves(leaves: DataFrame, top: int) -> DataFrame:
+    """For each of a leaf's ``members`` the ``top`` others by cosine; of equal ones the earlier."""
+
+    def pairs_in(annot_type: pa.Scalar, members: pa.StructArray) -> Iterator[pa.RecordBatch]:
+        names, vectors = members.flatten()
+        axes = vectors.flatten().to_numpy().reshape(-1, DIMENSIONS).T
+        n_others = min(top, len(names) - 1)
+        for first in range(0, len(names), CONCEPTS_AT_ONCE):
+            own = np.arange(first, min(first + CONCEPTS_AT_ONCE, len(names)))
+            # Unlike a matrix product, this order of adding gives a pair one value in every leaf.
+            products = (np.multiply.outer(axis[own], axis) for axis in axes)
+            cosines = np.minimum(reduce(np.add, products), 1).astype(np.float64)
+            cosines[own - first, own] = -np.inf
+            others = np.argsort(-cosines, kind="stable")[:, :n_others]
+            yield pa.record_batch(
+                {
+                    "annot_type": pa.repeat(annot_type, others.size),
+                    "identifier": names.take(own.repeat(n_others)),
+                    "similar_id": names.take(others.ravel()),
+                    "similarity": np.take_along_axis(cosines, others, 1).ravel(),
+                }
+            )
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for annot_type, members in zip(*batch.columns):
+                yield from pairs_in(annot_type, members.values)
+
+    return leaves.select("annot_type", "members").mapInArrow(pairs, _PAIR_SCHEMA)
+
+
 def _leaves(vectors: DataFrame, n_trees: int, leaf_size: int) -> DataFrame:
     """A concept's path has a bit per hyperplane. A ``leaf`` is a run of concepts in path order.
 
