@@ -1,9 +1,10 @@
 """Building inputs, comparing results, and reading tables without Spark."""
 
 import io
+import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -57,6 +58,25 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def row_counts(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, how many rows its jobs have ``read`` from files and ``shuffled``."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    for stage_id in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        # In a long session Spark soon forgets the stages that it skipped.
+        if tracker.getStageInfo(stage_id):
+            stage = engine.statusStore().lastStageAttempt(stage_id)
+            counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def stop_before_commit(table: str, job: Callable[[], object]) -> None:
     """Run a job and make it fail after it has written to a table but not yet committed."""
     create = folders.create_file
