@@ -14,6 +14,7 @@ from spanloom.operators.layout import use_all_cores
 from spanloom.operators.prose import prose_sentences
 from spanloom.operators.segments import NOT_SPACE, sentence_annotations
 from spanloom.operators.selection import with_properties
+from spanloom.scratch import materialize
 from spanloom.sources.caret_text import caret_lines, empty_records, from_records, to_records
 from spanloom.sources.data_root import DataRoot, store_layout
 
@@ -71,6 +72,9 @@ def annotate_keys(root: DataRoot, keys: DataFrame, split: Splitter) -> DataFrame
     """Write the sentences of the keys' strings as caret text and the outcomes, and read it back."""
     strings = root.strings()
     listed = use_all_cores(strings, "doc_id").join(keys, "doc_id", "left_semi")
+    if root.string_table().exists():
+        # Laying made strings over given ones is a join, which each reader below would repeat.
+        strings = listed = materialize(listed)
     written = root.caret_table("sentences").replace(sentence_records(listed, split))
     record_outcomes(root, "sentences", sentence_outcomes(keys, strings))
     return valid_lines(parse_caret_lines(from_records(written.read()))).select(*STORED)

@@ -15,7 +15,7 @@ from spanloom.jobs.extraction import (
     sound,
 )
 from spanloom.jobs.outcomes import record_outcomes, recorded_outcomes, status
-from spanloom.jobs.store import load_listed_files
+from spanloom.jobs.store import gather_files, load_listed_files
 from spanloom.model import FOLDERS, TARGET_GENES
 from spanloom.operators.caret_files import FILE
 from spanloom.operators.ranking import joined_set
@@ -40,12 +40,13 @@ def process_stage_backlogs(
     keys = materialize(root.keys())
     extract_keys(root, keys)
     annotate_keys(root, keys, sentence_annotations)
-    stored = root.store().replace(store_layout(load_listed_files(root, keys))).read()
+    files = gather_files(root, keys)
+    stored = root.store().replace(store_layout(load_listed_files(root, files))).read()
     made = from_records(root.made_caret_records()).select(*FILE, F.lit("made").alias("made"))
     return (
-        keys.select("doc_id", F.explode(F.lit(list(FOLDERS))).alias("folder"))
+        files.where(F.col("folder").isin(list(FOLDERS)))
+        .select(*FILE, F.when(F.col("found"), "given").alias("given"))
         .join(made.distinct(), FILE, "left")
-        .join(root.caret_files().select(*FILE, F.lit("given").alias("given")), FILE, "left")
         .join(stored.groupBy(*FILE).count(), FILE, "left")
         .select(
             *FILE,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.corpus import Corpus
-from spanloom.functions.caret import set_of
+from spanloom.functions.caret import is_plainly_sound, set_of
 from spanloom.model import MENTION
 from spanloom.operators.caret_files import (
     findings,
@@ -37,15 +37,25 @@ def build_annotation_store(
     store = root.store()
     if folders.exists(spark, store.path):
         raise FileExistsError(f"there is a store at {store.path} already")
-    lines = load_listed_files(root, root.keys("build"), strict)
+    lines = load_listed_files(root, gather_files(root, root.keys("build")), strict)
     listed_once = F.col("n_lines") == 1
     repeated = salted_join(root.key_lines("build"), lines.where(~listed_once), ["doc_id"])
     return store.replace(store_layout(lines.where(listed_once).unionByName(repeated))).read()
 
 
-def load_listed_files(root: DataRoot, keys: DataFrame, strict: bool = False) -> DataFrame:
-    """The valid lines of the keys' caret files, ready for the store; the rest is quarantined."""
-    parsed = materialize(without_sound_lines(_listed_lines(root, keys)))
+def gather_files(root: DataRoot, keys: DataFrame) -> DataFrame:
+    """The keys' caret files, looked up once. A missing one has a row where ``found`` is null."""
+    files = listed_files(keys, root.caret_files().withColumn("found", F.lit(True)))
+    return materialize(files.withColumn("plainly_sound", is_plainly_sound(F.col("caret_text"))))
+
+
+def load_listed_files(root: DataRoot, files: DataFrame, strict: bool = False) -> DataFrame:
+    """The valid lines of ``gather_files``, ready for the store; the rest is quarantined.
+
+    Only a doubtful file's lines are needed by both, so only those are kept in between.
+    """
+    sound, doubtful = files.where("plainly_sound"), files.where(~F.col("plainly_sound"))
+    parsed = materialize(without_sound_lines(parse_caret_files(doubtful)))
     quarantine = root.save("quarantine/caret", findings(parsed))
     if strict and (fatal := quarantine.where("fatal").first()):
         raise CaretLoadError(
@@ -53,7 +63,7 @@ def load_listed_files(root: DataRoot, keys: DataFrame, strict: bool = False) ->
         )
     empty = quarantine.where(F.col("reason") == "empty_file")
     root.hide_given(root.store(), empty.withColumn("annot_set", set_of(F.col("folder"))))
-    return valid_lines(parsed)
+    return valid_lines(parse_caret_files(sound).unionByName(parsed))
 
 
 def caret_load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,7 +72,7 @@ def caret_load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
     With an ``out_dir``, the caret text that earlier stages wrote there is checked too.
     """
     root = DataRoot(spark, data_dir, out_dir)
-    return findings(_listed_lines(root, root.keys("build")))
+    return findings(parse_caret_files(listed_files(root.keys("build"), root.caret_files())))
 
 
 def build_mention_table(
@@ -83,7 +93,3 @@ def mention_table(corpus: Corpus) -> DataFrame:
     return with_properties(corpus.placed(dated), "orig", "identifier").select(
         *MENTION, "orig", "identifier", "section_type", "sentence_id", "pub_year"
     )
-
-
-def _listed_lines(root: DataRoot, keys: DataFrame) -> DataFrame:
-    return parse_caret_files(listed_files(keys, root.caret_files()))
