@@ -89,7 +89,7 @@ def build_mention_table(
 
 def mention_table(corpus: Corpus) -> DataFrame:
     """The rows that ``build_mention_table`` writes."""
-    dated = salted_join(corpus.mentions(), corpus.years(), ["doc_id"], "left")
-    return with_properties(corpus.placed(dated), "orig", "identifier").select(
+    placed = corpus.placed(corpus.mentions().select(*MENTION, "other"), corpus.years())
+    return with_properties(placed, "orig", "identifier").select(
         *MENTION, "orig", "identifier", "section_type", "sentence_id", "pub_year"
     )

@@ -63,6 +63,7 @@ def test_masses_of_copies_in_one_cell_are_split(spark, as_on_a_cluster, settings
     for result in (
         contained_in(copies, sentences),
         join_containers(copies, sentences),
+        join_containers(copies, sentences, "left", documents=sentences.select("doc_id").limit(1)),
         before(copies, sentences, 100),
     ):
         assert largest_share(result) < 0.2
